@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, TimestampNTZType, TimestampType
 
-from lakeward.functions.times import utc_wall_clock
+from lakeward.functions.times import clock_text, utc_wall_clock
 
 TOKEN_DIGITS = 16
 PSEUDONYM_DIGITS = 8
@@ -37,8 +37,7 @@ def token_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, BooleanType):
         return F.when(value, "True").when(~value, "False")
     if isinstance(data_type, (TimestampType, TimestampNTZType)):
-        clock = utc_wall_clock(value) if isinstance(data_type, TimestampType) else value
-        return F.replace(F.date_format(clock, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(".000000"))
+        return clock_text(utc_wall_clock(value) if isinstance(data_type, TimestampType) else value, " ")
     return value.cast("string")
 
 

@@ -45,6 +45,13 @@ def utc_wall_clock(time: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
 
 
+def clock_text(clock: Column, separator: str) -> Column:
+    """A timestamp without zone as date, separator and time, with six fraction digits or none."""
+    # date_format would pass through the session's zone and move times in a daylight saving gap.
+    text = F.replace(clock.cast("string"), F.lit(" "), F.lit(separator))
+    return F.when(text.contains("."), F.rpad(text, len("YYYY-MM-DD HH:MM:SS.ffffff"), "0")).otherwise(text)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

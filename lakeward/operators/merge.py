@@ -50,7 +50,7 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str, only_if_later: Se
     applied without shuffling the target's rows; only its keys are compared in a shuffle.
     """
     names = target.columns
-    source = source.select(*map(column, names))
+    source = source.select(*[column(field.name).cast(field.dataType).alias(field.name) for field in target.schema])
     keyed = source.where(column(key).isNotNull())
 
     offers = keyed.select(column(key), F.struct(*map(column, names)).alias("_offer"))

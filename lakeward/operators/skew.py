@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.frames import column
+from lakeward.frames import column, quoted
+from lakeward.sizing import is_broadcast_by_planner
 
 # The sketch finds every key with at least this share, and returns at most 1 / HOT_SHARE keys.
 HOT_SHARE = 0.001
@@ -19,21 +20,14 @@ SALTS = 64
 MAX_SETTINGS_ROWS = 10_000
 
 
-def is_broadcast_by_planner(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for the frame is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the frame's frequent keys, from one pass of a fixed-size sketch.
 
     It may also hold for a few rare keys, and applies to any frame with keys of the same types.
     """
-    key_hash = F.xxhash64(*map(column, keys))
-    frequent = df.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
-    listed = ", ".join(f"{value}L" for value in frequent)
-    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) IN ({listed})") if frequent else F.lit(False)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    frequent = df.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
+    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -13,10 +13,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.frames import local_frame, observe
+from lakeward.frames import concurrently, local_frame
 from lakeward.schemas import LINEAGE_LOG, RUN_METRICS
 from lakeward.sinks.lake import write_dataset
-from lakeward.sources.lake import read_dataset, read_if_present
+from lakeward.sources.lake import read_if_present
 from lakeward.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -78,7 +78,11 @@ class RunLog:
         metadata: Mapping[str, object] | None = None,
         row_count: int | None = None,
     ) -> None:
-        """Record the columns and size of an operation's result, counting it if no count is given."""
+        """Record the columns and size of an operation's result.
+
+        Without ``row_count`` the frame is counted, which for most sources is a scan of its own.
+        A frame that is written anyway can be counted on the way with ``observe``.
+        """
         rows = df.count() if row_count is None else row_count
         details = {
             name: value if isinstance(value, str) else json.dumps(value, default=str)
@@ -88,40 +92,41 @@ class RunLog:
         entry_id = self.run_id + self._entries_made
         self._pending_entries.append((entry_id, self.run_id, self._now(), operation, df.columns, rows, details))
 
-    @contextmanager
-    def tracked(self, df: DataFrame, operation: str, metadata: Mapping[str, object] | None = None) -> Iterator[DataFrame]:
-        """Record lineage without a scan of its own: rows are counted as the block writes them.
+    def _own_folder(self, table: str) -> str:
+        # Runs write separate partitions because concurrent appends to one folder would clash.
+        return f"{table_path(self.folder, table)}/run_id={self.run_id}"
 
-        The block must write the frame it is given, or a projection of it.
-        """
-        counted, observation = observe(df, rows=F.count("*"))
-        yield counted
-        self.lineage(df, operation, metadata, observation.get["rows"])
+    def _append(self, table: str, schema: str, rows: list[tuple]) -> None:
+        if rows:
+            pending = local_frame(self.spark, rows, schema).drop("run_id").coalesce(1)
+            write_dataset(pending, self._own_folder(table), "append")
+            rows.clear()
 
     def flush(self) -> None:
         """Append what was recorded since the last flush."""
-        for table, schema, rows in (
-            ("lineage_log", LINEAGE_LOG, self._pending_entries),
-            ("run_metrics", RUN_METRICS, self._pending_metrics),
-        ):
-            if rows:
-                # Runs write separate folders because concurrent appends to one would clash.
-                folder = f"{table_path(self.folder, table)}/run_id={self.run_id}"
-                write_dataset(local_frame(self.spark, rows, schema).drop("run_id").coalesce(1), folder, "append")
-                rows.clear()
+        concurrently(
+            self.spark,
+            [
+                lambda: self._append("lineage_log", LINEAGE_LOG, self._pending_entries),
+                lambda: self._append("run_metrics", RUN_METRICS, self._pending_metrics),
+            ],
+        )
+
+    def _stored(self, table: str, schema: str) -> DataFrame:
+        own = read_if_present(self.spark, self._own_folder(table), schema)
+        return own.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
 
     def stored_metrics(self) -> DataFrame:
         """This run's rows of ``run_metrics``."""
-        stored = read_dataset(self.spark, table_path(self.folder, "run_metrics"), RUN_METRICS)
-        return stored.where(F.col("run_id") == self.run_id)
+        return self._stored("run_metrics", RUN_METRICS)
 
     def stored_metric(self, name: str) -> float | None:
-        return self.stored_metrics().where(F.col("metric") == name).agg(F.max("value")).first()[0]
+        found = self.stored_metrics().where(F.col("metric") == name).first()
+        return found and found.value
 
     def stored_lineage(self) -> DataFrame:
         """This run's rows of ``lineage_log``."""
-        stored = read_if_present(self.spark, table_path(self.folder, "lineage_log"), LINEAGE_LOG)
-        return stored.where(F.col("run_id") == self.run_id)
+        return self._stored("lineage_log", LINEAGE_LOG)
 
 
 def lake_log(spark: SparkSession, lake: str, job_name: str) -> RunLog:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from lakeward.functions.text import parse_day
-from lakeward.functions.times import utc_wall_clock
+from lakeward.functions.times import clock_text, utc_wall_clock
 from lakeward.operators.skew import latest_per_key
 from lakeward.schemas import RECORD_COLUMNS, RECORD_TOPIC
 from lakeward.sinks.lake import store
@@ -32,8 +32,7 @@ def open_layers(
     stream = records_of(open_stream(spark, stream_source), *MESSAGE_ORDER)
     speed = land(stream, f"{lake}/speed_layer", f"{lake}/progress/speed_layer")
     if "ts" in batch.columns and isinstance(batch.schema["ts"].dataType, TimestampType):
-        text = F.date_format(utc_wall_clock(F.col("ts")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        batch = batch.withColumn("ts", F.replace(text, F.lit(".000000")))
+        batch = batch.withColumn("ts", clock_text(utc_wall_clock(F.col("ts")), "T"))
     aligned = [
         (F.col(name) if name in batch.columns else F.lit(None)).try_cast(speed.schema[name].dataType).alias(name)
         for name in RECORD_COLUMNS

@@ -58,23 +58,29 @@ def load_batch(spark: SparkSession, settings: LoadSettings, log: RunLog) -> Data
     """
     with log.stage(INGEST_STAGE):
         ingested = open_batch(spark, settings.batch_source)
-    origin = {"source": settings.batch_source["type"], "target": "batch_data"}
-    with log.tracked(ingested, INGEST_STAGE, origin) as records, log.stage(STORE_STAGE):
+    records, counted = observe(ingested, rows=F.count("*"))
+    with log.stage(STORE_STAGE):
         protected = masked(hashed(records, "id", salt=settings.salt), "category")
-        return store(protected, settings.batch_path, table_format=settings.table_format)
+        stored = store(protected, settings.batch_path, table_format=settings.table_format)
+    source = settings.batch_source["type"]
+    log.lineage(ingested, INGEST_STAGE, {"source": source}, counted.get["rows"])
+    log.lineage(stored, "store", {"source": source, "target": "batch_data"}, counted.get["rows"])
+    return stored
 
 
-def load_stream(spark: SparkSession, settings: LoadSettings) -> None:
+def load_stream(spark: SparkSession, settings: LoadSettings, log: RunLog) -> None:
     """Append the messages that arrived since the last run to ``stream_data``, as text."""
-    messages = decoded(open_stream(spark, settings.stream_source))
-    drain(to_lake(messages, settings.stream_path, settings.stream_progress, table_format=settings.table_format))
+    messages = decoded(open_stream(spark, settings.stream_source)).observe("landed", F.count("*").alias("rows"))
+    with log.stage("land_stream"):
+        landed = drain(to_lake(messages, settings.stream_path, settings.stream_progress, table_format=settings.table_format))
+    log.lineage(messages, "store", {"source": settings.stream_source["type"], "target": "stream_data"}, landed["rows"])
 
 
 def run_load(spark: SparkSession, settings: LoadSettings, log: RunLog) -> None:
     """Run both halves and record the outcome. After a failure, running again repairs the lake."""
     with log:
         load_batch(spark, settings, log)
-        load_stream(spark, settings)
+        load_stream(spark, settings, log)
 
 
 def stored_counts(spark: SparkSession, settings: LoadSettings) -> DataFrame:

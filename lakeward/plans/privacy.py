@@ -10,12 +10,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.frames import collect_configuration, column, concurrently, union_all
+from lakeward.frames import collect_configuration, column, concurrently, observe, union_all
 from lakeward.functions.numbers import finite
 from lakeward.functions.privacy import digest
 from lakeward.operators.protection import Policy, for_roles, hashed, masked, rekeyed, tokenized, with_email_pseudonym
 from lakeward.operators.skew import lookup
-from lakeward.operators.tracking import lake_log
+from lakeward.operators.tracking import INGEST_STAGE, lake_log
 from lakeward.sinks.catalog import publish
 from lakeward.sinks.lake import store
 from lakeward.sources.tables import read_table
@@ -36,7 +36,10 @@ SAMPLED_DIGITS = ("0", "1")
 
 
 def hash_columns(spark: SparkSession, data_dir: str, salt: str = "s1") -> DataFrame:
-    """Each person's id and social security number as digests, the latter also with a salt."""
+    """Each person's id and social security number as digests, the latter also with a salt.
+
+    The default salt is a placeholder. Only a secret one keeps the numbers from being guessed.
+    """
     return read_table(spark, data_dir, "people").select(
         "person_id",
         digest(F.col("person_id")).alias("id_digest"),
@@ -119,13 +122,13 @@ def protected_people_release(
     """Store and publish people for analysts, with every identifying column protected or left out."""
     lake = lake_folder(spark, lake_dir)
     with lake_log(spark, lake, "protected_people_release") as log:
-        source = read_table(spark, data_dir, "people")
-        with log.tracked(source, "batch_ingestion", {"source": "people"}) as people:
-            protected = tokenized(people.withColumnRenamed("person_id", "person_token"), "person_token")
-            protected = masked(hashed(protected, "account_code"), "full_name", "phone")
-            protected = with_email_pseudonym(protected, "email", keep_malformed=False).select(*ANALYST_COLUMNS)
-            stored = store(protected, f"{lake}/{name}")
-        log.lineage(stored, "protect", {"source": "people", "target": name, "role": "analyst"})
+        people, counted = observe(read_table(spark, data_dir, "people"), rows=F.count("*"))
+        protected = tokenized(people.withColumnRenamed("person_id", "person_token"), "person_token")
+        protected = masked(hashed(protected, "account_code"), "full_name", "phone")
+        protected = with_email_pseudonym(protected, "email", keep_malformed=False)
+        stored = store(protected.select(*ANALYST_COLUMNS), f"{lake}/{name}")
+        log.lineage(people, INGEST_STAGE, {"source": "people"}, counted.get["rows"])
+        log.lineage(stored, "protect", {"source": "people", "target": name, "role": "analyst"}, counted.get["rows"])
         return publish(stored, name, database, f"{lake}/catalog/{database}")
 
 
@@ -149,10 +152,6 @@ def tokenized_activity(spark: SparkSession, data_dir: str, lake_dir: str | None
     folder = f"{lake_folder(spark, lake_dir)}/tokenized"
     people = _with_account_token(spark, data_dir, "people", "account_code", "person_id", "branch")
     records = _with_account_token(spark, data_dir, "batch_records", "id", "ts", "value", "category", "is_active")
-    # People are stored per account, so that their own ids stay out of the lake as well.
-    people = people.groupBy("account_token").agg(
-        F.count("*").alias("persons"), F.min_by("branch", "person_id").alias("branch")
-    )
     people, records = concurrently(
         spark, [partial(store, people, f"{folder}/people"), partial(store, records, f"{folder}/records")]
     )
@@ -161,7 +160,10 @@ def tokenized_activity(spark: SparkSession, data_dir: str, lake_dir: str | None
         .groupBy("account_token")
         .agg(F.count("*").alias("records"), F.avg(finite(F.col("value"))).alias("mean_value"))
     )
-    return activity.join(people, "account_token", "left").withColumn("persons", F.zeroifnull("persons"))
+    holders = people.groupBy("account_token").agg(
+        F.count("*").alias("persons"), F.min_by("branch", "person_id").alias("branch")
+    )
+    return activity.join(holders, "account_token", "left").withColumn("persons", F.zeroifnull("persons"))
 
 
 def masked_test_extract(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

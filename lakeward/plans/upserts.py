@@ -138,7 +138,7 @@ def upsert_batches_in_order(spark: SparkSession, data_dir: str, lake_dir: str |
 def upsert_conflict_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Offer each batch to the merge as delivered, and list the keys for which batches are refused."""
     table = _people_table(spark, data_dir, lake_folder(spark, lake_dir))
-    original = table.read().select(KEY, F.lit(True).alias("in_target"))
+    original = read_table(spark, data_dir, "people").select(KEY, F.lit(True).alias("in_target"))
     updates = read_table(spark, data_dir, "people_updates")
     for number in _batch_numbers(updates):
         try:

@@ -13,19 +13,23 @@ from lakeward.frames import observe
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not _SINGLE_MACHINE.fullmatch(context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeward-"))
+    return context.getCheckpointDir()
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path below ``spark.checkpoint.dir``.
 
     Results read lazily from there, so clearing the folder is left to its retention policy.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeward-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def lake_folder(spark: SparkSession, lake_dir: str | None) -> str:
