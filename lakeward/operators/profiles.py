@@ -12,9 +12,10 @@ from lakeward.frames import column, local_frame
 from lakeward.functions.numbers import finite
 
 LONGEST_SHUFFLED_VALUE = 64
-# 2^14 registers give a standard error of 0.8%; the quantile sketch is off by at most 0.1% in rank.
+# 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is off by less than 0.1% in rank, 99 times in 100.
+QUANTILE_SAMPLES = 4000
 
 
 def _comparable(field: StructField) -> Column:
@@ -72,18 +73,21 @@ def estimated_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column, over its finite values: exact count and range, estimated distinct count
     and median. Only fixed-size sketches are shuffled.
     """
-    profiles = []
-    for name in names:
+    # Sketch aggregates evaluate their input without generated code, so it is projected first.
+    inputs, profiles = [], []
+    for no, name in enumerate(names):
         value = finite(column(name))
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        number, hashed = f"number_{no}", f"hash_{no}"
+        inputs += [value.cast("double").alias(number), F.when(value.isNotNull(), F.xxhash64(value)).alias(hashed)]
+        median = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(number, QUANTILE_SAMPLES), F.lit(0.5))
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(value).alias("value_count"),
-                F.min(value).cast("double").alias("min_value"),
-                F.max(value).cast("double").alias("max_value"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-                F.percentile_approx(value.cast("double"), 0.5, QUANTILE_ACCURACY).alias("median_estimate"),
+                F.count(number).alias("value_count"),
+                F.min(number).alias("min_value"),
+                F.max(number).alias("max_value"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("distinct_estimate"),
+                F.when(F.count(number) > 0, median).alias("median_estimate"),
             )
         )
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return df.select(*inputs).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

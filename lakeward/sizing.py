@@ -23,3 +23,15 @@ def _setting_in_bytes(df: DataFrame, name: str) -> int:
 def is_broadcast_by_planner(df: DataFrame) -> bool:
     """Whether the frame is within the session's limit for the broadcast side of a join."""
     return estimated_bytes(df) <= _setting_in_bytes(df, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def spread_if_one_file(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out the rows of one small file to all cores, ahead of costly work on each row.
+
+    Larger tables are read in parallel anyway and are not shuffled. ``like`` is the table to judge
+    by, if the frame is a stream of it.
+    """
+    table = df if like is None else like
+    if table.isStreaming or estimated_bytes(table) > ONE_ROW_GROUP_BYTES or len(table.inputFiles()) != 1:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward import files
 from lakeward.frames import as_struct
 from lakeward.schemas import TABLES
+from lakeward.sizing import spread_if_one_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,12 +32,13 @@ def stream_files(
 
     The option ``maxBytesPerTrigger`` works a backlog off in several micro-batches.
     """
-    if files.is_file(spark, path):
-        # The file source takes folders and patterns only, so a single file is named by a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
     struct = as_struct(schema)
-    return spark.readStream.schema(struct).options(**(options or {})).parquet(path).select(*struct.names)
+    reader = spark.readStream.schema(struct).options(**(options or {}))
+    if not files.is_file(spark, path):
+        return reader.parquet(path).select(*struct.names)
+    # The file source takes folders and patterns only, so a single file is named by a pattern.
+    folder, slash, name = path.rpartition("/")
+    return spread_if_one_file(reader.parquet(f"{folder}{slash}{{{name}}}"), spark.read.schema(struct).parquet(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
