@@ -6,12 +6,13 @@ None has a limit on depth. Each pass is stored, which keeps plans short and surv
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.frames import concurrently
+from lakeward.frames import concurrently, union_all
 from lakeward.operators.skew import lookup, salted_join
 from lakeward.workspace import materialize, materialize_counting
 
@@ -23,12 +24,14 @@ def _renamed(df: DataFrame, **new_names: str) -> DataFrame:
     return df.withColumnsRenamed(new_names)
 
 
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+
+
 def _doubled(strides: DataFrame, max_rows: int) -> DataFrame | None:
     """The pairs that are two strides apart, or None if a hub would make them too many."""
     ends = strides.select(F.posexplode(F.array("source", "target")).alias("arrives", "node"))
-    degrees = ends.groupBy("node").agg(
-        (F.sum("arrives").cast("double") * F.sum(1 - F.col("arrives"))).alias("pairs")
-    )
+    degrees = ends.groupBy("node").agg((F.sum("arrives").cast("double") * F.sum(1 - F.col("arrives"))).alias("pairs"))
     if (degrees.agg(F.sum("pairs")).first()[0] or 0) > max_rows:
         return None
     joined = salted_join(_renamed(strides, target="via"), _renamed(strides, source="via"), "via")
@@ -42,38 +45,38 @@ def propagate_least(seeds: DataFrame, edges: DataFrame, step: int | None, by: Se
     of ``by`` spreads on its own. A negative step needs a graph without cycles.
 
     A pass follows strides, pairs joined by a walk of one fixed length. That length doubles while
-    the pairs stay few, so a chain of n edges takes about log2(n) passes.
+    the pairs stay few, so a chain of n edges takes about log2(n) passes. Once it stops doubling,
+    only the values that changed travel on.
     """
-    spark = edges.sparkSession
-    max_rows = MAX_STRIDE_GROWTH * edges.count()
-    state, strides, length, doubling = seeds, edges, 1, True
     keys = [*by, "node"]
+    improved = ~F.col("value").eqNullSafe(F.col("held"))
+    max_rows = MAX_STRIDE_GROWTH * edges.count()
+    state, senders, strides, length, doubling = seeds, seeds, edges, 1, True
     while True:
         moved = F.col("value") if step is None else F.col("value") + step * length
-        offers = salted_join(_renamed(state, node="source"), strides, "source").select(
-            *by, F.col("target").alias("node"), moved.alias("offered")
-        )
+        offers = salted_join(senders.select(*by, F.col("node").alias("source"), "value"), strides, "source")
+        offered = offers.select(*by, F.col("target").alias("node"), moved.alias("offered"))
         least = (
             state.select(*keys, "value")
-            .unionByName(offers, allowMissingColumns=True)
+            .unionByName(offered, allowMissingColumns=True)
             .groupBy(*keys)
             .agg(F.min("value").alias("held"), F.min("offered").alias("offered"))
             .select(*keys, F.least("held", "offered").alias("value"), "held")
         )
-        improved = F.count_if(~F.col("value").eqNullSafe(F.col("held")))
         (state, improvements), longer = concurrently(
-            spark,
+            edges.sparkSession,
             [
-                lambda: materialize_counting(least, improved),
-                lambda: _doubled(strides, max_rows) if doubling else None,
+                partial(materialize_counting, least, F.count_if(improved)),
+                partial(_doubled, strides, max_rows) if doubling else lambda: None,
             ],
         )
-        state = state.drop("held")
         if not improvements:
-            return state
+            return state.drop("held")
         doubling = longer is not None
         if doubling:
-            strides, length = longer, 2 * length
+            senders, strides, length = state, longer, 2 * length
+        else:
+            senders = state.where(improved)
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -115,20 +118,26 @@ def _named_by_least(members: DataFrame) -> DataFrame:
     return lookup(members, groups, ["label"], "inner").select("node", F.col("least").alias("label"), "size")
 
 
+def _first_within_two_edges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as ``label``, the first in a random order that is at most two edges away."""
+    links = edges.union(_reversed(edges))
+    ends = [_shuffled_rank(F.col(end), seed) for end in ("source", "target")]
+    nearest = links.groupBy("target").agg(F.min(F.least(*ends)).alias("first"))
+    labelled = lookup(links, nearest, ["target"]).groupBy(F.col("source").alias("node"))
+    return labelled.agg(F.min("first")["node"].alias("label"))
+
+
 def connected_groups(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge, ignoring direction: its group's least node as ``label``, and ``size``.
 
-    Every node merges into its first neighbour in a random order, until no edge is left. The graph
-    shrinks by a constant factor per pass, and never gains edges (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Every node merges into a randomly chosen one nearby, until no edge is left. The graph shrinks by
+    a constant factor per pass, and never gains edges (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Looking two edges far folds a hub and all its neighbours
+    in one pass, where looking one edge far would only halve them.
     """
     merges = []
     for seed in count():
-        both_ways = edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.least(_shuffled_rank(F.col("source"), seed), _shuffled_rank(F.col("target"), seed)).alias("first"),
-        )
-        merges.append(materialize(both_ways.groupBy("node").agg(F.min("first")["node"].alias("label"))))
+        merges.append(materialize(_first_within_two_edges(edges, seed)))
         edges, remaining = materialize_counting(contracted(edges, merges[-1]), F.count("*"))
         if not remaining:
             break
@@ -159,25 +168,19 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
             break
 
         seeds = inner.select("node", _shuffled_rank(F.col("node"), seed).alias("value"))
-        upstream, downstream = concurrently(
-            edges.sparkSession,
-            [
-                lambda: propagate_least(seeds, edges, None),
-                lambda: propagate_least(seeds, edges.select(F.col("target").alias("source"), F.col("source").alias("target")), None),
-            ],
-        )
+        searches = [partial(propagate_least, seeds, way, None) for way in (edges, _reversed(edges))]
+        upstream, downstream = concurrently(edges.sparkSession, searches)
         pairs = _renamed(upstream, value="up").join(_renamed(downstream, value="down"), "node")
         labels = materialize(pairs.select("node", F.struct("up", "down").alias("label")))
-        found.append(labels.where(F.col("label.up") == F.col("label.down")).select("node", F.col("label.up.node").alias("label")))
+        settled = labels.where(F.col("label.up") == F.col("label.down"))
+        found.append(settled.select("node", F.col("label.up.node").alias("label")))
         undecided = (F.col("source_label") == F.col("target_label")) & (
             F.col("source_label.up") != F.col("source_label.down")
         )
         edges = materialize(_with_labels(edges, labels).where(undecided).select("source", "target"))
 
-    members = edges.select(F.col("source").alias("node"), F.col("source").alias("label"))
-    for settled in found:
-        members = members.unionByName(settled)
-    return _named_by_least(materialize(members)).where(F.col("size") > 1)
+    nobody = edges.select(F.col("source").alias("node"), F.col("source").alias("label"))
+    return _named_by_least(materialize(union_all([nobody, *found]))).where(F.col("size") > 1)
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
-# Up to this size a table is often one Parquet row group, which only one task can read.
-ONE_ROW_GROUP_BYTES = 128 * 2**20
+from lakeward import files
+
+# A larger table has enough row groups, so its files aren't listed to find out.
+FEW_ROW_GROUPS_BYTES = 2**30
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,13 +29,17 @@ def is_broadcast_by_planner(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _setting_in_bytes(df, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def spread_if_one_file(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal out the rows of one small file to all cores, ahead of costly work on each row.
+def spread_if_unsplittable(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out the rows of a Parquet file whose few row groups would leave most cores idle.
 
-    Larger tables are read in parallel anyway and are not shuffled. ``like`` is the table to judge
-    by, if the frame is a stream of it.
+    That pays ahead of costly work on each row. Other tables are read in parallel as they are.
+    ``like`` is the table to judge by, if the frame is a stream of it.
     """
     table = df if like is None else like
-    if table.isStreaming or estimated_bytes(table) > ONE_ROW_GROUP_BYTES or len(table.inputFiles()) != 1:
+    if table.isStreaming or estimated_bytes(table) > FEW_ROW_GROUPS_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    match table.inputFiles():
+        case [only] if only.endswith(".parquet") and 2 * files.row_groups(df.sparkSession, unquote(only)) <= cores:
+            return df.repartition(cores)
+    return df

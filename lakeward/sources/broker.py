@@ -11,7 +11,7 @@ from lakeward.frames import as_struct, with_computed
 from lakeward.functions.json_fields import json_object
 from lakeward.functions.text import utf8_or_null, utf8_repaired
 from lakeward.schemas import MESSAGES, RECORD_JSON
-from lakeward.sizing import spread_if_one_file
+from lakeward.sizing import spread_if_unsplittable
 from lakeward.sources.tables import stream_files
 
 # The Kafka source's columns, in the order of the envelope.
@@ -46,7 +46,8 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def with_payload(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``payload``: the declared fields if the value is a UTF-8 JSON object, else null."""
-    return with_computed(spread_if_one_file(messages), "payload", json_object(utf8_or_null(F.col("msg_value")), as_struct(schema)))
+    payload = json_object(utf8_or_null(F.col("msg_value")), as_struct(schema))
+    return with_computed(spread_if_unsplittable(messages), "payload", payload)
 
 
 def records_of(messages: DataFrame, *envelope: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward import files
 from lakeward.frames import as_struct
 from lakeward.schemas import TABLES
-from lakeward.sizing import spread_if_one_file
+from lakeward.sizing import spread_if_unsplittable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,7 +38,8 @@ def stream_files(
         return reader.parquet(path).select(*struct.names)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
     folder, slash, name = path.rpartition("/")
-    return spread_if_one_file(reader.parquet(f"{folder}{slash}{{{name}}}"), spark.read.schema(struct).parquet(path))
+    stream = reader.parquet(f"{folder}{slash}{{{name}}}")
+    return spread_if_unsplittable(stream, like=spark.read.schema(struct).parquet(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading and writing relational tables, on a database inside the session's own process."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame
@@ -72,17 +73,44 @@ def test_a_repeated_batch_is_not_appended(spark, database):
     assert read_database(spark, database, "t").count() == 4
 
 
-def test_a_batch_whose_task_ran_twice_is_undone_and_can_be_retried(spark, database, monkeypatch):
-    def write_twice(df, *arguments):
-        write_database(df.union(df), *arguments)
+def test_ignore_and_error_modes_write_only_an_absent_table(spark, database):
+    for table, mode in (("t", "ignore"), ("u", "error")):
+        write_database(ids(spark, [1]), database, table, mode)
+        write_database(ids(spark, [2]), database, table, "ignore")
+        with pytest.raises(AnalysisException, match="already exists"):
+            write_database(ids(spark, [3]), database, table, "error")
+        assert rows_of(read_database(spark, database, table)) == [(1,)]
 
+
+def repeat_tasks(patched, times: int) -> None:
+    """Make the next writes of any rows store them twice, as tasks repeated after committing would."""
+    send, repeats = database_sink._send, iter(range(times))
+
+    def send_twice(df, *arguments):
+        is_repeated = not df.isEmpty() and next(repeats, None) is not None
+        send(df.union(df) if is_repeated else df, *arguments)
+
+    patched.setattr(database_sink, "_send", send_twice)
+
+
+@pytest.mark.parametrize(("mode", "stored"), [("overwrite", [2, 2, 3]), ("append", [1, 2, 2, 3])])
+def test_a_write_whose_task_ran_twice_doubles_nothing(spark, database, monkeypatch, mode, stored):
+    write_database(ids(spark, [1]), database, "t")
+    repeat_tasks(monkeypatch, times=1)
+    write_database(ids(spark, [2, 2, 3]), database, "t", mode)
+    assert rows_of(read_database(spark, database, "t")) == rows_of(ids(spark, stored))
+
+
+def test_a_batch_whose_tasks_keep_running_twice_is_undone_and_can_be_retried(spark, database, monkeypatch):
     with monkeypatch.context() as patched:
-        patched.setattr(database_sink, "write_database", write_twice)
+        repeat_tasks(patched, times=database_sink.FILL_ATTEMPTS)
         with pytest.raises(RuntimeError, match="staged"):
             append_once(ids(spark, [1]), database, "t", 0)
     assert read_database(spark, database, "t").isEmpty()
     assert append_once(ids(spark, [1]), database, "t", 0)
     assert rows_of(read_database(spark, database, "t")) == [(1,)]
+    tables = read_database(spark, database, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
+    assert rows_of(tables) == [("T",), ("T_BATCHES",)]
 
 
 def test_credentials_stay_out_of_the_description():

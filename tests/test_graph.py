@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -84,3 +85,11 @@ def test_longest_paths(spark, name):
 
     expected = [(node, depth(node)) for node in sorted(nodes_in(edges))]
     assert sorted(rows_of(graph.longest_paths(as_frame(spark, edges)))) == expected
+
+
+def test_a_hub_is_folded_in_one_pass_however_many_neighbours_it_has(spark, monkeypatch, as_if_large):
+    contract = MagicMock(wraps=graph.contracted)
+    monkeypatch.setattr(graph, "contracted", contract)
+    groups = graph.connected_groups(as_frame(spark, {(no, 5000) for no in range(5000)}))
+    assert rows_of(groups.groupBy("label", "size").count()) == [(0, 5001, 5001)]
+    assert contract.call_count == 1

@@ -3,14 +3,19 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame
 from lakeward.operators import checks
 from lakeward.operators.merge import merge_rows
 from lakeward.plans import layers, messages, monitoring, privacy, privacy_audits, quality
+from lakeward.sizing import spread_if_unsplittable
 from lakeward.sources.tables import read_table
 from tests.conftest import session_settings
 
@@ -91,3 +96,11 @@ def test_a_small_merge_shuffles_only_the_keys_of_the_target(spark, sample_dir):
 
 def test_foreign_keys_are_checked_without_a_join(spark, sample_dir):
     assert "Join" not in plan_of(quality.cross_table_checks(spark, sample_dir).where(F.col("success")))
+
+
+@pytest.mark.parametrize(("rows_per_group", "shuffles"), [(1000, 1), (1, 0)])
+def test_a_file_is_dealt_out_only_if_its_row_groups_are_too_few(spark, tmp_path, rows_per_group, shuffles):
+    path = tmp_path / "one file.parquet"
+    pq.write_table(pa.table({"n": range(1000)}), path, row_group_size=rows_per_group)
+    with mock.patch.object(SparkContext, "defaultParallelism", 8):
+        assert operators(plan_of(spread_if_unsplittable(spark.read.parquet(str(path)))), "Exchange") == shuffles
