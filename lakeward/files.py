@@ -65,3 +65,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"Could not create {path}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller created in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,18 +17,23 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     MapType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     VariantType,
 )
 
+from lakeward.frames import with_computed
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
 
+_PLAIN_TYPES = ("string", "boolean", "bigint", "double")
+
 # What a JSON value that is no string looks like once from_json has made it one.
 _LOOKS_CONVERTED = r'^(?:[\[{"]|(?:true|false|-?Infinity|-?\d[\d.]*+(?:[eE][+-]?\d++)?)\z)'
 
@@ -49,20 +54,20 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _parse_whole(text: Column, data_type: DataType) -> Column:
-    """The text as one JSON value of the type, or null.
-
-    The text is parsed as the first of two array elements, which makes trailing text an error.
-    """
+def _parse_pair(text: Column, data_type: DataType) -> Column:
+    """Parse the text as the first of two array elements, which makes trailing text an error."""
     envelope = StructType([StructField("pair", ArrayType(data_type)), StructField("error", StringType())])
+    return F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), envelope, _OPTIONS)
 
-    def first_of_pair(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        whole = parsed["error"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull()
-        return F.when(whole, F.get(pair, 0))
 
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    return _let(F.from_json(wrapped, envelope, _OPTIONS), first_of_pair)
+def _first_of_pair(parsed: Column) -> Column:
+    """The value, or null unless the whole text was one JSON value of the type."""
+    pair = parsed["pair"]
+    return F.when(parsed["error"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+
+
+def _parse_whole(text: Column, data_type: DataType) -> Column:
+    return _let(_parse_pair(text, data_type), _first_of_pair)
 
 
 def _untyped(schema: StructType) -> StructType:
@@ -79,28 +84,21 @@ def _typed(schema: StructType, variant_named: Callable[[str], Column]) -> Column
     return F.struct(*fields)
 
 
-def json_object(text: Column, schema: StructType) -> Column:
-    """The declared fields of a JSON object as a struct, or null if the text is anything else.
+def with_json_object(df: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the declared fields of a JSON object as a struct, which is null if the text is anything else.
 
     Parsing straight into the declared types is three times as fast as going through variants, so
     only texts for which it fails, or leaves a string in doubt, are parsed the second way.
     """
-    careful = _let(
-        _parse_whole(text, _untyped(schema)),
-        lambda found: F.when(found.isNotNull(), _typed(schema, found.getField)),
-    )
-    plain_types = ("string", "boolean", "bigint", "double")
-    if any(field.dataType.simpleString() not in plain_types for field in schema):
-        return careful
-
-    def unless_in_doubt(quick: Column) -> Column:
-        doubt = quick.isNull()
-        for field in schema:
-            if isinstance(field.dataType, StringType):
-                doubt |= quick[field.name].rlike(_LOOKS_CONVERTED)
-        return F.when(doubt, careful).otherwise(quick)
-
-    return _let(_parse_whole(text, schema), unless_in_doubt)
+    quick, careful = _first_of_pair(F.col("_quick")), _first_of_pair(F.col("_careful"))
+    doubt = quick.isNull() | F.lit(any(field.dataType.simpleString() not in _PLAIN_TYPES for field in schema))
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            doubt |= F.get(F.col("_quick.pair"), 0)[field.name].rlike(_LOOKS_CONVERTED)
+    parsed = df.withColumn("_quick", _parse_pair(text, schema))
+    parsed = parsed.withColumn("_careful", F.when(doubt, _parse_pair(text, _untyped(schema))))
+    fields = F.when(F.col("_careful").isNull(), quick).when(careful.isNotNull(), _typed(schema, careful.getField))
+    return with_computed(parsed, name, fields).drop("_quick", "_careful")
 
 
 def json_page(text: Column, schema: StructType) -> Column:
@@ -126,3 +124,22 @@ def json_page(text: Column, schema: StructType) -> Column:
     rows = _parse_whole(text, ArrayType(_untyped(schema)))
     columns = _parse_whole(text, MapType(StringType(), ArrayType(VariantType())))
     return F.when(text.rlike(r"^\s*\["), _let(rows, from_rows)).otherwise(_let(columns, from_columns))
+
+
+def json_members(text: Column) -> Column:
+    """The members of a JSON object as a map of variants, or null if the text is anything else."""
+    return _parse_whole(text, MapType(StringType(), VariantType()))
+
+
+def json_type(variant: Column) -> Column:
+    """JSON's own name for the type of a value."""
+    names = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+    known = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
+    outermost = F.substring_index(F.ifnull(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
+    return F.ifnull(F.try_element_at(known, outermost), F.lit("number"))
+
+
+def json_type_for(data_type: DataType) -> str:
+    """The JSON type that fills a declared field. Dates and times are sent as strings."""
+    kinds = ((BooleanType, "boolean"), (NumericType, "number"), (ArrayType, "array"), ((StructType, MapType), "object"))
+    return next((name for kind, name in kinds if isinstance(data_type, kind)), "string")

@@ -5,14 +5,29 @@ A value on a bound passes. A null or NaN bound is open. Null and NaN values neve
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.frames import local_frame
 from lakeward.functions.numbers import without_nan
 from lakeward.operators.ordering import with_running_total
 from lakeward.operators.skew import lookup_settings
+from lakeward.schemas import TABLES
+
+# For each metric, its "min", its "max" or both.
+Bounds = Mapping[str, Mapping[str, float | None]]
+
+
+def thresholds_of(spark: SparkSession, bounds: Bounds) -> DataFrame:
+    """Configured bounds as a table of thresholds."""
+    rows = []
+    for metric, limits in bounds.items():
+        if not limits.keys() <= {"min", "max"}:
+            raise ValueError(f"The bounds of {metric} can be 'min' and 'max', not {list(limits)}")
+        rows.append((metric, limits.get("min"), limits.get("max")))
+    return local_frame(spark, rows, TABLES["metric_thresholds"])
 
 
 def direction(value: Column, low: Column, high: Column) -> Column:

@@ -10,11 +10,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from lakeward.frames import column, local_frame
+from lakeward.frames import collect_configuration, column, local_frame
 from lakeward.functions.numbers import finite, within
 
 RESULTS = "check_name string, evaluated bigint, unexpected bigint, observed double, success boolean"
@@ -113,6 +113,24 @@ def has_type(schema: StructType, name: str, data_type: DataType) -> Check:
     return _fact(f"{name} type", name in schema.names and schema[name].dataType == data_type)
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A check as configuration: a row of ``quality_rules``, or an entry in the settings of a load.
+
+    The kinds are 'not_null', 'unique', 'between', 'length', 'in_set' and 'matches'.
+    """
+
+    rule_id: int | str
+    kind: str
+    column_name: str | None
+    suite: str | None = None
+    min_value: float | None = None
+    max_value: float | None = None
+    allowed_values: Sequence[str | None] | None = None
+    regex: str | None = None
+    tolerated_percent: float | None = None
+
+
 def _is_regex(spark: SparkSession, regex: str | None) -> bool:
     if regex is None:
         return False
@@ -124,8 +142,8 @@ def _is_regex(spark: SparkSession, regex: str | None) -> bool:
     return True
 
 
-def from_rule(df: DataFrame, rule: Row) -> Check:
-    """The check that a row of ``quality_rules`` describes, named by its ``rule_id``.
+def from_rule(df: DataFrame, rule: Rule) -> Check:
+    """The check that a rule describes, named by its ``rule_id``.
 
     A rule that can't be applied to the frame fails with null counts, and spares the others.
     """
@@ -162,6 +180,13 @@ def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     return df.groupBy(*by).agg(listed.alias("_outcomes")).select(*by, F.inline("_outcomes"))
 
 
+def apply_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of a table of rules, with its ``evaluated``, ``unexpected`` and ``success`` on the frame."""
+    suite = [from_rule(df, Rule(**row.asDict())) for row in collect_configuration(rules, "quality rules")]
+    outcomes = validate(df, suite).withColumn("rule_id", F.col("check_name").cast(rules.schema["rule_id"].dataType))
+    return rules.join(outcomes.drop("check_name", "observed"), "rule_id")
+
+
 def score(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of checks, not of rows, that passed; null for a suite without checks."""
     counts = results.groupBy(*by).agg(F.count("*").alias("checks"), F.count_if("success").alias("passed"))

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, TimestampType
 
-from lakeward.frames import column, local_frame
+from lakeward.frames import as_struct, column, local_frame
 from lakeward.functions.numbers import finite
+from lakeward.schemas import TABLES
 
 LONGEST_SHUFFLED_VALUE = 64
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 SKETCH_BITS = 14
 # A KLL sketch of this size is off by less than 0.1% in rank, 99 times in 100.
 QUANTILE_SAMPLES = 4000
+# A column with more nulls than this is taken to be optional.
+MAX_NULL_PERCENT = 10
 
 
 def _comparable(field: StructField) -> Column:
@@ -44,7 +47,8 @@ def exact_profile(df: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     # One entry without rows keeps each column of an empty table in the result.
-    placeholders = local_frame(df.sparkSession, [(no, 0) for no in range(len(df.columns))], "column_no int, rows bigint")
+    entries = [(no, 0) for no in range(len(df.columns))]
+    placeholders = local_frame(df.sparkSession, entries, "column_no int, rows bigint")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
@@ -69,6 +73,28 @@ def exact_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def suggested_rules(df: DataFrame, suite: str) -> DataFrame:
+    """Rules that the frame passes, as rows of ``quality_rules``, for a person to review.
+
+    A column that is seldom null must stay so, with twice its present share tolerated; one without
+    repeats must stay unique; and text must keep to the lengths seen (Schelter et al., "Automating
+    large-scale data quality verification", 2018).
+    """
+    rows, nulls = F.col("row_count"), F.col("null_count")
+    tolerated_nulls = F.ceil(F.try_divide(nulls * 200, rows))
+    candidates = (
+        ("not_null", nulls * 100 <= rows * MAX_NULL_PERCENT, None, None, tolerated_nulls),
+        ("unique", F.col("distinct_count") == rows - nulls, None, None, 0),
+        ("length", F.isnotnull("min_length"), F.col("min_length"), F.col("max_length"), 0),
+    )
+    column_no = F.array_position(F.lit(df.columns), F.col("column_name")) - 1
+    rules = []
+    for no, (kind, holds, low, high, tolerated) in enumerate(candidates, start=1):
+        values = (column_no * len(candidates) + no, suite, kind, F.col("column_name"), low, high, None, None, tolerated)
+        rules.append(F.when(holds, F.struct(*map(F.lit, values)).cast(as_struct(TABLES["quality_rules"]))))
+    return exact_profile(df).where(rows > nulls).select(F.inline(F.array_compact(F.array(*rules))))
+
+
 def estimated_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column, over its finite values: exact count and range, estimated distinct count
     and median. Only fixed-size sketches are shuffled.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.frames import column
+from lakeward.frames import column, quoted
 from lakeward.functions import privacy
 from lakeward.operators.skew import lookup
 
@@ -46,6 +47,25 @@ def with_email_pseudonym(
     return df.withColumn(new_name, privacy.email_pseudonym(column(name), keep_malformed))
 
 
+def protected(df: DataFrame, methods: Mapping[str, str], salt: str = "") -> DataFrame:
+    """Protect each named column in place by its method: 'hash', 'token', 'mask', 'email' or 'drop'.
+
+    An unknown method or column is an error, so that a typing mistake lets nothing pass in the clear.
+    """
+    steps = {
+        "hash": partial(hashed, salt=salt),
+        "token": tokenized,
+        "mask": masked,
+        "email": lambda rows, name: with_email_pseudonym(rows, name, name, keep_malformed=False),
+        "drop": lambda rows, name: rows.drop(rows[quoted(name)]),
+    }
+    for name, method in methods.items():
+        if method not in steps:
+            raise ValueError(f"Unknown protection {method!r} for {name}; use one of {list(steps)}")
+        df = steps[method](df, name)
+    return df
+
+
 def visible_columns(
     names: Sequence[str], roles: Iterable[str], policy: Policy, case_sensitive: bool
 ) -> list[str]:

@@ -1,4 +1,4 @@
-"""The metrics and lineage of a run, kept as tables that the monitoring jobs can read."""
+"""The metrics, lineage, check outcomes and alerts of a run, kept as tables that jobs can read."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ import json
 import logging
 import secrets
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.frames import concurrently, local_frame
+from lakeward.operators import checks
+from lakeward.operators.alerts import breaches
 from lakeward.schemas import LINEAGE_LOG, RUN_METRICS
 from lakeward.sinks.lake import write_dataset
 from lakeward.sources.lake import read_if_present
@@ -21,28 +24,38 @@ from lakeward.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
-# The names under which logs and thresholds know the stages of a batch load, and its outcome.
+# The names under which logs and thresholds know the stages of a batch load, and its figures.
 INGEST_STAGE = "batch_ingestion"
 STORE_STAGE = "store_delta"
+ROW_COUNT = "row_count"
+SUCCESS_PERCENT = "success_percent"
 SUCCESS = "success"
 
+LOG_TABLES = {
+    "run_metrics": RUN_METRICS,
+    "lineage_log": LINEAGE_LOG,
+    "check_results": f"run_id bigint, logged_at timestamp, dataset string, {checks.RESULTS}",
+    "alerts": f"{RUN_METRICS}, direction string, bound double, message string",
+}
+
 
 class RunLog:
-    """Appends to ``run_metrics`` and ``lineage_log`` in ``folder``, in a partition of its own.
+    """Appends to the ``LOG_TABLES`` in ``folder``, in a partition of its own.
 
     Used in a ``with`` block, it records ``success`` as 1, or as 0 before passing an error on, and
-    stores everything recorded when the block ends. Records never hold the values of any cell.
+    stores everything recorded when the block ends. Metrics that breach the ``thresholds`` are also
+    stored as alerts and logged as warnings. Records never hold the values of any cell.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job_name: str):
+    def __init__(self, spark: SparkSession, folder: str, job_name: str, thresholds: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
         self.job_name = job_name
+        self.thresholds = thresholds
         self.run_id = secrets.randbits(62)
         self._entries_made = 0
         self._last_time = datetime.now(UTC)
-        self._pending_metrics: list[tuple] = []
-        self._pending_entries: list[tuple] = []
+        self._pending: dict[str, list[tuple]] = {table: [] for table in LOG_TABLES}
 
     def __enter__(self) -> RunLog:
         return self
@@ -59,7 +72,7 @@ class RunLog:
 
     def metric(self, name: str, value: float | None) -> None:
         number = None if value is None else float(value)
-        self._pending_metrics.append((self.run_id, self.job_name, name, number, self._now()))
+        self._pending["run_metrics"].append((self.run_id, self.job_name, name, number, self._now()))
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
@@ -90,45 +103,46 @@ class RunLog:
         }
         self._entries_made += 1
         entry_id = self.run_id + self._entries_made
-        self._pending_entries.append((entry_id, self.run_id, self._now(), operation, df.columns, rows, details))
+        self._pending["lineage_log"].append((entry_id, self.run_id, self._now(), operation, df.columns, rows, details))
+
+    def quality(self, df: DataFrame, suite: Sequence[checks.Check], dataset: str) -> None:
+        """Validate a frame in one scan; record each outcome and the percentage of checks passed."""
+        outcomes = checks.validate(df, suite).collect()
+        self._pending["check_results"] += [(self.run_id, self._now(), dataset, *outcome) for outcome in outcomes]
+        score = checks.score(local_frame(self.spark, outcomes, checks.RESULTS)).first()
+        self.metric(SUCCESS_PERCENT, score.success_percent)
 
     def _own_folder(self, table: str) -> str:
         # Runs write separate partitions because concurrent appends to one folder would clash.
         return f"{table_path(self.folder, table)}/run_id={self.run_id}"
 
-    def _append(self, table: str, schema: str, rows: list[tuple]) -> None:
-        if rows:
-            pending = local_frame(self.spark, rows, schema).drop("run_id").coalesce(1)
-            write_dataset(pending, self._own_folder(table), "append")
-            rows.clear()
+    def _append(self, table: str) -> None:
+        pending = local_frame(self.spark, self._pending[table], LOG_TABLES[table])
+        write_dataset(pending.drop("run_id").coalesce(1), self._own_folder(table), "append")
+        self._pending[table] = []
+
+    def _raise_alerts(self) -> None:
+        metrics = local_frame(self.spark, self._pending["run_metrics"], RUN_METRICS)
+        for alert in breaches(metrics, self.thresholds).toArrow().to_pylist():
+            logger.warning("Run %s of %s: %s", self.run_id, self.job_name, alert["message"])
+            self._pending["alerts"].append(tuple(alert.values()))
 
     def flush(self) -> None:
         """Append what was recorded since the last flush."""
-        concurrently(
-            self.spark,
-            [
-                lambda: self._append("lineage_log", LINEAGE_LOG, self._pending_entries),
-                lambda: self._append("run_metrics", RUN_METRICS, self._pending_metrics),
-            ],
-        )
-
-    def _stored(self, table: str, schema: str) -> DataFrame:
-        own = read_if_present(self.spark, self._own_folder(table), schema)
-        return own.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
+        if self.thresholds is not None:
+            self._raise_alerts()
+        concurrently(self.spark, [partial(self._append, table) for table, rows in self._pending.items() if rows])
 
-    def stored_metrics(self) -> DataFrame:
-        """This run's rows of ``run_metrics``."""
-        return self._stored("run_metrics", RUN_METRICS)
+    def stored(self, table: str) -> DataFrame:
+        """This run's rows of one of the ``LOG_TABLES``."""
+        own = read_if_present(self.spark, self._own_folder(table), LOG_TABLES[table])
+        return own.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
 
     def stored_metric(self, name: str) -> float | None:
-        found = self.stored_metrics().where(F.col("metric") == name).first()
+        found = self.stored("run_metrics").where(F.col("metric") == name).first()
         return found and found.value
 
-    def stored_lineage(self) -> DataFrame:
-        """This run's rows of ``lineage_log``."""
-        return self._stored("lineage_log", LINEAGE_LOG)
-
 
-def lake_log(spark: SparkSession, lake: str, job_name: str) -> RunLog:
+def lake_log(spark: SparkSession, lake: str, job_name: str, thresholds: DataFrame | None = None) -> RunLog:
     """A new run in the lake's ``logs`` folder."""
-    return RunLog(spark, f"{lake}/logs", job_name)
+    return RunLog(spark, f"{lake}/logs", job_name, thresholds)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.times import utc_midnight
+from lakeward.operators.tracking import ROW_COUNT
 from lakeward.plans.monitoring import HISTORY_UNTIL, STORE_DURATION, greatest_reading, run_failed
 from lakeward.sources.tables import read_table
 from lakeward.workspace import materialize
@@ -84,7 +85,7 @@ def fit_duration_line(runs: DataFrame) -> DurationLine | None:
 
 def stage_duration_model(spark: SparkSession, data_dir: str, history_until: str = HISTORY_UNTIL) -> DataFrame:
     """Learn how long storing takes for a number of rows, and flag later runs that were far slower."""
-    facts = {"row_count": greatest_reading("row_count"), "actual_seconds": greatest_reading(STORE_DURATION)}
+    facts = {"row_count": greatest_reading(ROW_COUNT), "actual_seconds": greatest_reading(STORE_DURATION)}
     runs = materialize(_runs(spark, data_dir, history_until, **facts).dropna())
     line = fit_duration_line(runs.where("is_history"))
     predicted = F.lit(None).cast("double") if line is None else line.seconds(F.col("row_count"))

@@ -38,7 +38,8 @@ def lineage_records(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     people = track(with_email_pseudonym(people, "email"), "pseudonymize")
     track(for_roles(people, ["analyst"], CONFIDENTIAL), "access_control", role="analyst")
     pairs = F.transform(F.map_entries("metadata"), lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return log.stored_lineage().select("operation", "column_names", "row_count", pairs.alias("metadata"), "logged_at")
+    records = log.stored("lineage_log")
+    return records.select("operation", "column_names", "row_count", pairs.alias("metadata"), "logged_at")
 
 
 def lineage_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:

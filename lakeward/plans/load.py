@@ -1,27 +1,49 @@
-"""The main load: protect and store the batch source, then land the message stream."""
+"""The main load: check, protect and store the batch source, then land the message stream."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward import files
 from lakeward.frames import observe
-from lakeward.operators.protection import hashed, masked
-from lakeward.operators.tracking import INGEST_STAGE, STORE_STAGE, SUCCESS, RunLog, lake_log
-from lakeward.schemas import RECORD_TOPIC
+from lakeward.operators.alerts import Bounds, thresholds_of
+from lakeward.operators.checks import Rule, from_rule
+from lakeward.operators.protection import protected
+from lakeward.operators.tracking import INGEST_STAGE, ROW_COUNT, STORE_STAGE, SUCCESS, RunLog, lake_log
+from lakeward.schemas import CATEGORIES, MAX_VALUE, MIN_VALUE, RECORD_TOPIC, VALID_ID
 from lakeward.sinks.lake import store, write_dataset
 from lakeward.sources.broker import decoded
 from lakeward.sources.configured import SourceConfig, open_batch, open_stream, table_source, topic_source
-from lakeward.sources.lake import read_if_present
+from lakeward.sources.lake import read_dataset, read_if_present
+from lakeward.sources.tables import read_table
 from lakeward.streaming.sinks import drain, to_lake
 from lakeward.workspace import lake_folder
 
+RECORD_PROTECTION = {"id": "hash", "category": "mask"}
+RECORD_RULES = tuple(
+    {"rule_id": f"{name} {kind}", "column_name": name, "kind": kind, "tolerated_percent": 2, **details}
+    for name, kind, details in (
+        ("id", "not_null", {}),
+        ("id", "matches", {"regex": VALID_ID}),
+        ("value", "not_null", {}),
+        ("value", "between", {"min_value": MIN_VALUE, "max_value": MAX_VALUE}),
+        ("category", "in_set", {"allowed_values": CATEGORIES}),
+    )
+)
+
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """Where a load reads, stores and saves its stream's progress."""
+    """Where a load reads, stores and saves its stream's progress, and how it treats the rows.
+
+    A protection names a method for each sensitive column. ``rules`` are checked on the batch as
+    ingested; each holds the fields of a :class:`Rule`. ``thresholds`` bound the run's own metrics.
+    """
 
     batch_source: SourceConfig = field(repr=False)
     stream_source: SourceConfig = field(repr=False)
@@ -29,6 +51,10 @@ class LoadSettings:
     progress_dir: str
     salt: str = field(default="", repr=False)
     table_format: str = "parquet"
+    batch_protection: Mapping[str, str] = field(default_factory=RECORD_PROTECTION.copy)
+    stream_protection: Mapping[str, str] = field(default_factory=dict)
+    rules: Sequence[Mapping[str, Any]] = ()
+    thresholds: Bounds = field(default_factory=dict)
 
     @classmethod
     def for_tables(
@@ -52,28 +78,34 @@ class LoadSettings:
 
 
 def load_batch(spark: SparkSession, settings: LoadSettings, log: RunLog) -> DataFrame:
-    """Replace ``batch_data`` by the batch source with ids hashed and categories masked.
+    """Replace ``batch_data`` by the protected batch source, and return it.
 
-    The source is read once: its lineage is counted ahead of the protection, in the same pass.
+    Without rules the source is read once: its lineage is counted ahead of the protection, in the
+    same pass. A rule that fails lowers the run's ``success_percent`` but doesn't stop the load.
     """
     with log.stage(INGEST_STAGE):
         ingested = open_batch(spark, settings.batch_source)
+    if settings.rules:
+        log.quality(ingested, [from_rule(ingested, Rule(**rule)) for rule in settings.rules], "batch_data")
     records, counted = observe(ingested, rows=F.count("*"))
     with log.stage(STORE_STAGE):
-        protected = masked(hashed(records, "id", salt=settings.salt), "category")
-        stored = store(protected, settings.batch_path, table_format=settings.table_format)
-    source = settings.batch_source["type"]
-    log.lineage(ingested, INGEST_STAGE, {"source": source}, counted.get["rows"])
-    log.lineage(stored, "store", {"source": source, "target": "batch_data"}, counted.get["rows"])
+        safe = protected(records, settings.batch_protection, settings.salt)
+        stored = store(safe, settings.batch_path, table_format=settings.table_format)
+    source, rows = settings.batch_source["type"], counted.get["rows"]
+    log.metric(ROW_COUNT, rows)
+    log.lineage(ingested, INGEST_STAGE, {"source": source}, rows)
+    log.lineage(stored, "store", {"source": source, "target": "batch_data"}, rows)
     return stored
 
 
 def load_stream(spark: SparkSession, settings: LoadSettings, log: RunLog) -> None:
     """Append the messages that arrived since the last run to ``stream_data``, as text."""
-    messages = decoded(open_stream(spark, settings.stream_source)).observe("landed", F.count("*").alias("rows"))
+    messages = decoded(open_stream(spark, settings.stream_source))
+    safe = protected(messages, settings.stream_protection, settings.salt).observe("landed", F.count("*").alias("rows"))
+    writer = to_lake(safe, settings.stream_path, settings.stream_progress, table_format=settings.table_format)
     with log.stage("land_stream"):
-        landed = drain(to_lake(messages, settings.stream_path, settings.stream_progress, table_format=settings.table_format))
-    log.lineage(messages, "store", {"source": settings.stream_source["type"], "target": "stream_data"}, landed["rows"])
+        landed = drain(writer)
+    log.lineage(safe, "store", {"source": settings.stream_source["type"], "target": "stream_data"}, landed["rows"])
 
 
 def run_load(spark: SparkSession, settings: LoadSettings, log: RunLog) -> None:
@@ -86,20 +118,21 @@ def run_load(spark: SparkSession, settings: LoadSettings, log: RunLog) -> None:
 def stored_counts(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     """For both datasets, the rows stored and the distinct ids or message keys among them."""
 
-    def counts(dataset: str, path: str, key: str) -> DataFrame:
-        stored = read_if_present(spark, path, f"{key} string", settings.table_format)
-        return stored.agg(
-            F.lit(dataset).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-        )
+    def counts(dataset: str, stored: DataFrame, key: str) -> DataFrame:
+        keys = F.count_distinct(key) if key in stored.columns else F.lit(0)
+        return stored.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"), keys.alias("distinct_keys"))
 
-    return counts("batch_data", settings.batch_path, "id").union(counts("stream_data", settings.stream_path, "msg_key"))
+    batch = spark.range(0)
+    if files.exists(spark, settings.batch_path):
+        batch = read_dataset(spark, settings.batch_path, table_format=settings.table_format)
+    stream = read_if_present(spark, settings.stream_path, "msg_key string", settings.table_format)
+    return counts("batch_data", batch, "id").union(counts("stream_data", stream, "msg_key"))
 
 
 def load_and_report(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     """Run the load; report what the lake then holds, with the status that the run recorded."""
-    log = lake_log(spark, settings.lake_dir, "lake_load")
+    thresholds = thresholds_of(spark, settings.thresholds) if settings.thresholds else None
+    log = lake_log(spark, settings.lake_dir, "lake_load", thresholds)
     run_load(spark, settings, log)
     return stored_counts(spark, settings).withColumn("success", F.lit(int(log.stored_metric(SUCCESS))))
 
@@ -122,6 +155,19 @@ def protected_batch_load(spark: SparkSession, data_dir: str, lake_dir: str | Non
         return load_batch(spark, settings, log)
 
 
+def checked_batch_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Check and load the batch records, then hold the run's own metrics against ``metric_thresholds``.
+
+    Returns each metric that the run logged, with the alert that it raised, if any.
+    """
+    settings = replace(LoadSettings.for_tables(data_dir, lake_folder(spark, lake_dir)), rules=RECORD_RULES)
+    thresholds = read_table(spark, data_dir, "metric_thresholds")
+    with lake_log(spark, settings.lake_dir, "checked_batch_load", thresholds) as log:
+        load_batch(spark, settings, log)
+    alerts = log.stored("alerts").select("metric", F.col("direction").alias("alert"), "bound")
+    return log.stored("run_metrics").select("metric", "value").join(alerts, "metric", "left")
+
+
 def stage_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Measure a batch write and a stream landing as they run: rows, nulls and seconds."""
     lake = lake_folder(spark, lake_dir)
@@ -164,4 +210,4 @@ def stage_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
         )
         for stage in stages
     ]
-    return log.stored_metrics().agg(F.array(*rows).alias("stages")).select(F.inline("stages"))
+    return log.stored("run_metrics").agg(F.array(*rows).alias("stages")).select(F.inline("stages"))

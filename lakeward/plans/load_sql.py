@@ -1,6 +1,6 @@
 """The results of the main load in DuckDB's SQL."""
 
-from lakeward.plans.shared_sql import mask
+from lakeward.plans.shared_sql import breach, mask
 from lakeward.schemas import RECORD_TOPIC
 
 STORED_COUNTS = f"""
@@ -23,3 +23,24 @@ UNION ALL
 SELECT 'stream_write', count(*), count(*) - count(msg_key), count(*) - count(msg_value)
 FROM broker_messages WHERE topic = '{RECORD_TOPIC}'
 """
+
+# The durations are left out.
+METRICS_OF_A_CHECKED_LOAD = f"""
+WITH passes AS (
+    SELECT count(*) AS row_count,
+           [count(*) FILTER (id IS NULL) * 50 <= count(*),
+            count(*) FILTER (NOT regexp_full_match(id, '[A-Z0-9]{{10}}')) * 50 <= count(id),
+            count(*) FILTER (value IS NULL) * 50 <= count(*),
+            count(*) FILTER (value NOT BETWEEN 0 AND 100) * 50 <= count(value),
+            count(*) FILTER (category NOT IN ('A', 'B', 'C', 'D')) * 50 <= count(category)] AS passed
+    FROM batch_records
+),
+metrics AS (
+    SELECT unnest(['row_count', 'success_percent', 'success']) AS metric,
+           unnest(CAST([row_count, 20 * len(list_filter(passed, lambda ok: ok)), 1] AS DOUBLE[])) AS value
+    FROM passes
+)
+SELECT metric, value, {breach("value")} AS alert,
+       CASE alert WHEN 'above' THEN max_value WHEN 'below' THEN min_value END AS bound
+FROM metrics LEFT JOIN metric_thresholds USING (metric)
+"""

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.frames import as_struct
+from lakeward.functions.json_fields import json_members, json_type, json_type_for
 from lakeward.functions.privacy import token
-from lakeward.functions.text import parse_time
+from lakeward.functions.text import parse_time, utf8_or_null
 from lakeward.functions.times import MICROS, micros_between, utc_day
 from lakeward.operators.ordering import with_previous
-from lakeward.schemas import PROFILE_TOPIC, RECORD_TOPIC
+from lakeward.schemas import PAYLOADS, PROFILE_TOPIC, RECORD_TOPIC
 from lakeward.sinks.lake import clustered, store
+from lakeward.sizing import spread_if_unsplittable
 from lakeward.sources.broker import of_topic, with_payload
 from lakeward.sources.tables import read_table
 from lakeward.workspace import lake_folder
@@ -172,7 +177,8 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, by token, the keys that carry about 1% of a topic or more. Only sketches are shuffled."""
-    commonest = F.call_function("approx_top_k", F.hex("msg_key"), F.lit(int(1 / HOT_KEY_SHARE) * 2), F.lit(TRACKED_KEYS))
+    most_hot_keys = math.ceil(1 / HOT_KEY_SHARE) * 2
+    commonest = F.call_function("approx_top_k", F.hex("msg_key"), F.lit(most_hot_keys), F.lit(TRACKED_KEYS))
     return (
         read_table(spark, data_dir, "broker_messages")
         .where(F.col("msg_key").isNotNull())
@@ -187,3 +193,31 @@ def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("count").alias("estimated_messages"),
         )
     )
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields and JSON types that each topic's payloads really hold, and since when.
+
+    Parsing by a declared schema silently drops 'undeclared' fields and nulls 'mistyped' ones, so a
+    producer's change shows only here.
+    """
+    messages = spread_if_unsplittable(read_table(spark, data_dir, "broker_messages"))
+    members = F.explode(json_members(utf8_or_null(F.col("msg_value")))).alias("field", "member")
+    declared = F.coalesce(
+        *[
+            F.when((F.col("topic") == topic) & (F.col("field") == field.name), json_type_for(field.dataType))
+            for topic, schema in PAYLOADS.items()
+            for field in as_struct(schema)
+        ]
+    )
+    fits = F.col("json_type").isin(declared, "null")
+    return (
+        messages.select("topic", "msg_ts", members)
+        .groupBy("topic", "field", json_type(F.col("member")).alias("json_type"))
+        .agg(
+            F.count("*").alias("occurrences"),
+            utc_day(F.min("msg_ts")).alias("first_day"),
+            utc_day(F.max("msg_ts")).alias("last_day"),
+        )
+        .withColumn("finding", F.when(declared.isNull(), "undeclared").when(fits, "declared").otherwise("mistyped"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeward.frames import collect_configuration, column, concurrently, observe, union_all
 from lakeward.functions.numbers import finite
 from lakeward.functions.privacy import digest
-from lakeward.operators.protection import Policy, for_roles, hashed, masked, rekeyed, tokenized, with_email_pseudonym
+from lakeward.operators.protection import Policy, for_roles, masked, protected, rekeyed, tokenized, with_email_pseudonym
 from lakeward.operators.skew import lookup
 from lakeward.operators.tracking import INGEST_STAGE, lake_log
 from lakeward.sinks.catalog import publish
@@ -28,8 +28,16 @@ PEOPLE_POLICY = {
     "support": ("full_name", "email", "phone", "notes"),
 }
 
+ANALYST_PROTECTION = {
+    "person_id": "token",
+    "account_code": "hash",
+    "full_name": "mask",
+    "phone": "mask",
+    "email": "email",
+}
+ANALYST_NAMES = {"person_id": "person_token", "email": "pseudonymized_email"}
 # A release lists what it holds, so a column added to people later stays out of it.
-ANALYST_COLUMNS = ("person_token", "account_code", "full_name", "phone", "pseudonymized_email", "branch", "is_active")
+ANALYST_COLUMNS = (*ANALYST_PROTECTION, "branch", "is_active")
 
 # An extract keeps the accounts whose token starts with one of these digits: one in eight.
 SAMPLED_DIGITS = ("0", "1")
@@ -123,10 +131,8 @@ def protected_people_release(
     lake = lake_folder(spark, lake_dir)
     with lake_log(spark, lake, "protected_people_release") as log:
         people, counted = observe(read_table(spark, data_dir, "people"), rows=F.count("*"))
-        protected = tokenized(people.withColumnRenamed("person_id", "person_token"), "person_token")
-        protected = masked(hashed(protected, "account_code"), "full_name", "phone")
-        protected = with_email_pseudonym(protected, "email", keep_malformed=False)
-        stored = store(protected.select(*ANALYST_COLUMNS), f"{lake}/{name}")
+        release = protected(people, ANALYST_PROTECTION).select(*ANALYST_COLUMNS)
+        stored = store(release.withColumnsRenamed(ANALYST_NAMES), f"{lake}/{name}")
         log.lineage(people, INGEST_STAGE, {"source": "people"}, counted.get["rows"])
         log.lineage(stored, "protect", {"source": "people", "target": name, "role": "analyst"}, counted.get["rows"])
         return publish(stored, name, database, f"{lake}/catalog/{database}")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from lakeward.frames import local_frame, with_computed
+from lakeward.frames import collect_configuration, column, local_frame, with_computed
 from lakeward.functions.privacy import email_domain, email_pseudonym, is_email, token
 from lakeward.functions.text import ascii_lower
 from lakeward.operators.graph import connected_groups
@@ -18,6 +19,14 @@ PROTECTED_COLUMNS = ("full_name", "email", "phone", "ssn")
 MIN_LEAK_LENGTH = 5
 MIN_SAFE_GROUP = 5
 
+# What gives a kind of personal data away, anywhere in a text.
+PERSONAL_PATTERNS = {
+    "email": r"[\w.+-]@[\w-]+\.\w",
+    "phone": r"\+\d(?:[ ().-]?\d){6}",
+    "ssn": r"\d{3}-\d{2,4}-\d{4}",
+}
+SCAN_FINDINGS = "column_name string, looks_like string, matching bigint, filled bigint, restricted boolean"
+
 
 def clear_text_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find malformed emails, which pseudonyms pass on, and protected values repeated in notes."""
@@ -36,6 +45,30 @@ def clear_text_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.where(F.col("leak").isNotNull()).select("person_id", "leak.*")
 
 
+def sensitive_column_scan(spark: SparkSession, data_dir: str, table: str = "people") -> DataFrame:
+    """Find the text columns whose values look like personal data, and whether the policy restricts them.
+
+    A column that ``role_grants`` doesn't name is shown to everyone, whatever it has come to hold.
+    """
+    rows = read_table(spark, data_dir, table)
+    grants = read_table(spark, data_dir, "role_grants").select("column_name").distinct()
+    restricted = {grant.column_name for grant in collect_configuration(grants, "restricted columns")}
+    findings = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(kind).alias("looks_like"),
+            F.count_if(column(field.name).rlike(pattern)).alias("matching"),
+            F.count(column(field.name)).alias("filled"),
+            F.lit(field.name in restricted).alias("restricted"),
+        )
+        for field in rows.schema
+        if isinstance(field.dataType, StringType)
+        for kind, pattern in PERSONAL_PATTERNS.items()
+    ]
+    listed = F.array(*findings).cast(f"array<struct<{SCAN_FINDINGS}>>")
+    return rows.agg(listed.alias("findings")).select(F.inline("findings")).where(F.col("matching") > 0)
+
+
 def pseudonym_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each domain, the different addresses that share a pseudonym."""
     people, updates = (read_table(spark, data_dir, name).select("email") for name in ("people", "people_updates"))

@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from lakeward.plans.privacy_audits import PERSONAL_PATTERNS
 from lakeward.plans.shared_sql import is_email, pseudonym
 
 
@@ -63,3 +64,16 @@ reached (person_id, origin) AS (
 SELECT person_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY person_id
 """
+
+_PATTERNS = ", ".join(f"('{kind}', '{pattern}')" for kind, pattern in PERSONAL_PATTERNS.items())
+
+COLUMNS_WITH_PERSONAL_DATA = f"""
+WITH cells AS (
+    UNPIVOT people ON account_code, full_name, email, ssn, phone, address, postal_code, branch, notes
+    INTO NAME column_name VALUE text
+),
+patterns(looks_like, pattern) AS (VALUES {_PATTERNS})
+SELECT column_name, looks_like, count(*) FILTER (regexp_matches(text, pattern)) AS matching, count(*) AS filled,
+       column_name IN (SELECT column_name FROM role_grants) AS restricted
+FROM cells, patterns GROUP BY column_name, looks_like HAVING matching > 0
+"""

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from lakeward.frames import collect_configuration, local_frame, observe, union_all, with_computed
+from lakeward.frames import local_frame, observe, union_all, with_computed
 from lakeward.functions.numbers import within
 from lakeward.functions.text import parse_day
 from lakeward.operators import checks
 from lakeward.operators.alerts import with_direction
-from lakeward.operators.profiles import estimated_profile, exact_profile
+from lakeward.operators.profiles import estimated_profile, exact_profile, suggested_rules
 from lakeward.operators.tracking import lake_log
-from lakeward.schemas import CATEGORIES, RECORD_COLUMNS
+from lakeward.schemas import CATEGORIES, MAX_VALUE, MIN_VALUE, RECORD_COLUMNS, VALID_ID
 from lakeward.sinks.lake import store, store_routed
-from lakeward.sources.tables import read_table
+from lakeward.sources.tables import read_table, table_path
 from lakeward.workspace import lake_folder
 
-VALID_ID = r"^[A-Z0-9]{10}\z"
-MIN_VALUE, MAX_VALUE = 0, 100
+OUTCOME = ("evaluated", "unexpected", "success")
+
 DAILY_TOLERATED_PERCENT = 5
 
 DRIFT_BINS = 10
@@ -49,16 +49,8 @@ LINEITEM_NUMBERS = (
 def quality_suite(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Check people against ``quality_rules`` in one scan; store each outcome and each suite's score."""
     lake = lake_folder(spark, lake_dir)
-    people = read_table(spark, data_dir, "people")
-    rules = read_table(spark, data_dir, "quality_rules")
-    suite = [checks.from_rule(people, rule) for rule in collect_configuration(rules, "quality rules")]
-    outcomes = (
-        checks.validate(people, suite)
-        .withColumn("rule_id", F.col("check_name").cast("bigint"))
-        .join(rules, "rule_id")
-        .select("rule_id", "suite", "evaluated", "unexpected", "success")
-    )
-    stored = store(outcomes, f"{lake}/quality/outcomes")
+    outcomes = checks.apply_rules(read_table(spark, data_dir, "people"), read_table(spark, data_dir, "quality_rules"))
+    stored = store(outcomes.select("rule_id", "suite", *OUTCOME), f"{lake}/quality/outcomes")
     store(checks.score(stored, ["suite"]), f"{lake}/quality/scores")
     return stored
 
@@ -217,6 +209,17 @@ def column_profile(spark: SparkSession, data_dir: str, table: str = "people") ->
     return exact_profile(read_table(spark, data_dir, table))
 
 
+def suggested_quality_rules(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Derive rules from the profile of people, store them, and try each on the delivered updates.
+
+    A rule that fails on those later rows was either too narrow or has found a change at the source.
+    """
+    suggested = suggested_rules(read_table(spark, data_dir, "people"), "suggested")
+    rules = store(suggested, table_path(f"{lake_folder(spark, lake_dir)}/suggested", "quality_rules"))
+    outcomes = checks.apply_rules(read_table(spark, data_dir, "people_updates"), rules)
+    return outcomes.select("column_name", "kind", "min_value", "max_value", "tolerated_percent", *OUTCOME)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric columns of ``lineitem`` cheaply, with sketches."""
     return estimated_profile(read_table(spark, data_dir, "lineitem"), LINEITEM_NUMBERS)

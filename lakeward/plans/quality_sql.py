@@ -152,6 +152,24 @@ SELECT column_name, count(copies) AS row_count, count(copies) - count(text) AS n
 FROM kinds LEFT JOIN cells USING (column_name) GROUP BY column_name, holds
 """
 
+SUGGESTED_RULES_ON_UPDATES = f"""
+WITH profile AS (SELECT * FROM ({PEOPLE_PROFILE}) WHERE row_count > null_count),
+rules(column_name, kind, min_value, max_value, tolerated_percent) AS (
+    SELECT column_name, 'not_null', NULL, NULL, CAST(ceil(200 * null_count / row_count) AS INTEGER)
+    FROM profile WHERE 10 * null_count <= row_count
+    UNION ALL SELECT column_name, 'unique', NULL, NULL, 0 FROM profile WHERE distinct_count = row_count - null_count
+    UNION ALL SELECT column_name, 'length', CAST(min_length AS DOUBLE), CAST(max_length AS DOUBLE), 0
+    FROM profile WHERE min_length IS NOT NULL
+),
+later AS ({_CELLS.replace("FROM people", "FROM people_updates")})
+SELECT column_name, kind, min_value, max_value, tolerated_percent,
+       CASE kind WHEN 'not_null' THEN count(later.column_name) ELSE count(text) END AS evaluated,
+       CASE kind WHEN 'not_null' THEN evaluated - count(text) WHEN 'unique' THEN evaluated - count(DISTINCT text)
+            ELSE count(*) FILTER (length(text) NOT BETWEEN min_value AND max_value) END AS unexpected,
+       100 * unexpected <= tolerated_percent * evaluated AS success
+FROM rules LEFT JOIN later USING (column_name) GROUP BY 1, 2, 3, 4, 5
+"""
+
 SORTED_LINEITEM_NUMBERS = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, coalesce(list({name} ORDER BY {name}), []) AS numbers "
     f"FROM lineitem WHERE isfinite(CAST({name} AS DOUBLE))"

@@ -39,8 +39,11 @@ TABLES = {
 RECORD_JSON = "id string, timestamp string, value double, category string, is_active boolean"
 RECORD_CSV = "id string, timestamp timestamp, value double, category string, is_active boolean"
 RECORD_COLUMNS = ("id", "ts", "value", "category", "is_active")
+VALID_ID = r"^[A-Z0-9]{10}\z"
+MIN_VALUE, MAX_VALUE = 0, 100
 CATEGORIES = ("A", "B", "C", "D")
 PROFILE_JSON = "person_id bigint, full_name string, email string"
 
 RECORD_TOPIC = "data-ingestion-topic"
 PROFILE_TOPIC = "profile-changes"
+PAYLOADS = {RECORD_TOPIC: RECORD_JSON, PROFILE_TOPIC: PROFILE_JSON}

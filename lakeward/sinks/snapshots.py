@@ -20,13 +20,19 @@ class SnapshotTable:
 
     A write that fails leaves no marker, so readers keep seeing the previous state. The marker also
     holds the writer's note, such as the batch it applied, which is thereby recorded together with
-    the rows. There must be one writer at a time. Superseded folders are left for a retention
-    policy to remove.
+    the rows. There must be one writer at a time.
+
+    With ``keep``, the object keeps only that many of the states that it wrote itself, so that a
+    running stream doesn't fill the lake. States of earlier runs are left to a retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("keep must be at least 1")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._own_folders: list[str] = []
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version:08d}"
@@ -45,7 +51,7 @@ class SnapshotTable:
         return self._current() is not None
 
     def read(self) -> DataFrame:
-        """The current state. The frame keeps showing it after later writes."""
+        """The current state. The frame keeps showing it after later writes, for as long as it is kept."""
         version = self._current()
         if version is None:
             raise FileNotFoundError(f"No table at {self.path}")
@@ -67,6 +73,9 @@ class SnapshotTable:
         df.write.parquet(self._folder(version))
         marker = {"schema": df.schema.jsonValue(), "note": note()}
         files.create_text(self.spark, self._marker(version), json.dumps(marker, default=str))
+        self._own_folders.append(self._folder(version))
+        if self.keep is not None and len(self._own_folders) > self.keep:
+            files.remove_folder(self.spark, self._own_folders.pop(0))
 
     def create_if_absent(self, df: DataFrame) -> SnapshotTable:
         if not self.exists():

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.frames import as_struct, with_computed
-from lakeward.functions.json_fields import json_object
+from lakeward.frames import as_struct
+from lakeward.functions.json_fields import with_json_object
 from lakeward.functions.text import utf8_or_null, utf8_repaired
 from lakeward.schemas import MESSAGES, RECORD_JSON
 from lakeward.sizing import spread_if_unsplittable
@@ -46,8 +46,8 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def with_payload(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``payload``: the declared fields if the value is a UTF-8 JSON object, else null."""
-    payload = json_object(utf8_or_null(F.col("msg_value")), as_struct(schema))
-    return with_computed(spread_if_unsplittable(messages), "payload", payload)
+    text = utf8_or_null(F.col("msg_value"))
+    return with_json_object(spread_if_unsplittable(messages), "payload", text, as_struct(schema))
 
 
 def records_of(messages: DataFrame, *envelope: str) -> DataFrame:

@@ -25,7 +25,7 @@ from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.broker import records_of
 from lakeward.sources.configured import open_stream, topic_source
 from lakeward.sources.tables import read_table, stream_table
-from lakeward.streaming.sinks import drain, each_batch
+from lakeward.streaming.sinks import KEPT_STATES, drain, each_batch
 from lakeward.workspace import lake_folder, materialize
 
 MESSAGE_ORDER = ("msg_ts", "partition_no", "msg_offset")
@@ -124,7 +124,7 @@ def kappa_replay(
 ) -> DataFrame:
     """Build each account's current state from the topic alone; a new ``progress_dir`` replays it."""
     lake = lake_folder(spark, lake_dir)
-    table = SnapshotTable(spark, f"{lake}/account_states")
+    table = SnapshotTable(spark, f"{lake}/account_states", KEPT_STATES)
     messages = open_stream(spark, topic_source(data_dir, RECORD_TOPIC))
     drain(to_account_states(messages, table, f"{progress_dir or f'{lake}/progress'}/account_states"))
     states = table.read() if table.exists() else local_frame(spark, [], ACCOUNT_STATE)
@@ -135,7 +135,7 @@ def stream_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """Keep people current from the stream of updates; a late change never overwrites a newer one."""
     lake = lake_folder(spark, lake_dir)
     originals = read_table(spark, data_dir, "people").withColumn("update_id", F.lit(None).cast("bigint"))
-    table = SnapshotTable(spark, f"{lake}/people_newest")
+    table = SnapshotTable(spark, f"{lake}/people_newest", KEPT_STATES)
     table.create_if_absent(originals.select("person_id", *PERSON_FIELDS, *PERSON_VERSION))
     quarantine = BatchedDataset(spark, f"{lake}/updates_without_key")
     updates = stream_table(spark, data_dir, "people_updates")

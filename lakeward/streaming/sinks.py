@@ -23,6 +23,8 @@ from lakeward.sources.lake import read_if_present
 
 PREVIEW_ROWS = 20
 POLL_SECONDS = 1
+# A table that a stream keeps current holds this many states, so that readers can finish on theirs.
+KEPT_STATES = 10
 
 
 def drain(writer: DataStreamWriter) -> Counter[str]:
@@ -89,7 +91,7 @@ def maintain(
 ) -> DataFrame:
     """Bring the table at ``path`` up to date with what has arrived, and return it."""
     spark = totals.sparkSession
-    table = SnapshotTable(spark, path)
+    table = SnapshotTable(spark, path, KEPT_STATES)
     drain(to_table(totals, table, progress_dir, finish))
     return table.read() if table.exists() else finish(local_frame(spark, [], totals.schema))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.numbers import within
 from lakeward.functions.times import MICROS, micros_between, period_number, utc_day, utc_hour, whole_seconds_between
 from lakeward.operators.alerts import breaches
-from lakeward.schemas import RECORD_TOPIC
+from lakeward.schemas import MAX_VALUE, MIN_VALUE, RECORD_TOPIC
 from lakeward.sources.broker import with_payload
 from lakeward.sources.configured import open_stream, topic_source
 from lakeward.sources.tables import read_table, stream_table
@@ -20,7 +20,6 @@ from lakeward.workspace import lake_folder
 
 PERIOD_HOURS = 6
 TOLERATED_BAD_PERCENT = 10
-MIN_VALUE, MAX_VALUE = 0, 100
 SILENCE_SECONDS = 1800
 
 

@@ -25,6 +25,8 @@ from lakeward.plans import (
     privacy_sql,
     quality,
     quality_sql,
+    retention,
+    retention_sql,
     upserts,
     upserts_sql,
 )
@@ -46,6 +48,7 @@ SQL_OF_JOB = {
     messages.lake_partition_read: messages_sql.PROFILE_WEEK,
     messages.landed_stream_compaction: messages_sql.COMPACTED_COUNTS,
     messages.offset_gap_audit: messages_sql.OFFSET_GAPS,
+    messages.payload_schema_drift: messages_sql.PAYLOAD_FIELDS,
     upserts.people_upsert: upserts_sql.MERGED_PEOPLE,
     upserts.protected_upsert: upserts_sql.MERGED_PROTECTED_PEOPLE,
     upserts.upsert_and_publish: upserts_sql.PATH_AND_CATALOG_TOTALS,
@@ -62,9 +65,11 @@ SQL_OF_JOB = {
     privacy.tokenized_activity: privacy_sql.ACTIVITY_BY_TOKEN,
     privacy.masked_test_extract: privacy_sql.SAMPLED_RECORDS,
     privacy_audits.clear_text_leak_audit: privacy_audits_sql.LEAKS,
+    privacy_audits.sensitive_column_scan: privacy_audits_sql.COLUMNS_WITH_PERSONAL_DATA,
     privacy_audits.pseudonym_collision_audit: privacy_audits_sql.PSEUDONYM_COLLISIONS,
     privacy_audits.reidentification_risk: privacy_audits_sql.GROUP_SIZES_BY_LEVEL,
     privacy_audits.linked_identity_groups: privacy_audits_sql.LINKED_GROUPS,
+    retention.retention_erasure: retention_sql.ERASED_COUNTS,
     quality.quality_suite: quality_sql.RULE_OUTCOMES,
     quality.quality_score: quality_sql.SUITE_SCORES,
     quality.table_level_checks: quality_sql.LINEITEM_CHECKS,
@@ -73,6 +78,7 @@ SQL_OF_JOB = {
     quality.daily_quality_alerts: quality_sql.DAILY_SCORES,
     quality.value_drift_alerts: quality_sql.VALUE_DRIFT,
     quality.column_profile: quality_sql.PEOPLE_PROFILE,
+    quality.suggested_quality_rules: quality_sql.SUGGESTED_RULES_ON_UPDATES,
     monitoring.threshold_alerts: monitoring_sql.THRESHOLD_BREACHES,
     monitoring.alert_episodes: monitoring_sql.EPISODES,
     monitoring.run_health_report: monitoring_sql.WEEKLY_HEALTH,

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -11,20 +12,21 @@ from pyspark.sql import functions as F
 
 from lakeward import cli, workspace
 from lakeward.frames import local_frame
-from lakeward.operators.alerts import breaches
+from lakeward.operators import checks
+from lakeward.operators.alerts import breaches, thresholds_of
 from lakeward.operators.tracking import RunLog, lake_log
-from lakeward.plans import deliveries, ingestion, lineage, load, monitoring, privacy, quality
+from lakeward.plans import deliveries, ingestion, lineage, load, monitoring, privacy, quality, retention
 from lakeward.plans.layers import open_layers, union_view
 from lakeward.plans.load import LoadSettings
-from lakeward.plans.load_sql import STORED_COUNTS
+from lakeward.plans.load_sql import METRICS_OF_A_CHECKED_LOAD, STORED_COUNTS
 from lakeward.schemas import RECORD_COLUMNS, RECORD_TOPIC
 from lakeward.sinks.catalog import publish
 from lakeward.sinks.lake import store
 from lakeward.sources.configured import UnsupportedSource, topic_source
 from lakeward.sources.lake import read_dataset
-from lakeward.sources.tables import read_table
+from lakeward.sources.tables import read_table, table_path
 from lakeward.streaming import landing
-from tests.awkward_tables import HOT_ID, awkward_rows
+from tests.awkward_tables import HOT_ID, awkward_rows, write_table
 from tests.comparing import assert_matches_sql, rows_of
 from tests.conftest import session_settings
 
@@ -40,7 +42,8 @@ def test_a_second_load_changes_nothing_and_both_are_logged(spark, awkward_dir, t
         assert_matches_sql(load.lake_load_run(spark, awkward_dir, str(tmp_path)), STORED_COUNTS, awkward_dir)
     logs = str(tmp_path / "logs")
     metrics = rows_of(read_table(spark, logs, "run_metrics").groupBy("metric").count())
-    assert metrics == [("batch_ingestion_duration", 2), ("land_stream_duration", 2), ("store_delta_duration", 2), ("success", 2)]
+    names = ["batch_ingestion_duration", "land_stream_duration", "row_count", "store_delta_duration", "success"]
+    assert metrics == [(name, 2) for name in names]
     entries = read_table(spark, logs, "lineage_log")
     ingested = entries.where("operation = 'batch_ingestion'").select("column_names", "row_count")
     assert rows_of(ingested) == [(RECORD_COLUMNS, len(awkward_rows("batch_records")))] * 2
@@ -66,6 +69,44 @@ def test_a_load_takes_any_source_a_salt_and_another_format(spark, awkward_dir, t
     assert spark.read.orc(salted.batch_path).join(spark.read.parquet(plain.batch_path), "id").isEmpty()
 
 
+def test_a_load_protects_checks_and_alerts_as_configured(spark, awkward_dir, tmp_path, caplog):
+    settings = replace(
+        LoadSettings.for_tables(awkward_dir, str(tmp_path)),
+        batch_source={"type": "lake", "params": {"path": table_path(awkward_dir, "orders")}},
+        batch_protection={"o_custkey": "token"},
+        stream_protection={"msg_key": "hash", "msg_value": "drop"},
+        rules=[{"rule_id": name, "kind": "unique", "column_name": name} for name in ("o_orderkey", "o_custkey")],
+        thresholds={"success_percent": {"min": 90}, "row_count": {"min": 1, "max": 30}},
+    )
+    assert load.load_and_report(spark, settings).where("dataset = 'batch_data'").first().row_count == 30
+    assert HOT_ID not in stored_text(tmp_path)
+    assert dict(spark.read.parquet(settings.batch_path).dtypes) == {"o_orderkey": "bigint", "o_custkey": "string"}
+    outcomes, alerts = (read_table(spark, str(tmp_path / "logs"), name) for name in ("check_results", "alerts"))
+    assert rows_of(outcomes.select("check_name", "success")) == [("o_custkey", False), ("o_orderkey", True)]
+    assert rows_of(alerts.select("message")) == [("success_percent below minimum threshold (50.0 < 90.0)",)]
+    assert "success_percent below minimum" in caplog.text
+
+
+def test_a_failed_run_still_raises_its_alerts(spark, tmp_path):
+    log = lake_log(spark, str(tmp_path), "job", thresholds_of(spark, {"success": {"min": 1}}))
+    with pytest.raises(ZeroDivisionError), log:
+        raise ZeroDivisionError
+    alerts, metrics = (log.stored(table).select("metric", "value", "logged_at") for table in ("alerts", "run_metrics"))
+    assert rows_of(alerts) == rows_of(metrics)
+    assert rows_of(alerts.drop("logged_at")) == [("success", 0.0)]
+
+
+def test_a_misspelled_bound_is_refused(spark):
+    with pytest.raises(ValueError, match="maximum"):
+        thresholds_of(spark, {"row_count": {"maximum": 1}})
+
+
+def test_a_checked_load_reports_its_own_metrics(spark, data_dir):
+    metrics, is_duration = load.checked_batch_load(spark, data_dir), F.col("metric").endswith("_duration")
+    assert_matches_sql(metrics.where(~is_duration), METRICS_OF_A_CHECKED_LOAD, data_dir)
+    assert metrics.where(is_duration & (F.col("value") > 0)).count() == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -121,6 +162,36 @@ def test_a_suite_stores_its_scores(spark, awkward_dir, tmp_path):
     assert rows_of(read_dataset(spark, str(tmp_path / "quality" / "scores")).select("suite", "success_percent")) == rows_of(expected)
 
 
+def test_suggested_rules_are_stored_as_a_rules_table_that_their_own_rows_pass(spark, awkward_dir, tmp_path):
+    quality.suggested_quality_rules(spark, awkward_dir, str(tmp_path))
+    rules = read_table(spark, str(tmp_path / "suggested"), "quality_rules")
+    outcomes = checks.apply_rules(read_table(spark, awkward_dir, "people"), rules)
+    passed = rows_of(outcomes.select("kind", "success").distinct())
+    assert passed == [("length", True), ("not_null", True), ("unique", True)]
+
+
+def test_erasure_spares_updated_people_and_accounts_that_someone_still_holds(spark, tmp_path, as_if_large):
+    old, new = datetime(2020, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC)
+
+    def person(person_id, account, is_active, updated_at) -> tuple:
+        return person_id, account, *[None] * 9, is_active, None, updated_at
+
+    expired = [person(1, "closed", False, old), person(2, "shared", False, old), person(3, None, False, old)]
+    spared = [person(4, "shared", True, old), person(5, "a", None, old), person(6, "b", False, new)]
+    spared += [person(7, "c", False, None), person(8, "updated", False, old)]
+    write_table(tmp_path, "people", expired + spared)
+    write_table(tmp_path, "people_updates", [(1, 1, *spared[-1]), (2, 1, *person(None, None, None, None))])
+    accounts = ["closed", "closed", "shared", "updated", "nobody's", None]
+    write_table(tmp_path, "batch_records", [(account, None, 1.0, "A", True) for account in accounts])
+
+    report = retention.retention_erasure(spark, str(tmp_path), str(tmp_path / "lake"))
+    assert rows_of(report) == [("batch_records", 4, 2), ("people", 5, 3)]
+    retained = str(tmp_path / "lake" / "retained")
+    people, records = (read_table(spark, retained, name) for name in ("people", "batch_records"))
+    assert rows_of(people.select("person_id")) == [(row[0],) for row in spared]
+    assert {row.id for row in records.collect()} == set(accounts) - {"closed"}
+
+
 def test_lineage_times_never_decrease(spark, awkward_dir):
     times = dict(lineage.lineage_records(spark, awkward_dir).select("operation", "logged_at").collect())
     assert times["batch_ingestion"] <= times["pseudonymize"] <= times["access_control"]
@@ -133,14 +204,14 @@ def test_a_failed_stage_records_no_duration(spark, tmp_path):
             pass
         with log.stage("broken"):
             raise ZeroDivisionError
-    assert rows_of(log.stored_metrics().select("metric")) == [("fine_duration",), ("success",)]
+    assert rows_of(log.stored("run_metrics").select("metric")) == [("fine_duration",), ("success",)]
     assert log.stored_metric("success") == 0
 
 
 def test_nested_metadata_is_kept_as_json(spark, tmp_path):
     with RunLog(spark, str(tmp_path), "job") as log:
         log.lineage(spark.range(3), "read", {"source": "a", "options": {"n": 1}})
-    assert log.stored_lineage().first().metadata == {"source": "a", "options": '{"n": 1}'}
+    assert log.stored("lineage_log").first().metadata == {"source": "a", "options": '{"n": 1}'}
 
 
 def test_alert_messages(spark):

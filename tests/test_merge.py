@@ -1,5 +1,7 @@
 """Upserts, and the table that they change."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
@@ -83,6 +85,14 @@ def test_a_frame_keeps_its_state_after_the_table_changes(spark, table_of):
     assert (rows_of(before), rows_of(table.read())) == ([(1, "a")], [(1, "A")])
 
 
+def test_a_writer_removes_only_the_surplus_states_that_it_wrote_itself(spark, table_of):
+    table = SnapshotTable(spark, table_of([(0, "earlier run")]).path, keep=2)
+    for number in range(1, 5):
+        table.replace(local_frame(spark, [(number, "own")], SCHEMA), partial(dict, number=number))
+    assert [note.get("number") for note in table.notes()] == [None, 3, 4]
+    assert rows_of(table.read()) == [(4, "own")]
+
+
 def test_merging_into_an_absent_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         upsert(SnapshotTable(spark, str(tmp_path / "absent")), local_frame(spark, [], SCHEMA), "k")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeward.frames import as_struct, local_frame
 from lakeward.functions.csv_fields import split_fields
-from lakeward.functions.json_fields import json_object, json_page
+from lakeward.functions.json_fields import json_page, with_json_object
 from lakeward.functions.text import utf8_repaired
 from tests.awkward_tables import BROKEN_JSON
 
@@ -65,10 +65,17 @@ def evaluated(spark, function, values, data_type="string") -> list:
     return [row[0] for row in frame.select(function(F.col("c"))).collect()]
 
 
+def parsed_objects(spark, texts, schema: str) -> list:
+    frame = local_frame(spark, [(text,) for text in texts], "c string")
+    parsed = with_json_object(frame, "fields", F.col("c"), as_struct(schema))
+    assert parsed.columns == ["c", "fields"]
+    return [row.fields for row in parsed.collect()]
+
+
 def assert_objects_parse_as_in_python(spark, texts):
     documents = map(loaded, texts)
     expected = [expected_fields(document) if isinstance(document, dict) else None for document in documents]
-    assert evaluated(spark, lambda text: json_object(text, as_struct(SCHEMA)), texts) == expected
+    assert parsed_objects(spark, texts, SCHEMA) == expected
 
 
 @settings(max_examples=20, deadline=None)
@@ -83,9 +90,9 @@ def test_broken_and_unusual_objects_parse_as_in_python(spark):
 
 
 def test_nested_fields_can_be_declared(spark):
-    schema = as_struct("tags array<string>, inner struct<n: bigint>, day date")
+    schema = "tags array<string>, inner struct<n: bigint>, day date"
     texts = ['{"tags":["a"],"inner":{"n":1},"day":"2025-03-01"}', '{"tags":"a","inner":[],"day":1}']
-    whole, mistyped = evaluated(spark, lambda text: json_object(text, schema), texts)
+    whole, mistyped = parsed_objects(spark, texts, schema)
     assert (whole.tags, whole.inner.n, str(whole.day)) == (["a"], 1, "2025-03-01")
     assert mistyped == (None, None, None)
 

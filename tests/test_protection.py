@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from lakeward.frames import local_frame
-from lakeward.operators.protection import for_roles, hashed, masked, rekeyed, tokenized, with_email_pseudonym
+from lakeward.operators.protection import for_roles, hashed, masked, protected, rekeyed, tokenized, with_email_pseudonym
 from tests.comparing import rows_of
 from tests.conftest import AWAY_FROM_UTC, session_settings
 
@@ -93,9 +94,9 @@ def test_protecting_an_absent_column_fails_instead_of_passing_data(spark, protec
 
 def test_column_names_with_dots_and_backticks(spark):
     frame = local_frame(spark, [("ab", "cd")], "`a.b` string, `c``d` string")
-    protected = masked(hashed(frame, "a.b"), "c`d")
-    assert protected.columns == frame.columns
-    assert rows_of(protected) == [(sha256("ab"), "XX")]
+    result = masked(hashed(frame, "a.b"), "c`d")
+    assert result.columns == frame.columns
+    assert rows_of(result) == [(sha256("ab"), "XX")]
 
 
 @pytest.mark.parametrize(
@@ -127,3 +128,17 @@ def test_rekeying_keeps_every_row_and_no_old_digest(spark, as_if_large):
     register = local_frame(spark, [("a",), ("a",), ("unused",), (None,)], "code string")
     expected = [(sha256("newa"), "rekeyed")] * 3 + [(None, "no_id"), (None, "unknown")]
     assert rows_of(rekeyed(stored, "id", register, "old", "new")) == expected
+
+
+def test_configured_protection_replaces_each_column_in_place(spark):
+    schema = "h string, t int, m string, d string, e string, k string"
+    people = local_frame(spark, [("a", 7, "bc", "x", "ann@ex.example", "y")], schema)
+    result = protected(people, {"h": "hash", "t": "token", "m": "mask", "d": "drop", "e": "email"}, salt="s")
+    assert result.columns == ["h", "t", "m", "e", "k"]
+    assert rows_of(result) == [(sha256("sa"), sha256("7")[:16], "XX", "49915e0d@ex.example", "y")]
+
+
+@pytest.mark.parametrize("methods", [{"c": "scramble"}, {"typo": "drop"}, {"typo": "email"}])
+def test_a_mistake_in_the_configured_protection_is_an_error(spark, methods):
+    with pytest.raises((ValueError, AnalysisException), match="scramble|typo"):
+        protected(local_frame(spark, [("x",)], "c string"), methods)

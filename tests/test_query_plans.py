@@ -59,10 +59,10 @@ def test_a_slice_of_the_lake_opens_only_its_partitions(spark, awkward_dir):
     assert all(part in filters for part in ("profile-changes", "2025-03-15", "2025-03-21"))
 
 
-def test_the_topic_filter_reaches_the_scan_and_payloads_are_parsed_in_one_place(spark, sample_dir):
+def test_the_topic_filter_reaches_the_scan_and_neither_parser_is_copied_into_a_filter(spark, sample_dir):
     plan = plan_of(layers.layer_reconciliation(spark, sample_dir))
     assert "EqualTo(topic,data-ingestion-topic)" in plan
-    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    assert plan.count("from_json") == len(["quick", "careful"])
 
 
 @pytest.mark.parametrize(
