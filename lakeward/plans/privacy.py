@@ -16,7 +16,7 @@ from lakeward.functions.privacy import digest
 from lakeward.operators.protection import Policy, for_roles, masked, protected, rekeyed, tokenized, with_email_pseudonym
 from lakeward.operators.skew import lookup
 from lakeward.operators.tracking import INGEST_STAGE, lake_log
-from lakeward.sinks.catalog import publish
+from lakeward.sinks.catalog import new_location, publish
 from lakeward.sinks.lake import store
 from lakeward.sources.tables import read_table
 from lakeward.workspace import lake_folder
@@ -135,7 +135,7 @@ def protected_people_release(
         stored = store(release.withColumnsRenamed(ANALYST_NAMES), f"{lake}/{name}")
         log.lineage(people, INGEST_STAGE, {"source": "people"}, counted.get["rows"])
         log.lineage(stored, "protect", {"source": "people", "target": name, "role": "analyst"}, counted.get["rows"])
-        return publish(stored, name, database, f"{lake}/catalog/{database}")
+        return publish(stored, name, database, new_location(lake, database))
 
 
 def rotate_salt(

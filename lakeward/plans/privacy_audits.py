@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakeward.frames import collect_configuration, column, local_frame, with_computed
+from lakeward.frames import column, local_frame, with_computed
 from lakeward.functions.privacy import email_domain, email_pseudonym, is_email, token
 from lakeward.functions.text import ascii_lower
 from lakeward.operators.graph import connected_groups
@@ -25,7 +25,6 @@ PERSONAL_PATTERNS = {
     "phone": r"\+\d(?:[ ().-]?\d){6}",
     "ssn": r"\d{3}-\d{2,4}-\d{4}",
 }
-SCAN_FINDINGS = "column_name string, looks_like string, matching bigint, filled bigint, restricted boolean"
 
 
 def clear_text_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,22 +50,19 @@ def sensitive_column_scan(spark: SparkSession, data_dir: str, table: str = "peop
     A column that ``role_grants`` doesn't name is shown to everyone, whatever it has come to hold.
     """
     rows = read_table(spark, data_dir, table)
-    grants = read_table(spark, data_dir, "role_grants").select("column_name").distinct()
-    restricted = {grant.column_name for grant in collect_configuration(grants, "restricted columns")}
-    findings = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(kind).alias("looks_like"),
-            F.count_if(column(field.name).rlike(pattern)).alias("matching"),
-            F.count(column(field.name)).alias("filled"),
-            F.lit(field.name in restricted).alias("restricted"),
-        )
-        for field in rows.schema
-        if isinstance(field.dataType, StringType)
-        for kind, pattern in PERSONAL_PATTERNS.items()
-    ]
-    listed = F.array(*findings).cast(f"array<struct<{SCAN_FINDINGS}>>")
-    return rows.agg(listed.alias("findings")).select(F.inline("findings")).where(F.col("matching") > 0)
+    texts = [column(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
+    matches = [F.count_if(F.col("text").rlike(pattern)).alias(kind) for kind, pattern in PERSONAL_PATTERNS.items()]
+    findings = (
+        rows.unpivot([], texts, "column_name", "text")
+        .groupBy("column_name")
+        .agg(F.count("text").alias("filled"), *matches)
+        .unpivot(["column_name", "filled"], list(PERSONAL_PATTERNS), "looks_like", "matching")
+        .where(F.col("matching") > 0)
+    )
+    named = read_table(spark, data_dir, "role_grants").select("column_name", F.lit(True).alias("named")).distinct()
+    return findings.join(named, "column_name", "left").select(
+        "column_name", "looks_like", "matching", "filled", F.isnotnull("named").alias("restricted")
+    )
 
 
 def pseudonym_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:

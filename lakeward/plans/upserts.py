@@ -12,7 +12,7 @@ from lakeward.frames import collect_configuration, concurrently, local_frame
 from lakeward.operators.merge import AmbiguousMerge, last_changes, merge_into, upsert
 from lakeward.operators.protection import hashed, masked
 from lakeward.operators.skew import latest_per_key
-from lakeward.sinks.catalog import publish
+from lakeward.sinks.catalog import new_location, publish
 from lakeward.sinks.lake import write_dataset
 from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.lake import read_dataset
@@ -76,7 +76,7 @@ def upsert_and_publish(
     report = []
 
     def publish_current() -> DataFrame:
-        return publish(table.read(), name, database, f"{lake}/catalog/{database}")
+        return publish(table.read(), name, database, new_location(lake, database))
 
     def describe(step_no: int, published: DataFrame) -> None:
         path, catalog = (

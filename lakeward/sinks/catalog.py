@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from lakeward.frames import quoted
 
 
+def new_location(lake: str, database: str) -> str:
+    """An unused folder in the lake, for a database that the catalog doesn't know yet.
+
+    A catalog without a metastore forgets its tables with the session, and Spark refuses to create
+    a managed table over the files that they leave.
+    """
+    return f"{lake}/catalog/{database}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(
     df: DataFrame,
     table: str,

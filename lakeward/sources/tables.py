@@ -11,6 +11,9 @@ from lakeward.frames import as_struct
 from lakeward.schemas import TABLES
 from lakeward.sizing import spread_if_unsplittable
 
+# A cluster that scales on demand has few cores when a stream starts.
+MIN_BATCH_GIGABYTES = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,10 +33,13 @@ def stream_files(
 ) -> DataFrame:
     """Parquet files as a stream, each read once as it arrives.
 
-    The option ``maxBytesPerTrigger`` works a backlog off in several micro-batches.
+    A backlog is worked off in micro-batches of a gigabyte per core, unless the options limit them
+    otherwise. That bounds what a job caches, and the work that it repeats after a failure.
     """
-    struct = as_struct(schema)
-    reader = spark.readStream.schema(struct).options(**(options or {}))
+    struct, options = as_struct(schema), dict(options or {})
+    if not {name.lower() for name in options} & {"maxbytespertrigger", "maxfilespertrigger"}:
+        options["maxBytesPerTrigger"] = str(max(spark.sparkContext.defaultParallelism, MIN_BATCH_GIGABYTES) * 2**30)
+    reader = spark.readStream.schema(struct).options(**options)
     if not files.is_file(spark, path):
         return reader.parquet(path).select(*struct.names)
     # The file source takes folders and patterns only, so a single file is named by a pattern.

@@ -237,6 +237,15 @@ def test_publishing_creates_the_database_and_a_managed_table(spark, tmp_path):
     assert (tmp_path / "it's here" / "numbers").is_dir()
 
 
+def test_a_release_can_be_published_over_the_files_of_a_forgotten_catalog(spark, awkward_dir, tmp_path):
+    published = privacy.protected_people_release(spark, awkward_dir, str(tmp_path), database="forgotten")
+    folder = Path(published.inputFiles()[0].removeprefix("file://")).parent
+    spark.sql("DROP DATABASE forgotten CASCADE")
+    spark.range(1).write.parquet(str(folder))
+    again = privacy.protected_people_release(spark, awkward_dir, str(tmp_path), database="forgotten")
+    assert again.count() == len(awkward_rows("people"))
+
+
 def test_layers_of_other_sources_are_aligned(spark, awkward_dir, tmp_path):
     generated = {"type": "simulated", "params": {"num_records": 2}}
     view = union_view(*open_layers(spark, generated, topic_source(awkward_dir, RECORD_TOPIC), str(tmp_path)))

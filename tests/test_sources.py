@@ -16,7 +16,7 @@ from lakeward.sinks.database import write_database
 from lakeward.sources import http
 from lakeward.sources.broker import read_kafka
 from lakeward.sources.configured import UnsupportedSource, open_batch, open_stream
-from lakeward.sources.csv_files import parse_lines, read_csv
+from lakeward.sources.csv_files import parse_lines, read_csv, with_positions
 from lakeward.sources.rest import read_api
 from lakeward.sources.synthetic import generate_records
 from tests.comparing import rows_of
@@ -57,6 +57,13 @@ def test_each_bad_csv_line_says_what_is_wrong(spark):
     assert problems == [None, "invalid n", "wrong number of fields", "broken quoting", "broken header"]
 
 
+@pytest.mark.parametrize("files", [[[3, 4, 5], [1]], [[3, 4, 5], [1, 3], [-(2**31), 0, 2**31 - 1]]])
+def test_positions_count_lines_whatever_their_numbers(spark, as_if_large, files):
+    expected = [(file_id, no, place) for file_id, numbers in enumerate(files) for place, no in enumerate(numbers)]
+    lines = local_frame(spark, [row[:2] for row in expected], "file_id bigint, line_no int")
+    assert sorted(rows_of(with_positions(lines))) == expected
+
+
 @pytest.mark.parametrize(
     ("body", "records"),
     [
