@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.workspace import materialize
@@ -96,7 +96,7 @@ def exact_quantiles(
     ranked = with_running_total(counted, keys, [value], "_copies")
     first_rank = F.col("total_before")
 
-    def at_rank(rank):
+    def at_rank(rank: Column) -> Column:
         return F.max(F.when(rank.between(first_rank, first_rank + F.col("_copies") - 1), F.col(value)))
 
     quantiles = []

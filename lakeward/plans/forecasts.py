@@ -73,7 +73,8 @@ def fit_duration_line(runs: DataFrame) -> DurationLine | None:
         error = F.abs(seconds - line.seconds(rows))
         weight = 1 / F.greatest(error, F.lit(_cut(mean_error * SMALLEST_ERROR_SHARE) or 1.0))
         terms = (rows, seconds, rows * rows, rows * seconds)
-        mean_error, x, y, xx, xy = runs.agg(F.avg(error), *[F.sum(weight * term) / F.sum(weight) for term in terms]).first()
+        weighted_means = [F.sum(weight * term) / F.sum(weight) for term in terms]
+        mean_error, x, y, xx, xy = runs.agg(F.avg(error), *weighted_means).first()
         tried.append((_cut(mean_error), line))
         spread = xx - x * x
         per_row = (xy - x * y) / spread if spread > xx * 1e-9 else line.per_row
@@ -112,7 +113,9 @@ def fit_failure_risk(runs: DataFrame) -> Column:
     if failures in (0, total):
         return F.lit((failures + 1) / (total + 2))
     features = _risk_features()
-    examples = runs.select(array_to_vector(F.array(*features)).alias("features"), F.col("failed").cast("double").alias("label"))
+    examples = runs.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("failed").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
     log_odds = sum(
         (feature * _cut(weight) for feature, weight in zip(features, model.coefficients, strict=True)),

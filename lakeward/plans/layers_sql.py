@@ -26,7 +26,8 @@ identities AS (
            batch_values IS NOT NULL AND stream_values IS NOT NULL AS in_both
     FROM batch FULL JOIN stream USING (id, ts) WHERE id IS NOT NULL
 )
-SELECT day, count(*) FILTER (stream_values IS NULL) AS only_batch, count(*) FILTER (batch_values IS NULL) AS only_stream,
+SELECT day, count(*) FILTER (stream_values IS NULL) AS only_batch,
+       count(*) FILTER (batch_values IS NULL) AS only_stream,
        count(*) FILTER (in_both AND batch_values IS NOT DISTINCT FROM stream_values) AS agreeing,
        count(*) FILTER (in_both AND batch_values IS DISTINCT FROM stream_values) AS differing
 FROM identities WHERE day IS NOT NULL GROUP BY day

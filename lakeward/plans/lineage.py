@@ -70,9 +70,10 @@ def lineage_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the entries at which an operation wrote other columns to a dataset than the time before."""
+    names = F.array_compact("column_names")
     entries = (
         read_table(spark, data_dir, "lineage_log")
-        .select(_metadata("target").alias("dataset"), "operation", *LOG_ORDER, F.array_compact("column_names").alias("names"))
+        .select(_metadata("target").alias("dataset"), "operation", *LOG_ORDER, names.alias("names"))
         .where(F.col("dataset").isNotNull())
         .distinct()
     )
@@ -122,13 +123,15 @@ def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dataset that nothing feeds, every dataset that depends on it, and in how few steps."""
     edges = materialize(_flows(spark, data_dir).distinct())
     origins = graph.nodes_of(edges).where(~F.col("has_input")).select(F.col("node").alias("origin"), "node")
-    return graph.fewest_hops(materialize(origins), edges, ["origin"]).select("origin", F.col("node").alias("dataset"), "hops")
+    reached = graph.fewest_hops(materialize(origins), edges, ["origin"])
+    return reached.select("origin", F.col("node").alias("dataset"), "hops")
 
 
 def sensitive_column_spread(spark: SparkSession, data_dir: str, origin: str = "raw/people") -> DataFrame:
     """Trace each column named in ``role_grants`` from ``origin`` along the edges that carry it."""
     sensitive = read_table(spark, data_dir, "role_grants").select("column_name").distinct()
-    carried = _flows(spark, data_dir, "column_names").select("source", "target", F.explode("column_names").alias("column_name"))
+    flows = _flows(spark, data_dir, "column_names")
+    carried = flows.select("source", "target", F.explode("column_names").alias("column_name"))
     # A node is a column in a dataset, so all columns are traced in one search.
     ends = [F.struct("column_name", F.col(end).alias("dataset")).alias(end) for end in ("source", "target")]
     edges = materialize(lookup_settings(carried, sensitive, ["column_name"], "left_semi").distinct().select(*ends))
@@ -141,7 +144,8 @@ def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(_flows(spark, data_dir).distinct())
     cycles = materialize(graph.cycle_groups(edges))
     waves = graph.longest_paths(materialize(graph.contracted(edges, cycles)))
-    datasets = graph.nodes_of(edges).join(cycles, "node", "left").select(
+    grouped = graph.nodes_of(edges).join(cycles, "node", "left")
+    datasets = grouped.select(
         F.col("node").alias("dataset"),
         F.coalesce("label", "node").alias("group_name"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

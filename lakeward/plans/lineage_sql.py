@@ -12,7 +12,8 @@ WITH source AS (
 SELECT 'batch_ingestion' AS operation, names AS column_names, row_count, ['source=people'] AS metadata FROM source
 UNION ALL SELECT 'pseudonymize', names || ['pseudonymized_email'], row_count, [] FROM source
 UNION ALL
-SELECT 'access_control', list_filter(names, lambda name: name NOT IN ('email', 'ssn', 'salary')) || ['pseudonymized_email'],
+SELECT 'access_control',
+       list_filter(names, lambda name: name NOT IN ('email', 'ssn', 'salary')) || ['pseudonymized_email'],
        row_count, ['role=analyst']
 FROM source
 """

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward import files
@@ -199,7 +199,7 @@ def stage_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
             for name in names:
                 log.metric(f"{stage}_{name}", written[name])
 
-    def stored(metric: str):
+    def stored(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("value")))
 
     rows = [

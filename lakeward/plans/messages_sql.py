@@ -23,7 +23,8 @@ FROM positions GROUP BY topic, day
 OFFSET_GAPS = """
 WITH steps AS (
     SELECT topic, partition_no, msg_offset, count(*) AS copies,
-           coalesce(msg_offset - lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) - 1, 0) AS gap
+           lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) AS previous_offset,
+           coalesce(msg_offset - previous_offset - 1, 0) AS gap
     FROM broker_messages GROUP BY topic, partition_no, msg_offset
 )
 SELECT topic, partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS messages,
@@ -42,7 +43,9 @@ FROM dated GROUP BY topic, day
 
 SORTED_DELAYS = f"""
 WITH {RECORDS},
-delays AS (SELECT {utc_day("msg_ts")} AS day, (epoch_us(msg_ts) - epoch_us({real_time("ts")})) / 1e6 AS delay FROM records)
+delays AS (
+    SELECT {utc_day("msg_ts")} AS day, (epoch_us(msg_ts) - epoch_us({real_time("ts")})) / 1e6 AS delay FROM records
+)
 SELECT day, list(delay ORDER BY delay) AS delays FROM delays WHERE delay IS NOT NULL GROUP BY day
 """
 

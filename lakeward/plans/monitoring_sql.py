@@ -16,7 +16,8 @@ WITH samples AS (
 ),
 islands AS (
     SELECT *, lead(logged_at) OVER series AS next_at,
-           row_number() OVER series - row_number() OVER (PARTITION BY job_name, metric, breached ORDER BY logged_at) AS island
+           row_number() OVER series
+               - row_number() OVER (PARTITION BY job_name, metric, breached ORDER BY logged_at) AS island
     FROM samples WINDOW series AS (PARTITION BY job_name, metric ORDER BY logged_at)
 )
 SELECT job_name, metric, min(logged_at) AS started_at, max(logged_at) AS last_breach_at, count(*) AS samples,
@@ -39,10 +40,12 @@ FROM runs GROUP BY job_name, week_start
 
 LEARNED_BOUNDS = """
 WITH readings AS (
-    SELECT DISTINCT *, logged_at < TIMESTAMPTZ '2025-03-25 00:00:00+00' AS is_history FROM run_metrics WHERE isfinite(value)
+    SELECT DISTINCT *, logged_at < TIMESTAMPTZ '2025-03-25 00:00:00+00' AS is_history
+    FROM run_metrics WHERE isfinite(value)
 ),
 quartiles AS (
-    SELECT job_name, metric, count(*) AS history_rows, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+    SELECT job_name, metric, count(*) AS history_rows,
+           quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
     FROM readings WHERE is_history GROUP BY job_name, metric HAVING count(*) >= 10
 )
 SELECT job_name, metric, history_rows, q1 - 3 * (q3 - q1) AS min_value, q3 + 3 * (q3 - q1) AS max_value,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,7 +30,7 @@ PERSONAL_PATTERNS = {
 def clear_text_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find malformed emails, which pseudonyms pass on, and protected values repeated in notes."""
 
-    def leak(found_in: str, name: str, condition):
+    def leak(found_in: str, name: str, condition: Column) -> Column:
         return F.when(condition, F.struct(F.lit(found_in).alias("found_in"), F.lit(name).alias("leaked_column")))
 
     email = F.col("email")

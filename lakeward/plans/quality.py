@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -79,9 +79,8 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "empty": (local_frame(spark, [], "unused int"), []),
     }
-    return union_all(
-        [checks.score(checks.validate(*suite)).select(F.lit(name).alias("suite"), "*") for name, suite in suites.items()]
-    )
+    scores = {name: checks.score(checks.validate(table, suite)) for name, (table, suite) in suites.items()}
+    return union_all([score.select(F.lit(name).alias("suite"), "*") for name, score in scores.items()])
 
 
 def table_level_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,14 +176,15 @@ def value_drift_alerts(spark: SparkSession, data_dir: str, baseline_until: str =
         within(value, MIN_VALUE, MAX_VALUE) & F.col("category").isin(*CATEGORIES)
     )
     bin_no = F.least(F.floor(F.floor(value) / (MAX_VALUE / DRIFT_BINS)), F.lit(DRIFT_BINS - 1))
+    bins = [F.count_if(F.col("bin_no") == no).alias(f"bin_{no}") for no in range(DRIFT_BINS)]
     days = (
         records.select("category", parse_day(F.col("ts")).alias("day"), bin_no.alias("bin_no"))
         .groupBy("category", "day")
-        .agg(F.count("*").alias("row_count"), *[F.count_if(F.col("bin_no") == no).alias(f"bin_{no}") for no in range(DRIFT_BINS)])
+        .agg(F.count("*").alias("row_count"), *bins)
     )
 
     # The window is over a category's days, not its records. Whole numbers keep the alert exact.
-    def baseline(name: str):
+    def baseline(name: str) -> Column:
         earlier = F.when(F.col("day") < baseline_until, F.col(name))
         return F.sum(earlier).over(Window.partitionBy("category")).cast("decimal(18,0)")
 

@@ -129,8 +129,10 @@ WITH valid AS (
 cells AS (
     SELECT category, day, row_count, bin,
            (SELECT count(*) FROM valid v WHERE (v.category, v.day, v.bin) = (d.category, d.day, d.bin)) AS own,
-           (SELECT count(*) FROM valid v WHERE v.category = d.category AND v.bin = d.bin AND v.day < '2025-03-08') AS base,
-           (SELECT nullif(count(*), 0) FROM valid v WHERE v.category = d.category AND v.day < '2025-03-08') AS base_count
+           (SELECT count(*) FROM valid v
+            WHERE v.category = d.category AND v.bin = d.bin AND v.day < '2025-03-08') AS base,
+           (SELECT nullif(count(*), 0) FROM valid v
+            WHERE v.category = d.category AND v.day < '2025-03-08') AS base_count
     FROM (SELECT category, day, count(*) AS row_count, unnest(range(10)) AS bin
           FROM valid WHERE day >= '2025-03-08' GROUP BY category, day) d
 )

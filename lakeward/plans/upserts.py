@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.frames import collect_configuration, concurrently, local_frame
@@ -107,7 +107,8 @@ def apply_batches(table: SnapshotTable, updates: DataFrame, max_batches: int | N
     pending = [number for number in _batch_numbers(updates) if applied is None or number > applied][:max_batches]
     if not pending:
         return
-    changes = last_changes(updates.where(F.col("batch_no").between(pending[0], pending[-1])), ["batch_no", KEY], ["update_id"])
+    due = updates.where(F.col("batch_no").between(pending[0], pending[-1]))
+    changes = last_changes(due, ["batch_no", KEY], ["update_id"])
     sources = new_folder(spark, "changes")
     write_dataset(changes, sources, partition_by=["batch_no"])
     for number in pending:
@@ -162,7 +163,7 @@ def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     people = read_table(spark, data_dir, "people")
 
-    def change(name: str):
+    def change(name: str) -> Column:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
         kind = F.when(old.isNull(), "set").when(new.isNull(), "cleared").otherwise("replaced")
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("column_name"), kind.alias("change_kind")))

@@ -135,7 +135,8 @@ class _Draws:
         return self.one([*[line] * 12, "", " ", header, line + ",surplus", "short", 'A,"never closed, at all'])
 
     def csv_lines(self) -> list:
-        files = [[header, *[self.csv_line(header) for _ in range(count)]] for header in CSV_HEADERS for count in (0, 2, 25)]
+        sizes = [(header, count) for header in CSV_HEADERS for count in (0, 2, 25)]
+        files = [[header, *[self.csv_line(header) for _ in range(count)]] for header, count in sizes]
         files += [files[2], files[2], [files[2][0], *reversed(files[2][1:])], [*files[2], ""]]
         rows = []
         for file_id, lines in zip(self.random.sample(range(-5, 100), len(files)), files, strict=True):
@@ -153,9 +154,10 @@ class _Draws:
         return self.one([*[whole] * 10, f" \n{whole} ", whole[:-1], whole + " x", None, self.one(BROKEN_JSON)])
 
     def api_responses(self) -> list:
-        urls, queries = ["https://a.example/v1", "https://b.example/v1?x=1"], [None, "", *map("page={}".format, range(40))]
+        urls = ["https://a.example/v1", "https://b.example/v1?x=1"]
+        queries = [None, "", *map("page={}".format, range(40))]
         statuses = [*[200] * 8, 201, 404, 503, None]
-        return [(no, self.one(urls), self.one(queries), self.one(statuses), self.page(), self.time()) for no in range(200)]
+        return [(no, *map(self.one, (urls, queries, statuses)), self.page(), self.time()) for no in range(200)]
 
     def person(self, person_id: int | None) -> tuple:
         link = self.random.randrange(150)
@@ -192,8 +194,9 @@ class _Draws:
         chain = ["raw/people", *map("chain/{}".format, range(21))]
         ring = ["chain/3", "ring/é", "ring/😀", "ring/\uffff", "ring/Z", "chain/3"]
         edges = [edge for path in (chain, ring) for edge in zip(path, path[1:])]
-        edges += [("chain/2", "chain/9"), ("chain/15", "chain/12"), ("", "chain/5"), ("loop/a", "loop/b"), ("loop/b", "loop/a")]
-        edges += [("self", "self"), ("chain/1", None), (None, "chain/1"), *[("chain/1", f"leaf/{no}") for no in range(9)]]
+        edges += [("chain/2", "chain/9"), ("chain/15", "chain/12"), ("", "chain/5")]
+        edges += [("loop/a", "loop/b"), ("loop/b", "loop/a"), ("self", "self"), ("chain/1", None), (None, "chain/1")]
+        edges += [("chain/1", f"leaf/{no}") for no in range(9)]
         names = [["ssn", "email"], ["email", "ssn"], ["ssn", None, "email"], ["ssn", "ssn", "SSN", "é"], ["salary"], []]
         operations = ["store", "store", "upsert", "publish", "Store", "protect"]
         counts = [0, 99, 100, 100, 101, 9899, 10_000, 2**62]
@@ -212,11 +215,11 @@ class _Draws:
         ]
 
     def role_grants(self) -> list:
-        grants = [("hr", "ssn"), ("hr", "salary"), ("HR", "email"), ("a/b *", "salary"), ("", "notes"), ("audit", "SSN")]
-        return self.with_copies(grants)
+        grants = [("hr", "ssn"), ("hr", "salary"), ("HR", "email"), ("a/b *", "salary"), ("", "notes")]
+        return self.with_copies([*grants, ("audit", "SSN")])
 
     def quality_rules(self) -> list:
-        rules = [(kind, name, None, None, None, None) for kind in ("not_null", "unique") for name in ("email", "salary")]
+        rules = [(kind, name, *[None] * 4) for kind in ("not_null", "unique") for name in ("email", "salary")]
         rules += [("not_null", name, None, None, None, None) for name in (None, "EMAIL", "fax", "updated_at")]
         rules += [("between", name, low, 1e6, None, None) for name in ("salary", "branch") for low in (0.01, math.nan)]
         rules += [("length", name, 1.0, 5.5, None, None) for name in ("full_name", "salary")]

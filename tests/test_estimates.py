@@ -121,8 +121,8 @@ def test_generated_records_are_uniform(spark, large_sample_dir):
 
 
 def timed_runs(data_dir: str, history: bool) -> dict:
-    runs = run_sql(RUN_FACTS, data_dir).to_pylist()
-    facts = {run["run_id"]: (run["row_count"], run["store_delta_duration"]) for run in runs if run["is_history"] == history}
+    runs = [run for run in run_sql(RUN_FACTS, data_dir).to_pylist() if run["is_history"] == history]
+    facts = {run["run_id"]: (run["row_count"], run["store_delta_duration"]) for run in runs}
     return {run_id: pair for run_id, pair in facts.items() if None not in pair}
 
 
@@ -148,7 +148,8 @@ def test_without_history_there_is_no_duration_and_an_even_risk(spark, sample_dir
 
 
 def judged_runs(data_dir: str) -> list[dict]:
-    return [run for run in run_sql(RUN_FACTS, data_dir).to_pylist() if not run["is_history"] and run["failed"] is not None]
+    runs = run_sql(RUN_FACTS, data_dir).to_pylist()
+    return [run for run in runs if not run["is_history"] and run["failed"] is not None]
 
 
 def test_every_later_run_gets_a_risk(spark, data_dir):

@@ -64,7 +64,8 @@ def test_the_monitoring_jobs_read_the_logs_of_a_load(spark, awkward_dir, tmp_pat
 
 def test_a_load_takes_any_source_a_salt_and_another_format(spark, awkward_dir, tmp_path):
     plain = replace(LoadSettings.for_tables(awkward_dir, str(tmp_path / "plain")), batch_source={"type": "simulated"})
-    salted = replace(plain, lake_dir=str(tmp_path / "salted"), progress_dir=str(tmp_path / "p"), salt="s", table_format="orc")
+    folders = {"lake_dir": str(tmp_path / "salted"), "progress_dir": str(tmp_path / "progress")}
+    salted = replace(plain, **folders, salt="s", table_format="orc")
     assert rows_of(load.load_and_report(spark, plain)) == rows_of(load.load_and_report(spark, salted))
     assert spark.read.orc(salted.batch_path).join(spark.read.parquet(plain.batch_path), "id").isEmpty()
 
@@ -128,14 +129,15 @@ def test_protecting_jobs_store_no_clear_identifier(spark, awkward_dir, tmp_path,
 
 def test_forbidden_columns_are_absent_from_the_files_of_a_role(spark, awkward_dir, tmp_path):
     privacy.role_views_publish(spark, awkward_dir, str(tmp_path))
-    columns = {folder.name: set(spark.read.parquet(str(folder)).columns) for folder in (tmp_path / "people_by_role").iterdir()}
+    folders = (tmp_path / "people_by_role").iterdir()
+    columns = {folder.name: set(spark.read.parquet(str(folder)).columns) for folder in folders}
     assert not columns["no_role"] & {"ssn", "salary", "email", "notes"}
     assert columns["role_hr"] - columns["no_role"] == {"ssn", "salary"}
 
 
 def test_every_csv_line_is_stored_or_quarantined_with_its_text(spark, awkward_dir, tmp_path):
     records = deliveries.csv_to_lake(spark, awkward_dir, str(tmp_path))
-    quarantine = read_dataset(spark, str(tmp_path / "csv" / "dataset=quarantine")).select("file_id", "line_no", "line_text")
+    quarantine = read_dataset(spark, f"{tmp_path}/csv/dataset=quarantine").select("file_id", "line_no", "line_text")
     data_lines = deliveries.csv_delivery_audit(spark, awkward_dir).agg(F.sum("data_lines")).first()[0]
     assert records.count() + quarantine.count() == data_lines
     assert quarantine.exceptAll(read_table(spark, awkward_dir, "csv_lines")).isEmpty()
@@ -159,7 +161,8 @@ def test_the_gate_records_both_counts_as_lineage(spark, awkward_dir, tmp_path):
 def test_a_suite_stores_its_scores(spark, awkward_dir, tmp_path):
     outcomes = quality.quality_suite(spark, awkward_dir, str(tmp_path))
     expected = outcomes.groupBy("suite").agg(F.count_if("success") * 100 / F.count("*"))
-    assert rows_of(read_dataset(spark, str(tmp_path / "quality" / "scores")).select("suite", "success_percent")) == rows_of(expected)
+    scores = read_dataset(spark, str(tmp_path / "quality" / "scores"))
+    assert rows_of(scores.select("suite", "success_percent")) == rows_of(expected)
 
 
 def test_suggested_rules_are_stored_as_a_rules_table_that_their_own_rows_pass(spark, awkward_dir, tmp_path):
@@ -249,7 +252,8 @@ def test_a_release_can_be_published_over_the_files_of_a_forgotten_catalog(spark,
 def test_layers_of_other_sources_are_aligned(spark, awkward_dir, tmp_path):
     generated = {"type": "simulated", "params": {"num_records": 2}}
     view = union_view(*open_layers(spark, generated, topic_source(awkward_dir, RECORD_TOPIC), str(tmp_path)))
-    assert rows_of(view.where("layer = 'batch'").select("ts")) == [("2025-01-01T00:00:00",), ("2025-01-01T00:00:00.001000",)]
+    times = rows_of(view.where("layer = 'batch'").select("ts"))
+    assert times == [("2025-01-01T00:00:00",), ("2025-01-01T00:00:00.001000",)]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "k8s://host"])
@@ -285,7 +289,9 @@ def test_the_command_line_runs_a_job_with_its_arguments(spark, awkward_dir, tmp_
     assert "ssn" in columns and "email" not in columns
 
 
-@pytest.mark.parametrize("arguments", [["run", "no_such_job", "d"], ["run", "hash_columns", "d", "pepper=1"], ["load", "absent"]])
+@pytest.mark.parametrize(
+    "arguments", [["run", "no_such_job", "d"], ["run", "hash_columns", "d", "pepper=1"], ["load", "absent"]]
+)
 def test_the_command_line_explains_mistakes(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(arguments)

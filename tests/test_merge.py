@@ -99,8 +99,8 @@ def test_merging_into_an_absent_table_fails(spark, tmp_path):
 
 
 def test_last_changes_keep_each_distinct_change_without_key(spark):
-    rows = [(1, 1), (1, 2), (None, 3), (None, 3), (None, 4)]
-    assert rows_of(last_changes(local_frame(spark, rows, "k int, no int"), ["k"], ["no"])) == [(1, 2), (None, 3), (None, 4)]
+    changes = local_frame(spark, [(1, 1), (1, 2), (None, 3), (None, 3), (None, 4)], "k int, no int")
+    assert rows_of(last_changes(changes, ["k"], ["no"])) == [(1, 2), (None, 3), (None, 4)]
 
 
 def test_batches_resume_without_repeating_one(spark, table_of):

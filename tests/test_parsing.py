@@ -25,7 +25,9 @@ SCALARS = st.one_of(
     st.text(max_size=4),
     st.sampled_from(["1", "-1.5e3", "true", "null", "{}", "[1]", "NaN", "Infinity", '"']),
 )
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("s"), inner), max_leaves=3)
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.just("s"), inner), max_leaves=3
+)
 OBJECTS = st.dictionaries(st.sampled_from(["s", "n", "i", "b", "S", "error", "pair"]), VALUES)
 
 
@@ -106,7 +108,10 @@ def expected_page(page) -> list | None:
     return None
 
 
-PAGES = st.lists(OBJECTS | SCALARS, max_size=2) | st.dictionaries(st.sampled_from("snibx"), st.lists(VALUES, min_size=1, max_size=2))
+PAGES = st.one_of(
+    st.lists(OBJECTS | SCALARS, max_size=2),
+    st.dictionaries(st.sampled_from("snibx"), st.lists(VALUES, min_size=1, max_size=2)),
+)
 
 
 @settings(max_examples=15, deadline=None)

@@ -21,7 +21,8 @@ from tests.conftest import session_settings
 
 
 def plan_of(df) -> str:
-    with session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}), redirect_stdout(io.StringIO()) as text:
+    unabridged = session_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    with unabridged, redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
 
@@ -90,7 +91,8 @@ def test_a_suite_with_several_keys_scans_once(spark, sample_dir):
 def test_a_small_merge_shuffles_only_the_keys_of_the_target(spark, sample_dir):
     people = read_table(spark, sample_dir, "people")
     source = local_frame(spark, people.take(2), people.schema)
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan_of(merge_rows(people, source, "person_id")), re.MULTILINE)
+    plan = plan_of(merge_rows(people, source, "person_id"))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]", plan, re.MULTILINE)
     assert set(shuffled) <= {"1"}
 
 

@@ -21,7 +21,9 @@ def skewed(spark):
     """Half of the rows have one key and a tenth have none; ``place`` is unique."""
     draw = random.Random(3)
     keys = ["hot"] * 5 + [None]
-    rows = [(draw.choice(keys + [f"k{draw.randrange(3000)}"] * 4), place, draw.randrange(-3, 9)) for place in range(ROWS)]
+    rows = [
+        (draw.choice(keys + [f"k{draw.randrange(3000)}"] * 4), place, draw.randrange(-3, 9)) for place in range(ROWS)
+    ]
     draw.shuffle(rows)
     return local_frame(spark, rows, "key string, place bigint, amount bigint")
 
@@ -37,7 +39,8 @@ def test_the_sketch_finds_hot_keys_and_the_null_key(skewed):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
-    table = local_frame(spark, [(key, str(key)) for key in ["hot", None, *map("k{}".format, range(1500))]], "key string, found string")
+    keys = ["hot", None, *map("k{}".format, range(1500))]
+    table = local_frame(spark, [(key, str(key)) for key in keys], "key string, found string")
     assert rows_of(lookup(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
 
 
@@ -53,7 +56,8 @@ def test_lookup_takes_awkward_key_names(spark):
 
 
 def test_salted_join_equals_a_plain_join_with_hot_keys_on_both_sides(spark, skewed):
-    other = local_frame(spark, [(key, no) for no, key in enumerate(["hot", "hot", None, *["k7"] * 300])], "key string, no int")
+    keys = ["hot", "hot", None, *["k7"] * 300]
+    other = local_frame(spark, [(key, no) for no, key in enumerate(keys)], "key string, no int")
     joined = salted_join(skewed, other, "key")
     assert rows_of(joined) == rows_of(skewed.join(other, "key"))
     assert largest_task_share(joined) < 0.3
@@ -73,9 +77,8 @@ def test_previous_rows_equal_a_window(skewed):
 
 def test_running_totals_equal_a_window(skewed):
     group = Window.partitionBy("key")
-    expected = skewed.withColumns(
-        {"total_before": F.sum("amount").over(group.orderBy("place")) - F.col("amount"), "total": F.sum("amount").over(group)}
-    )
+    before = F.sum("amount").over(group.orderBy("place")) - F.col("amount")
+    expected = skewed.withColumns({"total_before": before, "total": F.sum("amount").over(group)})
     assert rows_of(with_running_total(skewed, ["key"], ["place"], "amount")) == rows_of(expected)
 
 

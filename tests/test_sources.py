@@ -84,7 +84,8 @@ def test_a_schema_is_inferred_from_all_pages(spark):
         f"{URL}?page=2": (200, '{"n":[2.5],"ok":[true]}'),
     }
     table = read_api(spark, URL, [{"page": 1}, {"page": 2}], transport=serving(pages))
-    assert table.schema.simpleString() == "struct<deep:struct<a b:array<double>>,n:double,never:string,ok:boolean,t:string>"
+    inferred = "struct<deep:struct<a b:array<double>>,n:double,never:string,ok:boolean,t:string>"
+    assert table.schema.simpleString() == inferred
     assert rows_of(table.select("n", "t", "ok")) == [(1.0, "x", None), (2.5, None, True)]
 
 

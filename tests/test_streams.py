@@ -79,7 +79,9 @@ def test_restarts_and_repeated_batches_change_nothing(spark, inbox, tmp_path, jo
     assert_matches_sql(job(spark, inbox.data_dir, str(lake)), SQL_OF_JOB[job], inbox.data_dir)
 
 
-@pytest.mark.parametrize("job", [job for job in SQL_OF_JOB if job.__module__.startswith("lakeward.streaming")], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [job for job in SQL_OF_JOB if job.__module__.startswith("lakeward.streaming")], ids=lambda job: job.__name__
+)
 def test_a_job_can_start_before_anything_has_arrived(spark, inbox, job):
     assert job(spark, inbox.data_dir).count() == (len(awkward_rows("people")) if job is changes.stream_upsert else 0)
 
@@ -94,7 +96,7 @@ def test_a_replay_replaces_the_table_built_from_other_messages(spark, inbox, awk
 
 def test_dead_letters_keep_their_raw_bytes(spark, awkward_dir, tmp_path):
     landing.stream_record_parse(spark, awkward_dir, str(tmp_path))
-    dead = read_dataset(spark, str(tmp_path / "dead_letters")).select("partition_no", "msg_offset", "msg_key", "msg_value")
+    dead = read_dataset(spark, f"{tmp_path}/dead_letters").select("partition_no", "msg_offset", "msg_key", "msg_value")
     sent = read_table(spark, awkward_dir, "broker_messages").where(F.col("topic") == RECORD_TOPIC)
     assert not dead.where(F.col("msg_value") == b'{"id":"\xff"}').isEmpty()
     assert dead.exceptAll(sent.select(*dead.columns)).isEmpty()
@@ -125,7 +127,8 @@ def test_only_a_new_subscription_skips_what_has_arrived(spark, tmp_path):
     path = str(tmp_path / "received")
 
     def subscribe():
-        return subscribe_at_latest(read_archive(spark, table_path(str(tmp_path), "broker_messages")), path, str(tmp_path / "progress"))
+        messages = read_archive(spark, table_path(str(tmp_path), "broker_messages"))
+        return subscribe_at_latest(messages, path, str(tmp_path / "progress"))
 
     write_table(tmp_path, "broker_messages", rows[:10])
     subscription = subscribe()
@@ -133,7 +136,8 @@ def test_only_a_new_subscription_skips_what_has_arrived(spark, tmp_path):
     drain(subscription)
     write_table(tmp_path, "broker_messages", rows[15:22], first_file=2)
     drain(subscribe())
-    assert sorted(row.msg_offset for row in read_dataset(spark, path, MESSAGES).collect()) == sorted(row[4] for row in rows[10:22])
+    received = read_dataset(spark, path, MESSAGES).collect()
+    assert sorted(row.msg_offset for row in received) == sorted(row[4] for row in rows[10:22])
 
 
 def test_observed_counts_are_totalled_over_all_batches(spark, awkward_dir, tmp_path):
