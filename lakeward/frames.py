@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -67,6 +68,16 @@ def observe(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation
     return df.observe(observation, *named), observation
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while the block runs several actions on it."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name."""
     combined = frames[0]

@@ -53,6 +53,7 @@ def satisfies(name: str, condition: Column, tolerated_percent: float = 0) -> Che
 
 
 def not_null(name: str, tolerated_percent: float = 0) -> Check:
+    """Every row has a value; empty text is one."""
     return satisfies(f"{name} not null", column(name).isNotNull(), tolerated_percent)
 
 
@@ -68,10 +69,12 @@ def between(name: str, low: float | None, high: float | None, tolerated_percent:
 
 
 def length_between(name: str, low: float | None, high: float | None, tolerated_percent: float = 0) -> Check:
+    """Texts have a number of code points in an inclusive range."""
     return _on_values(name, "length", within(F.length(column(name)), low, high), tolerated_percent)
 
 
 def in_set(name: str, allowed: Collection, tolerated_percent: float = 0) -> Check:
+    """Values equal one of the allowed ones exactly."""
     members = [value for value in allowed if value is not None]
     return _on_values(name, "in set", column(name).isin(members), tolerated_percent)
 
@@ -93,6 +96,7 @@ def _measured(name: str, observed: Column, low: float | None, high: float | None
 
 
 def row_count(low: float | None = None, high: float | None = None) -> Check:
+    """The number of rows is in an inclusive range."""
     return _measured("row count", F.count("*"), low, high)
 
 
@@ -106,10 +110,12 @@ def _fact(name: str, is_so: bool) -> Check:
 
 
 def has_column(schema: StructType, name: str) -> Check:
+    """A column of exactly this name exists."""
     return _fact(f"{name} exists", name in schema.names)
 
 
 def has_type(schema: StructType, name: str, data_type: DataType) -> Check:
+    """A column exists and has this type."""
     return _fact(f"{name} type", name in schema.names and schema[name].dataType == data_type)
 
 

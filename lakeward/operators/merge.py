@@ -24,6 +24,7 @@ class AmbiguousMerge(ValueError):
 
 
 def require_unique_keys(source: DataFrame, key: str) -> None:
+    """Raise :class:`AmbiguousMerge` if a key repeats. The error names no key, which may be personal."""
     repeated = source.where(column(key).isNotNull()).groupBy(column(key)).agg(F.count("*").alias("_rows"))
     count = repeated.where(F.col("_rows") > 1).count()
     if count:

@@ -11,6 +11,7 @@ from pyspark.sql.types import FractionalType, StringType, StructField, Timestamp
 from lakeward.frames import as_struct, column, local_frame
 from lakeward.functions.numbers import finite
 from lakeward.schemas import TABLES
+from lakeward.sizing import for_sketching
 
 LONGEST_SHUFFLED_VALUE = 64
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
@@ -116,4 +117,4 @@ def estimated_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
                 F.when(F.count(number) > 0, median).alias("median_estimate"),
             )
         )
-    return df.select(*inputs).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return for_sketching(df).select(*inputs).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.frames import column, quoted
-from lakeward.sizing import is_broadcast_by_planner
+from lakeward.sizing import for_sketching, is_broadcast_by_planner
 
 # The sketch finds every key with at least this share, and returns at most 1 / HOT_SHARE keys.
 HOT_SHARE = 0.001
@@ -26,7 +26,7 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column:
     It may also hold for a few rare keys, and applies to any frame with keys of the same types.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    frequent = df.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
+    frequent = for_sketching(df).selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
     return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
 
 

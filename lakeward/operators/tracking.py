@@ -71,6 +71,7 @@ class RunLog:
         return self._last_time
 
     def metric(self, name: str, value: float | None) -> None:
+        """Record a number under a name, with the time of recording."""
         number = None if value is None else float(value)
         self._pending["run_metrics"].append((self.run_id, self.job_name, name, number, self._now()))
 
@@ -139,6 +140,7 @@ class RunLog:
         return own.withColumn("run_id", F.lit(self.run_id).cast("bigint"))
 
     def stored_metric(self, name: str) -> float | None:
+        """A metric of this run as read back from the log, or None if it has none."""
         found = self.stored("run_metrics").where(F.col("metric") == name).first()
         return found and found.value
 

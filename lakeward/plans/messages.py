@@ -15,7 +15,7 @@ from lakeward.functions.times import MICROS, micros_between, utc_day
 from lakeward.operators.ordering import with_previous
 from lakeward.schemas import PAYLOADS, PROFILE_TOPIC, RECORD_TOPIC
 from lakeward.sinks.lake import clustered, store
-from lakeward.sizing import spread_if_unsplittable
+from lakeward.sizing import for_sketching, spread_if_unsplittable
 from lakeward.sources.broker import of_topic, with_payload
 from lakeward.sources.tables import read_table
 from lakeward.workspace import lake_folder
@@ -134,7 +134,7 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     # Sketches ignore empty bytes, but the empty key counts.
     key = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key"))
     days = (
-        _with_day(read_table(spark, data_dir, "broker_messages"))
+        _with_day(for_sketching(read_table(spark, data_dir, "broker_messages")))
         .groupBy(*LAYOUT)
         .agg(F.count("*").alias("messages"), F.theta_sketch_agg(key, KEY_SKETCH_BITS).alias("keys"))
     )
@@ -153,7 +153,7 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's percentiles of the seconds from a record's own time to its message's."""
-    messages = of_topic(read_table(spark, data_dir, "broker_messages"), RECORD_TOPIC)
+    messages = of_topic(for_sketching(read_table(spark, data_dir, "broker_messages")), RECORD_TOPIC)
     delay = micros_between(parse_time(F.col("payload.timestamp")), F.col("msg_ts")) / MICROS
     fractions = [percent / 100 for percent in DELAY_PERCENTILES]
     return (
@@ -180,7 +180,7 @@ def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     most_hot_keys = math.ceil(1 / HOT_KEY_SHARE) * 2
     commonest = F.call_function("approx_top_k", F.hex("msg_key"), F.lit(most_hot_keys), F.lit(TRACKED_KEYS))
     return (
-        read_table(spark, data_dir, "broker_messages")
+        for_sketching(read_table(spark, data_dir, "broker_messages"))
         .where(F.col("msg_key").isNotNull())
         .groupBy("topic")
         .agg(F.count("*").alias("keyed_messages"), commonest.alias("commonest"))

@@ -97,13 +97,17 @@ def _batch_numbers(updates: DataFrame) -> list[int]:
     return sorted(row.batch_no for row in collect_configuration(updates.select("batch_no").distinct(), "batches"))
 
 
+def _batch_notes(table: SnapshotTable) -> list[dict]:
+    return [note for note in table.notes() if "batch_no" in note]
+
+
 def apply_batches(table: SnapshotTable, updates: DataFrame, max_batches: int | None = None) -> None:
     """Merge the batches that the table hasn't seen, in order, and at most ``max_batches`` of them.
 
     A batch's number is stored with the state it produced, so a stop at any point repeats none.
     """
     spark = updates.sparkSession
-    applied = table.last_note().get("batch_no")
+    applied = max((note["batch_no"] for note in _batch_notes(table)), default=None)
     pending = [number for number in _batch_numbers(updates) if applied is None or number > applied][:max_batches]
     if not pending:
         return
@@ -128,8 +132,7 @@ def upsert_batches_in_order(spark: SparkSession, data_dir: str, lake_dir: str |
             *(note[name] for name in ("batch_no", "updated", "inserted", "table_rows")),
             None if note["salary_total"] is None else Decimal(note["salary_total"]),
         )
-        for note in table.notes()
-        if "batch_no" in note
+        for note in _batch_notes(table)
     ]
     return local_frame(
         spark, merges, "batch_no int, updated bigint, inserted bigint, table_rows bigint, salary_total decimal(22,2)"

@@ -35,6 +35,7 @@ class BatchedDataset:
         return next((n for n in reversed(numbers) if files.exists(self.spark, f"{self._folder(n)}/_COMPLETE")), None)
 
     def write(self, df: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+        """Store a batch, replacing whatever an earlier attempt at the same number left."""
         write_dataset(df, self._folder(number), "overwrite", partition_by)
         files.create_text(self.spark, f"{self._folder(number)}/_COMPLETE", "")
 
@@ -46,4 +47,5 @@ class BatchedDataset:
         return read_if_present(self.spark, self.path, numbered).where(complete)
 
     def read_batch(self, number: int, schema: StructType | str) -> DataFrame:
+        """The rows of one batch, without its number."""
         return read_if_present(self.spark, self._folder(number), schema)

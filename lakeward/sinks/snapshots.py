@@ -59,6 +59,7 @@ class SnapshotTable:
         return read_dataset(self.spark, self._folder(version), schema)
 
     def last_note(self) -> dict[str, Any]:
+        """The note of the current state; empty for an absent table."""
         version = self._current()
         return {} if version is None else self._describe(version)["note"]
 
@@ -78,6 +79,7 @@ class SnapshotTable:
             files.remove_folder(self.spark, self._own_folders.pop(0))
 
     def create_if_absent(self, df: DataFrame) -> SnapshotTable:
+        """Make the frame the first state unless the table has one."""
         if not self.exists():
             self.replace(df)
         return self

@@ -10,6 +10,7 @@ from lakeward import files
 
 # A larger table has enough row groups, so its files aren't listed to find out.
 FEW_ROW_GROUPS_BYTES = 2**30
+MAX_SKETCHING_TASKS = 4096
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -29,6 +30,15 @@ def is_broadcast_by_planner(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _setting_in_bytes(df, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Let a bounded number of tasks read a very large frame, without a shuffle.
+
+    Every task sends its sketch of a group to the same reducer, which a million of them would swamp.
+    """
+    splits = estimated_bytes(df) // _setting_in_bytes(df, "spark.sql.files.maxPartitionBytes")
+    return df.coalesce(MAX_SKETCHING_TASKS) if splits > MAX_SKETCHING_TASKS else df
+
+
 def spread_if_unsplittable(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of a Parquet file whose few row groups would leave most cores idle.
 

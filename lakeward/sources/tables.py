@@ -49,4 +49,5 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with a declared schema as a stream of its files."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeward.frames import local_frame
+from lakeward.frames import cached, local_frame
 from lakeward.functions.text import parse_day
 from lakeward.functions.times import utc_day
 from lakeward.operators.merge import merge_into
@@ -26,7 +26,7 @@ from lakeward.sources.broker import records_of
 from lakeward.sources.configured import open_stream, topic_source
 from lakeward.sources.tables import read_table, stream_table
 from lakeward.streaming.sinks import KEPT_STATES, drain, each_batch
-from lakeward.workspace import lake_folder, materialize
+from lakeward.workspace import lake_folder, materialized
 
 MESSAGE_ORDER = ("msg_ts", "partition_no", "msg_offset")
 ACCOUNT_FIELDS = ("value", "category", "is_active")
@@ -48,8 +48,7 @@ def append_unseen(dataset: BatchedDataset, batch: DataFrame, number: int, day: C
     if not number:
         dataset.write(clustered(rows, "day"), number, ["day"])
         return
-    rows.persist()
-    try:
+    with cached(rows):
         days = rows.agg(F.collect_set("day")).first()[0]
         earlier = dataset.read(rows.schema).where(
             (F.col("batch_id") < number) & (F.col("day").isin(days) | F.isnull("day"))
@@ -57,8 +56,6 @@ def append_unseen(dataset: BatchedDataset, batch: DataFrame, number: int, day: C
         is_copy = F.struct(*batch.columns) == F.col("seen")
         unseen = rows.join(earlier.select(F.struct(*batch.columns).alias("seen")), is_copy, "left_anti")
         dataset.write(clustered(unseen, "day"), number, ["day"])
-    finally:
-        rows.unpersist()
 
 
 def to_distinct_records(records: DataFrame, dataset: BatchedDataset, progress_dir: str) -> DataStreamWriter:
@@ -105,7 +102,8 @@ def to_newest_versions(
     def merge(batch: DataFrame, number: int) -> None:
         quarantine.write(batch.where(F.isnull(key)), number)
         keyed = batch.where(F.isnotnull(key)).select(*table.read().columns)
-        merge_into(table, materialize(latest_per_key(keyed, [key], version)), key, only_if_later=version)
+        with materialized(latest_per_key(keyed, [key], version)) as newest:
+            merge_into(table, newest, key, only_if_later=version)
 
     return each_batch(changes, progress_dir, merge)
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from lakeward import files
 from lakeward.frames import observe
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
@@ -37,14 +40,27 @@ def lake_folder(spark: SparkSession, lake_dir: str | None) -> str:
     return lake_dir.rstrip("/") if lake_dir else new_folder(spark, "lake")
 
 
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and continue from its stored rows.
 
     The table outlives any executor, and gives the planner the true size of what was an estimate.
     """
+    return _stored_at(df, new_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for a frame that only the block needs; its table is removed afterwards."""
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    try:
+        yield _stored_at(df, path)
+    finally:
+        files.remove_folder(df.sparkSession, path)
 
 
 def materialize_counting(df: DataFrame, count: Column) -> tuple[DataFrame, int]:

@@ -111,6 +111,9 @@ def test_batches_resume_without_repeating_one(spark, table_of):
         apply_batches(SnapshotTable(spark, table.path), updates, max_batches)
         assert table.read().count() == rows
     assert [note.get("batch_no") for note in table.notes()] == [None, 1, 2, 3]
+    table.replace(table.read())
+    apply_batches(table, updates)
+    assert table.read().count() == 3
 
 
 def test_the_delta_merge_statement_parses_whatever_the_names(spark):

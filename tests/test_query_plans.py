@@ -106,3 +106,11 @@ def test_a_file_is_dealt_out_only_if_its_row_groups_are_too_few(spark, tmp_path,
     pq.write_table(pa.table({"n": range(1000)}), path, row_group_size=rows_per_group)
     with mock.patch.object(SparkContext, "defaultParallelism", 8):
         assert operators(plan_of(spread_if_unsplittable(spark.read.parquet(str(path)))), "Exchange") == shuffles
+
+
+def test_only_a_very_large_table_is_sketched_by_fewer_tasks(spark, sample_dir):
+    assert operators(plan_of(messages.hot_message_keys(spark, sample_dir)), "Coalesce") == 0
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        plan = plan_of(messages.hot_message_keys(spark, sample_dir))
+    assert (operators(plan, "Coalesce"), operators(plan, "Exchange")) == (1, 1)
+    assert "msg_value" not in plan

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakeward import workspace
 from lakeward.plans import layers, layers_sql
 from lakeward.schemas import MESSAGES, RECORD_TOPIC
 from lakeward.sources.broker import read_archive
@@ -108,6 +109,12 @@ def test_updates_without_key_are_quarantined(spark, awkward_dir, tmp_path):
     assert_matches_sql(quarantined, "SELECT * FROM people_updates WHERE person_id IS NULL", awkward_dir)
 
 
+def test_merging_a_stream_leaves_nothing_in_the_shared_folder(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_shared_folder", lambda _: str(tmp_path / "shared"))
+    changes.stream_upsert(spark, awkward_dir, str(tmp_path / "lake"))
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_metrics_reach_the_database_once(spark, inbox, database, tmp_path):
     def export() -> None:
         metrics = stream_table(spark, inbox.data_dir, "run_metrics")
