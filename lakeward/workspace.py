@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -63,6 +63,13 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         files.remove_folder(df.sparkSession, path)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize`, all of whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda df: tables.enter_context(materialized(df))
+
+
 def materialize_counting(df: DataFrame, count: Column) -> tuple[DataFrame, int]:
     """Materialize a frame and evaluate a counting aggregate during the same write."""
     observed, observation = observe(df, count=count)
