@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.line_dedup import build_line_index, dedup_lines
 from lakeward.llm.mixing import mix_sources
+from lakeward.llm.near_duplicates import near_duplicate_groups
+from lakeward.llm.packing import pack_documents
 from lakeward.llm.quality_classifier import train_quality_model, with_quality_score
 from lakeward.llm.quality_rules import with_quality_rules
+from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.secret_scan import NOVEL, SHAPES, with_secrets
 from lakeward.llm.toxicity import language_thresholds, train_toxicity_model, with_toxicity_flag, with_toxicity_score
 from lakeward.llm.training import is_held_out, training_labels
+from lakeward.llm.vector_search import build_index, nearest_neighbours
 from lakeward.sources.tables import read_table
 from lakeward.workspace import materialize
 
@@ -80,3 +84,28 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     kept = dedup_lines(docs, build_line_index(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if every copy of a repeated 200-byte string goes, and a digest of the rest."""
+    cut = remove_repeats(_documents(spark, data_dir), min_bytes=200, keep_first=False)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_documents(spark, data_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
