@@ -12,34 +12,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.frames import column, quoted
-from lakeward.sizing import for_sketching, is_broadcast_by_planner
+from lakeward.functions.sketches import commonest_of_sketches, frequent_items_sketch, sketch_lane
+from lakeward.sizing import is_broadcast_by_planner
 
-# The sketch finds every key with at least this share, and returns at most 1 / HOT_SHARE keys.
+# A key is hot if it has this share of the rows, and enough of them to matter. There are at most
+# 1 / HOT_SHARE such keys, and the sketch undercounts by less than half that share.
 HOT_SHARE = 0.001
+MIN_HOT_ROWS = 100
+TRACKED_KEYS = 10_000
 SALTS = 64
 MAX_SETTINGS_ROWS = 10_000
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the frame's frequent keys, from one pass of a fixed-size sketch.
+def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the frame's hot keys, or None if it has none, from one pass of a fixed-size sketch.
 
-    It may also hold for a few rare keys, and applies to any frame with keys of the same types.
+    The test applies to any frame with keys of the same types.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    frequent = for_sketching(df).selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false")
+    lanes = df.selectExpr(f"{key_hash} AS key_hash").groupBy(sketch_lane())
+    lanes = lanes.agg(F.count("*").alias("rows"), frequent_items_sketch(F.col("key_hash"), TRACKED_KEYS).alias("sketch"))
+    commonest = commonest_of_sketches(F.col("sketch"), round(1 / HOT_SHARE), TRACKED_KEYS)
+    # Grouping by a constant gives no row for no input, where a global aggregate would merge nothing and fail.
+    found = lanes.groupBy(F.lit("all")).agg(F.sum("rows").alias("rows"), commonest.alias("commonest")).collect()
+    hot = [key for row in found for key, count in row.commonest if count >= max(MIN_HOT_ROWS, HOT_SHARE * row.rows)]
+    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})") if hot else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table of any size that holds each key at most once.
 
     Rows with a hot key skip the shuffle and meet the table's rows for those keys in a broadcast,
-    which the sketch bounds. All other rows are joined as usual.
+    which the sketch bounds. All other rows are joined as usual, in one join if no key is hot.
     """
     keys = list(keys)
-    if rows.isStreaming or is_broadcast_by_planner(table):
+    hot = None if rows.isStreaming or is_broadcast_by_planner(table) else hot_key_test(rows, keys)
+    if hot is None:
         return rows.join(table, keys, how)
-    hot = hot_key_test(rows, keys)
     return rows.where(hot).join(F.broadcast(table.where(hot)), keys, how).unionByName(
         rows.where(~hot).join(table.where(~hot), keys, how)
     )
@@ -59,13 +68,17 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     if is_broadcast_by_planner(left) or is_broadcast_by_planner(right):
         return left.join(right, key)
+    salts = []
     for salt, spread_left in (("_left_salt", True), ("_right_salt", False)):
         spread, copied = (left, right) if spread_left else (right, left)
         hot = hot_key_test(spread, [key])
+        if hot is None:
+            continue
+        salts.append(salt)
         spread = spread.withColumn(salt, F.when(hot, F.pmod(F.hash(*spread.columns), SALTS)).otherwise(0))
         copied = copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(hot, SALTS - 1).otherwise(0))))
         left, right = (spread, copied) if spread_left else (copied, spread)
-    return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+    return left.join(right, [key, *salts]).drop(*salts)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from lakeward import files
 from lakeward.frames import observe
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -64,10 +65,16 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like :func:`materialize`, all of whose tables are removed when the block ends."""
-    with ExitStack() as tables:
-        yield lambda df: tables.enter_context(materialized(df))
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize`, all of whose tables are removed when the block ends.
+
+    Within the block, an action's shuffle files are also freed as it ends instead of at some later
+    garbage collection, so that a job of many steps needs the disk of its largest one only.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(spark.conf.set, _FREE_SHUFFLES, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        yield lambda df: cleanup.enter_context(materialized(df))
 
 
 def materialize_counting(df: DataFrame, count: Column) -> tuple[DataFrame, int]:

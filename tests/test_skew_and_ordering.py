@@ -37,6 +37,13 @@ def test_the_sketch_finds_hot_keys_and_the_null_key(skewed):
     assert {"hot", None} <= {row.key for row in skewed.where(hot_key_test(skewed, ["key"])).collect()}
 
 
+def test_without_a_hot_key_a_lookup_is_one_join(spark, skewed):
+    assert hot_key_test(skewed, ["place"]) is None
+    assert hot_key_test(skewed.limit(0), ["key"]) is None
+    joined = lookup(skewed, spark.range(ROWS).toDF("place"), ["place"])
+    assert "Union" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
     keys = ["hot", None, *map("k{}".format, range(1500))]
