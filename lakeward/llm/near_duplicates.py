@@ -123,7 +123,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     which has the links of all its texts. Rows without an id are left out.
     """
     all_texts = identified(docs)
-    with scratch_tables() as store:
+    with scratch_tables(docs.sparkSession) as store:
         sketches = store(map_texts(all_texts, lambda rows, t: {"doc_id": rows["doc_id"], **forest.sketches(t)}, _SKETCHES))
         filled = sketches.where(F.col("n_shingles") > 0)
         distinct_sets = store(

@@ -120,7 +120,7 @@ def _repeat_marks(docs: DataFrame, min_bytes: int, keep_first: bool, max_bucket:
     """A stored table of the runs of windows that go."""
     texts = identified(docs).withColumn("variant", _variant())
     is_repeat, is_open = F.col("later" if keep_first else "copied"), F.col("varied") & ~F.col("later")
-    with scratch_tables() as store:
+    with scratch_tables(docs.sparkSession) as store:
         sifted = store(_sifted(texts, lambda rows, part: cut_texts(rows, part, min_bytes), FRAGMENTS).drop("digest"))
         marks = [sifted.where(is_repeat)]
         fragments = store(_with_bytes(sifted.where(is_open), texts, min_bytes))
