@@ -32,17 +32,6 @@ def folder_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, which is how many tasks can read it at most."""
-    system, location = _locate(spark, path)
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))
-    try:
-        return reader.getRowGroups().size()
-    finally:
-        reader.close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

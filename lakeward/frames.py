@@ -9,14 +9,13 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-MAX_CONFIGURATION_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -41,14 +40,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_configuration(df: DataFrame, what: str) -> list[Row]:
-    """All rows of a table that steers a job, such as rules or grants; a large one is refused."""
-    rows = df.take(MAX_CONFIGURATION_ROWS + 1)
-    if len(rows) > MAX_CONFIGURATION_ROWS:
-        raise ValueError(f"More than {MAX_CONFIGURATION_ROWS} {what}")
-    return rows
-
-
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -2,13 +2,17 @@
 
 ``from_json`` alone ignores text after the first value, turns numbers and objects into strings,
 and reports a mistyped field in the same way as a document that was cut off.
+
+Of repeated member names the last counts, at any depth. Spark would instead fail on a nested value
+that repeats one, so using these functions turns that check off for the session.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,7 +21,6 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     MapType,
-    NumericType,
     StringType,
     StructField,
     StructType,
@@ -26,10 +29,13 @@ from pyspark.sql.types import (
 
 from lakeward.frames import with_computed
 
+# Names in the wrapper around a text. No sender can know them, so no text can close or imitate it.
+_PAIR, _ERROR, _END = (f"{role}_{secrets.token_hex(8)}" for role in ("pair", "error", "end"))
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
+    "columnNameOfCorruptRecord": _ERROR,
 }
 
 _PLAIN_TYPES = ("string", "boolean", "bigint", "double")
@@ -54,33 +60,56 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _with_end_mark(data_type: DataType) -> tuple[DataType, str]:
+    """The type with room for the end mark, and the mark as JSON of that type."""
+    if isinstance(data_type, StructType):
+        return StructType([*data_type, StructField(_END, BooleanType())]), f'{{"{_END}":true}}'
+    if isinstance(data_type, ArrayType):
+        element, mark = _with_end_mark(data_type.elementType)
+        return ArrayType(element), f"[{mark}]"
+    return data_type, f'{{"{_END}":[]}}'
+
+
+def _is_end_mark(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        return _is_end_mark(F.get(value, 0), data_type.elementType)
+    return value[_END].isNotNull()
+
+
 def _parse_pair(text: Column, data_type: DataType) -> Column:
-    """Parse the text as the first of two array elements, which makes trailing text an error."""
-    envelope = StructType([StructField("pair", ArrayType(data_type)), StructField("error", StringType())])
-    return F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), envelope, _OPTIONS)
+    """Parse the text as an array's first element, which the end mark follows only if the text is one value."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked, mark = _with_end_mark(data_type)
+    envelope = StructType([StructField(_PAIR, ArrayType(marked)), StructField(_ERROR, StringType())])
+    return F.from_json(F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{mark}]}}")), envelope, _OPTIONS)
 
 
-def _first_of_pair(parsed: Column) -> Column:
+def _first_of_pair(parsed: Column, data_type: DataType) -> Column:
     """The value, or null unless the whole text was one JSON value of the type."""
-    pair = parsed["pair"]
-    return F.when(parsed["error"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    pair = parsed[_PAIR]
+    is_whole = parsed[_ERROR].isNull() & (F.size(pair) == 2) & _is_end_mark(F.get(pair, 1), data_type)
+    return F.when(is_whole, F.get(pair, 0))
 
 
 def _parse_whole(text: Column, data_type: DataType) -> Column:
-    return _let(_parse_pair(text, data_type), _first_of_pair)
+    return _let(_parse_pair(text, data_type), lambda parsed: _first_of_pair(parsed, data_type))
 
 
 def _untyped(schema: StructType) -> StructType:
     return StructType([StructField(name, VariantType()) for name in schema.names])
 
 
+def fills(variant: Column, data_type: DataType) -> Column:
+    """Whether a JSON value is of a type that a declared field accepts; 1.5 doesn't fill an integer."""
+    accepted = next(names for kind, names in _ACCEPTED_VARIANTS if isinstance(data_type, kind))
+    return F.schema_of_variant(variant).rlike(accepted)
+
+
 def _typed(schema: StructType, variant_named: Callable[[str], Column]) -> Column:
     fields = []
     for field in schema:
         variant = variant_named(field.name)
-        accepted = next(names for kind, names in _ACCEPTED_VARIANTS if isinstance(field.dataType, kind))
-        fits = F.schema_of_variant(variant).rlike(accepted)
-        fields.append(F.when(fits, variant.try_cast(field.dataType)).alias(field.name))
+        fields.append(F.when(fills(variant, field.dataType), variant.try_cast(field.dataType)).alias(field.name))
     return F.struct(*fields)
 
 
@@ -90,14 +119,15 @@ def with_json_object(df: DataFrame, name: str, text: Column, schema: StructType)
     Parsing straight into the declared types is three times as fast as going through variants, so
     only texts for which it fails, or leaves a string in doubt, are parsed the second way.
     """
-    quick, careful = _first_of_pair(F.col("_quick")), _first_of_pair(F.col("_careful"))
+    quick, careful = (_first_of_pair(F.col(parsed), schema) for parsed in ("_quick", "_careful"))
     doubt = quick.isNull() | F.lit(any(field.dataType.simpleString() not in _PLAIN_TYPES for field in schema))
     for field in schema:
         if isinstance(field.dataType, StringType):
-            doubt |= F.get(F.col("_quick.pair"), 0)[field.name].rlike(_LOOKS_CONVERTED)
+            doubt |= F.get(F.col("_quick")[_PAIR], 0)[field.name].rlike(_LOOKS_CONVERTED)
     parsed = df.withColumn("_quick", _parse_pair(text, schema))
     parsed = parsed.withColumn("_careful", F.when(doubt, _parse_pair(text, _untyped(schema))))
-    fields = F.when(F.col("_careful").isNull(), quick).when(careful.isNotNull(), _typed(schema, careful.getField))
+    fields = F.when(F.col("_careful").isNull(), quick.dropFields(_END))
+    fields = fields.when(careful.isNotNull(), _typed(schema, careful.getField))
     return with_computed(parsed, name, fields).drop("_quick", "_careful")
 
 
@@ -114,10 +144,11 @@ def json_page(text: Column, schema: StructType) -> Column:
     def from_columns(members: Column) -> Column:
         arrays = F.map_values(members)
         first = F.coalesce(F.get(arrays, 0), F.array())
-        typed = F.transform(
-            first,
-            lambda _, index: _typed(schema, lambda name: F.get(F.try_element_at(members, F.lit(name)), index)),
-        )
+
+        def last_named(name: str) -> Column:
+            return F.get(arrays, F.size(arrays) - F.array_position(F.reverse(F.map_keys(members)), name).cast("int"))
+
+        typed = F.transform(first, lambda _, index: _typed(schema, lambda name: F.get(last_named(name), index)))
         even = F.forall(arrays, lambda array: array.isNotNull() & (F.size(array) == F.size(first)))
         return F.when(even, typed)
 
@@ -137,9 +168,3 @@ def json_type(variant: Column) -> Column:
     known = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
     outermost = F.substring_index(F.ifnull(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
     return F.ifnull(F.try_element_at(known, outermost), F.lit("number"))
-
-
-def json_type_for(data_type: DataType) -> str:
-    """The JSON type that fills a declared field. Dates and times are sent as strings."""
-    kinds = ((BooleanType, "boolean"), (NumericType, "number"), (ArrayType, "array"), ((StructType, MapType), "object"))
-    return next((name for kind, name in kinds if isinstance(data_type, kind)), "string")

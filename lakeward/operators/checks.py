@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from lakeward.frames import collect_configuration, column, local_frame
+from lakeward.frames import column, local_frame
 from lakeward.functions.numbers import finite, within
 
 RESULTS = "check_name string, evaluated bigint, unexpected bigint, observed double, success boolean"
@@ -188,7 +188,7 @@ def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
 
 def apply_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of a table of rules, with its ``evaluated``, ``unexpected`` and ``success`` on the frame."""
-    suite = [from_rule(df, Rule(**row.asDict())) for row in collect_configuration(rules, "quality rules")]
+    suite = [from_rule(df, Rule(**row.asDict())) for row in rules.collect()]
     outcomes = validate(df, suite).withColumn("rule_id", F.col("check_name").cast(rules.schema["rule_id"].dataType))
     return rules.join(outcomes.drop("check_name", "observed"), "rule_id")
 

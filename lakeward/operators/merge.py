@@ -7,25 +7,39 @@ all updated. Nothing is deleted.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.frames import column, observe, quoted
-from lakeward.operators.skew import latest_per_key, lookup
+from lakeward.operators.skew import hot_key_test, latest_per_key, lookup
 from lakeward.sinks.snapshots import SnapshotTable
+from lakeward.sizing import is_broadcast_by_planner
 
 ACTION = "_action"
 
+# One column, or several that must all be equal.
+Key = str | Sequence[str]
+
 
 class AmbiguousMerge(ValueError):
     """The source of a merge holds a key more than once."""
 
 
-def require_unique_keys(source: DataFrame, key: str) -> None:
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _has_key(key: Key) -> Column:
+    return reduce(and_, (column(name).isNotNull() for name in _names(key)))
+
+
+def require_unique_keys(source: DataFrame, key: Key) -> None:
     """Raise :class:`AmbiguousMerge` if a key repeats. The error names no key, which may be personal."""
-    repeated = source.where(column(key).isNotNull()).groupBy(column(key)).agg(F.count("*").alias("_rows"))
+    repeated = source.where(_has_key(key)).groupBy(*map(column, _names(key))).agg(F.count("*").alias("_rows"))
     count = repeated.where(F.col("_rows") > 1).count()
     if count:
         raise AmbiguousMerge(f"{count} values of {key} occur more than once in the source")
@@ -43,36 +57,43 @@ def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str])
     return latest_per_key(separate, [*keys, "_own_group"], order).drop("_own_group")
 
 
-def merge_rows(target: DataFrame, source: DataFrame, key: str, only_if_later: Sequence[str] = ()) -> DataFrame:
+def merge_rows(target: DataFrame, source: DataFrame, key: Key, only_if_later: Sequence[str] = ()) -> DataFrame:
     """The target after the merge, with ``_action`` set to 'kept', 'updated' or 'inserted'.
 
     The source must hold each key at most once. With ``only_if_later``, a row is updated only by
-    one that is greater in those columns, null being least. A source within the broadcast limit is
-    applied without shuffling the target's rows; only its keys are compared in a shuffle.
+    one that is greater in those columns, null being least.
+
+    A large source meets the target in one full outer join. That join can neither broadcast nor split
+    a key, so a small source, or a target with a hot key, is looked up instead, and the new keys are
+    found by comparing keys alone.
     """
-    names = target.columns
+    names, keys = target.columns, _names(key)
     source = source.select(*[column(field.name).cast(field.dataType).alias(field.name) for field in target.schema])
-    keyed = source.where(column(key).isNotNull())
+    held, offers = (
+        rows.select(*map(column, keys), F.struct(*map(column, names)).alias(side))
+        for rows, side in ((target, "_held"), (source.where(_has_key(key)), "_offer"))
+    )
+    if is_broadcast_by_planner(source) or hot_key_test(target, keys) is not None:
+        new = offers.join(target.select(*map(column, keys)).distinct(), keys, "left_anti")
+        paired = lookup(held, offers, keys).unionByName(new, allowMissingColumns=True)
+    else:
+        paired = held.join(offers, keys, "full_outer")
 
-    offers = keyed.select(column(key), F.struct(*map(column, names)).alias("_offer"))
-    wins = F.col("_offer").isNotNull()
+    is_new, wins = F.col("_held").isNull(), F.col("_offer").isNotNull()
     if only_if_later:
-        offered = F.struct(*[F.col("_offer")[name].alias(name) for name in only_if_later])
-        wins &= offered > F.struct(*map(column, only_if_later))
-    existing = lookup(target, offers, [key]).select(
-        *[F.when(wins, F.col("_offer")[name]).otherwise(column(name)).alias(name) for name in names],
-        F.when(wins, "updated").otherwise("kept").alias(ACTION),
+        offered, current = (F.struct(*[F.col(side)[name] for name in only_if_later]) for side in ("_offer", "_held"))
+        wins &= offered > current
+    merged = paired.select(
+        *[F.when(is_new | wins, F.col("_offer")[name]).otherwise(F.col("_held")[name]).alias(name) for name in names],
+        F.when(is_new, "inserted").when(wins, "updated").otherwise("kept").alias(ACTION),
     )
-
-    new = keyed.join(target.select(column(key)).distinct(), key, "left_anti")
-    inserted = new.unionByName(source.where(column(key).isNull())).withColumn(ACTION, F.lit("inserted"))
-    return existing.unionByName(inserted)
+    return merged.unionByName(source.where(~_has_key(key)).withColumn(ACTION, F.lit("inserted")))
 
 
 def merge_into(
     table: SnapshotTable,
     source: DataFrame,
-    key: str,
+    key: Key,
     only_if_later: Sequence[str] = (),
     note: Mapping[str, Any] | None = None,
     measures: Mapping[str, Column] | None = None,
@@ -97,22 +118,30 @@ def merge_into(
     return report()
 
 
-def upsert(table: SnapshotTable, source: DataFrame, key: str) -> dict[str, Any]:
+def upsert(table: SnapshotTable, source: DataFrame, key: Key) -> dict[str, Any]:
     """As :func:`merge_into`, but first refuses a source that holds a key more than once."""
     require_unique_keys(source, key)
     return merge_into(table, source, key)
 
 
-def upsert_delta(path: str, source: DataFrame, key: str) -> None:
+def upsert_delta(path: str, source: DataFrame, key: Key) -> None:
     """The same upsert on a Delta table, which rewrites only the files that hold matched rows."""
     require_unique_keys(source, key)
+    matches = " AND ".join(f"target.{name} = source.{name}" for name in map(quoted, _names(key)))
     source.sparkSession.sql(
         f"MERGE INTO delta.{_braces_escaped(quoted(path))} AS target USING {{source}} AS source "
-        f"ON target.{_braces_escaped(quoted(key))} = source.{_braces_escaped(quoted(key))} "
-        "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+        f"ON {_braces_escaped(matches)} WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
         source=source,
     )
 
 
+def upsert_path(path: str, source: DataFrame, key: Key, table_format: str = "parquet") -> None:
+    """Upsert into whatever table is stored at a path, by the means that its format offers."""
+    if table_format == "delta":
+        upsert_delta(path, source, key)
+    else:
+        upsert(SnapshotTable(source.sparkSession, path, table_format=table_format), source, key)
+
+
 def _braces_escaped(text: str) -> str:
     return text.replace("{", "{{").replace("}", "}}")

@@ -10,8 +10,8 @@ from pyspark.sql.types import FractionalType, StringType, StructField, Timestamp
 
 from lakeward.frames import as_struct, column, local_frame
 from lakeward.functions.numbers import finite
+from lakeward.functions.sketches import sketch_lane
 from lakeward.schemas import TABLES
-from lakeward.sizing import for_sketching
 
 LONGEST_SHUFFLED_VALUE = 64
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
@@ -101,20 +101,31 @@ def estimated_profile(df: DataFrame, names: Sequence[str]) -> DataFrame:
     and median. Only fixed-size sketches are shuffled.
     """
     # Sketch aggregates evaluate their input without generated code, so it is projected first.
-    inputs, profiles = [], []
+    inputs, lanes, profiles = [], [], []
     for no, name in enumerate(names):
         value = finite(column(name))
-        number, hashed = f"number_{no}", f"hash_{no}"
+        number, hashed, lane = f"number_{no}", f"hash_{no}", F.col(f"lane_{no}")
         inputs += [value.cast("double").alias(number), F.when(value.isNotNull(), F.xxhash64(value)).alias(hashed)]
-        median = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(number, QUANTILE_SAMPLES), F.lit(0.5))
+        lanes.append(
+            F.struct(
+                F.count(number).alias("values"),
+                F.min(number).alias("least"),
+                F.max(number).alias("greatest"),
+                F.hll_sketch_agg(hashed, SKETCH_BITS).alias("distinct"),
+                F.kll_sketch_agg_double(number, QUANTILE_SAMPLES).alias("quantiles"),
+            ).alias(f"lane_{no}")
+        )
+        count = F.zeroifnull(F.sum(lane["values"]))
+        quantiles = F.kll_merge_agg_double(lane["quantiles"], QUANTILE_SAMPLES)
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(number).alias("value_count"),
-                F.min(number).alias("min_value"),
-                F.max(number).alias("max_value"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("distinct_estimate"),
-                F.when(F.count(number) > 0, median).alias("median_estimate"),
+                count.alias("value_count"),
+                F.min(lane["least"]).alias("min_value"),
+                F.max(lane["greatest"]).alias("max_value"),
+                F.hll_sketch_estimate(F.hll_union_agg(lane["distinct"])).alias("distinct_estimate"),
+                F.when(count > 0, F.kll_sketch_get_quantile_double(quantiles, F.lit(0.5))).alias("median_estimate"),
             )
         )
-    return for_sketching(df).select(*inputs).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    by_lane = df.select(*inputs).groupBy(sketch_lane()).agg(*lanes)
+    return by_lane.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -5,16 +5,19 @@ Object stores and their committers differ in how they overwrite, append and reco
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame
 from lakeward.operators.tracking import SUCCESS, lake_log
-from lakeward.plans.load import LoadSettings, run_load, stored_counts
-from lakeward.sinks.lake import clustered, store, write_dataset
+from lakeward.plans.load import LoadSettings, load_batch, run_load, stored_counts
+from lakeward.sinks.lake import clustered, store, table_exists, write_dataset
 from lakeward.sources.configured import UnsupportedSource
 from lakeward.sources.lake import read_dataset
 from lakeward.sources.tables import read_table
@@ -47,6 +50,20 @@ def failed_run_recovery(spark: SparkSession, data_dir: str, lake_dir: str | None
     return local_frame(spark, attempts, "attempt int, success int, batch_rows bigint, stream_rows bigint, error string")
 
 
+def reload_outcomes(spark: SparkSession, loads: Sequence[LoadSettings]) -> DataFrame:
+    """Run batch loads one after another, going on after a failure; report what a reader finds after each."""
+    outcomes = []
+    for number, settings in enumerate(loads, start=1):
+        log, found = lake_log(spark, settings.lake_dir, "protected_batch_load"), (0, 0, None)
+        with suppress(PySparkException, Py4JJavaError), log:
+            load_batch(spark, settings, log)
+        if table_exists(spark, settings.batch_path, settings.table_format):
+            table = read_dataset(spark, settings.batch_path, table_format=settings.table_format)
+            found = table.agg(F.count("*"), F.count_distinct("id"), F.min("id")).first()
+        outcomes.append((number, int(log.stored_metric(SUCCESS)), *found))
+    return local_frame(spark, outcomes, "attempt int, success int, row_count bigint, distinct_ids bigint, least_id string")
+
+
 def lake_save_modes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write a partitioned table in each save mode, counting its rows after every write."""
     path = f"{lake_folder(spark, lake_dir)}/records_by_state"

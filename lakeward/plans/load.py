@@ -9,14 +9,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward import files
 from lakeward.frames import observe
 from lakeward.operators.alerts import Bounds, thresholds_of
 from lakeward.operators.checks import Rule, from_rule
 from lakeward.operators.protection import protected
 from lakeward.operators.tracking import INGEST_STAGE, ROW_COUNT, STORE_STAGE, SUCCESS, RunLog, lake_log
 from lakeward.schemas import CATEGORIES, MAX_VALUE, MIN_VALUE, RECORD_TOPIC, VALID_ID
-from lakeward.sinks.lake import store, write_dataset
+from lakeward.sinks.lake import store_table, table_exists, write_dataset
 from lakeward.sources.broker import decoded
 from lakeward.sources.configured import SourceConfig, open_batch, open_stream, table_source, topic_source
 from lakeward.sources.lake import read_dataset, read_if_present
@@ -80,21 +79,22 @@ class LoadSettings:
 def load_batch(spark: SparkSession, settings: LoadSettings, log: RunLog) -> DataFrame:
     """Replace ``batch_data`` by the protected batch source, and return it.
 
-    Without rules the source is read once: its lineage is counted ahead of the protection, in the
-    same pass. A rule that fails lowers the run's ``success_percent`` but doesn't stop the load.
+    The ingestion is timed over a count of the source, and its lineage is recorded before anything is
+    protected or stored. The previous rows stay readable until the new ones are complete. A rule that
+    fails lowers the run's ``success_percent`` but doesn't stop the load.
     """
+    source = settings.batch_source.get("type")
     with log.stage(INGEST_STAGE):
         ingested = open_batch(spark, settings.batch_source)
+        ingested_rows = ingested.count()
+    log.lineage(ingested, INGEST_STAGE, {"source": source}, ingested_rows)
     if settings.rules:
         log.quality(ingested, [from_rule(ingested, Rule(**rule)) for rule in settings.rules], "batch_data")
-    records, counted = observe(ingested, rows=F.count("*"))
     with log.stage(STORE_STAGE):
-        safe = protected(records, settings.batch_protection, settings.salt)
-        stored = store(safe, settings.batch_path, table_format=settings.table_format)
-    source, rows = settings.batch_source["type"], counted.get["rows"]
-    log.metric(ROW_COUNT, rows)
-    log.lineage(ingested, INGEST_STAGE, {"source": source}, rows)
-    log.lineage(stored, "store", {"source": source, "target": "batch_data"}, rows)
+        safe, counted = observe(protected(ingested, settings.batch_protection, settings.salt), rows=F.count("*"))
+        stored = store_table(safe, settings.batch_path, table_format=settings.table_format)
+    log.metric(ROW_COUNT, counted.get["rows"])
+    log.lineage(stored, "store", {"source": source, "target": "batch_data"}, counted.get["rows"])
     return stored
 
 
@@ -123,7 +123,7 @@ def stored_counts(spark: SparkSession, settings: LoadSettings) -> DataFrame:
         return stored.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"), keys.alias("distinct_keys"))
 
     batch = spark.range(0)
-    if files.exists(spark, settings.batch_path):
+    if table_exists(spark, settings.batch_path, settings.table_format):
         batch = read_dataset(spark, settings.batch_path, table_format=settings.table_format)
     stream = read_if_present(spark, settings.stream_path, "msg_key string", settings.table_format)
     return counts("batch_data", batch, "id").union(counts("stream_data", stream, "msg_key"))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.frames import as_struct
-from lakeward.functions.json_fields import json_members, json_type, json_type_for
+from lakeward.functions.json_fields import fills, json_members, json_type
 from lakeward.functions.privacy import token
+from lakeward.functions.sketches import commonest_of_sketches, frequent_items_sketch, sketch_lane
 from lakeward.functions.text import parse_time, utf8_or_null
 from lakeward.functions.times import MICROS, micros_between, utc_day
 from lakeward.operators.ordering import with_previous
 from lakeward.schemas import PAYLOADS, PROFILE_TOPIC, RECORD_TOPIC
 from lakeward.sinks.lake import clustered, store
-from lakeward.sizing import for_sketching, spread_if_unsplittable
 from lakeward.sources.broker import of_topic, with_payload
 from lakeward.sources.tables import read_table
 from lakeward.workspace import lake_folder
@@ -29,8 +29,8 @@ WORD_BITS = 6
 KEY_SKETCH_BITS = 14
 WEEK_DAYS = 7
 
-# Ranks are off by at most one in this many rows.
-DELAY_ACCURACY = 10_000
+# A quantile sketch of this size is off by about 0.02% of the rows.
+DELAY_SAMPLES = 16_384
 DELAY_PERCENTILES = (50, 95, 99)
 
 # Counts are off by less than 0.03% of a topic, so a key with 1% always clears the bar.
@@ -134,8 +134,8 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     # Sketches ignore empty bytes, but the empty key counts.
     key = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key"))
     days = (
-        _with_day(for_sketching(read_table(spark, data_dir, "broker_messages")))
-        .groupBy(*LAYOUT)
+        _with_day(read_table(spark, data_dir, "broker_messages"))
+        .groupBy(*LAYOUT, sketch_lane())
         .agg(F.count("*").alias("messages"), F.theta_sketch_agg(key, KEY_SKETCH_BITS).alias("keys"))
     )
     own_day = F.col("days_later") == 0
@@ -143,8 +143,8 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))
         .groupBy("topic", F.date_add("day", "days_later").alias("day"))
         .agg(
-            F.max(F.when(own_day, F.col("messages"))).alias("messages"),
-            F.max(F.when(own_day, F.theta_sketch_estimate("keys"))).alias("day_keys"),
+            F.sum(F.when(own_day, F.col("messages"))).alias("messages"),
+            F.theta_sketch_estimate(F.theta_union_agg(F.when(own_day, F.col("keys")), KEY_SKETCH_BITS)).alias("day_keys"),
             F.theta_sketch_estimate(F.theta_union_agg("keys", KEY_SKETCH_BITS)).alias("week_keys"),
         )
         .where(F.col("messages").isNotNull())
@@ -153,37 +153,43 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's percentiles of the seconds from a record's own time to its message's."""
-    messages = of_topic(for_sketching(read_table(spark, data_dir, "broker_messages")), RECORD_TOPIC)
+    messages = of_topic(read_table(spark, data_dir, "broker_messages"), RECORD_TOPIC)
     delay = micros_between(parse_time(F.col("payload.timestamp")), F.col("msg_ts")) / MICROS
-    fractions = [percent / 100 for percent in DELAY_PERCENTILES]
+    percentiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_seconds")
+        for percent in DELAY_PERCENTILES
+    ]
     return (
         _with_day(with_payload(messages, "timestamp string"))
         .select("day", delay.alias("delay"))
-        .groupBy("day")
+        .groupBy("day", sketch_lane())
         .agg(
             F.count("delay").alias("records"),
             F.max("delay").alias("max_seconds"),
-            F.percentile_approx("delay", fractions, DELAY_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_double("delay", DELAY_SAMPLES).alias("sketch"),
         )
         .where(F.col("records") > 0)
-        .select(
-            "day",
-            "records",
-            "max_seconds",
-            *[F.col("estimates")[no].alias(f"p{percent}_seconds") for no, percent in enumerate(DELAY_PERCENTILES)],
+        .groupBy("day")
+        .agg(
+            F.sum("records").alias("records"),
+            F.max("max_seconds").alias("max_seconds"),
+            F.kll_merge_agg_double("sketch", DELAY_SAMPLES).alias("sketch"),
         )
+        .select("day", "records", "max_seconds", *percentiles)
     )
 
 
 def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, by token, the keys that carry about 1% of a topic or more. Only sketches are shuffled."""
     most_hot_keys = math.ceil(1 / HOT_KEY_SHARE) * 2
-    commonest = F.call_function("approx_top_k", F.hex("msg_key"), F.lit(most_hot_keys), F.lit(TRACKED_KEYS))
+    commonest = commonest_of_sketches(F.col("sketch"), most_hot_keys, TRACKED_KEYS)
     return (
-        for_sketching(read_table(spark, data_dir, "broker_messages"))
+        read_table(spark, data_dir, "broker_messages")
         .where(F.col("msg_key").isNotNull())
+        .groupBy("topic", sketch_lane())
+        .agg(F.count("*").alias("rows"), frequent_items_sketch(F.hex("msg_key"), TRACKED_KEYS).alias("sketch"))
         .groupBy("topic")
-        .agg(F.count("*").alias("keyed_messages"), commonest.alias("commonest"))
+        .agg(F.sum("rows").alias("keyed_messages"), commonest.alias("commonest"))
         .select("topic", "keyed_messages", F.inline("commonest"))
         .where(F.col("count") >= F.col("keyed_messages") * HOT_KEY_SHARE)
         .select(
@@ -201,23 +207,25 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Parsing by a declared schema silently drops 'undeclared' fields and nulls 'mistyped' ones, so a
     producer's change shows only here.
     """
-    messages = spread_if_unsplittable(read_table(spark, data_dir, "broker_messages"))
+    messages = read_table(spark, data_dir, "broker_messages")
     members = F.explode(json_members(utf8_or_null(F.col("msg_value")))).alias("field", "member")
-    declared = F.coalesce(
-        *[
-            F.when((F.col("topic") == topic) & (F.col("field") == field.name), json_type_for(field.dataType))
-            for topic, schema in PAYLOADS.items()
-            for field in as_struct(schema)
-        ]
-    )
-    fits = F.col("json_type").isin(declared, "null")
+    member = F.col("member")
+    declared = [
+        F.when(
+            (F.col("topic") == topic) & (F.col("field") == field.name),
+            F.when((F.col("json_type") == "null") | fills(member, field.dataType), "declared").otherwise("mistyped"),
+        )
+        for topic, schema in PAYLOADS.items()
+        for field in as_struct(schema)
+    ]
     return (
         messages.select("topic", "msg_ts", members)
-        .groupBy("topic", "field", json_type(F.col("member")).alias("json_type"))
+        .withColumn("json_type", json_type(member))
+        .groupBy("topic", "field", "json_type", F.coalesce(*declared, F.lit("undeclared")).alias("finding"))
         .agg(
             F.count("*").alias("occurrences"),
             utc_day(F.min("msg_ts")).alias("first_day"),
             utc_day(F.max("msg_ts")).alias("last_day"),
         )
-        .withColumn("finding", F.when(declared.isNull(), "undeclared").when(fits, "declared").otherwise("mistyped"))
+        .select("topic", "field", "json_type", "occurrences", "first_day", "last_day", "finding")
     )

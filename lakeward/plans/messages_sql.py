@@ -1,6 +1,6 @@
 """The results of the archive jobs in DuckDB's SQL; for estimates, the exact values."""
 
-from lakeward.plans.shared_sql import RECORDS, real_time, token, utc_day
+from lakeward.plans.shared_sql import RECORDS, json_value, real_time, token, utc_day
 from lakeward.schemas import PROFILE_TOPIC, RECORD_TOPIC
 
 PROFILE_WEEK = f"""
@@ -58,22 +58,25 @@ FROM broker_messages WHERE msg_key IS NOT NULL GROUP BY topic, msg_key
 PAYLOAD_FIELDS = f"""
 WITH {RECORDS},
 members AS (
-    SELECT topic, msg_ts, unnest(json_keys(payload)) AS field, unnest(json_type(payload, '$.*')) AS kind FROM payloads
+    SELECT topic, msg_ts, unnest(json_keys(payload)) AS field, unnest(json_extract(payload, '$.*')) AS member,
+           unnest(json_type(payload, '$.*')) AS kind
+    FROM payloads
 ),
 seen AS (
-    SELECT topic, field,
-           CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-                ELSE lower(kind) END AS json_type,
-           count(*) AS occurrences, min({utc_day("msg_ts")}) AS first_day, max({utc_day("msg_ts")}) AS last_day
-    FROM members GROUP BY 1, 2, 3
+    SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                   ELSE lower(kind) END AS json_type
+    FROM members
 ),
 declared(topic, field, expected) AS (VALUES
     ('{RECORD_TOPIC}', 'id', 'string'), ('{RECORD_TOPIC}', 'timestamp', 'string'),
     ('{RECORD_TOPIC}', 'value', 'number'), ('{RECORD_TOPIC}', 'category', 'string'),
-    ('{RECORD_TOPIC}', 'is_active', 'boolean'), ('{PROFILE_TOPIC}', 'person_id', 'number'),
+    ('{RECORD_TOPIC}', 'is_active', 'boolean'), ('{PROFILE_TOPIC}', 'person_id', 'integer'),
     ('{PROFILE_TOPIC}', 'full_name', 'string'), ('{PROFILE_TOPIC}', 'email', 'string')
 )
-SELECT seen.*, CASE WHEN expected IS NULL THEN 'undeclared' WHEN json_type IN (expected, 'null') THEN 'declared'
-                    ELSE 'mistyped' END AS finding
-FROM seen LEFT JOIN declared USING (topic, field)
+SELECT topic, field, json_type, count(*) AS occurrences, min({utc_day("msg_ts")}) AS first_day,
+       max({utc_day("msg_ts")}) AS last_day,
+       CASE WHEN expected IS NULL THEN 'undeclared' WHEN json_type IN (expected, 'null') THEN 'declared'
+            WHEN expected = 'integer' AND {json_value("member", "BIGINT")} IS NOT NULL THEN 'declared'
+            ELSE 'mistyped' END AS finding
+FROM seen LEFT JOIN declared USING (topic, field) GROUP BY ALL
 """

@@ -10,14 +10,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.frames import collect_configuration, column, concurrently, observe, union_all
+from lakeward.frames import column, concurrently, observe, union_all
 from lakeward.functions.numbers import finite
 from lakeward.functions.privacy import digest
 from lakeward.operators.protection import Policy, for_roles, masked, protected, rekeyed, tokenized, with_email_pseudonym
 from lakeward.operators.skew import lookup
 from lakeward.operators.tracking import INGEST_STAGE, lake_log
 from lakeward.sinks.catalog import new_location, publish
-from lakeward.sinks.lake import store
+from lakeward.sinks.lake import store, store_table
 from lakeward.sources.tables import read_table
 from lakeward.workspace import lake_folder
 
@@ -98,7 +98,7 @@ def role_views_publish(spark: SparkSession, data_dir: str, lake_dir: str | None
     folder = f"{lake_folder(spark, lake_dir)}/people_by_role"
     people = read_table(spark, data_dir, "people")
     policy = defaultdict(set)
-    for grant in collect_configuration(read_table(spark, data_dir, "role_grants").distinct(), "grants"):
+    for grant in read_table(spark, data_dir, "role_grants").distinct().collect():
         policy[grant.role_name].add(grant.column_name)
 
     def write_and_describe(role: str | None) -> DataFrame:
@@ -130,10 +130,10 @@ def protected_people_release(
     """Store and publish people for analysts, with every identifying column protected or left out."""
     lake = lake_folder(spark, lake_dir)
     with lake_log(spark, lake, "protected_people_release") as log:
-        people, counted = observe(read_table(spark, data_dir, "people"), rows=F.count("*"))
-        release = protected(people, ANALYST_PROTECTION).select(*ANALYST_COLUMNS)
-        stored = store(release.withColumnsRenamed(ANALYST_NAMES), f"{lake}/{name}")
-        log.lineage(people, INGEST_STAGE, {"source": "people"}, counted.get["rows"])
+        people = read_table(spark, data_dir, "people")
+        log.lineage(people, INGEST_STAGE, {"source": "people"})
+        release, counted = observe(protected(people, ANALYST_PROTECTION).select(*ANALYST_COLUMNS), rows=F.count("*"))
+        stored = store_table(release.withColumnsRenamed(ANALYST_NAMES), f"{lake}/{name}")
         log.lineage(stored, "protect", {"source": "people", "target": name, "role": "analyst"}, counted.get["rows"])
         return publish(stored, name, database, new_location(lake, database))
 

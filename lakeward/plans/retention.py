@@ -13,7 +13,7 @@ from lakeward.operators.skew import lookup
 from lakeward.operators.tracking import lake_log
 from lakeward.sinks.lake import store
 from lakeward.sources.tables import read_table, table_path
-from lakeward.workspace import lake_folder, materialize
+from lakeward.workspace import lake_folder, scratch_tables
 
 
 def retention_erasure(
@@ -29,12 +29,12 @@ def retention_erasure(
     people, records = (read_table(spark, data_dir, name) for name in ("people", "batch_records"))
     updated = read_table(spark, data_dir, "people_updates").select("person_id").distinct()
     dormant = people.where(~F.col("is_active") & (F.col("updated_at") < utc_midnight(inactive_before)))
-    expired = materialize(dormant.select("person_id").join(updated, "person_id", "left_anti"))
-    holders = people.join(expired.withColumn("expired", F.lit(True)), "person_id", "left")
-    accounts = holders.groupBy(F.col("account_code").alias("id")).agg(F.every(F.isnotnull("expired")).alias("closed"))
-    closed = materialize(accounts.where("closed").select("id"))
 
-    with lake_log(spark, lake, "retention_erasure") as log:
+    with scratch_tables(spark) as scratch, lake_log(spark, lake, "retention_erasure") as log:
+        expired = scratch(dormant.select("person_id").join(updated, "person_id", "left_anti"))
+        holders = people.join(expired.withColumn("expired", F.lit(True)), "person_id", "left")
+        accounts = holders.groupBy(F.col("account_code").alias("id"))
+        closed = scratch(accounts.agg(F.every(F.isnotnull("expired")).alias("closed")).where("closed").select("id"))
 
         def erase(name: str, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, int, int]:
             kept, counted = observe(lookup(rows, keys, keys.columns, "left_anti"), rows=F.count("*"))

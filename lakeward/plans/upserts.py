@@ -8,26 +8,39 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.frames import collect_configuration, concurrently, local_frame
-from lakeward.operators.merge import AmbiguousMerge, last_changes, merge_into, upsert
+from lakeward import files
+from lakeward.frames import concurrently, local_frame
+from lakeward.operators.merge import AmbiguousMerge, last_changes, merge_into, upsert, upsert_path
+from lakeward.operators.ordering import with_previous, with_running_total
 from lakeward.operators.protection import hashed, masked
 from lakeward.operators.skew import latest_per_key
 from lakeward.sinks.catalog import new_location, publish
-from lakeward.sinks.lake import write_dataset
+from lakeward.sinks.lake import store_table, table_exists, write_dataset
 from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.lake import read_dataset
 from lakeward.sources.tables import read_table
-from lakeward.workspace import lake_folder, materialize, new_folder
+from lakeward.workspace import lake_folder, new_folder, scratch_tables
 
 logger = logging.getLogger(__name__)
 
 KEY = "person_id"
 DELIVERY_ORDER = ("batch_no", "update_id")
+# A run that merges batch after batch keeps its newest state, and the one before for readers to finish on.
+KEPT_STATES = 2
 
 
-def _people_table(spark: SparkSession, data_dir: str, lake: str) -> SnapshotTable:
-    """The lake's table of people, loaded from the source if this is the first run."""
-    return SnapshotTable(spark, f"{lake}/people").create_if_absent(read_table(spark, data_dir, "people"))
+def _load_if_absent(rows: DataFrame, path: str, table_format: str) -> None:
+    if not table_exists(rows.sparkSession, path, table_format):
+        store_table(rows, path, table_format=table_format)
+
+
+def _merged(originals: DataFrame, changes: DataFrame, key: str, path: str, table_format: str) -> DataFrame:
+    """Merge into the table at a path, which starts as the originals. No copy of the changes stays behind."""
+    spark = changes.sparkSession
+    with scratch_tables(spark) as scratch:
+        _, source = concurrently(spark, [lambda: _load_if_absent(originals, path, table_format), lambda: scratch(changes)])
+        upsert_path(path, source, key, table_format)
+    return read_dataset(spark, path, table_format=table_format)
 
 
 def _latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,27 +48,27 @@ def _latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(updates, [KEY], DELIVERY_ORDER)
 
 
-def people_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def people_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Merge each person's last update into the table of people, and return the table."""
-    lake = lake_folder(spark, lake_dir)
     changes = last_changes(read_table(spark, data_dir, "people_updates"), [KEY], DELIVERY_ORDER)
-    table, source = concurrently(spark, [lambda: _people_table(spark, data_dir, lake), lambda: materialize(changes)])
-    merge_into(table, source, KEY)
-    return table.read()
+    path = f"{lake_folder(spark, lake_dir)}/people"
+    return _merged(read_table(spark, data_dir, "people"), changes, KEY, path, table_format)
 
 
-def protected_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def protected_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Keep a table without clear identifiers current, merging on the hashed account code."""
 
     def protected(name: str, *extra: str) -> DataFrame:
         rows = read_table(spark, data_dir, name).select("account_code", "full_name", "branch", "is_active", *extra)
         return masked(hashed(rows, "account_code"), "full_name").withColumnRenamed("account_code", "account_digest")
 
-    table = SnapshotTable(spark, f"{lake_folder(spark, lake_dir)}/protected_people")
     changes = last_changes(protected("people_updates", *DELIVERY_ORDER), ["account_digest"], DELIVERY_ORDER)
-    _, source = concurrently(spark, [lambda: table.create_if_absent(protected("people")), lambda: materialize(changes)])
-    merge_into(table, source, "account_digest")
-    return table.read()
+    path = f"{lake_folder(spark, lake_dir)}/protected_people"
+    return _merged(protected("people"), changes, "account_digest", path, table_format)
 
 
 def upsert_and_publish(
@@ -64,41 +77,45 @@ def upsert_and_publish(
     lake_dir: str | None = None,
     database: str = "curated",
     name: str = "people_current",
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Publish the table of people, merge the updates, and publish again.
 
     The report compares the lake table with its catalog copy after each of the three steps.
     """
     lake = lake_folder(spark, lake_dir)
-    table, source = concurrently(
-        spark, [lambda: _people_table(spark, data_dir, lake), lambda: materialize(_latest_updates(spark, data_dir))]
-    )
-    report = []
+    path, people, report = f"{lake}/people", read_table(spark, data_dir, "people"), []
+
+    def current() -> DataFrame:
+        return read_dataset(spark, path, table_format=table_format)
 
     def publish_current() -> DataFrame:
-        return publish(table.read(), name, database, new_location(lake, database))
+        return publish(current(), name, database, new_location(lake, database), table_format)
 
     def describe(step_no: int, published: DataFrame) -> None:
-        path, catalog = (
+        in_lake, in_catalog = (
             rows.agg(F.lit(step_no), F.lit(place), F.count("*"), F.sum("salary"))
-            for place, rows in (("path", table.read()), ("catalog", published))
+            for place, rows in (("path", current()), ("catalog", published))
         )
-        report.extend(path.union(catalog).collect())
+        report.extend(in_lake.union(in_catalog).collect())
 
+    _load_if_absent(people, path, table_format)
     published = publish_current()
     describe(1, published)
-    merge_into(table, source, KEY)
+    _merged(people, _latest_updates(spark, data_dir), KEY, path, table_format)
     describe(2, published)
     describe(3, publish_current())
     return local_frame(spark, report, "step_no int, place string, row_count bigint, salary_total decimal(22,2)")
 
 
 def _batch_numbers(updates: DataFrame) -> list[int]:
-    return sorted(row.batch_no for row in collect_configuration(updates.select("batch_no").distinct(), "batches"))
+    return sorted(row.batch_no for row in updates.select("batch_no").distinct().collect())
 
 
 def _batch_notes(table: SnapshotTable) -> list[dict]:
-    return [note for note in table.notes() if "batch_no" in note]
+    """A note for each batch merged so far. The newest lists the others, whose states may be gone."""
+    newest = next((note for note in reversed(table.notes()) if "batch_no" in note), None)
+    return [] if newest is None else [*newest.pop("earlier"), newest]
 
 
 def apply_batches(table: SnapshotTable, updates: DataFrame, max_batches: int | None = None) -> None:
@@ -114,18 +131,22 @@ def apply_batches(table: SnapshotTable, updates: DataFrame, max_batches: int | N
     due = updates.where(F.col("batch_no").between(pending[0], pending[-1]))
     changes = last_changes(due, ["batch_no", KEY], ["update_id"])
     sources = new_folder(spark, "changes")
-    write_dataset(changes, sources, partition_by=["batch_no"])
-    for number in pending:
-        source = read_dataset(spark, f"{sources}/batch_no={number}", changes.drop("batch_no").schema)
-        merge_into(table, source, KEY, note={"batch_no": number}, measures={"salary_total": F.sum("salary")})
+    try:
+        write_dataset(changes, sources, partition_by=["batch_no"])
+        for number in pending:
+            source = read_dataset(spark, f"{sources}/batch_no={number}", changes.drop("batch_no").schema)
+            note = {"batch_no": number, "earlier": _batch_notes(table)}
+            merge_into(table, source, KEY, note=note, measures={"salary_total": F.sum("salary")})
+    finally:
+        files.remove_folder(spark, sources)
 
 
 def upsert_batches_in_order(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the first batch alone, resume with the others, and report every merge."""
-    lake = lake_folder(spark, lake_dir)
+    table = SnapshotTable(spark, f"{lake_folder(spark, lake_dir)}/people", KEPT_STATES)
+    table.create_if_absent(read_table(spark, data_dir, "people"))
     updates = read_table(spark, data_dir, "people_updates")
-    apply_batches(_people_table(spark, data_dir, lake), updates, max_batches=1)
-    table = _people_table(spark, data_dir, lake)
+    apply_batches(table, updates, max_batches=1)
     apply_batches(table, updates)
     merges = [
         (
@@ -139,18 +160,29 @@ def upsert_batches_in_order(spark: SparkSession, data_dir: str, lake_dir: str |
     )
 
 
-def upsert_conflict_check(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Offer each batch to the merge as delivered, and list the keys for which batches are refused."""
-    table = _people_table(spark, data_dir, lake_folder(spark, lake_dir))
-    original = read_table(spark, data_dir, "people").select(KEY, F.lit(True).alias("in_target"))
-    updates = read_table(spark, data_dir, "people_updates")
+def refused_batches(table: SnapshotTable, updates: DataFrame) -> list[int]:
+    """Offer each batch to the merge as delivered. Those that it refuses leave the table as it was."""
+    refused = []
     for number in _batch_numbers(updates):
         try:
             upsert(table, updates.where(F.col("batch_no") == number), KEY)
         except AmbiguousMerge as refusal:
             logger.info("Batch %s was refused: %s", number, refusal)
+            refused.append(number)
+    return refused
+
+
+def upsert_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys for which the merge refuses a batch, trying each batch on a copy of people."""
+    people, updates = (read_table(spark, data_dir, name) for name in ("people", "people_updates"))
+    original = people.select(KEY, F.lit(True).alias("in_target"))
+    trial = new_folder(spark, "trial")
+    try:
+        refused = refused_batches(SnapshotTable(spark, trial, KEPT_STATES).create_if_absent(people), updates)
+    finally:
+        files.remove_folder(spark, trial)
     return (
-        updates.where(F.col(KEY).isNotNull())
+        updates.where(F.col(KEY).isNotNull() & F.col("batch_no").isin(refused))
         .groupBy("batch_no", KEY)
         .agg(F.count("*").alias("source_rows"), F.count_distinct("update_id").alias("distinct_updates"))
         .where(F.col("source_rows") > 1)
@@ -180,3 +212,29 @@ def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("change").isNotNull())
         .select(KEY, "change.column_name", "update_id", "change.change_kind", "stale")
     )
+
+
+def people_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the versions that merges overwrite, each with the period in which it held.
+
+    Versions are ordered by their own time, null being oldest, so a late change lands in its right place.
+    At one time an update beats the original and a later update an earlier one. A version that changes
+    none of the tracked columns is left out. No window ever holds all versions of a busy person.
+    """
+    tracked = ["branch", "postal_code", "salary", "is_active"]
+    people, updates = (read_table(spark, data_dir, name) for name in ("people", "people_updates"))
+    rows = updates.where(F.col(KEY).isNotNull()).unionByName(people, allowMissingColumns=True)
+    rows = rows.select(KEY, F.col("updated_at").alias("valid_from"), "update_id", *tracked)
+    versions = with_previous(latest_per_key(rows, [KEY, "valid_from"], ["update_id"]), [KEY], ["valid_from"], tracked)
+    changed = versions.where(~F.struct(*tracked).eqNullSafe(F.col("previous"))).drop("previous", "update_id")
+    numbered = with_running_total(changed.withColumn("one", F.lit(1)), [KEY], ["valid_from"], "one")
+    backwards = numbered.withColumn("versions_after", F.col("total") - F.col("total_before") - 1)
+    history = with_previous(backwards, [KEY], ["versions_after"], ["valid_from"]).select(
+        KEY,
+        (F.col("total_before") + 1).cast("int").alias("version_no"),
+        *tracked,
+        "valid_from",
+        F.col("previous.valid_from").alias("valid_to"),
+        (F.col("versions_after") == 0).alias("is_current"),
+    )
+    return store_table(history, f"{lake_folder(spark, lake_dir)}/people_history")

@@ -86,3 +86,24 @@ CHANGED_FIELDS = f"WITH {_UPDATES}" + " UNION ALL ".join(
     """
     for name in _COMPARED.split()
 )
+
+VERSIONS_WITH_PERIODS = """
+WITH all_rows AS (
+    SELECT person_id, updated_at, update_id, branch, postal_code, salary, is_active FROM people_updates
+    WHERE person_id IS NOT NULL
+    UNION ALL
+    SELECT person_id, updated_at, NULL, branch, postal_code, salary, is_active FROM people
+),
+versions AS (
+    SELECT *, (branch, postal_code, salary, is_active) AS tracked FROM all_rows
+    QUALIFY row_number() OVER (PARTITION BY person_id, updated_at ORDER BY update_id DESC NULLS LAST) = 1
+),
+changed AS (
+    SELECT * FROM versions
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY person_id ORDER BY updated_at NULLS FIRST)
+)
+SELECT person_id, CAST(row_number() OVER by_time AS INTEGER) AS version_no, branch, postal_code, salary, is_active,
+       updated_at AS valid_from, lead(updated_at) OVER by_time AS valid_to,
+       lead(person_id) OVER by_time IS NULL AS is_current
+FROM changed WINDOW by_time AS (PARTITION BY person_id ORDER BY updated_at NULLS FIRST)
+"""

@@ -1,24 +1,42 @@
-"""An append-only Parquet dataset to which a numbered batch can be added only once."""
+"""Append-only Parquet datasets to which a numbered batch can be added only once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward import files
-from lakeward.frames import as_struct
-from lakeward.sinks.lake import write_dataset
+from lakeward.frames import as_struct, local_frame
+from lakeward.sinks.lake import clustered, write_dataset
 from lakeward.sources.lake import read_if_present
 
 
+class ForeignWriter(RuntimeError):
+    """A dataset holds the batches of another stream, whose numbers would clash with this one's."""
+
+
+def running_stream(spark: SparkSession) -> str:
+    """The id of the stream whose batch is being handled, which survives restarts; empty outside a stream."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def _claim(spark: SparkSession, path: str) -> None:
+    marker, writer = f"{path}/_WRITER", running_stream(spark)
+    if not files.exists(spark, marker):
+        files.create_text(spark, marker, writer)
+    elif files.read_text(spark, marker) != writer:
+        raise ForeignWriter(f"{path} belongs to another stream; resume with its progress folder or use a new path")
+
+
 class BatchedDataset:
     """Each batch is a partition ``<path>/<number_column>=<number>``.
 
     A plain append that fails while committing leaves some of its files, which a retry then doubles.
-    Here the retry replaces the batch's partition instead.
+    Here the retry replaces the batch's partition instead. The dataset belongs to the stream that first
+    wrote to it, and refuses any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, number_column: str = "batch_id"):
@@ -36,6 +54,7 @@ class BatchedDataset:
 
     def write(self, df: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Store a batch, replacing whatever an earlier attempt at the same number left."""
+        _claim(self.spark, self.path)
         write_dataset(df, self._folder(number), "overwrite", partition_by)
         files.create_text(self.spark, f"{self._folder(number)}/_COMPLETE", "")
 
@@ -46,6 +65,38 @@ class BatchedDataset:
         complete = F.lit(False) if last is None else F.col(self.number_column) <= last
         return read_if_present(self.spark, self.path, numbered).where(complete)
 
-    def read_batch(self, number: int, schema: StructType | str) -> DataFrame:
-        """The rows of one batch, without its number."""
-        return read_if_present(self.spark, self._folder(number), schema)
+
+class PartedBatches:
+    """As :class:`BatchedDataset`, but laid out as ``<path>/part=<name>/batch_id=<number>``.
+
+    A few parts, such as the days that a micro-batch touches, can be read without listing the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, df: DataFrame, number: int) -> None:
+        """Store a batch whose column ``part`` holds plain names. A retry must bring the same parts."""
+        _claim(self.spark, self.path)
+        writer = clustered(df, "part").withColumn("batch_id", F.lit(number)).write.partitionBy("part", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        marker = f"{self.path}/_complete/batch_{number}"
+        if not files.exists(self.spark, marker):
+            files.create_text(self.spark, marker, "")
+
+    def _numbered(self, schema: StructType | str) -> StructType:
+        return StructType([*as_struct(schema)]).add("part", "string").add("batch_id", "long")
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The rows of all complete batches, with their ``batch_id``."""
+        last = max(files.folder_numbers(self.spark, f"{self.path}/_complete", "batch_"), default=-1)
+        return read_if_present(self.spark, self.path, self._numbered(schema)).where(F.col("batch_id") <= last).drop("part")
+
+    def read_before(self, number: int, parts: Iterable[str], schema: StructType | str) -> DataFrame:
+        """The rows that earlier batches put in these parts."""
+        folders = [folder for part in parts if files.exists(self.spark, folder := f"{self.path}/part={part}")]
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(self._numbered(schema)).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col("batch_id") < number).drop("part", "batch_id")

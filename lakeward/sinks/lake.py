@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward import files
 from lakeward.frames import column
-from lakeward.sources.lake import read_dataset, read_if_present
+from lakeward.sinks.snapshots import SnapshotTable
+from lakeward.sources.lake import current_state, describe_state, read_dataset, read_if_present, state_folder
 
 
 def write_dataset(
@@ -20,16 +22,42 @@ def write_dataset(
 ) -> None:
     """Write in any save mode. Overwriting replaces every partition, whatever the session says.
 
-    Parquet has no transactions: a failed overwrite leaves the dataset incomplete until the job is
-    run again, and a frame must not overwrite the path it reads. Tables that change in place belong
-    in a :class:`lakeward.sinks.snapshots.SnapshotTable` or in Delta.
+    A table that is kept in states stays one. A plain dataset has no transactions: a failed overwrite
+    leaves it incomplete until the job is run again, and a frame must not overwrite the path it reads.
+    :func:`store_table` has neither limit.
     """
+    spark = df.sparkSession
+    version = current_state(spark, path)
+    if version is not None and mode == "overwrite":
+        SnapshotTable(spark, path, table_format=table_format).replace(df, partition_by=partition_by)
+        return
+    if version is not None:
+        state = describe_state(spark, path, version)
+        path, partition_by, table_format = state_folder(path, version), state["partition_by"], state["format"]
     writer = df.write.format(table_format).mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+def table_exists(spark: SparkSession, path: str, table_format: str = "parquet") -> bool:
+    """Whether a write to the path ever completed."""
+    if table_format == "delta":
+        return files.exists(spark, f"{path}/_delta_log")
+    return SnapshotTable(spark, path).exists()
+
+
+def store_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
+) -> DataFrame:
+    """As :func:`store`, but all or nothing: readers keep the previous rows until the new ones are complete."""
+    if table_format == "delta":
+        return store(df, path, partition_by, table_format)
+    table = SnapshotTable(df.sparkSession, path, table_format=table_format)
+    table.replace(df, partition_by=partition_by)
+    return table.read()
+
+
 def store(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
 ) -> DataFrame:

@@ -1,18 +1,24 @@
-"""A Parquet table whose content can be replaced safely, even by a frame that reads it."""
+"""A table of plain files whose content can be replaced safely, even by a frame that reads it."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lakeward import files
-from lakeward.sources.lake import read_dataset
-
-_PREFIX = "v"
+from lakeward.sources.lake import (
+    HAS_STATES,
+    STATE_PREFIX,
+    current_state,
+    describe_state,
+    read_dataset,
+    state_folder,
+    state_marker,
+)
 
 
 class SnapshotTable:
@@ -20,61 +26,70 @@ class SnapshotTable:
 
     A write that fails leaves no marker, so readers keep seeing the previous state. The marker also
     holds the writer's note, such as the batch it applied, which is thereby recorded together with
-    the rows. There must be one writer at a time.
+    the rows. There must be one writer at a time. A plain dataset at the path serves as the first state.
 
     With ``keep``, the object keeps only that many of the states that it wrote itself, so that a
     running stream doesn't fill the lake. States of earlier runs are left to a retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None, table_format: str = "parquet"):
         if keep is not None and keep < 1:
             raise ValueError("keep must be at least 1")
         self.spark = spark
         self.path = path.rstrip("/")
         self.keep = keep
+        self.table_format = table_format
         self._own_folders: list[str] = []
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version:08d}"
-
-    def _marker(self, version: int) -> str:
-        return f"{self._folder(version)}/_snapshot.json"
-
-    def _describe(self, version: int) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, self._marker(version)))
-
-    def _current(self) -> int | None:
-        newest_first = reversed(files.folder_numbers(self.spark, self.path, _PREFIX))
-        return next((number for number in newest_first if files.exists(self.spark, self._marker(number))), None)
+    def _describe(self) -> dict[str, Any] | None:
+        version = current_state(self.spark, self.path)
+        return None if version is None else describe_state(self.spark, self.path, version)
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return current_state(self.spark, self.path) is not None or files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
         """The current state. The frame keeps showing it after later writes, for as long as it is kept."""
-        version = self._current()
-        if version is None:
+        if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        schema = StructType.fromJson(self._describe(version)["schema"])
-        return read_dataset(self.spark, self._folder(version), schema)
+        return read_dataset(self.spark, self.path, table_format=self.table_format)
+
+    def partition_columns(self) -> list[str]:
+        """The columns by which the current state is laid out in folders."""
+        if state := self._describe():
+            return state["partition_by"]
+        if not self.exists():
+            return []
+        table = self.read()
+        in_path = re.findall(r"/([^/=]+)=[^/]*(?=/)", "".join(table.inputFiles()[:1]))
+        return [name for name in in_path if name in table.columns]
 
     def last_note(self) -> dict[str, Any]:
         """The note of the current state; empty for an absent table."""
-        version = self._current()
-        return {} if version is None else self._describe(version)["note"]
+        return (self._describe() or {}).get("note", {})
 
     def notes(self) -> list[dict[str, Any]]:
         """The notes of all states still kept, oldest first."""
-        numbers = files.folder_numbers(self.spark, self.path, _PREFIX)
-        return [self._describe(n)["note"] for n in numbers if files.exists(self.spark, self._marker(n))]
-
-    def replace(self, df: DataFrame, note: Callable[[], Mapping[str, Any]] = dict) -> None:
-        """Make the frame the current state; ``note`` is called once its rows are written."""
-        version = max(files.folder_numbers(self.spark, self.path, _PREFIX), default=0) + 1
-        df.write.parquet(self._folder(version))
-        marker = {"schema": df.schema.jsonValue(), "note": note()}
-        files.create_text(self.spark, self._marker(version), json.dumps(marker, default=str))
-        self._own_folders.append(self._folder(version))
+        numbers = files.folder_numbers(self.spark, self.path, STATE_PREFIX)
+        complete = [number for number in numbers if files.exists(self.spark, state_marker(self.path, number))]
+        return [describe_state(self.spark, self.path, number)["note"] for number in complete]
+
+    def replace(
+        self, df: DataFrame, note: Callable[[], Mapping[str, Any]] = dict, partition_by: Sequence[str] | None = None
+    ) -> None:
+        """Make the frame the current state; ``note`` is called once its rows are written.
+
+        Without ``partition_by`` the table keeps its layout.
+        """
+        layout = self.partition_columns() if partition_by is None else list(partition_by)
+        version = max(files.folder_numbers(self.spark, self.path, STATE_PREFIX), default=0) + 1
+        folder = state_folder(self.path, version)
+        df.write.format(self.table_format).partitionBy(*layout).save(folder)
+        if not files.exists(self.spark, f"{self.path}/{HAS_STATES}"):
+            files.create_text(self.spark, f"{self.path}/{HAS_STATES}", "")
+        marker = {"schema": df.schema.jsonValue(), "format": self.table_format, "partition_by": layout, "note": note()}
+        files.create_text(self.spark, state_marker(self.path, version), json.dumps(marker, default=str))
+        self._own_folders.append(folder)
         if self.keep is not None and len(self._own_folders) > self.keep:
             files.remove_folder(self.spark, self._own_folders.pop(0))
 

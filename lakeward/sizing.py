@@ -2,16 +2,8 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from lakeward import files
-
-# A larger table has enough row groups, so its files aren't listed to find out.
-FEW_ROW_GROUPS_BYTES = 2**30
-MAX_SKETCHING_TASKS = 4096
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """The size of the files for a stored table; for a derived frame, a generous guess."""
@@ -28,28 +20,3 @@ def _setting_in_bytes(df: DataFrame, name: str) -> int:
 def is_broadcast_by_planner(df: DataFrame) -> bool:
     """Whether the frame is within the session's limit for the broadcast side of a join."""
     return estimated_bytes(df) <= _setting_in_bytes(df, "spark.sql.autoBroadcastJoinThreshold")
-
-
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Let a bounded number of tasks read a very large frame, without a shuffle.
-
-    Every task sends its sketch of a group to the same reducer, which a million of them would swamp.
-    """
-    splits = estimated_bytes(df) // _setting_in_bytes(df, "spark.sql.files.maxPartitionBytes")
-    return df.coalesce(MAX_SKETCHING_TASKS) if splits > MAX_SKETCHING_TASKS else df
-
-
-def spread_if_unsplittable(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal out the rows of a Parquet file whose few row groups would leave most cores idle.
-
-    That pays ahead of costly work on each row. Other tables are read in parallel as they are.
-    ``like`` is the table to judge by, if the frame is a stream of it.
-    """
-    table = df if like is None else like
-    if table.isStreaming or estimated_bytes(table) > FEW_ROW_GROUPS_BYTES:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    match table.inputFiles():
-        case [only] if only.endswith(".parquet") and 2 * files.row_groups(df.sparkSession, unquote(only)) <= cores:
-            return df.repartition(cores)
-    return df

@@ -11,7 +11,6 @@ from lakeward.frames import as_struct
 from lakeward.functions.json_fields import with_json_object
 from lakeward.functions.text import utf8_or_null, utf8_repaired
 from lakeward.schemas import MESSAGES, RECORD_JSON
-from lakeward.sizing import spread_if_unsplittable
 from lakeward.sources.tables import stream_files
 
 # The Kafka source's columns, in the order of the envelope.
@@ -47,7 +46,7 @@ def decoded(messages: DataFrame) -> DataFrame:
 def with_payload(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``payload``: the declared fields if the value is a UTF-8 JSON object, else null."""
     text = utf8_or_null(F.col("msg_value"))
-    return with_json_object(spread_if_unsplittable(messages), "payload", text, as_struct(schema))
+    return with_json_object(messages, "payload", text, as_struct(schema))
 
 
 def records_of(messages: DataFrame, *envelope: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -31,13 +32,16 @@ def _csv(spark: SparkSession, archive: str | None = None, **params) -> DataFrame
     return parsed.withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
 
 
-def _api(spark: SparkSession, archive: str | None = None, **params) -> DataFrame:
-    """A live ``url``, or the usable pages in an ``archive`` of landed answers."""
+def _api(spark: SparkSession, archive: str | None = None, mark_unusable: bool = False, **params) -> DataFrame:
+    """A live ``url``, or the usable pages in an ``archive`` of landed answers.
+
+    With ``mark_unusable``, each other answer in the archive gives one row with its ``problem``.
+    """
     if archive is None:
         return rest.read_api(spark, **params)
     responses = read_dataset(spark, archive, RESPONSES)
-    schema = params.get("schema") or rest.infer_schema(responses)
-    return rest.page_records(rest.parse_pages(responses, schema))
+    pages = rest.parse_pages(responses, params.get("schema") or rest.infer_schema(responses))
+    return rest.records_and_problems(pages, "response_id") if mark_unusable else rest.page_records(pages)
 
 
 def _database(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, **params) -> DataFrame:
@@ -54,6 +58,7 @@ BATCH_READERS: Mapping[str, Reader] = {
     "database": _database,
     "simulated": _simulated,
     "lake": read_dataset,
+    "table": lambda spark, name: spark.table(name),
 }
 STREAM_READERS: Mapping[str, Reader] = {"kafka": broker.read_kafka, "archive": broker.read_archive}
 
@@ -83,3 +88,10 @@ def table_source(data_dir: str, name: str) -> SourceConfig:
 def topic_source(data_dir: str, topic: str | None) -> SourceConfig:
     """The configuration of a topic in ``broker_messages``, or of all topics, as a stream source."""
     return {"type": "archive", "params": {"path": table_path(data_dir, "broker_messages"), "topic": topic}}
+
+
+def open_topic(spark: SparkSession, data_dir: str, topic: str | None, source: SourceConfig | str | None) -> DataFrame:
+    """The messages of a configured source, given as a mapping or as JSON, or else of a topic in ``data_dir``."""
+    if source is None:
+        return open_stream(spark, topic_source(data_dir, topic))
+    return open_stream(spark, json.loads(source) if isinstance(source, str) else source)

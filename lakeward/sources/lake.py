@@ -1,13 +1,40 @@
-"""Reading the current content of a lake dataset by its path."""
+"""Reading the current content of a lake dataset by its path, whichever writer made it."""
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeward import files
 from lakeward.frames import as_struct, column, local_frame
 
+# A dataset with this file is kept in states: folders ``v<number>``, each of which counts once it has a marker.
+HAS_STATES = "_STATES"
+STATE_PREFIX = "v"
+
+
+def state_folder(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{STATE_PREFIX}{version:08d}"
+
+
+def state_marker(path: str, version: int) -> str:
+    return f"{state_folder(path, version)}/_snapshot.json"
+
+
+def describe_state(spark: SparkSession, path: str, version: int) -> dict[str, Any]:
+    return json.loads(files.read_text(spark, state_marker(path, version)))
+
+
+def current_state(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest complete state, or None for a plain or absent dataset."""
+    if files.is_file(spark, path) or not files.exists(spark, f"{path}/{HAS_STATES}"):
+        return None
+    newest_first = reversed(files.folder_numbers(spark, path, STATE_PREFIX))
+    return next((number for number in newest_first if files.exists(spark, state_marker(path, number))), None)
+
 
 def read_dataset(
     spark: SparkSession,
@@ -17,9 +44,15 @@ def read_dataset(
 ) -> DataFrame:
     """A dataset, with the columns of ``schema`` in its order if one is given.
 
-    Give the schema for a partitioned Parquet dataset: otherwise Spark guesses the types of the
-    folder names, and the branch '007' comes back as the number 7.
+    A table that is kept in states knows its own format and schema. Give the schema for a plain
+    partitioned dataset: otherwise Spark guesses the types of the folder names, and the branch '007'
+    comes back as the number 7.
     """
+    version = current_state(spark, path)
+    if version is not None:
+        state = describe_state(spark, path, version)
+        path, table_format = state_folder(path, version), state["format"]
+        schema = StructType.fromJson(state["schema"]) if schema is None else schema
     reader = spark.read.format(table_format)
     if schema is None:
         return reader.load(path)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward import files
 from lakeward.frames import as_struct
 from lakeward.schemas import TABLES
-from lakeward.sizing import spread_if_unsplittable
 
 # A cluster that scales on demand has few cores when a stream starts.
 MIN_BATCH_GIGABYTES = 64
@@ -44,8 +43,7 @@ def stream_files(
         return reader.parquet(path).select(*struct.names)
     # The file source takes folders and patterns only, so a single file is named by a pattern.
     folder, slash, name = path.rpartition("/")
-    stream = reader.parquet(f"{folder}{slash}{{{name}}}")
-    return spread_if_unsplittable(stream, like=spark.read.schema(struct).parquet(path))
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

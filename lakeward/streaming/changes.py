@@ -19,16 +19,16 @@ from lakeward.functions.times import utc_day
 from lakeward.operators.merge import merge_into
 from lakeward.operators.skew import latest_per_key
 from lakeward.schemas import RECORD_TOPIC
-from lakeward.sinks.batches import BatchedDataset
-from lakeward.sinks.lake import clustered
+from lakeward.sinks.batches import BatchedDataset, PartedBatches
 from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.broker import records_of
-from lakeward.sources.configured import open_stream, topic_source
+from lakeward.sources.configured import SourceConfig, open_topic
 from lakeward.sources.tables import read_table, stream_table
-from lakeward.streaming.sinks import KEPT_STATES, drain, each_batch
+from lakeward.streaming.sinks import KEPT_STATES, drain, each_batch, run
 from lakeward.workspace import lake_folder, materialized
 
-MESSAGE_ORDER = ("msg_ts", "partition_no", "msg_offset")
+POSITION = ("partition_no", "msg_offset")
+MESSAGE_ORDER = ("msg_ts", *POSITION)
 ACCOUNT_FIELDS = ("value", "category", "is_active")
 ACCOUNT_STATE = (
     "id string, value double, category string, is_active boolean, msg_ts timestamp, "
@@ -36,52 +36,56 @@ ACCOUNT_STATE = (
 )
 PERSON_FIELDS = ("email", "branch", "salary", "is_active")
 PERSON_VERSION = ("updated_at", "update_id")
+# Rows without a valid day are spread over this many parts, so that no part holds them all.
+UNDATED_PARTS = 16
 
 
-def append_unseen(dataset: BatchedDataset, batch: DataFrame, number: int, day: Column) -> None:
-    """Append the batch's distinct rows that no earlier batch holds; nulls equal nulls.
+def _with_part(batch: DataFrame, day: Column, identity: Sequence[str]) -> DataFrame:
+    """The distinct rows, each with the ``part`` of the lake in which any copy of it must lie."""
+    undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64(*identity), F.lit(UNDATED_PARTS)))
+    return batch.distinct().withColumn("part", F.coalesce(day.cast("string"), undated))
 
-    The dataset is partitioned by ``day``, an expression on a row, so a copy can only be in the
-    same day's folders and the other days are not read.
-    """
-    rows = batch.distinct().withColumn("day", day)
+
+def unseen(rows: DataFrame, memory: PartedBatches, number: int, identity: Sequence[str]) -> DataFrame:
+    """The rows whose ``identity`` no earlier batch stored; nulls equal nulls. Only their own parts are opened."""
     if not number:
-        dataset.write(clustered(rows, "day"), number, ["day"])
-        return
-    with cached(rows):
-        days = rows.agg(F.collect_set("day")).first()[0]
-        earlier = dataset.read(rows.schema).where(
-            (F.col("batch_id") < number) & (F.col("day").isin(days) | F.isnull("day"))
-        )
-        is_copy = F.struct(*batch.columns) == F.col("seen")
-        unseen = rows.join(earlier.select(F.struct(*batch.columns).alias("seen")), is_copy, "left_anti")
-        dataset.write(clustered(unseen, "day"), number, ["day"])
-
-
-def to_distinct_records(records: DataFrame, dataset: BatchedDataset, progress_dir: str) -> DataStreamWriter:
+        return rows
+    parts = rows.agg(F.collect_set("part")).first()[0]
+    earlier = memory.read_before(number, parts, rows.select(*identity).schema)
+    return rows.join(earlier.select(F.struct(*identity).alias("seen")), F.struct(*identity) == F.col("seen"), "left_anti")
+
+
+def to_distinct_records(records: DataFrame, dataset: PartedBatches, progress_dir: str) -> DataStreamWriter:
     """Append each distinct record once, however late its copies come."""
-    day = parse_day(F.col("ts"))
-    return each_batch(records, progress_dir, lambda batch, number: append_unseen(dataset, batch, number, day))
+
+    def append(batch: DataFrame, number: int) -> None:
+        with cached(_with_part(batch, parse_day(F.col("ts")), batch.columns)) as rows:
+            dataset.write(unseen(rows, dataset, number, batch.columns), number)
+
+    return each_batch(records, progress_dir, append)
 
 
 def to_account_states(messages: DataFrame, table: SnapshotTable, progress_dir: str) -> DataStreamWriter:
     """Keep each account's latest record and its number of messages, redeliveries counting once.
 
-    Without saved progress, the table is rebuilt from the stream alone.
+    Without saved progress, the table is rebuilt from the stream alone. A journal beside the progress
+    remembers the position of each message, and nothing of its content.
     """
     records = records_of(messages, *MESSAGE_ORDER).where(F.isnotnull("id")).drop("ts")
-    journal = BatchedDataset(messages.sparkSession, f"{progress_dir}/journal")
+    journal = PartedBatches(messages.sparkSession, f"{progress_dir}/journal")
 
     def fold(batch: DataFrame, number: int) -> None:
         if number and table.last_note().get("batch_id") == number:
             return
-        append_unseen(journal, batch, number, utc_day(F.col("msg_ts")))
-        states = journal.read_batch(number, records.schema).withColumn("messages", F.lit(1))
-        if number:
-            states = states.unionByName(table.read())
-        latest = F.max_by(F.struct(*ACCOUNT_FIELDS, *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
-        folded = states.groupBy("id").agg(latest.alias("latest"), F.sum("messages").alias("messages"))
-        table.replace(folded.select("id", "latest.*", "messages"), lambda: {"batch_id": number})
+        with cached(_with_part(batch, utc_day(F.col("msg_ts")), POSITION)) as rows:
+            new = unseen(rows, journal, number, POSITION)
+            journal.write(new.select(*POSITION, "part"), number)
+            states = new.drop("part").withColumn("messages", F.lit(1))
+            if number:
+                states = states.unionByName(table.read())
+            latest = F.max_by(F.struct(*ACCOUNT_FIELDS, *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
+            folded = states.groupBy("id").agg(latest.alias("latest"), F.sum("messages").alias("messages"))
+            table.replace(folded.select("id", "latest.*", "messages"), lambda: {"batch_id": number})
 
     return each_batch(records, progress_dir, fold)
 
@@ -108,23 +112,34 @@ def to_newest_versions(
     return each_batch(changes, progress_dir, merge)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_deduplicate(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    source: SourceConfig | str | None = None,
+    keep_running: bool = False,
+) -> DataFrame:
     """Land each streamed record once, although brokers redeliver and producers send again."""
     lake = lake_folder(spark, lake_dir)
-    records = records_of(open_stream(spark, topic_source(data_dir, RECORD_TOPIC)))
-    dataset = BatchedDataset(spark, f"{lake}/distinct_records")
-    drain(to_distinct_records(records, dataset, f"{lake}/progress/distinct_records"))
+    records = records_of(open_topic(spark, data_dir, RECORD_TOPIC, source))
+    dataset = PartedBatches(spark, f"{lake}/distinct_records")
+    run(to_distinct_records(records, dataset, f"{lake}/progress/distinct_records"), keep_running)
     return dataset.read(records.schema).drop("batch_id")
 
 
 def kappa_replay(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, progress_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    progress_dir: str | None = None,
+    source: SourceConfig | str | None = None,
+    keep_running: bool = False,
 ) -> DataFrame:
     """Build each account's current state from the topic alone; a new ``progress_dir`` replays it."""
     lake = lake_folder(spark, lake_dir)
     table = SnapshotTable(spark, f"{lake}/account_states", KEPT_STATES)
-    messages = open_stream(spark, topic_source(data_dir, RECORD_TOPIC))
-    drain(to_account_states(messages, table, f"{progress_dir or f'{lake}/progress'}/account_states"))
+    messages = open_topic(spark, data_dir, RECORD_TOPIC, source)
+    run(to_account_states(messages, table, f"{progress_dir or f'{lake}/progress'}/account_states"), keep_running)
     states = table.read() if table.exists() else local_frame(spark, [], ACCOUNT_STATE)
     return states.select("id", *ACCOUNT_FIELDS, "msg_ts", "messages")
 

@@ -49,6 +49,18 @@ def drain(writer: DataStreamWriter) -> Counter[str]:
     return totals
 
 
+def run(writer: DataStreamWriter, keep_running: bool = False) -> None:
+    """Process what has arrived, or with ``keep_running`` go on until the query fails or is stopped."""
+    if not keep_running:
+        drain(writer)
+        return
+    query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def to_lake(
     stream: DataFrame, path: str, progress_dir: str, output_mode: str = "append", table_format: str = "parquet"
 ) -> DataStreamWriter:
@@ -60,9 +72,11 @@ def to_lake(
     return writer.options(path=path, checkpointLocation=progress_dir)
 
 
-def land(stream: DataFrame, path: str, progress_dir: str, table_format: str = "parquet") -> DataFrame:
-    """Append what has arrived to a lake dataset, and return the whole dataset."""
-    drain(to_lake(stream, path, progress_dir, table_format=table_format))
+def land(
+    stream: DataFrame, path: str, progress_dir: str, table_format: str = "parquet", keep_running: bool = False
+) -> DataFrame:
+    """Append what arrives to a lake dataset, and return the whole dataset."""
+    run(to_lake(stream, path, progress_dir, table_format=table_format), keep_running)
     return read_if_present(stream.sparkSession, path, stream.schema, table_format)
 
 
@@ -87,12 +101,16 @@ def to_table(
 
 
 def maintain(
-    totals: DataFrame, path: str, progress_dir: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df
+    totals: DataFrame,
+    path: str,
+    progress_dir: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda df: df,
+    keep_running: bool = False,
 ) -> DataFrame:
-    """Bring the table at ``path`` up to date with what has arrived, and return it."""
+    """Bring the table at ``path`` up to date with what arrives, and return it."""
     spark = totals.sparkSession
     table = SnapshotTable(spark, path, KEPT_STATES)
-    drain(to_table(totals, table, progress_dir, finish))
+    run(to_table(totals, table, progress_dir, finish), keep_running)
     return table.read() if table.exists() else finish(local_frame(spark, [], totals.schema))
 
 

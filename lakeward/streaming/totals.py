@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lakeward.functions.numbers import within
 from lakeward.functions.times import MICROS, micros_between, period_number, utc_day, utc_hour, whole_seconds_between
 from lakeward.operators.alerts import breaches
+from lakeward.operators.skew import latest_per_key
 from lakeward.schemas import MAX_VALUE, MIN_VALUE, RECORD_TOPIC
+from lakeward.sinks.batches import PartedBatches
 from lakeward.sources.broker import with_payload
-from lakeward.sources.configured import open_stream, topic_source
+from lakeward.sources.configured import SourceConfig, open_topic
 from lakeward.sources.tables import read_table, stream_table
-from lakeward.streaming.sinks import maintain
+from lakeward.streaming.sinks import each_batch, maintain, run
 from lakeward.workspace import lake_folder
 
 PERIOD_HOURS = 6
@@ -23,14 +25,20 @@ TOLERATED_BAD_PERCENT = 10
 SILENCE_SECONDS = 1800
 
 
-def _maintain(totals: DataFrame, lake_dir: str | None, name: str, finish=lambda df: df) -> DataFrame:
+def _maintain(totals: DataFrame, lake_dir: str | None, name: str, keep_running: bool, finish=lambda df: df) -> DataFrame:
     lake = lake_folder(totals.sparkSession, lake_dir)
-    return maintain(totals, f"{lake}/{name}", f"{lake}/progress/{name}", finish)
+    return maintain(totals, f"{lake}/{name}", f"{lake}/progress/{name}", finish, keep_running)
 
 
-def stream_hourly_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_hourly_totals(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    source: SourceConfig | str | None = None,
+    keep_running: bool = False,
+) -> DataFrame:
     """Keep the records' counts and values per hour of arrival at the broker, and category."""
-    messages = open_stream(spark, topic_source(data_dir, RECORD_TOPIC))
+    messages = open_topic(spark, data_dir, RECORD_TOPIC, source)
     totals = (
         with_payload(messages, "value double, category string, is_active boolean")
         .where(F.isnotnull("payload"))
@@ -42,10 +50,16 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, lake_dir: str | Non
             F.max("payload.value").alias("max_value"),
         )
     )
-    return _maintain(totals, lake_dir, "hourly_totals")
+    return _maintain(totals, lake_dir, "hourly_totals", keep_running)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    source: SourceConfig | str | None = None,
+    keep_running: bool = False,
+) -> DataFrame:
     """Count bad messages in six-hour periods that start every hour; alert on more than 10%.
 
     Messages are counted per hour, and only those counts are added up into the overlapping periods.
@@ -57,7 +71,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, lake_dir: str | N
         "out_of_range": value.isNotNull() & ~within(value, MIN_VALUE, MAX_VALUE),
     }
     hours = (
-        with_payload(open_stream(spark, topic_source(data_dir, RECORD_TOPIC)), "value double")
+        with_payload(open_topic(spark, data_dir, RECORD_TOPIC, source), "value double")
         .groupBy(utc_hour(F.col("msg_ts")).alias("hour_start"))
         .agg(F.count("*").alias("messages"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
     )
@@ -72,21 +86,40 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, lake_dir: str | N
             .withColumn("alert", bad * 100 > F.col("messages") * TOLERATED_BAD_PERCENT)
         )
 
-    return _maintain(hours, lake_dir, "stream_quality", periods)
+    return _maintain(hours, lake_dir, "stream_quality", keep_running, periods)
 
 
-def stream_threshold_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Watch streamed metrics, keeping one alert per job, metric, direction and day."""
+def stream_threshold_alerts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, keep_running: bool = False
+) -> DataFrame:
+    """Watch streamed metrics, keeping one alert per job, metric, direction and day.
+
+    A micro-batch stores only the alerts that it changed, under their days; the newest of each counts.
+    """
     worst = F.when(F.col("direction") == "above", F.max("value")).otherwise(F.min("value"))
     alerts = (
         breaches(stream_table(spark, data_dir, "run_metrics"), read_table(spark, data_dir, "metric_thresholds"))
         .groupBy("job_name", "metric", "direction", utc_day(F.col("logged_at")).alias("day"))
         .agg(F.count("*").alias("breaches"), F.min("logged_at").alias("first_at"), worst.alias("worst_value"))
     )
-    return _maintain(alerts, lake_dir, "daily_alerts")
+    lake = lake_folder(spark, lake_dir)
+    versions = PartedBatches(spark, f"{lake}/daily_alerts")
+
+    def store_changed(batch: DataFrame, number: int) -> None:
+        versions.write(batch.withColumn("part", F.col("day").cast("string")), number)
+
+    run(each_batch(alerts, f"{lake}/progress/daily_alerts", store_changed, "update"), keep_running)
+    newest = latest_per_key(versions.read(alerts.schema), ["job_name", "metric", "direction", "day"], ["batch_id"])
+    return newest.drop("batch_id")
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_silence_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    source: SourceConfig | str | None = None,
+    keep_running: bool = False,
+) -> DataFrame:
     """Find the times in which a partition of a topic delivered nothing for over half an hour.
 
     No silence fits inside a half hour, so the first and last message of each one are all that has
@@ -94,7 +127,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, lake_dir: str | No
     """
     partition = ("topic", "partition_no")
     half_hours = (
-        open_stream(spark, topic_source(data_dir, None))
+        open_topic(spark, data_dir, None, source)
         .groupBy(*partition, period_number(F.col("msg_ts"), SILENCE_SECONDS).alias("half_hour"))
         .agg(F.min("msg_ts").alias("first_at"), F.max("msg_ts").alias("last_at"))
     )
@@ -108,4 +141,4 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, lake_dir: str | No
             .withColumn("silent_seconds", whole_seconds_between(start, end))
         )
 
-    return _maintain(half_hours, lake_dir, "silences", silences)
+    return _maintain(half_hours, lake_dir, "silences", keep_running, silences)

@@ -3,6 +3,8 @@
 import pytest
 
 from lakeward.plans import (
+    curation,
+    curation_sql,
     deliveries,
     deliveries_sql,
     drills,
@@ -37,6 +39,8 @@ SQL_OF_JOB = {
     load.lake_load_run: load_sql.STORED_COUNTS,
     load.protected_batch_load: load_sql.PROTECTED_RECORDS,
     load.stage_metrics: load_sql.STAGE_COUNTS,
+    curation.all_sources_curated_load: curation_sql.CURATED_RECORDS,
+    curation.lake_table_corrections: curation_sql.CORRECTED_RECORDS,
     drills.failed_run_recovery: drills_sql.ROWS_AFTER_EACH_ATTEMPT,
     drills.lake_save_modes: drills_sql.ROWS_AFTER_EACH_SAVE_MODE,
     drills.partitioned_write: drills_sql.PEOPLE_FROM_PARTITIONS,
@@ -55,6 +59,7 @@ SQL_OF_JOB = {
     upserts.upsert_batches_in_order: upserts_sql.TOTALS_AFTER_EACH_BATCH,
     upserts.upsert_conflict_check: upserts_sql.CONFLICTING_KEYS,
     upserts.upsert_change_audit: upserts_sql.CHANGED_FIELDS,
+    upserts.people_history: upserts_sql.VERSIONS_WITH_PERIODS,
     privacy.hash_columns: privacy_sql.DIGESTS,
     privacy.mask_columns: privacy_sql.MASKS,
     privacy.consistent_tokens: privacy_sql.TOKENS,

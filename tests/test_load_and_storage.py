@@ -67,7 +67,9 @@ def test_a_load_takes_any_source_a_salt_and_another_format(spark, awkward_dir, t
     folders = {"lake_dir": str(tmp_path / "salted"), "progress_dir": str(tmp_path / "progress")}
     salted = replace(plain, **folders, salt="s", table_format="orc")
     assert rows_of(load.load_and_report(spark, plain)) == rows_of(load.load_and_report(spark, salted))
-    assert spark.read.orc(salted.batch_path).join(spark.read.parquet(plain.batch_path), "id").isEmpty()
+    in_orc = read_dataset(spark, salted.batch_path)
+    assert in_orc.inputFiles()[0].endswith(".orc")
+    assert in_orc.join(read_dataset(spark, plain.batch_path), "id").isEmpty()
 
 
 def test_a_load_protects_checks_and_alerts_as_configured(spark, awkward_dir, tmp_path, caplog):
@@ -81,7 +83,7 @@ def test_a_load_protects_checks_and_alerts_as_configured(spark, awkward_dir, tmp
     )
     assert load.load_and_report(spark, settings).where("dataset = 'batch_data'").first().row_count == 30
     assert HOT_ID not in stored_text(tmp_path)
-    assert dict(spark.read.parquet(settings.batch_path).dtypes) == {"o_orderkey": "bigint", "o_custkey": "string"}
+    assert dict(read_dataset(spark, settings.batch_path).dtypes) == {"o_orderkey": "bigint", "o_custkey": "string"}
     outcomes, alerts = (read_table(spark, str(tmp_path / "logs"), name) for name in ("check_results", "alerts"))
     assert rows_of(outcomes.select("check_name", "success")) == [("o_custkey", False), ("o_orderkey", True)]
     assert rows_of(alerts.select("message")) == [("success_percent below minimum threshold (50.0 < 90.0)",)]

@@ -146,3 +146,24 @@ def test_very_long_lines_split(spark):
 @given(st.lists(st.binary(max_size=6), min_size=20, max_size=50))
 def test_invalid_bytes_are_repaired_as_in_python(spark, values):
     assert evaluated(spark, utf8_repaired, values, "binary") == [value.decode(errors="replace") for value in values]
+
+
+def test_a_text_can_neither_close_the_wrapper_nor_be_spoiled_by_a_nested_value(spark):
+    schema = as_struct("id string, category string")
+    objects = {
+        '{"id":"a"},null]} junk': None,
+        '{"id":"a"},null],"pair":[{"id":"b"}': None,
+        '{"id":"a"},{"end":true}]}': None,
+        '{"id":"a","category":{"x":1,"x":2}}': ("a", None),
+        '{"id":"a","id":"b"}': ("b", None),
+    }
+    texts = local_frame(spark, zip(objects), "text string")
+    assert dict(with_json_object(texts, "record", F.col("text"), schema).collect()) == objects
+    pages = {
+        '[{"id":"a"}],null]}<html>': None,
+        '{"id":["a"]},null]}': None,
+        '{"id":["a"],"extra":[{"x":1,"x":2}]}': [("a", None)],
+        '{"id":["a"],"id":["b"]}': [("b", None)],
+    }
+    texts = local_frame(spark, zip(pages), "text string")
+    assert dict(texts.select("text", json_page(F.col("text"), schema)).collect()) == pages

@@ -3,19 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
-from unittest import mock
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame
 from lakeward.operators import checks
 from lakeward.operators.merge import merge_rows
 from lakeward.plans import layers, messages, monitoring, privacy, privacy_audits, quality
-from lakeward.sizing import spread_if_unsplittable
 from lakeward.sources.tables import read_table
 from tests.conftest import session_settings
 
@@ -100,17 +95,23 @@ def test_foreign_keys_are_checked_without_a_join(spark, sample_dir):
     assert "Join" not in plan_of(quality.cross_table_checks(spark, sample_dir).where(F.col("success")))
 
 
-@pytest.mark.parametrize(("rows_per_group", "shuffles"), [(1000, 1), (1, 0)])
-def test_a_file_is_dealt_out_only_if_its_row_groups_are_too_few(spark, tmp_path, rows_per_group, shuffles):
-    path = tmp_path / "one file.parquet"
-    pq.write_table(pa.table({"n": range(1000)}), path, row_group_size=rows_per_group)
-    with mock.patch.object(SparkContext, "defaultParallelism", 8):
-        assert operators(plan_of(spread_if_unsplittable(spark.read.parquet(str(path)))), "Exchange") == shuffles
+@pytest.mark.parametrize(
+    "job",
+    [
+        messages.approx_active_keys,
+        messages.approx_delay_percentiles,
+        messages.hot_message_keys,
+        quality.approx_column_profile,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_sketches_are_merged_in_two_levels_and_the_scan_keeps_its_tasks(spark, sample_dir, job):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        plan = plan_of(job(spark, sample_dir))
+    assert (operators(plan, "Coalesce"), operators(plan, "Exchange")) == (0, 2)
 
 
-def test_only_a_very_large_table_is_sketched_by_fewer_tasks(spark, sample_dir):
-    assert operators(plan_of(messages.hot_message_keys(spark, sample_dir)), "Coalesce") == 0
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
-        plan = plan_of(messages.hot_message_keys(spark, sample_dir))
-    assert (operators(plan, "Coalesce"), operators(plan, "Exchange")) == (1, 1)
-    assert "msg_value" not in plan
+def test_a_large_merge_scans_the_target_once(spark, sample_dir, as_if_large):
+    people, updates = (read_table(spark, sample_dir, name) for name in ("people", "people_updates"))
+    plan = plan_of(merge_rows(people, updates, "person_id"))
+    assert (len(re.findall("Location: .*people.parquet", plan)), operators(plan, "Exchange")) == (1, 2)

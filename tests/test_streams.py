@@ -1,6 +1,9 @@
 """Streams give the same result however they are cut, restarted or made to repeat a batch."""
 
+import json
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeward import workspace
+from lakeward.frames import local_frame
 from lakeward.plans import layers, layers_sql
 from lakeward.schemas import MESSAGES, RECORD_TOPIC
+from lakeward.sinks.batches import BatchedDataset, PartedBatches
 from lakeward.sources.broker import read_archive
+from lakeward.sources.configured import topic_source
 from lakeward.sources.database import read_database
 from lakeward.sources.lake import read_dataset
 from lakeward.sources.tables import read_table, stream_table, table_path
@@ -129,6 +135,56 @@ def test_metrics_reach_the_database_once(spark, inbox, database, tmp_path):
     assert_matches_sql(read_database(spark, database, "metrics"), finite, inbox.data_dir)
 
 
+def test_two_streams_into_one_database_table_both_arrive(spark, awkward_dir, database, tmp_path):
+    for name in ("one", "other"):
+        landing.export_metrics(stream_table(spark, awkward_dir, "run_metrics"), database, "both", str(tmp_path / name))
+    assert read_database(spark, database, "both").count() == 2 * len(awkward_rows("run_metrics"))
+
+
+def test_a_dataset_of_batches_refuses_a_second_stream(spark, awkward_dir, tmp_path):
+    metrics, dataset = stream_table(spark, awkward_dir, "run_metrics"), BatchedDataset(spark, str(tmp_path / "rows"))
+    drain(each_batch(metrics, str(tmp_path / "one"), dataset.write))
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        drain(each_batch(metrics.limit(1), str(tmp_path / "other"), dataset.write))
+    assert dataset.read(metrics.schema).count() == len(awkward_rows("run_metrics"))
+
+
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path):
+    memory, schema = PartedBatches(spark, str(tmp_path)), "n int, part string"
+    memory.write(local_frame(spark, [(1, "2025-03-01"), (2, "2025-03-02")], schema), 0)
+    rows = local_frame(spark, [(2, "2025-03-02"), (3, "2025-03-02"), (4, "2025-03-03")], schema)
+    new = changes.unseen(rows, memory, 1, ["n"])
+    assert rows_of(new.select("n")) == [(3,), (4,)]
+    assert {Path(file).parents[1].name for file in new.inputFiles()} == {"part=2025-03-02"}
+
+
+def test_a_job_takes_a_configured_source_and_keeps_running(spark, awkward_dir, tmp_path):
+    source = json.dumps(topic_source(awkward_dir, RECORD_TOPIC))
+    with ThreadPoolExecutor(1) as pool:
+        landed = pool.submit(landing.stream_landing, spark, "unused", str(tmp_path), source=source, keep_running=True)
+        while not spark.streams.active and not landed.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        still_running = not landed.done()
+        query.stop()
+    assert still_running
+    assert_matches_sql(landed.result(), landing_sql.DECODED_MESSAGES, awkward_dir)
+
+
+def test_subscriptions_to_a_shared_table_stop_after_an_error_and_resume(spark, awkward_dir, tmp_path):
+    sources = {name: topic_source(awkward_dir, None) for name in ("one", "other")}
+    path, progress = str(tmp_path / "messages"), tmp_path / "progress"
+    for _ in range(2):
+        with pytest.raises(ZeroDivisionError), landing.shared_landing(spark, sources, path, str(progress)) as queries:
+            for query in queries:
+                query.processAllAvailable()
+            raise ZeroDivisionError
+        assert not spark.streams.active
+        assert read_dataset(spark, path).count() == 2 * len(awkward_rows("broker_messages"))
+        lose_last_commit(progress / "one")
+
+
 def test_only_a_new_subscription_skips_what_has_arrived(spark, tmp_path):
     rows = awkward_rows("broker_messages")
     path = str(tmp_path / "received")
