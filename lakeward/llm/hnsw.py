@@ -88,8 +88,9 @@ class Graph:
             fresh = np.hstack(reached)
             pool, pool_open = np.hstack([nodes[active], fresh]), np.hstack([is_open[active], fresh != NO_NODE])
             pool_scores = np.hstack([scores[active], self._scores(queries[active], fresh)])
-            kept = np.argpartition(-pool_scores, beam - 1, axis=1)[:, :beam] + pool.shape[1] * np.arange(len(pool))[:, None]
-            nodes[active], scores[active], is_open[active] = pool.take(kept), pool_scores.take(kept), pool_open.take(kept)
+            kept = np.argpartition(-pool_scores, beam - 1, axis=1)[:, :beam]
+            kept += pool.shape[1] * np.arange(len(pool))[:, None]
+            nodes[active], scores[active], is_open[active] = (of.take(kept) for of in (pool, pool_scores, pool_open))
         return nodes, scores
 
     def _diverse(self, nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:

@@ -117,7 +117,7 @@ class Forest:
 
         for apart, shared in enumerate(common, 1):
             one = np.flatnonzero(shared >= (REGION_DEPTH if apart == 1 else depth[: len(shared)]))
-            pair_sizes, pair_ids = np.sort([sizes[one], sizes[one + apart]], 0), np.sort([ids[one], ids[one + apart]], 0)
+            pair_sizes, pair_ids = (np.sort([values[one], values[one + apart]], 0) for values in (sizes, ids))
             possible = (100 * pair_sizes[0] >= self.min_percent * pair_sizes[1]) & (pair_ids[0] != pair_ids[1])
             yield batch(pair_ids[1, possible], target=pair_ids[0, possible])
         unfinished = (depth > REGION_DEPTH) | (edge is not None and regions == regions[edge])

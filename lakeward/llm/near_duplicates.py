@@ -30,6 +30,10 @@ _SKETCHES = "doc_id long, n_shingles long, set_hash long, set_check long, signat
 _DIGEST = ["set_hash", "set_check"]
 
 
+def _sketches(texts: DataFrame, forest: Forest) -> DataFrame:
+    return map_texts(texts, lambda rows, part: {"doc_id": rows["doc_id"], **forest.sketches(part)}, _SKETCHES)
+
+
 def _forest_neighbours(distinct_sets: DataFrame, forest: Forest) -> DataFrame:
     labelled = distinct_sets.select(forest.labels(F.col("signature")).alias("label"), "doc_id", "n_shingles")
     ordered = labelled.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
@@ -124,7 +128,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     """
     all_texts = identified(docs)
     with scratch_tables(docs.sparkSession) as store:
-        sketches = store(map_texts(all_texts, lambda rows, t: {"doc_id": rows["doc_id"], **forest.sketches(t)}, _SKETCHES))
+        sketches = store(_sketches(all_texts, forest))
         filled = sketches.where(F.col("n_shingles") > 0)
         distinct_sets = store(
             filled.groupBy(*_DIGEST).agg(
@@ -155,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
             crowded.select(F.col("doc_id").alias("target")), "target", "left_semi"
         )
         settled = crowded_pairs.select("source", "target").union(tried)
-        rest = pairs.join(settled, ["source", "target"], "left_anti").select("source", "target").union(unseen).distinct()
+        rest = pairs.drop("votes").join(settled, ["source", "target"], "left_anti").union(unseen).distinct()
         rest = _with_group(_with_group(rest, groups, "source", "one"), groups, "target", "another")
         joining = _confirmed(store(rest.where(F.col("one") != F.col("another"))), texts, forest)
         bridges = store(joining.select(F.col("one").alias("source"), F.col("another").alias("target")).distinct())

@@ -129,7 +129,7 @@ def pack_documents(
     tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()))
     order = ["curve_key", "doc_id", "ids_hash", "row"]
     positions = with_running_total(tokenized.select(*order, "doc_tokens"), [], order, "doc_tokens")
-    placed = tokenized.select("row", "doc_id", "doc_tokens", "packed_ids").join(positions.select("row", "total_before"), "row")
+    placed = tokenized.drop("curve_key", "ids_hash").join(positions.select("row", "total_before"), "row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

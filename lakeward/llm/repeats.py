@@ -82,7 +82,8 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame, min_bytes: int) -> DataF
         return {**fields, **owner, "text": excerpts(part, starts, lengths)}
 
     listed = F.collect_list(F.struct("bucket", "start", "windows", "lead")).alias("wanted")
-    return map_texts(texts.join(fragments.groupBy("doc_id", "variant").agg(listed), ["doc_id", "variant"]), fetch, _OPEN)
+    per_text = fragments.groupBy("doc_id", "variant").agg(listed)
+    return map_texts(texts.join(per_text, ["doc_id", "variant"]), fetch, _OPEN)
 
 
 def _repeated_windows(fragments: pa.Table, min_bytes: int, keep_first: bool) -> pa.RecordBatch:
@@ -102,8 +103,8 @@ def _repeated_windows(fragments: pa.Table, min_bytes: int, keep_first: bool) ->
     hits = repeated[runs[:-1]]
     first = runs[:-1][hits]
     columns = [fragments[name].to_numpy()[fragment[first]] for name in ("doc_id", "variant")]
-    starts = ranges(fragments["start"].to_numpy(), windows)[first]
-    return pa.record_batch([*columns, starts.astype(np.int32), np.diff(runs)[hits].astype(np.int32)], [*PLACE, "windows"])
+    starts = ranges(fragments["start"].to_numpy(), windows)[first].astype(np.int32)
+    return pa.record_batch([*columns, starts, np.diff(runs)[hits].astype(np.int32)], [*PLACE, "windows"])
 
 
 def _matches(fragments: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
@@ -179,7 +180,7 @@ def remove_repeats(
     """
     name = f"marks_{uuid.uuid4().hex}"
     marks = _repeat_marks(docs, min_bytes, keep_first, max_bucket).groupBy("doc_id", "variant")
-    marks = marks.agg(F.collect_list(F.struct("start", "windows")).alias(name)).toDF(f"{name}_id", f"{name}_variant", name)
+    marks = marks.agg(F.collect_list(F.struct("start", "windows"))).toDF(f"{name}_id", f"{name}_variant", name)
     same_text = (F.col("doc_id").cast("long") == F.col(f"{name}_id")) & (_variant() == F.col(f"{name}_variant"))
     marked = docs.where(F.col("doc_id").isNotNull()).join(marks, same_text, "left")
     cut = with_text_results(marked, lambda texts, found: _cut_out(texts, found, min_bytes), _RESULTS, F.col(name))

@@ -119,7 +119,8 @@ def _search_shard(queries: pa.Table, nodes: pa.Table, links: int, k: int, beam:
             scores = (asked[query] * vectors[node]).sum(axis=1)
             # Ties go to smaller ids, so only a node's first few can count; one of them may be the query.
             copies = np.minimum(np.diff(offsets)[node], k + 1)
-            query, scores, ids = np.repeat(query, copies), np.repeat(scores, copies), vec_ids[ranges(offsets[node], copies)]
+            query, scores = np.repeat(query, copies), np.repeat(scores, copies)
+            ids = vec_ids[ranges(offsets[node], copies)]
             order = np.lexsort((ids, -scores, query))
             order = order[ids[order] != query_ids[query[order]]]
             starts = run_offsets(query[order])
@@ -145,7 +146,8 @@ def nearest_neighbours(
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
-    blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).withColumn("shard", each(index.n_shards))
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+    blocks = asked.withColumn("block", block).withColumn("shard", each(index.n_shards))
     shards = index.nodes.withColumn("block", each(n_blocks))
     found = blocks.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
     found = found.applyInArrow(

@@ -32,7 +32,8 @@ def odd_corpus_dir(tmp_path_factory) -> str:
         "n_chars": [text and len(text) or None for text in texts],
         "score": ["clashes"] * len(ids),
     }
-    labels = {"doc_id": ids, "quality": [int(len(text or "") > 20) for text in texts], "toxic": [0] * (len(ids) - 1) + [None]}
+    quality = [int(len(text or "") > 20) for text in texts]
+    labels = {"doc_id": ids, "quality": quality, "toxic": [0] * (len(ids) - 1) + [None]}
     for name, columns in (("documents", documents), ("labels", labels)):
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
     return str(folder)

@@ -79,16 +79,20 @@ def test_without_examples_every_odd_row_scores_a_half(spark, train, score):
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     usual = {"shy": (0.05, 0.25), "loud": (0.7, 0.9), "plain": (0.1, 0.9), "rare": (0.05, 0.25), None: (0.05, 0.25)}
     rows = [(lang, scores[n % 2], n % 2) for lang, scores in usual.items() for n in range(4 if lang == "rare" else 40)]
-    table = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, label int")
+    schema = "doc_id long, lang string, score double, label int"
+    table = local_frame(spark, [(n, *row) for n, row in enumerate(rows)], schema)
     flagged = with_toxicity_flag(table, language_thresholds(table, table.select("doc_id", "label")))
     thresholds = dict(flagged.select("lang", "threshold").distinct().collect())
     assert thresholds == {"shy": 0.25, "loud": 0.71, "plain": 0.5, "rare": 0.5, None: 0.5}
     assert flagged.where("lang IN ('shy', 'loud', 'plain') AND flagged <> (label = 1)").isEmpty()
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.97)])
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.97)]
+)
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir, query, label, least):
-    judged = query(spark, large_sample_dir).join(read_table(spark, large_sample_dir, "labels"), "doc_id").where("held_out")
+    labels = read_table(spark, large_sample_dir, "labels")
+    judged = query(spark, large_sample_dir).join(labels, "doc_id").where("held_out")
     assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0] >= least
 
 

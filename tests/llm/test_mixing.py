@@ -46,9 +46,11 @@ def test_every_source_gives_its_target(spark, corpus_dir):
 
 def test_every_stretch_of_the_mix_is_near_the_weights_and_reruns_agree(spark):
     rows = [(n, "w " * (1 + n % 37), ("hot", "hot", "b", "c", None)[n % 5]) for n in range(1500)]
-    weights = local_frame(spark, [("hot", 5.0), ("b", 2.0), (None, 1.0), ("absent", 9.0)], "source string, weight double")
+    wanted = {"hot": 5.0, "b": 2.0, None: 1.0, "absent": 9.0}
+    weights = local_frame(spark, wanted.items(), "source string, weight double")
     docs = with_clashing_columns(local_frame(spark, rows, DOCUMENTS), "weight", "source_key")
-    first, again = (mix_sources(docs.repartition(n), weights, 0.8, 2, block_words=16).pieces.drop("row") for n in (2, 5))
+    mixes = [mix_sources(docs.repartition(n), weights, 0.8, 2, block_words=16) for n in (2, 5)]
+    first, again = (mix.pieces.drop("row") for mix in mixes)
     pieces = first.orderBy("slot", "offset").collect()
     assert sorted(map(tuple, pieces)) == sorted(map(tuple, again.collect()))
 

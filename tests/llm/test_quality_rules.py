@@ -44,5 +44,6 @@ def test_odd_rows_are_all_judged(spark):
 
 
 def test_the_bands_keep_the_documents_labelled_good(spark, sample_dir):
-    good = quality_verdicts(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").where("quality = 1")
+    labels = read_table(spark, sample_dir, "labels")
+    good = quality_verdicts(spark, sample_dir).join(labels, "doc_id").where("quality = 1")
     assert good.where(~F.col("base_failed") & ~F.col("kept")).isEmpty()

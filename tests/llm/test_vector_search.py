@@ -70,6 +70,7 @@ def test_nothing_to_find(spark, rows):
 
 
 def test_recall_on_the_sample(spark, large_sample_dir):
-    vectors = {row.vec_id: np.array(row.embedding) for row in read_table(spark, large_sample_dir, "embeddings").collect()}
+    rows = read_table(spark, large_sample_dir, "embeddings").collect()
+    vectors = {row.vec_id: np.array(row.embedding) for row in rows}
     query_ids = [vec_id for vec_id in vectors if vec_id % 20 == 0]
     assert recall(nearest_embeddings(spark, large_sample_dir), vectors, query_ids, 20) > 0.98
