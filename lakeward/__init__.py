@@ -1,3 +1,3 @@
 """Ingest, protect, validate and store data with Spark, in batch and as streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

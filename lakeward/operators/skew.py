@@ -30,8 +30,8 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     The test applies to any frame with keys of the same types.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    lanes = df.selectExpr(f"{key_hash} AS key_hash").groupBy(sketch_lane())
-    lanes = lanes.agg(F.count("*").alias("rows"), frequent_items_sketch(F.col("key_hash"), TRACKED_KEYS).alias("sketch"))
+    sketch = frequent_items_sketch(F.col("key_hash"), TRACKED_KEYS).alias("sketch")
+    lanes = df.selectExpr(f"{key_hash} AS key_hash").groupBy(sketch_lane()).agg(F.count("*").alias("rows"), sketch)
     commonest = commonest_of_sketches(F.col("sketch"), round(1 / HOT_SHARE), TRACKED_KEYS)
     # Grouping by a constant gives no row for no input, where a global aggregate would merge nothing and fail.
     found = lanes.groupBy(F.lit("all")).agg(F.sum("rows").alias("rows"), commonest.alias("commonest")).collect()

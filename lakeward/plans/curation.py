@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def all_sources_curated_load(
     lake_dir: str | None = None,
     database: str = "curated",
     name: str = "records",
-    sources: Mapping[str, SourceConfig] = {},
+    sources: Mapping[str, SourceConfig] = MappingProxyType({}),
 ) -> DataFrame:
     """Publish each valid record once, whichever of the CSV files, API, batch and stream delivered it.
 
@@ -103,7 +104,8 @@ def all_sources_curated_load(
         route = F.when(F.isnull("problem"), "accepted").otherwise("quarantine")
         datasets = {"accepted": ("source", *RECORD_COLUMNS), "quarantine": judged.columns}
         stored = store_routed(judged, f"{lake}/deliveries", route, datasets)
-        counts = dict(union_all([rows.select("source") for rows in stored.values()]).groupBy("source").count().collect())
+        origins = union_all([rows.select("source") for rows in stored.values()])
+        counts = dict(origins.groupBy("source").count().collect())
         for source, rows in delivered.items():
             log.lineage(rows, "ingest", {"source": source, "target": "deliveries"}, counts.get(source, 0))
 
@@ -133,6 +135,7 @@ def lake_table_corrections(
         load_batch(spark, settings, log)
         with log.stage("merge"), materialized(corrections) as source:
             upsert_path(settings.batch_path, source, key, table_format)
-        merged = open_batch(spark, {"type": "lake", "params": {"path": settings.batch_path, "table_format": table_format}})
+        table = {"path": settings.batch_path, "table_format": table_format}
+        merged = open_batch(spark, {"type": "lake", "params": table})
         log.lineage(merged, "upsert", {"source": RECORD_TOPIC, "target": "batch_data"})
         return publish(merged, "batch_data", database, new_location(lake, database), table_format)

@@ -61,7 +61,8 @@ def reload_outcomes(spark: SparkSession, loads: Sequence[LoadSettings]) -> DataF
             table = read_dataset(spark, settings.batch_path, table_format=settings.table_format)
             found = table.agg(F.count("*"), F.count_distinct("id"), F.min("id")).first()
         outcomes.append((number, int(log.stored_metric(SUCCESS)), *found))
-    return local_frame(spark, outcomes, "attempt int, success int, row_count bigint, distinct_ids bigint, least_id string")
+    schema = "attempt int, success int, row_count bigint, distinct_ids bigint, least_id string"
+    return local_frame(spark, outcomes, schema)
 
 
 def lake_save_modes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -139,12 +139,13 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("messages"), F.theta_sketch_agg(key, KEY_SKETCH_BITS).alias("keys"))
     )
     own_day = F.col("days_later") == 0
+    own_keys = F.when(own_day, F.col("keys"))
     return (
         days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))
         .groupBy("topic", F.date_add("day", "days_later").alias("day"))
         .agg(
             F.sum(F.when(own_day, F.col("messages"))).alias("messages"),
-            F.theta_sketch_estimate(F.theta_union_agg(F.when(own_day, F.col("keys")), KEY_SKETCH_BITS)).alias("day_keys"),
+            F.theta_sketch_estimate(F.theta_union_agg(own_keys, KEY_SKETCH_BITS)).alias("day_keys"),
             F.theta_sketch_estimate(F.theta_union_agg("keys", KEY_SKETCH_BITS)).alias("week_keys"),
         )
         .where(F.col("messages").isNotNull())

@@ -38,7 +38,8 @@ def _merged(originals: DataFrame, changes: DataFrame, key: str, path: str, table
     """Merge into the table at a path, which starts as the originals. No copy of the changes stays behind."""
     spark = changes.sparkSession
     with scratch_tables(spark) as scratch:
-        _, source = concurrently(spark, [lambda: _load_if_absent(originals, path, table_format), lambda: scratch(changes)])
+        steps = [lambda: scratch(changes), lambda: _load_if_absent(originals, path, table_format)]
+        source, _ = concurrently(spark, steps)
         upsert_path(path, source, key, table_format)
     return read_dataset(spark, path, table_format=table_format)
 

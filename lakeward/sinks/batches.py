@@ -91,7 +91,8 @@ class PartedBatches:
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of all complete batches, with their ``batch_id``."""
         last = max(files.folder_numbers(self.spark, f"{self.path}/_complete", "batch_"), default=-1)
-        return read_if_present(self.spark, self.path, self._numbered(schema)).where(F.col("batch_id") <= last).drop("part")
+        rows = read_if_present(self.spark, self.path, self._numbered(schema))
+        return rows.where(F.col("batch_id") <= last).drop("part")
 
     def read_before(self, number: int, parts: Iterable[str], schema: StructType | str) -> DataFrame:
         """The rows that earlier batches put in these parts."""

@@ -52,7 +52,8 @@ def unseen(rows: DataFrame, memory: PartedBatches, number: int, identity: Sequen
         return rows
     parts = rows.agg(F.collect_set("part")).first()[0]
     earlier = memory.read_before(number, parts, rows.select(*identity).schema)
-    return rows.join(earlier.select(F.struct(*identity).alias("seen")), F.struct(*identity) == F.col("seen"), "left_anti")
+    whole = F.struct(*identity)
+    return rows.join(earlier.select(whole.alias("seen")), whole == F.col("seen"), "left_anti")
 
 
 def to_distinct_records(records: DataFrame, dataset: PartedBatches, progress_dir: str) -> DataStreamWriter:

@@ -25,7 +25,9 @@ TOLERATED_BAD_PERCENT = 10
 SILENCE_SECONDS = 1800
 
 
-def _maintain(totals: DataFrame, lake_dir: str | None, name: str, keep_running: bool, finish=lambda df: df) -> DataFrame:
+def _maintain(
+    totals: DataFrame, lake_dir: str | None, name: str, keep_running: bool, finish=lambda df: df
+) -> DataFrame:
     lake = lake_folder(totals.sparkSession, lake_dir)
     return maintain(totals, f"{lake}/{name}", f"{lake}/progress/{name}", finish, keep_running)
 
