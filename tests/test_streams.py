@@ -137,8 +137,8 @@ def test_metrics_reach_the_database_once(spark, inbox, database, tmp_path):
 
 def test_two_streams_into_one_database_table_both_arrive(spark, awkward_dir, database, tmp_path):
     for name in ("one", "other"):
-        landing.export_metrics(stream_table(spark, awkward_dir, "run_metrics"), database, "both", str(tmp_path / name))
-    assert read_database(spark, database, "both").count() == 2 * len(awkward_rows("run_metrics"))
+        landing.export_metrics(stream_table(spark, awkward_dir, "run_metrics"), database, "fed", str(tmp_path / name))
+    assert read_database(spark, database, "fed").count() == 2 * len(awkward_rows("run_metrics"))
 
 
 def test_a_dataset_of_batches_refuses_a_second_stream(spark, awkward_dir, tmp_path):
