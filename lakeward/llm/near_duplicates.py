@@ -28,6 +28,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SKETCHES = "doc_id long, n_shingles long, set_hash long, set_check long, signature binary"
 _DIGEST = ["set_hash", "set_check"]
+_BITMAP_WORDS = 2**19
 
 
 def _sketches(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -40,6 +41,20 @@ def _forest_neighbours(distinct_sets: DataFrame, forest: Forest) -> DataFrame:
     return ordered.mapInArrow(forest.neighbours, NEIGHBOURS)
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join some documents to their texts, shuffling few of the others.
+
+    A bitmap of the wanted ids sifts the scan first. Its size is fixed, so it can be broadcast; with
+    very many ids it only lets more texts through to the exact join.
+    """
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return texts.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, "doc_id")
+
+
 def _most_promising(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """For each document, the partner that most trees propose, and the centre of its crowded regions.
 
@@ -147,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         crowds = found.where(F.col("target").isNull()).select("source", "region", "depth")
         involved = found.select(F.explode(F.array_compact(F.array("source", "target"))).alias("doc_id"), "region")
         involved = involved.groupBy("doc_id").agg((F.count("region") > 0).alias("crowded"))
-        candidates = store(all_texts.join(involved, "doc_id"))
+        candidates = store(_with_texts(involved, all_texts))
         texts = candidates.select("doc_id", "text")
 
         tried = store(_most_promising(pairs, crowds))
