@@ -7,25 +7,22 @@
    left unseen come from an exact prefix filter, which also looks only across groups.
 
 A group of n copies thus costs a few times n comparisons, and no candidate is dropped untested.
+Joins are between stored tables, which lets Spark broadcast a small one and split a hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.llm.components import Store, bridged, components, with_group
 from lakeward.llm.minhash import NEIGHBOURS, Forest
 from lakeward.llm.texts import Texts, identified, map_texts
-from lakeward.operators.graph import connected_groups
-from lakeward.operators.skew import lookup, salted_join
+from lakeward.operators.skew import salted_join
 from lakeward.workspace import materialize, scratch_tables
 
-Store = Callable[[DataFrame], DataFrame]
-
 _SKETCHES = "doc_id long, n_shingles long, set_hash long, set_check long, signature binary"
 _DIGEST = ["set_hash", "set_check"]
 _BITMAP_WORDS = 2**19
@@ -55,7 +52,7 @@ def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, "doc_id")
 
 
-def _most_promising(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+def _most_promising(pairs: DataFrame, crowds: DataFrame, store: Store) -> DataFrame:
     """For each document, the partner that most trees propose, and the centre of its crowded regions.
 
     The centre is the member that is deepest in crowds over all trees. Among variants of one text that
@@ -64,10 +61,10 @@ def _most_promising(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     favourites = pairs.groupBy("source").agg(F.max_by("target", F.struct("votes", -F.col("target"))).alias("target"))
     standing = F.struct(F.sum("depth").over(Window.partitionBy("source")).alias("depth"), F.col("source"))
     members = crowds.select("source", "region", standing.alias("standing"))
-    centres = members.groupBy("region").agg(F.max("standing").alias("centre"))
-    central = lookup(crowds, centres, ["region"]).groupBy("source").agg(F.max("centre")["source"].alias("target"))
+    centres = store(members.groupBy("region").agg(F.max("standing").alias("centre")))
+    central = crowds.join(centres, "region").groupBy("source").agg(F.max("centre")["source"].alias("target"))
     ends = [F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")]
-    return favourites.union(central).where(F.col("source") != F.col("target")).select(*ends).distinct()
+    return favourites.union(central).where(F.col("source") != F.col("target")).select(*ends)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
@@ -82,12 +79,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     return map_texts(both, linked, ", ".join(f"{name} long" for name in names))
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
-    """Add the group of the document in column ``node``; one without links is its own group."""
-    joined = rows.join(groups.toDF(node, name), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))
-
-
 def _prefix_candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """All pairs of ``texts`` (``doc_id``, ``text``, ``group``) in different groups that could be linked.
 
@@ -107,7 +98,7 @@ def _prefix_candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFr
     sets = store(sets.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}))
     held = sets.select("row", "doc_id", "group", "size", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("far"))
-    shared = lookup(held, store(spread.where("far").drop("far")), ["shingle"], "inner")
+    shared = held.join(store(spread.where("far").drop("far")), "shingle")
     # "left" counts a set's shared shingles from this one on: no overlap that starts here is greater.
     left = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("holders"), F.desc("shingle"))).cast("long")
     early = shared.withColumn("left", left).where(100 * F.col("left") >= percent * F.col("size"))
@@ -127,10 +118,6 @@ def _prefix_candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFr
     return salted_join(across, smaller, "posting").where(possible).select("source", "target")
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    return connected_groups(links).select("node", "label")
-
-
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -153,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
             )
         )
         originals = distinct_sets.where(F.col("copies") > 1).select(*_DIGEST, F.col("doc_id").alias("target"))
-        copies = lookup(filled.select(*_DIGEST, F.col("doc_id").alias("source")), originals, _DIGEST, "inner")
+        copies = filled.select(*_DIGEST, F.col("doc_id").alias("source")).join(originals, _DIGEST)
         copies = copies.select("source", "target").where(F.col("source") != F.col("target"))
 
         found = _forest_neighbours(distinct_sets, forest).groupBy("source", "target", "region")
@@ -165,25 +152,24 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         candidates = store(_with_texts(involved, all_texts))
         texts = candidates.select("doc_id", "text")
 
-        tried = store(_most_promising(pairs, crowds))
-        groups = store(_groups(store(_confirmed(tried, texts, forest).select("source", "target").union(copies))))
-
-        crowded = candidates.where("crowded").select("doc_id", "text")
-        unseen = _prefix_candidates(_with_group(crowded, groups, "doc_id", "group"), forest, store)
-        crowded_pairs = pairs.join(crowded.select(F.col("doc_id").alias("source")), "source", "left_semi").join(
-            crowded.select(F.col("doc_id").alias("target")), "target", "left_semi"
+        tried = store(_most_promising(pairs, crowds, store))
+        groups = components(store(_confirmed(tried, texts, forest).select("source", "target").union(copies)), store)
+
+        candidates = with_group(candidates, groups, "doc_id", "group")
+        unseen = _prefix_candidates(candidates.where("crowded"), forest, store)
+        places = store(candidates.select("doc_id", "group", "crowded"))
+        rest = (
+            pairs.unionByName(unseen, allowMissingColumns=True)
+            .join(places.toDF("source", "one", "one_crowded"), "source")
+            .join(places.toDF("target", "another", "another_crowded"), "target")
+            .where(F.col("one") != F.col("another"))
+            # The prefix filter has the last word on two crowded documents.
+            .where(F.col("votes").isNull() | ~(F.col("one_crowded") & F.col("another_crowded")))
         )
-        settled = crowded_pairs.select("source", "target").union(tried)
-        rest = pairs.drop("votes").join(settled, ["source", "target"], "left_anti").union(unseen).distinct()
-        rest = _with_group(_with_group(rest, groups, "source", "one"), groups, "target", "another")
-        joining = _confirmed(store(rest.where(F.col("one") != F.col("another"))), texts, forest)
-        bridges = store(joining.select(F.col("one").alias("source"), F.col("another").alias("target")).distinct())
-
-        result = _with_group(sketches.select("doc_id", "n_shingles"), groups, "doc_id", "component_id")
-        if not bridges.isEmpty():
-            merged = lookup(result, store(_groups(bridges)).toDF("component_id", "merged"), ["component_id"])
-            result = merged.select("doc_id", "n_shingles", F.coalesce("merged", "component_id").alias("component_id"))
-        return materialize(result).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        bridges = _confirmed(store(rest.select("source", "target", "one", "another").distinct()), texts, forest)
+        result = with_group(sketches.select("doc_id", "n_shingles"), groups, "doc_id", "component_id")
+        result = materialize(bridged(result, "component_id", bridges, store))
+        return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:

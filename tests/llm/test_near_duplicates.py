@@ -2,14 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pytest
 
+from lakeward.frames import local_frame
+from lakeward.llm import components
 from lakeward.llm.minhash import Forest
 from lakeward.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from lakeward.llm.queries import near_duplicate_components
 from lakeward.llm.texts import Texts
 from lakeward.sources.tables import read_table
+from lakeward.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words
 
 
@@ -77,6 +82,14 @@ def test_links_in_a_crowd_that_the_forest_cannot_see_are_found_exactly(spark, as
     assert sorted(map(tuple, near_duplicate_groups(documents(spark, rows)).collect())) == expected
 
 
+@pytest.mark.parametrize("max_bridges", [10**6, 0])
+def test_a_shuffled_chain_is_one_component_however_its_bridges_are_resolved(spark, monkeypatch, max_bridges):
+    monkeypatch.setattr(components, "MAX_BRIDGES_PER_TASK", max_bridges)
+    chain = random.Random(2).sample(range(30), 30)
+    links = local_frame(spark, [*pairwise(chain), (41, 40)], "source long, target long")
+    assert dict(components.components(links, materialize).collect()) == {**dict.fromkeys(chain, 0), 40: 40, 41: 40}
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(1, 90)), (2, edited(prose(1, 90), 1, 0)), (4, None), (5, None), (6, "x"), (6, "x")]
     docs = with_clashing_columns(documents(spark, rows), "place")
