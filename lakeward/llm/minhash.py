@@ -87,7 +87,7 @@ class Forest:
         Each document descends until at most ``leaf_size`` share its prefix. It is paired with those, and
         with the next in order if that is in its region. Where this leaves pairs of a region unseen,
         because it is crowded or may go on in another stretch, its members also get a row without a
-        ``target``, which holds the ``region`` and the ``depth`` that they needed.
+        ``target``, which holds the ``region``. Every row has the ``depth`` that was needed.
         """
         carried = None
         for batch in batches:
@@ -119,6 +119,6 @@ class Forest:
             one = np.flatnonzero(shared >= (REGION_DEPTH if apart == 1 else depth[: len(shared)]))
             pair_sizes, pair_ids = (np.sort([values[one], values[one + apart]], 0) for values in (sizes, ids))
             possible = (100 * pair_sizes[0] >= self.min_percent * pair_sizes[1]) & (pair_ids[0] != pair_ids[1])
-            yield batch(pair_ids[1, possible], target=pair_ids[0, possible])
+            yield batch(pair_ids[1, possible], target=pair_ids[0, possible], depth=depth[one[possible]])
         unfinished = (depth > REGION_DEPTH) | (edge is not None and regions == regions[edge])
         yield batch(ids[unfinished], region=regions[unfinished], depth=depth[unfinished])

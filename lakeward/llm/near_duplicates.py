@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.components import Store, bridged, components, with_group
-from lakeward.llm.minhash import NEIGHBOURS, Forest
+from lakeward.llm.minhash import NEIGHBOURS, REGION_DEPTH, Forest
 from lakeward.llm.texts import Texts, identified, map_texts
 from lakeward.operators.skew import salted_join
 from lakeward.workspace import materialize, scratch_tables
@@ -82,6 +82,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
 def _prefix_candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """All pairs of ``texts`` (``doc_id``, ``text``, ``group``) in different groups that could be linked.
 
+    They come as ``source`` in group ``one`` and ``target`` in group ``another``.
+
     Put every set in one order, rare shingles first. Two linked sets have so much in common that their
     first common shingle comes early in both (Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection", 2008). A shingle that only one group holds is in no such pair, so the copies
@@ -114,8 +116,9 @@ def _prefix_candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFr
     overlap, sizes = F.least("left", "other_left"), F.col("size") + F.col("other_size")
     possible = ((100 + percent) * overlap >= percent * sizes) & (F.col("other_size") <= F.col("size"))
     across = salted_join(probes, store(postings), "shingle").where(possible & (F.col("group") != F.col("other_group")))
-    across = store(across.select("posting", "source", "size", "left"))
-    return salted_join(across, smaller, "posting").where(possible).select("source", "target")
+    across = store(across.select("posting", "source", "group", "size", "left"))
+    pairs = salted_join(across, smaller, "posting").where(possible)
+    return pairs.select("source", "target", F.col("group").alias("one"), F.col("other_group").alias("another"))
 
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -145,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
 
         found = _forest_neighbours(distinct_sets, forest).groupBy("source", "target", "region")
         found = store(found.agg(F.count("*").alias("votes"), F.max("depth").alias("depth")))
-        pairs = found.where(F.col("target").isNotNull()).select("source", "target", "votes")
+        pairs = found.where(F.col("target").isNotNull()).select("source", "target", "votes", "depth")
         crowds = found.where(F.col("target").isNull()).select("source", "region", "depth")
         involved = found.select(F.explode(F.array_compact(F.array("source", "target"))).alias("doc_id"), "region")
         involved = involved.groupBy("doc_id").agg((F.count("region") > 0).alias("crowded"))
@@ -158,15 +161,14 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         candidates = with_group(candidates, groups, "doc_id", "group")
         unseen = _prefix_candidates(candidates.where("crowded"), forest, store)
         places = store(candidates.select("doc_id", "group", "crowded"))
+        # The prefix filter has the last word on two crowded documents, which all pairs below a region's depth are.
         rest = (
-            pairs.unionByName(unseen, allowMissingColumns=True)
+            pairs.where(F.col("depth") == REGION_DEPTH)
             .join(places.toDF("source", "one", "one_crowded"), "source")
             .join(places.toDF("target", "another", "another_crowded"), "target")
-            .where(F.col("one") != F.col("another"))
-            # The prefix filter has the last word on two crowded documents.
-            .where(F.col("votes").isNull() | ~(F.col("one_crowded") & F.col("another_crowded")))
+            .where((F.col("one") != F.col("another")) & ~(F.col("one_crowded") & F.col("another_crowded")))
         )
-        bridges = _confirmed(store(rest.select("source", "target", "one", "another").distinct()), texts, forest)
+        bridges = _confirmed(store(rest.select(*unseen.columns).union(unseen).distinct()), texts, forest)
         result = with_group(sketches.select("doc_id", "n_shingles"), groups, "doc_id", "component_id")
         result = materialize(bridged(result, "component_id", bridges, store))
         return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
