@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_starts, scrambled
+from lakeward.llm.arrays import bounded_slices, offsets_of, owners, ranges, releasing_memory, run_starts, scrambled
 from lakeward.llm.texts import SLICE_BYTES, Texts, identified, text_slices
 from lakeward.llm.tokens import CachingTokenizer
 from lakeward.operators.ordering import with_running_total
@@ -87,7 +87,7 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
                 yield pa.record_batch(columns)
 
     valid = docs.select("doc_id", F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    return identified(valid).mapInArrow(tokenize, _TOKENIZED)
+    return identified(valid).mapInArrow(releasing_memory(tokenize), _TOKENIZED)
 
 
 def _pieces(rows: pa.RecordBatch, sequence_tokens: int) -> pa.RecordBatch:
@@ -136,7 +136,7 @@ def pack_documents(
             for rows in bounded_slices(batch["doc_tokens"].to_numpy(), SLICE_BYTES):
                 yield _pieces(batch[rows], sequence_tokens)
 
-    return placed.mapInArrow(cut, _PIECES)
+    return placed.mapInArrow(releasing_memory(cut), _PIECES)
 
 
 def packed_sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeward.frames import as_struct, with_computed
-from lakeward.llm.arrays import GOLDEN, bounded_slices, offsets_of, owners, scrambled
+from lakeward.llm.arrays import GOLDEN, bounded_slices, offsets_of, owners, release_memory, releasing_memory, scrambled
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITESPACE = b" \t\n\v\f\r"
@@ -137,7 +137,9 @@ def with_text_results(
     @F.arrow_udf(struct)
     def text_results(texts: pa.Array, *others: pa.Array) -> pa.Array:
         results = (compute(part, *(other[rows] for other in others)) for rows, part in text_slices(texts))
-        return pa.concat_arrays([pa.record_batch(dict(result), fields).to_struct_array() for result in results])
+        structs = pa.concat_arrays([pa.record_batch(dict(result), fields).to_struct_array() for result in results])
+        release_memory()
+        return structs
 
     name = f"results_{uuid.uuid4().hex}"
     computed = with_computed(docs, name, text_results(text_bytes(), *more))
@@ -158,4 +160,4 @@ def map_texts(
             for part, texts in text_slices(batch["text"], limit):
                 yield pa.record_batch(dict(compute(batch[part], texts)), fields)
 
-    return rows.mapInArrow(over_slices, schema)
+    return rows.mapInArrow(releasing_memory(over_slices), schema)
