@@ -24,6 +24,20 @@ MAX_DEPTH = 8
 
 NEIGHBOURS = "source long, target long, region long, depth int"
 
+PARITY_WORDS = 8
+
+
+def parities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set, 512 bits that tell whether an odd number of its shingles falls on them.
+
+    Common shingles cancel, so two sets differ in at least as many shingles as their parities do in bits
+    (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    """
+    words = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
+    places = owners(offsets), (hashes % PARITY_WORDS).astype(np.int64)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (hashes >> np.uint64(58)))
+    return words.view(np.int64)
+
 
 @dataclass(frozen=True)
 class Forest:
