@@ -1,4 +1,4 @@
-"""The command line: ``python -m lakeward load | run | watch | jobs``."""
+"""The command line: ``python -m lakeward load | run | watch | stale | jobs``."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from lakeward import plans, streaming
 from lakeward.plans.load import LoadSettings, load_and_report
 from lakeward.session import build_session
 from lakeward.sinks.lake import write_dataset
+from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.broker import decoded
 from lakeward.sources.configured import open_stream
 from lakeward.streaming.sinks import to_console
@@ -66,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs that 'run' knows")
     commands.add_parser("load", help="run the main load").add_argument("settings", help="JSON file")
     commands.add_parser("watch", help="print a load's stream until stopped").add_argument("settings", help="JSON file")
+    commands.add_parser("stale", help="list a lake table's folders of superseded rows").add_argument("path")
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job")
     run.add_argument("data_dir")
@@ -102,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             if job is None:
                 raise ValueError(f"No job is named {options.job!r}; see 'lakeward jobs'")
             arguments = _job_arguments(job, options.arguments)
-        else:
+        elif options.command != "stale":
             settings = LoadSettings(**read_settings(options.settings))
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
@@ -111,6 +113,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(options.conf), delta=uses_delta)
     if options.command == "load":
         load_and_report(spark, settings).show()
+    elif options.command == "stale":
+        for path in SnapshotTable(spark, options.path).stale_paths():
+            print(path)
     elif options.command == "watch":
         to_console(decoded(open_stream(spark, settings.stream_source))).start().awaitTermination()
     elif options.output:

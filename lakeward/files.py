@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -22,14 +26,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def folder_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
-    """The numbers of the folders ``<parent>/<prefix><number>``, ascending."""
-    system, location = _locate(spark, parent)
-    if not system.exists(location):
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: absolute, and with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders; none if it is absent or a file."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
         return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    suffixes = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-    return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+    # The paths are joined in the JVM, since fetching them one by one takes several calls for each.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,6 +67,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created in this run."""
     system, location = _locate(spark, path)

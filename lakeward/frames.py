@@ -24,6 +24,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark's SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name; a dot in it doesn't address a nested field."""
     return F.col(quoted(name))
@@ -77,8 +82,10 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return combined
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the rest."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

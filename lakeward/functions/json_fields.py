@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from lakeward.frames import with_computed
+from lakeward.session import REPEATED_JSON_NAMES
 
 # Names in the wrapper around a text. No sender can know them, so no text can close or imitate it.
 _PAIR, _ERROR, _END = (f"{role}_{secrets.token_hex(8)}" for role in ("pair", "error", "end"))
@@ -78,7 +79,9 @@ def _is_end_mark(value: Column, data_type: DataType) -> Column:
 
 def _parse_pair(text: Column, data_type: DataType) -> Column:
     """Parse the text as an array's first element, which the end mark follows only if the text is one value."""
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # A lazy result needs the setting long after its job has returned. A value that the owner chose is respected.
+    if (settings := SparkSession.active().conf).get(REPEATED_JSON_NAMES, None) is None:
+        settings.set(REPEATED_JSON_NAMES, "true")
     marked, mark = _with_end_mark(data_type)
     envelope = StructType([StructField(_PAIR, ArrayType(marked)), StructField(_ERROR, StringType())])
     return F.from_json(F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{mark}]}}")), envelope, _OPTIONS)

@@ -1,4 +1,6 @@
-"""Data quality checks. A whole suite is one aggregate, so it costs one scan.
+"""Data quality checks. A whole suite is one aggregate, so it costs one scan and shuffles no rows.
+
+Only uniqueness needs a shuffle. All such checks share a second scan, which reads and moves their keys alone.
 
 A failed check is a row of the result: it neither raises an error nor removes rows. Checks on
 values skip nulls, which ``not_null`` is there to count.
@@ -8,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +32,10 @@ def _null() -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A check's outcome as aggregates; ``holds`` is its test of one row, if it has one."""
+    """A check's outcome as aggregates; ``holds`` is its test of one row, if it has one.
+
+    A check with a ``key`` aggregates not the rows, but how many of them have each value of that key.
+    """
 
     name: str
     success: Column
@@ -36,6 +43,7 @@ class Check:
     unexpected: Column = field(default_factory=_null)
     observed: Column = field(default_factory=_null)
     holds: Column | None = None
+    key: frozenset[str] = frozenset()
 
     def named(self, name: str) -> Check:
         return replace(self, name=name)
@@ -84,11 +92,16 @@ def matches(name: str, regex: str, tolerated_percent: float = 0) -> Check:
     return _on_values(name, "matches", column(name).rlike(regex), tolerated_percent)
 
 
+def _copies(key: Collection[str]) -> str:
+    return f"copies of {sorted(key)}"
+
+
 def unique(*names: str, tolerated_percent: float = 0) -> Check:
     """No key repeats; surplus rows are unexpected. Keys with a null part are skipped."""
-    parts = [column(name) for name in names]
-    complete = F.call_function("count", *parts)
-    return _counted(f"{', '.join(names)} unique", complete, complete - F.count_distinct(*parts), tolerated_percent)
+    copies = column(_copies(set(names)))
+    rows = F.zeroifnull(F.sum(copies))
+    check = _counted(f"{', '.join(names)} unique", rows, rows - F.count(copies), tolerated_percent)
+    return replace(check, key=frozenset(names))
 
 
 def _measured(name: str, observed: Column, low: float | None, high: float | None) -> Check:
@@ -174,8 +187,20 @@ def from_rule(df: DataFrame, rule: Rule) -> Check:
     return check.named(str(rule.rule_id))
 
 
-def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """One row per check, and per group of ``by`` if given, with the columns of ``RESULTS``."""
+def _key_counts(df: DataFrame, keys: Collection[frozenset[str]], by: Sequence[str]) -> DataFrame:
+    """A row for each value of each key. Its count is in that key's column, unless a part of the value is null."""
+    names = sorted(frozenset().union(*keys) - set(by))
+    groups = [[*by, *map(column, parts)] for parts in sorted({tuple(sorted(key - set(by))) for key in keys})]
+
+    def copies(key: frozenset[str]) -> Column:
+        own = [column(name).isNotNull() for name in key]
+        own += [F.grouping(column(name)) == 1 for name in names if name not in key]
+        return F.when(reduce(and_, own), F.count("*")).alias(_copies(key))
+
+    return df.groupingSets(groups, *by, *map(column, names)).agg(*map(copies, keys))
+
+
+def _outcomes(df: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
     outcomes = [
         F.struct(F.lit(check.name), check.evaluated, check.unexpected, check.observed, check.success).cast(
             StructType.fromDDL(RESULTS)
@@ -186,6 +211,15 @@ def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) ->
     return df.groupBy(*by).agg(listed.alias("_outcomes")).select(*by, F.inline("_outcomes"))
 
 
+def validate(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """One row per check, and per group of ``by`` if given, with the columns of ``RESULTS``."""
+    on_rows, on_keys = [check for check in checks if not check.key], [check for check in checks if check.key]
+    if not on_keys:
+        return _outcomes(df, on_rows, by)
+    of_keys = _outcomes(_key_counts(df, {check.key for check in on_keys}, by), on_keys, by)
+    return _outcomes(df, on_rows, by).unionByName(of_keys) if on_rows else of_keys
+
+
 def apply_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of a table of rules, with its ``evaluated``, ``unexpected`` and ``success`` on the frame."""
     suite = [from_rule(df, Rule(**row.asDict())) for row in rules.collect()]

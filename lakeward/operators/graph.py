@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins over a frame of distinct edges (``source``, ``target``).
 
-None has a limit on depth. Each pass is stored, which keeps plans short and survives lost executors.
+None has a limit on depth. Each pass is stored, which keeps plans short and survives lost executors,
+and the tables of the passes are removed once the result is stored.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 
 from lakeward.frames import concurrently, union_all
 from lakeward.operators.skew import lookup, salted_join
-from lakeward.workspace import materialize, materialize_counting
+from lakeward.sizing import is_broadcast_by_planner
+from lakeward.workspace import Store, materialize, materialize_counting, scratch_tables
 
 # How many times the number of edges a table of longer strides may hold.
 MAX_STRIDE_GROWTH = 8
+# After this many passes their frontiers are folded into one table, so that the plan stays short.
+MAX_FRONTIERS = 32
 
 
 def _renamed(df: DataFrame, **new_names: str) -> DataFrame:
@@ -28,14 +32,28 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
 
 
-def _doubled(strides: DataFrame, max_rows: int) -> DataFrame | None:
+def _doubled(strides: DataFrame, max_rows: int, store: Store) -> DataFrame | None:
     """The pairs that are two strides apart, or None if a hub would make them too many."""
     ends = strides.select(F.posexplode(F.array("source", "target")).alias("arrives", "node"))
     degrees = ends.groupBy("node").agg((F.sum("arrives").cast("double") * F.sum(1 - F.col("arrives"))).alias("pairs"))
     if (degrees.agg(F.sum("pairs")).first()[0] or 0) > max_rows:
         return None
     joined = salted_join(_renamed(strides, target="via"), _renamed(strides, source="via"), "via")
-    return materialize(joined.select("source", "target").distinct())
+    return store(joined.select("source", "target").distinct())
+
+
+def _least(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("value").alias("value"))
+
+
+def _improvements(offers: DataFrame, known: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
+    """The least offer for each key, if it is below all known values. Only those of offered keys are shuffled."""
+    best, key = _least(offers, keys), F.struct(*keys)
+    held = known.select(key.alias("held_key"), F.col("value").alias("held"))
+    if not is_broadcast_by_planner(held):
+        best = store(best)
+        held = held.join(best, key == F.col("held_key"), "left_semi")
+    return best.join(held, (key == F.col("held_key")) & (F.col("held") <= F.col("value")), "left_anti")
 
 
 def propagate_least(seeds: DataFrame, edges: DataFrame, step: int | None, by: Sequence[str] = ()) -> DataFrame:
@@ -46,37 +64,40 @@ def propagate_least(seeds: DataFrame, edges: DataFrame, step: int | None, by: Se
 
     A pass follows strides, pairs joined by a walk of one fixed length. That length doubles while
     the pairs stay few, so a chain of n edges takes about log2(n) passes. Once it stops doubling,
-    only the values that changed travel on.
+    only the values that changed travel on and are stored, and all are reduced once at the end.
     """
-    keys = [*by, "node"]
+    keys, max_rows = [*by, "node"], MAX_STRIDE_GROWTH * edges.count()
     improved = ~F.col("value").eqNullSafe(F.col("held"))
-    max_rows = MAX_STRIDE_GROWTH * edges.count()
-    state, senders, strides, length, doubling = seeds, seeds, edges, 1, True
-    while True:
+    state, longer, length = seeds, edges, 0
+
+    def offers_of(senders: DataFrame) -> DataFrame:
+        sent = salted_join(senders.select(*by, F.col("node").alias("source"), "value"), strides, "source")
         moved = F.col("value") if step is None else F.col("value") + step * length
-        offers = salted_join(senders.select(*by, F.col("node").alias("source"), "value"), strides, "source")
-        offered = offers.select(*by, F.col("target").alias("node"), moved.alias("offered"))
-        least = (
-            state.select(*keys, "value")
-            .unionByName(offered, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.min("value").alias("held"), F.min("offered").alias("offered"))
-            .select(*keys, F.least("held", "offered").alias("value"), "held")
-        )
-        (state, improvements), longer = concurrently(
-            edges.sparkSession,
-            [
-                partial(materialize_counting, least, F.count_if(improved)),
-                partial(_doubled, strides, max_rows) if doubling else lambda: None,
-            ],
-        )
-        if not improvements:
-            return state.drop("held")
-        doubling = longer is not None
-        if doubling:
-            senders, strides, length = state, longer, 2 * length
-        else:
-            senders = state.where(improved)
+        return sent.select(*by, F.col("target").alias("node"), moved.alias("value"))
+
+    with scratch_tables(edges.sparkSession) as store:
+        while longer is not None:
+            strides, length = longer, 2 * length or 1
+            least = (
+                state.select(*keys, "value", F.col("value").alias("held"))
+                .unionByName(offers_of(state), allowMissingColumns=True)
+                .groupBy(*keys)
+                .agg(F.min("value").alias("value"), F.min("held").alias("held"))
+            )
+            one_pass = partial(materialize_counting, least, F.count_if(improved), store)
+            steps = [one_pass, partial(_doubled, strides, max_rows, store)]
+            (state, improvements), longer = concurrently(edges.sparkSession, steps)
+            if not improvements:
+                return materialize(state.drop("held"))
+
+        frontier, known = state.where(improved), [state.drop("held")]
+        while improvements:
+            better = _improvements(offers_of(frontier), union_all(known), keys, store)
+            frontier, improvements = materialize_counting(better, F.count("*"), store)
+            known.append(frontier)
+            if len(known) > MAX_FRONTIERS:
+                known = [store(_least(union_all(known), keys))]
+        return materialize(_least(union_all(known), keys))
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -136,18 +157,20 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     in one pass, where looking one edge far would only halve them.
     """
     merges = []
-    for seed in count():
-        merges.append(materialize(_first_within_two_edges(edges, seed)))
-        edges, remaining = materialize_counting(contracted(edges, merges[-1]), F.count("*"))
-        if not remaining:
-            break
-
-    members = merges.pop()
-    while merges:
-        later = members.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        merged = lookup(merges.pop(), later, ["label"])
-        members = materialize(merged.select("node", F.coalesce("final", "label").alias("label")))
-    return _named_by_least(members)
+    with scratch_tables(edges.sparkSession) as store:
+        for seed in count():
+            merges.append(store(_first_within_two_edges(edges, seed)))
+            edges, remaining = materialize_counting(contracted(edges, merges[-1]), F.count("*"), store)
+            if not remaining:
+                break
+
+        members = merges.pop()
+        while merges:
+            later = members.select(F.col("node").alias("label"), F.col("label").alias("final"))
+            members = lookup(merges.pop(), later, ["label"]).select("node", F.coalesce("final", "label").alias("label"))
+            if merges:
+                members = store(members)
+        return _named_by_least(materialize(members))
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from functools import reduce
 from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeward.frames import column, observe, quoted
+from lakeward.definitions import conformed
+from lakeward.frames import column, quoted
 from lakeward.operators.skew import hot_key_test, latest_per_key, lookup
 from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sizing import is_broadcast_by_planner
@@ -57,23 +58,30 @@ def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str])
     return latest_per_key(separate, [*keys, "_own_group"], order).drop("_own_group")
 
 
-def merge_rows(target: DataFrame, source: DataFrame, key: Key, only_if_later: Sequence[str] = ()) -> DataFrame:
+def merge_rows(
+    target: DataFrame, source: DataFrame, key: Key, only_if_later: Sequence[str] = (), buckets: int = 0
+) -> DataFrame:
     """The target after the merge, with ``_action`` set to 'kept', 'updated' or 'inserted'.
 
-    The source must hold each key at most once. With ``only_if_later``, a row is updated only by
-    one that is greater in those columns, null being least.
+    The source must fit the target and hold each key at most once. With ``only_if_later``, a row is
+    updated only by one that is greater in those columns, null being least.
 
     A large source meets the target in one full outer join. That join can neither broadcast nor split
     a key, so a small source, or a target with a hot key, is looked up instead, and the new keys are
     found by comparing keys alone.
+
+    A target that is read in that many ``buckets`` of the key is scanned once and never shuffled: the source
+    is dealt to its buckets, and each task of the result again holds one of them.
     """
     names, keys = target.columns, _names(key)
-    source = source.select(*[column(field.name).cast(field.dataType).alias(field.name) for field in target.schema])
+    source = conformed(source, target.schema, merging=True)
     held, offers = (
         rows.select(*map(column, keys), F.struct(*map(column, names)).alias(side))
         for rows, side in ((target, "_held"), (source.where(_has_key(key)), "_offer"))
     )
-    if is_broadcast_by_planner(source) or hot_key_test(target, keys) is not None:
+    if buckets:
+        paired = held.join(offers.repartition(buckets, *map(column, keys)), keys, "full_outer")
+    elif is_broadcast_by_planner(source) or hot_key_test(target, keys) is not None:
         new = offers.join(target.select(*map(column, keys)).distinct(), keys, "left_anti")
         paired = lookup(held, offers, keys).unionByName(new, allowMissingColumns=True)
     else:
@@ -102,19 +110,29 @@ def merge_into(
 
     Returns the new state's note: ``note``, the counts ``updated``, ``inserted`` and ``table_rows``,
     and the ``measures``, aggregates over the new state. All come from the one write.
+
+    A partition's folder stores an empty text as null, so in such a key column the two match each other.
     """
-    merged, observation = observe(
-        merge_rows(table.read(), source, key, only_if_later),
-        updated=F.count_if(F.col(ACTION) == "updated"),
-        inserted=F.count_if(F.col(ACTION) == "inserted"),
-        table_rows=F.count("*"),
+    counts = {
+        "updated": F.count_if(F.col(ACTION) == "updated"),
+        "inserted": F.count_if(F.col(ACTION) == "inserted"),
+        "table_rows": F.count("*"),
         **(measures or {}),
-    )
+    }
+    observation, held, buckets = Observation(), table.content(source), 0
+    if held and set(held.definition.bucket_by) == set(_names(key)):
+        key, buckets = held.definition.bucket_by, held.definition.buckets
+
+    def merge(target: DataFrame) -> DataFrame:
+        in_folders = set(_names(key)) & set(held.definition.partition_by)
+        blank = {name: F.ifnull(column(name), F.lit("")) for name in in_folders if (name, "string") in target.dtypes}
+        merged = merge_rows(target.withColumns(blank), source, key, only_if_later, buckets)
+        return merged.observe(observation, *[count.alias(name) for name, count in counts.items()]).drop(ACTION)
 
     def report() -> dict[str, Any]:
         return {**(note or {}), **observation.get}
 
-    table.replace(merged.drop(ACTION), report)
+    table.rewrite(merge, report, like=source, by_bucket=buckets > 0)
     return report()
 
 

@@ -20,6 +20,7 @@ from lakeward.plans.load import RECORD_PROTECTION, LoadSettings, load_batch
 from lakeward.schemas import (
     CATEGORIES,
     MAX_VALUE,
+    MESSAGE_ORDER,
     MIN_VALUE,
     RECORD_COLUMNS,
     RECORD_CSV,
@@ -33,7 +34,6 @@ from lakeward.sinks.lake import store_routed, store_table
 from lakeward.sources.broker import of_topic, records_of, with_payload
 from lakeward.sources.configured import SourceConfig, open_batch, open_stream, table_source, topic_source
 from lakeward.sources.tables import read_table, table_path
-from lakeward.streaming.changes import MESSAGE_ORDER
 from lakeward.streaming.sinks import drain, each_batch
 from lakeward.workspace import lake_folder, materialized
 

@@ -5,7 +5,8 @@ Object stores and their committers differ in how they overwrite, append and reco
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 
@@ -14,14 +15,20 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.frames import local_frame
+from lakeward.definitions import SchemaMismatch
+from lakeward.frames import local_frame, union_all
+from lakeward.operators.protection import protected
 from lakeward.operators.tracking import SUCCESS, lake_log
-from lakeward.plans.load import LoadSettings, load_batch, run_load, stored_counts
-from lakeward.sinks.lake import clustered, store, table_exists, write_dataset
+from lakeward.plans.load import RECORD_PROTECTION, LoadSettings, load_batch, run_load, stored_counts
+from lakeward.sinks.catalog import new_location
+from lakeward.sinks.lake import clustered, share_table, store, store_table, table_exists, write_dataset
+from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.configured import UnsupportedSource
 from lakeward.sources.lake import read_dataset
 from lakeward.sources.tables import read_table
-from lakeward.workspace import lake_folder
+from lakeward.workspace import lake_folder, materialize
+
+logger = logging.getLogger(__name__)
 
 # Each step's save mode and the records it writes.
 SAVE_MODE_STEPS = (
@@ -57,7 +64,7 @@ def reload_outcomes(spark: SparkSession, loads: Sequence[LoadSettings]) -> DataF
         log, found = lake_log(spark, settings.lake_dir, "protected_batch_load"), (0, 0, None)
         with suppress(PySparkException, Py4JJavaError), log:
             load_batch(spark, settings, log)
-        if table_exists(spark, settings.batch_path, settings.table_format):
+        if table_exists(spark, settings.batch_path):
             table = read_dataset(spark, settings.batch_path, table_format=settings.table_format)
             found = table.agg(F.count("*"), F.count_distinct("id"), F.min("id")).first()
         outcomes.append((number, int(log.stored_metric(SUCCESS)), *found))
@@ -99,3 +106,55 @@ def partitioned_write(spark: SparkSession, data_dir: str, lake_dir: str | None =
     people = clustered(read_table(spark, data_dir, "people"), *layout)
     write_dataset(people, path, partition_by=layout)
     return store(people, path, layout).select("person_id", "full_name", "salary", *layout)
+
+
+def write_outcomes(
+    spark: SparkSession,
+    path: str,
+    writes: Sequence[Callable[[str], object]],
+    describe: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Offer writes to one path in turn, and ``describe`` what a reader finds there after each.
+
+    The description gets the write's ``step_no``, and whether the table ``refused`` it as unfitting.
+    """
+    found = []
+    for number, write in enumerate(writes, start=1):
+        refused = False
+        try:
+            write(path)
+        except SchemaMismatch as refusal:
+            logger.info("Write %s to %s was refused: %s", number, path, refusal)
+            refused = True
+        step = F.lit(number).alias("step_no"), F.lit(refused).alias("refused")
+        found.append(describe(read_dataset(spark, path)).select(*step, "*"))
+    return union_all(found)
+
+
+def open_lake_table(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, database: str = "serving"
+) -> DataFrame:
+    """Share a table by name, reload it protected and expire its clear rows; report what outsiders see meanwhile.
+
+    Each stage is queried by a new session, with plain SQL. The last one reads every data file that is left.
+    """
+    lake, records = lake_folder(spark, lake_dir), read_table(spark, data_dir, "batch_records")
+    path = f"{lake}/batch_data"
+
+    def seen(stage: str, rows: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
+        summary = rows.groupBy("category").agg(*counts, F.min("id").alias("least_id"))
+        return summary.select(F.lit(stage).alias("stage"), "*")
+
+    def seen_by_name(stage: str) -> DataFrame:
+        return materialize(seen(stage, spark.newSession().sql(f"SELECT * FROM {name}")))
+
+    store_table(records.where("is_active"), path)
+    name = share_table(spark, path, "batch_data", database, new_location(lake, database))
+    stages = [seen_by_name("loaded")]
+    write_dataset(protected(records, RECORD_PROTECTION), path)
+    stages.append(seen_by_name("reloaded"))
+    SnapshotTable(spark, path).expire()
+    stages.append(seen_by_name("expired"))
+    left = spark.read.schema(records.schema).parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return union_all([seen("files", left), *stages])

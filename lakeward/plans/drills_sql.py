@@ -1,5 +1,6 @@
 """The results of the storage drills in DuckDB's SQL."""
 
+from lakeward.plans.shared_sql import mask
 from lakeward.schemas import RECORD_TOPIC
 
 # Without the error message.
@@ -22,3 +23,12 @@ FROM copies
 """
 
 PEOPLE_FROM_PARTITIONS = "SELECT person_id, full_name, salary, nullif(branch, '') AS branch, is_active FROM people"
+
+RECORDS_SEEN_AT_EACH_STAGE = f"""
+SELECT stage, category, count(*) AS row_count, count(DISTINCT id) AS distinct_ids, min(id) AS least_id
+FROM (
+    SELECT 'loaded' AS stage, category, id FROM batch_records WHERE is_active
+    UNION ALL SELECT unnest(['reloaded', 'expired', 'files']), {mask("category")}, sha256(id) FROM batch_records
+)
+GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampType
 from lakeward.functions.text import parse_day
 from lakeward.functions.times import clock_text, utc_wall_clock
 from lakeward.operators.skew import latest_per_key
-from lakeward.schemas import RECORD_COLUMNS, RECORD_TOPIC
+from lakeward.schemas import MESSAGE_ORDER, RECORD_COLUMNS, RECORD_TOPIC
 from lakeward.sinks.lake import store
 from lakeward.sources.broker import of_topic, records_of
 from lakeward.sources.configured import SourceConfig, open_batch, open_stream, table_source, topic_source
@@ -21,7 +21,6 @@ from lakeward.streaming.sinks import land
 from lakeward.workspace import lake_folder
 
 IDENTITY = ("id", "ts")
-MESSAGE_ORDER = ("msg_ts", "partition_no", "msg_offset")
 
 
 def open_layers(

@@ -15,7 +15,7 @@ from lakeward.operators.checks import Rule, from_rule
 from lakeward.operators.protection import protected
 from lakeward.operators.tracking import INGEST_STAGE, ROW_COUNT, STORE_STAGE, SUCCESS, RunLog, lake_log
 from lakeward.schemas import CATEGORIES, MAX_VALUE, MIN_VALUE, RECORD_TOPIC, VALID_ID
-from lakeward.sinks.lake import store_table, table_exists, write_dataset
+from lakeward.sinks.lake import share_table, store_table, table_exists, write_dataset
 from lakeward.sources.broker import decoded
 from lakeward.sources.configured import SourceConfig, open_batch, open_stream, table_source, topic_source
 from lakeward.sources.lake import read_dataset, read_if_present
@@ -42,6 +42,8 @@ class LoadSettings:
 
     A protection names a method for each sensitive column. ``rules`` are checked on the batch as
     ingested; each holds the fields of a :class:`Rule`. ``thresholds`` bound the run's own metrics.
+    ``batch_data`` refuses a delivery with other columns or types, unless the load may ``redefine`` it.
+    With ``share_in``, plain SQL can read both tables under their names in that database.
     """
 
     batch_source: SourceConfig = field(repr=False)
@@ -54,6 +56,8 @@ class LoadSettings:
     stream_protection: Mapping[str, str] = field(default_factory=dict)
     rules: Sequence[Mapping[str, Any]] = ()
     thresholds: Bounds = field(default_factory=dict)
+    redefine: bool = False
+    share_in: str | None = None
 
     @classmethod
     def for_tables(
@@ -92,7 +96,7 @@ def load_batch(spark: SparkSession, settings: LoadSettings, log: RunLog) -> Data
         log.quality(ingested, [from_rule(ingested, Rule(**rule)) for rule in settings.rules], "batch_data")
     with log.stage(STORE_STAGE):
         safe, counted = observe(protected(ingested, settings.batch_protection, settings.salt), rows=F.count("*"))
-        stored = store_table(safe, settings.batch_path, table_format=settings.table_format)
+        stored = store_table(safe, settings.batch_path, table_format=settings.table_format, redefine=settings.redefine)
     log.metric(ROW_COUNT, counted.get["rows"])
     log.lineage(stored, "store", {"source": source, "target": "batch_data"}, counted.get["rows"])
     return stored
@@ -113,6 +117,9 @@ def run_load(spark: SparkSession, settings: LoadSettings, log: RunLog) -> None:
     with log:
         load_batch(spark, settings, log)
         load_stream(spark, settings, log)
+        for name, path in {"batch_data": settings.batch_path, "stream_data": settings.stream_path}.items():
+            if settings.share_in and table_exists(spark, path):
+                share_table(spark, path, name, settings.share_in)
 
 
 def stored_counts(spark: SparkSession, settings: LoadSettings) -> DataFrame:
@@ -123,7 +130,7 @@ def stored_counts(spark: SparkSession, settings: LoadSettings) -> DataFrame:
         return stored.agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"), keys.alias("distinct_keys"))
 
     batch = spark.range(0)
-    if table_exists(spark, settings.batch_path, settings.table_format):
+    if table_exists(spark, settings.batch_path):
         batch = read_dataset(spark, settings.batch_path, table_format=settings.table_format)
     stream = read_if_present(spark, settings.stream_path, "msg_key string", settings.table_format)
     return counts("batch_data", batch, "id").union(counts("stream_data", stream, "msg_key"))

@@ -14,7 +14,8 @@ from lakeward.functions.sketches import commonest_of_sketches, frequent_items_sk
 from lakeward.functions.text import parse_time, utf8_or_null
 from lakeward.functions.times import MICROS, micros_between, utc_day
 from lakeward.operators.ordering import with_previous
-from lakeward.schemas import PAYLOADS, PROFILE_TOPIC, RECORD_TOPIC
+from lakeward.operators.skew import hot_key_test
+from lakeward.schemas import PAYLOADS, POSITION, PROFILE_TOPIC, RECORD_TOPIC
 from lakeward.sinks.lake import clustered, store
 from lakeward.sources.broker import of_topic, with_payload
 from lakeward.sources.tables import read_table
@@ -66,11 +67,22 @@ def lake_partition_read(
     )
 
 
+def without_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each message once, with its ``day``, in tasks that each hold a sorted range of topics, days and positions.
+
+    That one shuffle both brings copies together and lays out the files. A message with very many copies
+    would fill a range by itself, so those are reduced before it.
+    """
+    order = [*LAYOUT, *POSITION]
+    if (hot := hot_key_test(messages, ["topic", *POSITION])) is not None:
+        messages = messages.where(hot).distinct().unionByName(messages.where(~hot))
+    return _with_day(messages).repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+
+
 def landed_stream_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rewrite landed messages without redeliveries, in few files; report on each topic and day."""
     landed = read_table(spark, data_dir, "broker_messages")
-    # A redelivery equals its original in every column, and whole rows can be hash-aggregated.
-    compacted = store_by_topic_and_day(landed.distinct(), f"{lake_folder(spark, lake_dir)}/messages_compacted")
+    compacted = store(without_redeliveries(landed), f"{lake_folder(spark, lake_dir)}/messages_compacted", LAYOUT)
     kept = (
         # An empty partition value is read back as null.
         compacted.groupBy(F.ifnull("topic", F.lit("")).alias("topic"), "day", F.input_file_name().alias("file"))

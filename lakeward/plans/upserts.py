@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward import files
+from lakeward.definitions import bucket_count
 from lakeward.frames import concurrently, local_frame
 from lakeward.operators.merge import AmbiguousMerge, last_changes, merge_into, upsert, upsert_path
 from lakeward.operators.ordering import with_previous, with_running_total
@@ -29,9 +31,14 @@ DELIVERY_ORDER = ("batch_no", "update_id")
 KEPT_STATES = 2
 
 
+def person_buckets(rows: DataFrame) -> dict[str, Any]:
+    """The layout in which merges on the primary key don't shuffle a table; none for rows without that key."""
+    return {"bucket_by": [KEY], "buckets": bucket_count(rows)} if KEY in rows.columns else {}
+
+
 def _load_if_absent(rows: DataFrame, path: str, table_format: str) -> None:
-    if not table_exists(rows.sparkSession, path, table_format):
-        store_table(rows, path, table_format=table_format)
+    if not table_exists(rows.sparkSession, path):
+        store_table(rows, path, table_format=table_format, **person_buckets(rows))
 
 
 def _merged(originals: DataFrame, changes: DataFrame, key: str, path: str, table_format: str) -> DataFrame:
@@ -44,9 +51,9 @@ def _merged(originals: DataFrame, changes: DataFrame, key: str, path: str, table
     return read_dataset(spark, path, table_format=table_format)
 
 
-def _latest_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    updates = read_table(spark, data_dir, "people_updates").where(F.col(KEY).isNotNull())
-    return latest_per_key(updates, [KEY], DELIVERY_ORDER)
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The update that was delivered last for each person."""
+    return latest_per_key(updates.where(F.col(KEY).isNotNull()), [KEY], DELIVERY_ORDER)
 
 
 def people_upsert(
@@ -103,7 +110,7 @@ def upsert_and_publish(
     _load_if_absent(people, path, table_format)
     published = publish_current()
     describe(1, published)
-    _merged(people, _latest_updates(spark, data_dir), KEY, path, table_format)
+    _merged(people, latest_updates(read_table(spark, data_dir, "people_updates")), KEY, path, table_format)
     describe(2, published)
     describe(3, publish_current())
     return local_frame(spark, report, "step_no int, place string, row_count bigint, salary_total decimal(22,2)")
@@ -145,8 +152,8 @@ def apply_batches(table: SnapshotTable, updates: DataFrame, max_batches: int | N
 def upsert_batches_in_order(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the first batch alone, resume with the others, and report every merge."""
     table = SnapshotTable(spark, f"{lake_folder(spark, lake_dir)}/people", KEPT_STATES)
-    table.create_if_absent(read_table(spark, data_dir, "people"))
-    updates = read_table(spark, data_dir, "people_updates")
+    people, updates = (read_table(spark, data_dir, name) for name in ("people", "people_updates"))
+    table.create_if_absent(people, **person_buckets(people))
     apply_batches(table, updates, max_batches=1)
     apply_batches(table, updates)
     merges = [
@@ -174,12 +181,13 @@ def refused_batches(table: SnapshotTable, updates: DataFrame) -> list[int]:
 
 
 def upsert_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys for which the merge refuses a batch, trying each batch on a copy of people."""
+    """List the keys for which the merge refuses a batch, trying each batch on the keys of people alone."""
     people, updates = (read_table(spark, data_dir, name) for name in ("people", "people_updates"))
     original = people.select(KEY, F.lit(True).alias("in_target"))
-    trial = new_folder(spark, "trial")
+    trial, keys = new_folder(spark, "trial"), people.select(KEY)
     try:
-        refused = refused_batches(SnapshotTable(spark, trial, KEPT_STATES).create_if_absent(people), updates)
+        table = SnapshotTable(spark, trial, KEPT_STATES).create_if_absent(keys, **person_buckets(keys))
+        refused = refused_batches(table, updates)
     finally:
         files.remove_folder(spark, trial)
     return (
@@ -208,7 +216,7 @@ def upsert_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = (F.col("new.updated_at") < F.col("old.updated_at")).eqNullSafe(True)
     return (
         people.alias("old")
-        .join(_latest_updates(spark, data_dir).alias("new"), KEY)
+        .join(latest_updates(read_table(spark, data_dir, "people_updates")).alias("new"), KEY)
         .select(KEY, "update_id", stale.alias("stale"), F.explode(changes).alias("change"))
         .where(F.col("change").isNotNull())
         .select(KEY, "change.column_name", "update_id", "change.change_kind", "stale")

@@ -4,6 +4,10 @@ MESSAGES = (
     "msg_key binary, msg_value binary, topic string, partition_no int, msg_offset bigint, "
     "msg_ts timestamp, ts_type int"
 )
+# Within a topic, messages at one position are copies of each other.
+POSITION = ("partition_no", "msg_offset")
+MESSAGE_ORDER = ("msg_ts", *POSITION)
+
 RESPONSES = (
     "response_id bigint, url string, params string, status int, body string, fetched_at timestamp"
 )
@@ -23,6 +27,7 @@ TABLES = {
     "batch_records": "id string, ts string, value double, category string, is_active boolean",
     "broker_messages": MESSAGES,
     "csv_lines": "file_id bigint, line_no int, line_text string",
+    "erasure_requests": "request_id bigint, person_id bigint, requested_at timestamp",
     "lineage_log": LINEAGE_LOG,
     "metric_thresholds": "metric string, min_value double, max_value double",
     "people": PEOPLE,

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# JSON allows an object to repeat a name. Spark reads this setting only when a frame is computed.
+REPEATED_JSON_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULTS = {
+    REPEATED_JSON_NAMES: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +29,9 @@ DELTA_LAKE = {
     "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_lending = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, delta: bool = False
@@ -32,3 +42,25 @@ def build_session(
         builder = builder.master(master)
     chosen = {**DEFAULTS, **(DELTA_LAKE if delta else {}), **(settings or {})}
     return builder.config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give a value, for the length of the block, to those of the settings that the session's owner left unset.
+
+    Blocks of several threads may overlap; the last to end unsets the value.
+    """
+    with _lending:
+        lent = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _lending:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)

@@ -1,4 +1,4 @@
-"""Append-only Parquet datasets to which a numbered batch can be added only once."""
+"""Append-only Parquet datasets to which a numbered batch can be added only once, and which show its number."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward import files
+from lakeward.definitions import Definition, conformed
 from lakeward.frames import as_struct, local_frame
-from lakeward.sinks.lake import clustered, write_dataset
-from lakeward.sources.lake import read_if_present
+from lakeward.sinks.lake import clustered, store_definition
+from lakeward.sources.lake import COMPLETE_FOLDER, OWNER_FILE, Kind, last_batches, read_dataset, resolve
 
 
 class ForeignWriter(RuntimeError):
@@ -23,81 +24,89 @@ def running_stream(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
 
-def _claim(spark: SparkSession, path: str) -> None:
-    marker, writer = f"{path}/_WRITER", running_stream(spark)
-    if not files.exists(spark, marker):
-        files.create_text(spark, marker, writer)
-    elif files.read_text(spark, marker) != writer:
-        raise ForeignWriter(f"{path} belongs to another stream; resume with its progress folder or use a new path")
+def pass_over(batch: DataFrame) -> None:
+    """Compute a micro-batch that is stored already, since its stream's state and metrics depend on that."""
+    batch.write.format("noop").mode("append").save()
 
 
-class BatchedDataset:
-    """Each batch is a partition ``<path>/<number_column>=<number>``.
-
-    A plain append that fails while committing leaves some of its files, which a retry then doubles.
-    Here the retry replaces the batch's partition instead. The dataset belongs to the stream that first
-    wrote to it, and refuses any other.
-    """
+class _NumberedBatches:
+    """The dataset belongs to the stream that first wrote to it, and refuses any other."""
 
     def __init__(self, spark: SparkSession, path: str, number_column: str = "batch_id"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.number_column = number_column
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self.number_column}={number}"
-
     def last_complete(self) -> int | None:
         """The greatest number of a batch that was written to its end."""
-        numbers = files.folder_numbers(self.spark, self.path, f"{self.number_column}=")
-        return next((n for n in reversed(numbers) if files.exists(self.spark, f"{self._folder(n)}/_COMPLETE")), None)
-
-    def write(self, df: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
-        """Store a batch, replacing whatever an earlier attempt at the same number left."""
-        _claim(self.spark, self.path)
-        write_dataset(df, self._folder(number), "overwrite", partition_by)
-        files.create_text(self.spark, f"{self._folder(number)}/_COMPLETE", "")
+        return last_batches(self.spark, self.path).get(self.number_column)
+
+    def _admit(self, df: DataFrame, number: int, levels: Sequence[str]) -> DataFrame | None:
+        """The rows to write, with their number and as the dataset defines them; None if it has this batch."""
+        numbered = df.withColumn(self.number_column, F.lit(number).cast("long"))
+        marker, writer = f"{self.path}/{OWNER_FILE}", running_stream(self.spark)
+        held = resolve(self.spark, self.path)
+        if held and held.kind not in (Kind.FILES, Kind.BATCHES):
+            raise ForeignWriter(f"{self.path} holds {held.kind.value}, whose readers would not see this batch")
+        if not files.exists(self.spark, marker):
+            if held and held.definition:
+                raise ForeignWriter(f"{self.path} holds {held.kind.value}, which numbered batches would hide")
+            files.create_text(self.spark, marker, writer)
+        elif files.read_text(self.spark, marker) != writer:
+            raise ForeignWriter(f"{self.path} belongs to another stream; resume with its progress or use a new path")
+        if held is None or held.definition is None:
+            store_definition(self.spark, self.path, Definition.of(numbered, partition_by=levels))
+            return numbered
+        if number > held.complete.get(self.number_column, -1):
+            return conformed(numbered, held.definition.schema)
+        pass_over(df)
+        return None
+
+    def _finish(self, number: int) -> None:
+        files.mark(self.spark, f"{self.path}/{COMPLETE_FOLDER}/{self.number_column}={number}")
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The rows of all complete batches, with their batch's number as the last column."""
         numbered = StructType([*as_struct(schema)]).add(self.number_column, "long")
-        last = self.last_complete()
-        complete = F.lit(False) if last is None else F.col(self.number_column) <= last
-        return read_if_present(self.spark, self.path, numbered).where(complete)
+        if self.last_complete() is None:
+            return local_frame(self.spark, [], numbered)
+        return read_dataset(self.spark, self.path, numbered)
+
 
+class BatchedDataset(_NumberedBatches):
+    """Each batch is a partition ``<path>/<number_column>=<number>``.
 
-class PartedBatches:
+    A plain append that fails while committing leaves some of its files, which a retry then doubles.
+    Here no reader sees them, and the retry replaces the batch's partition.
+    """
+
+    def write(self, df: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+        """Store a batch unless it is complete already."""
+        if (rows := self._admit(df, number, [self.number_column, *partition_by])) is not None:
+            writer = rows.drop(self.number_column).write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{self.number_column}={number}", "overwrite", list(partition_by))
+            self._finish(number)
+
+
+class PartedBatches(_NumberedBatches):
     """As :class:`BatchedDataset`, but laid out as ``<path>/part=<name>/batch_id=<number>``.
 
     A few parts, such as the days that a micro-batch touches, can be read without listing the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
     def write(self, df: DataFrame, number: int) -> None:
         """Store a batch whose column ``part`` holds plain names. A retry must bring the same parts."""
-        _claim(self.spark, self.path)
-        writer = clustered(df, "part").withColumn("batch_id", F.lit(number)).write.partitionBy("part", "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-        marker = f"{self.path}/_complete/batch_{number}"
-        if not files.exists(self.spark, marker):
-            files.create_text(self.spark, marker, "")
-
-    def _numbered(self, schema: StructType | str) -> StructType:
-        return StructType([*as_struct(schema)]).add("part", "string").add("batch_id", "long")
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The rows of all complete batches, with their ``batch_id``."""
-        last = max(files.folder_numbers(self.spark, f"{self.path}/_complete", "batch_"), default=-1)
-        rows = read_if_present(self.spark, self.path, self._numbered(schema))
-        return rows.where(F.col("batch_id") <= last).drop("part")
+        levels = ["part", self.number_column]
+        if (rows := self._admit(df, number, levels)) is not None:
+            writer = clustered(rows, "part").write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite", levels)
+            self._finish(number)
 
     def read_before(self, number: int, parts: Iterable[str], schema: StructType | str) -> DataFrame:
         """The rows that earlier batches put in these parts."""
         folders = [folder for part in parts if files.exists(self.spark, folder := f"{self.path}/part={part}")]
         if not folders:
             return local_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(self._numbered(schema)).option("basePath", self.path).parquet(*folders)
-        return rows.where(F.col("batch_id") < number).drop("part", "batch_id")
+        numbered = StructType([*as_struct(schema)]).add("part", "string").add(self.number_column, "long")
+        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col(self.number_column) < number).drop("part", self.number_column)

@@ -1,12 +1,20 @@
-"""Publishing lake data under a name in the catalog."""
+"""Lake data under a name in the catalog: as a copy, or as a name that follows the table."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.frames import quoted
+from lakeward import files
+from lakeward.frames import quoted, sql_text
+from lakeward.sources.lake import Content
+
+# A table lists the names under which it is shared as empty files in this folder.
+NAMES_FOLDER = "_names"
 
 
 def new_location(lake: str, database: str) -> str:
@@ -18,6 +26,13 @@ def new_location(lake: str, database: str) -> str:
     return f"{lake}/catalog/{database}-{uuid.uuid4().hex[:8]}"
 
 
+def in_database(spark: SparkSession, table: str, database: str, location: str | None) -> str:
+    """A table's full name. An absent database is created, at ``location`` or else in the warehouse."""
+    place = f" LOCATION {sql_text(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
+    return f"{quoted(database)}.{quoted(table)}"
+
+
 def publish(
     df: DataFrame,
     table: str,
@@ -30,12 +45,66 @@ def publish(
     An absent database is created, at ``location`` or else in the warehouse. The table is a copy:
     later changes to the dataset it came from show only after publishing again.
     """
-    spark = df.sparkSession
-    statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
-    if location:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
-    spark.sql(statement)
-    name = f"{quoted(database)}.{quoted(table)}"
+    name = in_database(df.sparkSession, table, database, location)
     df.write.format(table_format).mode("overwrite").saveAsTable(name)
-    return spark.table(name)
+    return df.sparkSession.table(name)
+
+
+def declare_files(spark: SparkSession, name: str, content: Content, clauses: str = "") -> None:
+    """Create an external table over a folder's files. Partitions are found when it is read."""
+    columns, provider = content.file_schema().toDDL(), quoted(content.definition.table_format)
+    folder = sql_text(files.qualified(spark, content.folder))
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {provider} {clauses} LOCATION {folder}")
+
+
+@contextmanager
+def passing_name(spark: SparkSession) -> Iterator[str]:
+    """An unused name for an external table that only the block needs. Dropping it leaves its files."""
+    name = f"lakeward_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _comment_on(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
+
+
+def _view_comment(spark: SparkSession, path: str) -> str:
+    return f"The current rows of {files.qualified(spark, path)}"
+
+
+def _point(spark: SparkSession, view: str, path: str, state: Content) -> None:
+    """Move the view's table of files to a state, and let the view show that state's whole batches."""
+    scan, prefix = f"{view.removesuffix('`')}_lake_files`", f"The files behind {view}: "
+    comment = f"{prefix}{state.definition.table_format}, {state.file_schema().simpleString()}"
+    found = _comment_on(spark, scan) or ""
+    if found == comment:
+        spark.sql(f"ALTER TABLE {scan} SET LOCATION {sql_text(files.qualified(spark, state.folder))}")
+    else:
+        if found.startswith(prefix):
+            spark.sql(f"DROP TABLE {scan}")
+        declare_files(spark, scan, state, f"COMMENT {sql_text(comment)}")
+    about = sql_text(_view_comment(spark, path))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {about} AS {state.current_rows_sql(scan)}")
+
+
+def add_name(spark: SparkSession, path: str, state: Content, name: str, database: str, location: str | None) -> str:
+    """Show a table's state under a name, note that name in the table's folder, and return it in full."""
+    view = in_database(spark, name, database, location)
+    files.mark(spark, f"{path}/{NAMES_FOLDER}/{quote(view, safe='')}")
+    _point(spark, view, path, state)
+    return view
+
+
+def names_of(spark: SparkSession, path: str) -> list[str]:
+    """The names that show a table. One that was dropped or given to something else no longer does."""
+    noted = [unquote(name) for name in files.names_in(spark, f"{path}/{NAMES_FOLDER}") if not name.startswith(".")]
+    return [view for view in noted if _comment_on(spark, view) == _view_comment(spark, path)]
+
+
+def repoint(spark: SparkSession, views: list[str], path: str, state: Content) -> None:
+    """Let a table's names show this state of it."""
+    for view in views:
+        _point(spark, view, path, state)

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward import files
-from lakeward.frames import column
+from lakeward.definitions import Definition, conformed
+from lakeward.frames import column, quoted
+from lakeward.operators.skew import lookup
+from lakeward.sinks.buckets import write_files
+from lakeward.sinks.catalog import in_database
 from lakeward.sinks.snapshots import SnapshotTable
-from lakeward.sources.lake import current_state, describe_state, read_dataset, read_if_present, state_folder
+from lakeward.sources.lake import DEFINITION_FILE, Kind, read_dataset, read_if_present, resolve
+
+
+def store_definition(spark: SparkSession, path: str, definition: Definition) -> None:
+    """Keep a definition beside a dataset's files, unless it has one."""
+    if not files.exists(spark, f"{path}/{DEFINITION_FILE}"):
+        files.create_text(spark, f"{path}/{DEFINITION_FILE}", json.dumps(definition.to_json()))
 
 
 def write_dataset(
@@ -22,39 +33,55 @@ def write_dataset(
 ) -> None:
     """Write in any save mode. Overwriting replaces every partition, whatever the session says.
 
-    A table that is kept in states stays one. A plain dataset has no transactions: a failed overwrite
-    leaves it incomplete until the job is run again, and a frame must not overwrite the path it reads.
-    :func:`store_table` has neither limit.
-    """
-    spark = df.sparkSession
-    version = current_state(spark, path)
-    if version is not None and mode == "overwrite":
-        SnapshotTable(spark, path, table_format=table_format).replace(df, partition_by=partition_by)
-        return
-    if version is not None:
-        state = describe_state(spark, path, version)
-        path, partition_by, table_format = state_folder(path, version), state["partition_by"], state["format"]
-    writer = df.write.format(table_format).mode(mode).option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
+    A new dataset is plain files, with its definition beside them. Appended rows must fit that, or
+    :class:`SchemaMismatch` is raised before anything is stored, and they take its format and partitioning.
 
-def table_exists(spark: SparkSession, path: str, table_format: str = "parquet") -> bool:
+    Plain files have no transactions: a failed overwrite leaves them incomplete until the job is run again,
+    and a frame must not overwrite the path it reads. A lake table, which :func:`store_table` or a stream
+    makes, has neither limit. It stays one, and holds an overwrite to its definition as well.
+    """
+    spark, mode = df.sparkSession, mode.lower()
+    definition = Definition.of(df, table_format, partition_by=partition_by)
+    held = resolve(spark, path)
+    if table_format == "delta" or (mode not in ("append", "overwrite") and files.exists(spark, path)):
+        write_files(df, path, definition, mode)
+    elif held is None or held.kind is Kind.FILES:
+        if held and mode == "append":
+            definition = held.defined(spark, table_format, df).definition
+            definition.require_partitioning(partition_by)
+            df = conformed(df, definition.schema)
+        write_files(df, path, definition, mode)
+        store_definition(spark, path, definition)
+    else:
+        table = SnapshotTable(spark, path, table_format=table_format)
+        (table.append if mode == "append" else table.replace)(df, partition_by=partition_by)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a write to the path ever completed."""
-    if table_format == "delta":
-        return files.exists(spark, f"{path}/_delta_log")
-    return SnapshotTable(spark, path).exists()
+    return resolve(spark, path) is not None
 
 
 def store_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    table_format: str = "parquet",
+    redefine: bool = False,
+    bucket_by: Sequence[str] = (),
+    buckets: int = 0,
 ) -> DataFrame:
-    """As :func:`store`, but all or nothing: readers keep the previous rows until the new ones are complete."""
+    """As :func:`store`, but all or nothing: readers keep the previous rows until the new ones are complete.
+
+    An existing table keeps its columns and partitioning, and refuses rows that don't fit, unless it is told
+    to ``redefine`` itself. Merges on the columns ``bucket_by`` won't shuffle the table; no value of theirs
+    should be much commoner than a bucket is large. Delta has no buckets, and needs none.
+    """
     if table_format == "delta":
-        return store(df, path, partition_by, table_format)
+        df.write.save(path, "delta", "overwrite", list(partition_by) or None, overwriteSchema=redefine)
+        return read_dataset(df.sparkSession, path)
     table = SnapshotTable(df.sparkSession, path, table_format=table_format)
-    table.replace(df, partition_by=partition_by)
+    table.replace(df, redefine=redefine, partition_by=partition_by, bucket_by=bucket_by, buckets=buckets)
     return table.read()
 
 
@@ -63,7 +90,59 @@ def store(
 ) -> DataFrame:
     """Replace a dataset and return it as stored."""
     write_dataset(df, path, "overwrite", partition_by, table_format)
-    return read_dataset(df.sparkSession, path, df.schema, table_format)
+    return read_dataset(df.sparkSession, path)
+
+
+def replace_partitions(df: DataFrame, path: str, table_format: str = "parquet") -> None:
+    """Replace the partitions for which the frame has rows. They must fit the dataset, and not be read from it.
+
+    In plain files and Delta tables, the files of other partitions stay as they are. A table that is kept in
+    states gets a new one, as with every change.
+    """
+    spark = df.sparkSession
+    if (held := resolve(spark, path)) is None:
+        raise FileNotFoundError(f"No table at {path}")
+    if held.kind is Kind.DELTA:
+        df.write.save(path, "delta", "overwrite", partitionOverwriteMode="dynamic")
+        return
+    definition = held.defined(spark, table_format, df).definition
+    rows, names = conformed(df, definition.schema), list(definition.partition_by)
+    if not names:
+        raise ValueError(f"{path} has no partitions")
+    if held.kind is Kind.FILES:
+        writer = clustered(rows, *names).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(path, definition.table_format, "overwrite", names)
+        return
+    # A folder can't tell an empty value from null.
+    folder = F.struct(*[F.nullif(column(name).cast("string"), F.lit("")).alias(name) for name in names])
+    replaced = rows.select(folder.alias("_folder")).distinct()
+
+    def change(stored: DataFrame) -> DataFrame:
+        others = lookup(stored.withColumn("_folder", folder), replaced, ["_folder"], "left_anti")
+        return others.drop("_folder").unionByName(rows)
+
+    SnapshotTable(spark, path, table_format=table_format).rewrite(change, like=df)
+
+
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Rewrite a table that many small batches were appended to as a few full-sized files. Its streams may run on."""
+    table = SnapshotTable(spark, path)
+    table.rewrite(lambda rows: clustered(rows, *table.partition_columns()))
+
+
+def share_table(
+    spark: SparkSession, path: str, name: str, database: str = "default", location: str | None = None
+) -> str:
+    """Give the table at a path a name that always shows its current rows, copying none; return the quoted name.
+
+    An absent database is created, at ``location`` or else in the warehouse.
+    """
+    held = resolve(spark, path)
+    if held is None or held.kind is not Kind.DELTA:
+        return SnapshotTable(spark, path).share(name, database, location)
+    view = in_database(spark, name, database, location)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM delta.{quoted(files.qualified(spark, path))}")
+    return view
 
 
 def store_routed(

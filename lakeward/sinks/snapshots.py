@@ -1,100 +1,249 @@
-"""A table of plain files whose content can be replaced safely, even by a frame that reads it."""
+"""A table of plain files that batch jobs, streams and merges can all change, each all or nothing."""
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import Any
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward import files
-from lakeward.sources.lake import (
-    HAS_STATES,
-    STATE_PREFIX,
-    current_state,
-    describe_state,
-    read_dataset,
-    state_folder,
-    state_marker,
-)
+from lakeward.definitions import Definition, SchemaMismatch, bucket_count, conformed
+from lakeward.sinks import catalog
+from lakeward.sinks.buckets import read_buckets, write_files
+from lakeward.sources import lake
+from lakeward.sources.lake import BATCH, BATCH_WRITER, STATE, WRITER, Content, Kind
+
+Note = Callable[[], Mapping[str, Any]]
+
+# With this file in an old state, a plain Parquet reader of the whole path fails instead of showing rows twice.
+SUPERSEDED_FILE = "SUPERSEDED"
+
+# The states that this process wrote, which are the only ones that it will remove.
+_written: set[str] = set()
+_locks: WeakValueDictionary[tuple[str, str], threading.RLock] = WeakValueDictionary()
+_making_locks = threading.Lock()
+
+
+class ConcurrentChange(RuntimeError):
+    """Another process changed a table while this one was rewriting it. The rewrite was given up."""
+
+
+def _lock_for(path: str, purpose: str) -> threading.RLock:
+    with _making_locks:
+        return _locks.setdefault((path, purpose), threading.RLock())
 
 
 class SnapshotTable:
-    """Each state is a folder ``<path>/v<number>``, which counts once its marker file exists.
+    """A replacement or a merge writes a new state, and an append adds a batch to the current one.
 
-    A write that fails leaves no marker, so readers keep seeing the previous state. The marker also
-    holds the writer's note, such as the batch it applied, which is thereby recorded together with
-    the rows. There must be one writer at a time. A plain dataset at the path serves as the first state.
+    Both are folders that count once their marker file exists, so a write that fails changes nothing. A
+    state's marker holds the table's definition, the writer's note, and how far each stream had come.
+    Whatever else lies at the path serves as the first state. The writers of one process take turns;
+    streams of other processes must be stopped for a replacement or a merge.
 
     With ``keep``, the object keeps only that many of the states that it wrote itself, so that a
-    running stream doesn't fill the lake. States of earlier runs are left to a retention policy.
+    running stream doesn't fill the lake.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None, table_format: str = "parquet"):
         if keep is not None and keep < 1:
             raise ValueError("keep must be at least 1")
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = files.qualified(spark, path)
         self.keep = keep
         self.table_format = table_format
         self._own_folders: list[str] = []
+        self._lock = _lock_for(self.path, "commit")
+
+    def content(self, like: DataFrame | None = None) -> Content | None:
+        """What the path holds now; ``like`` gives the partition types of files that have no definition."""
+        found = lake.resolve(self.spark, self.path)
+        if found and found.kind is Kind.DELTA:
+            raise ValueError(f"{self.path} is a Delta table; pass table_format='delta'")
+        return found and found.defined(self.spark, self.table_format, like)
 
-    def _describe(self) -> dict[str, Any] | None:
-        version = current_state(self.spark, self.path)
-        return None if version is None else describe_state(self.spark, self.path, version)
+    def _required(self, like: DataFrame | None = None) -> Content:
+        if (found := self.content(like)) is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return found
 
     def exists(self) -> bool:
-        return current_state(self.spark, self.path) is not None or files.exists(self.spark, f"{self.path}/_SUCCESS")
+        return lake.resolve(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
-        """The current state. The frame keeps showing it after later writes, for as long as it is kept."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table at {self.path}")
-        return read_dataset(self.spark, self.path, table_format=self.table_format)
+        """The current rows. The frame keeps showing them after later writes, for as long as their state is kept."""
+        return self._required().read(self.spark)
 
     def partition_columns(self) -> list[str]:
-        """The columns by which the current state is laid out in folders."""
-        if state := self._describe():
-            return state["partition_by"]
-        if not self.exists():
-            return []
-        table = self.read()
-        in_path = re.findall(r"/([^/=]+)=[^/]*(?=/)", "".join(table.inputFiles()[:1]))
-        return [name for name in in_path if name in table.columns]
-
-    def last_note(self) -> dict[str, Any]:
-        """The note of the current state; empty for an absent table."""
-        return (self._describe() or {}).get("note", {})
+        """The columns by which the rows are laid out in folders."""
+        return list(self._required().definition.partition_by)
 
     def notes(self) -> list[dict[str, Any]]:
         """The notes of all states still kept, oldest first."""
-        numbers = files.folder_numbers(self.spark, self.path, STATE_PREFIX)
-        complete = [number for number in numbers if files.exists(self.spark, state_marker(self.path, number))]
-        return [describe_state(self.spark, self.path, number)["note"] for number in complete]
-
-    def replace(
-        self, df: DataFrame, note: Callable[[], Mapping[str, Any]] = dict, partition_by: Sequence[str] | None = None
-    ) -> None:
+        numbers = lake.state_numbers(files.names_in(self.spark, self.path))
+        states = [lake.read_state(self.spark, lake.state_folder(self.path, number)) for number in numbers]
+        return [dict(state.note) for state in states if state]
+
+    def _new_state(self, definition: Definition, write: Callable[[str], None], note: Note = dict) -> None:
+        """Have ``write`` fill the first batch of a new state, and make that state the current one."""
+        if reserved := {STATE, WRITER, BATCH} & {name.lower() for name in definition.schema.names}:
+            raise SchemaMismatch(f"A lake table can't have a column named {min(reserved)}")
+        number = max(lake.state_numbers(files.names_in(self.spark, self.path)), default=0) + 1
+        folder = lake.state_folder(self.path, number)
+        # Of two processes that chose this number, only one gets the folder.
+        files.create_text(self.spark, f"{folder}/_STARTED", "")
+        try:
+            write(f"{folder}/{WRITER}={BATCH_WRITER}/{BATCH}=0")
+        except BaseException:
+            files.remove_folder(self.spark, folder)
+            raise
+        before = lake.resolve(self.spark, self.path)
+        had_state = before is not None and before.kind is Kind.STATES
+        streams = {name: last for name, last in before.complete.items() if name != BATCH_WRITER} if had_state else {}
+        marker = json.dumps({**definition.to_json(), "streams": streams, "note": note()}, default=str)
+        files.create_text(self.spark, f"{folder}/{lake.DEFINITION_FILE}", marker)
+        _written.add(folder)
+        self._own_folders.append(folder)
+        self._update_names()
+        if had_state:
+            files.mark(self.spark, f"{before.folder}/{SUPERSEDED_FILE}")
+        if self.keep is not None and len(self._own_folders) > self.keep:
+            self._remove_own(self._own_folders.pop(0))
+
+    def _remove_own(self, folder: str) -> None:
+        if folder in _written:
+            files.remove_folder(self.spark, folder)
+            _written.remove(folder)
+
+    def _update_names(self) -> None:
+        if names := catalog.names_of(self.spark, self.path):
+            catalog.repoint(self.spark, names, self.path, self._required())
+
+    def _definition_for(self, df: DataFrame, held: Content | None, layout: Mapping[str, Any]) -> Definition:
+        given = {name: value for name, value in layout.items() if value}
+        if held is not None:
+            held.definition.require_partitioning(given.get("partition_by", ()))
+        chosen = replace(held.definition if held else Definition.of(df, self.table_format), **given)
+        if chosen.bucket_by and not chosen.buckets:
+            return replace(chosen, buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return chosen
+
+    def check(self, df: DataFrame, **layout) -> None:
+        """Raise :class:`SchemaMismatch` if the table would refuse these rows, which may be a stream."""
+        conformed(df, self._definition_for(df, self.content(df), layout).schema)
+
+    def replace(self, df: DataFrame, note: Note = dict, redefine: bool = False, **layout) -> None:
         """Make the frame the current state; ``note`` is called once its rows are written.
 
-        Without ``partition_by`` the table keeps its layout.
+        ``layout`` holds fields of a :class:`Definition`. The table keeps its columns, format and
+        partitioning, and refuses rows that don't fit them, unless it is told to ``redefine`` itself.
         """
-        layout = self.partition_columns() if partition_by is None else list(partition_by)
-        version = max(files.folder_numbers(self.spark, self.path, STATE_PREFIX), default=0) + 1
-        folder = state_folder(self.path, version)
-        df.write.format(self.table_format).partitionBy(*layout).save(folder)
-        if not files.exists(self.spark, f"{self.path}/{HAS_STATES}"):
-            files.create_text(self.spark, f"{self.path}/{HAS_STATES}", "")
-        marker = {"schema": df.schema.jsonValue(), "format": self.table_format, "partition_by": layout, "note": note()}
-        files.create_text(self.spark, state_marker(self.path, version), json.dumps(marker, default=str))
-        self._own_folders.append(folder)
-        if self.keep is not None and len(self._own_folders) > self.keep:
-            files.remove_folder(self.spark, self._own_folders.pop(0))
+        with self._lock:
+            definition = self._definition_for(df, None if redefine else self.content(df), layout)
+            rows = conformed(df, definition.schema)
+            self._new_state(definition, lambda folder: write_files(rows, folder, definition), note)
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        note: Note = dict,
+        like: DataFrame | None = None,
+        by_bucket: bool = False,
+    ) -> None:
+        """Replace the rows by what ``change`` makes of them. No batch that is appended meanwhile gets lost.
 
-    def create_if_absent(self, df: DataFrame) -> SnapshotTable:
+        ``by_bucket`` promises that the change leaves each row in the task of its bucket, so that nothing is
+        shuffled. Only a table that has outgrown its buckets twice over is then dealt into more.
+        """
+        with self._lock:
+            before = self._required(like)
+            held = read_buckets(self.spark, before) if by_bucket else before.read(self.spark)
+            definition = before.definition
+            if definition.bucket_by and (needed := bucket_count(held)) > 2 * definition.buckets:
+                definition = replace(definition, buckets=needed)
+            rows = conformed(change(held), definition.schema)
+
+            def write(folder: str) -> None:
+                write_files(rows, folder, definition, in_buckets=by_bucket and definition == before.definition)
+                now = lake.resolve(self.spark, self.path)
+                if (now.folder, now.complete) != (before.folder, before.complete):
+                    raise ConcurrentChange(f"{self.path} changed while it was being rewritten; try again")
+
+            self._new_state(definition, write, note)
+
+    def _state(self, like: DataFrame | None = None, **layout) -> Content:
+        """The current state. An absent table gets an empty one, and any other dataset is copied into its first."""
+        with self._lock:
+            found = self._required() if like is None else self.content(like)
+            if found is None:
+                self._new_state(self._definition_for(like, None, layout), lambda folder: None)
+            elif found.kind is not Kind.STATES:
+                self.rewrite(lambda rows: rows, like=like)
+            else:
+                return found
+            return self._required()
+
+    def append(self, df: DataFrame, stream: str = BATCH_WRITER, number: int | None = None, **layout) -> bool:
+        """Add rows that fit the table, creating it with ``layout`` if it is absent; return whether they were added.
+
+        A ``stream`` names itself and counts its batches upwards. A ``number`` that it has appended before is
+        skipped, even if the table has been merged or replaced since. Streams write side by side.
+        """
+        with _lock_for(self.path, stream):
+            while True:
+                state = self._state(df, **layout)
+                state.definition.require_partitioning(layout.get("partition_by", ()))
+                rows, last = conformed(df, state.definition.schema), state.complete.get(stream, -1)
+                batch = last + 1 if number is None else number
+                if batch <= last:
+                    self._update_names()
+                    return False
+                write_files(rows, f"{state.folder}/{WRITER}={stream}/{BATCH}={batch}", state.definition)
+                with self._lock:
+                    # If a new state came meanwhile, it lacks these rows, and they are written again.
+                    if self._required().folder == state.folder:
+                        files.mark(self.spark, f"{state.folder}/{lake.COMPLETE_FOLDER}/{stream}={batch}")
+                        self._update_names()
+                        return True
+
+    def create_if_absent(self, df: DataFrame, **layout) -> SnapshotTable:
         """Make the frame the first state unless the table has one."""
         if not self.exists():
-            self.replace(df)
+            self.replace(df, **layout)
         return self
+
+    def share(self, name: str, database: str = "default", location: str | None = None) -> str:
+        """Let plain Spark SQL read the table as ``database.name``, and return that name quoted.
+
+        The name is a view on an external table, so no row is copied. Every later write moves it on. As with
+        any table of files, a session that has read it before sees the change after ``REFRESH TABLE``.
+        """
+        with self._lock:
+            return catalog.add_name(self.spark, self.path, self._state(), name, database, location)
+
+    def stale_paths(self) -> list[str]:
+        """Where superseded rows lie: in earlier states, and in the files of a dataset that served as the first."""
+        names, current = lake.data_names(files.names_in(self.spark, self.path)), self._required()
+        if current.kind is not Kind.STATES:
+            return []
+        # A state beyond the current one may be in the making.
+        [first_kept] = lake.state_numbers([current.folder.rpartition("/")[2]])
+        kept = {f"{STATE}={number}" for number in lake.state_numbers(names) if number >= first_kept}
+        return [f"{self.path}/{name}" for name in sorted(set(names) - kept)]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded states that this process wrote, and return the :meth:`stale_paths` that are left.
+
+        The library never removes what an earlier run or another program wrote, so the table's owner must
+        remove those. A frame that still reads a removed state fails.
+        """
+        with self._lock:
+            self._update_names()
+            for path in self.stale_paths():
+                self._remove_own(path)
+            return self.stale_paths()

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakeward.schemas import RESPONSES, TABLES
 from lakeward.sources import broker, csv_files, rest
-from lakeward.sources.database import Database, read_database
+from lakeward.sources.database import read_database
+from lakeward.sources.jdbc import Database
 from lakeward.sources.lake import read_dataset
 from lakeward.sources.synthetic import generate_records
 from lakeward.sources.tables import table_path

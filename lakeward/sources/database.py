@@ -1,101 +1,29 @@
-"""Relational tables over JDBC, read in parallel by ranges of an integer column."""
+"""Relational tables over JDBC, read by several connections at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
-FETCH_ROWS = 10_000
-RANGES_PER_QUERY = 32
-MAX_REFINEMENTS = 64
-
-
-@dataclass(frozen=True)
-class Database:
-    """A JDBC address with its connection properties, such as ``user`` and ``password``."""
-
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def quote(self, spark: SparkSession, name: str) -> str:
-        """A column name as this database's SQL writes it."""
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
-
-    @contextmanager
-    def transaction(self, spark: SparkSession) -> Iterator[Statement]:
-        """Run control statements that take effect together or not at all."""
-        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
-        options = jdbc.JDBCOptions(self.url, "unused", settings)
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            try:
-                yield Statement(connection.createStatement())
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-        finally:
-            connection.close()
-
-
-class Statement:
-    """SQL that changes rows inside the database, or asks it for a few numbers."""
-
-    def __init__(self, statement):
-        self._statement = statement
+from lakeward.sources.jdbc import Database
+from lakeward.sources.key_ranges import CUTTERS, even_parts
 
-    def execute(self, sql: str) -> int:
-        """Run a statement and return the number of rows it changed."""
-        return self._statement.executeLargeUpdate(sql)
-
-    def integers(self, sql: str) -> list[tuple[int | None, ...]]:
-        """The rows of a short result whose columns are all integers."""
-        result = self._statement.executeQuery(sql)
-        columns = range(1, result.getMetaData().getColumnCount() + 1)
-        rows = []
-        while result.next():
-            texts = [result.getString(index) for index in columns]
-            rows.append(tuple(None if text is None else int(text) for text in texts))
-        result.close()
-        return rows
-
-
-def _split_points(statement: Statement, table: str, key: str, where: str, partitions: int) -> list[int]:
-    """Values of the key that cut the rows into about equal parts.
+FETCH_ROWS = 10_000
+# However large the cluster, a database gets no more connections than this unless the caller asks.
+MAX_CONNECTIONS = 64
 
-    Even steps from the least to the greatest value would give one reader nearly everything when
-    ids are clustered. So the fullest range is counted again in finer ones, until none is large.
-    """
-    summary = f"SELECT MIN({key}), MAX({key}), COUNT({key})"
-    ranges = [row for row in statement.integers(f"{summary} FROM {table} WHERE {where}") if row[2]]
-    share = sum(rows for _, _, rows in ranges) / partitions
-    for _ in range(MAX_REFINEMENTS):
-        large = [(low, high, rows) for low, high, rows in ranges if low < high and rows > share]
-        if not large:
-            break
-        low, high, _ = fullest = max(large, key=lambda found: found[2])
-        step = (high - low) // RANGES_PER_QUERY + 1
-        cases = " ".join(f"WHEN {key} <= {end} THEN {no}" for no, end in enumerate(range(low + step - 1, high, step)))
-        numbered = (
-            f"SELECT {key}, CASE {cases} ELSE -1 END AS range_no FROM {table} "
-            f"WHERE {where} AND {key} >= {low} AND {key} <= {high}"
-        )
-        ranges.remove(fullest)
-        ranges += statement.integers(f"{summary} FROM ({numbered}) numbered GROUP BY range_no")
 
-    points, rows_before = [], 0
-    for low, _, rows in sorted(ranges):
-        if rows_before >= share * (len(points) + 1):
-            points.append(low)
-        rows_before += rows
-    return points
+def _conditions(
+    spark: SparkSession, database: Database, table: str, where: str, split_by: str | None, partitions: int
+) -> list[str]:
+    with database.transaction(spark) as statement:
+        types = {name: code for name, code in statement.column_types(table).items() if code in CUTTERS}
+        chosen = [name for name in types if split_by is not None and name.lower() == split_by.lower()]
+        if split_by is not None and not chosen:
+            raise ValueError(f"{table} can be split by {list(types)}, not by {split_by!r}")
+        by_type = sorted(types, key=lambda name: list(CUTTERS.values()).index(CUTTERS[types[name]]))
+        names = dict.fromkeys([*chosen, *statement.indexed_columns(table), *by_type])
+        columns = [(database.quote(spark, name), CUTTERS[types[name]]) for name in names if name in types]
+        return even_parts(statement, table, where, columns, partitions)
 
 
 def read_database(
@@ -108,26 +36,17 @@ def read_database(
 ) -> DataFrame:
     """A table, or a subquery in parentheses with an alias.
 
-    Without ``split_by``, an integer column, one connection reads everything. With it, up to
-    ``partitions`` connections read disjoint ranges that cover every value, null included.
-    ``after`` asks the database only for rows whose ``split_by`` is greater.
+    Up to ``partitions`` connections, by default one per core, read disjoint ranges that cover every value,
+    null included. The ranges are those of ``split_by``, or else of the primary key, an indexed column, or
+    any number, date, time or text. Where one value fills more than a range, the next of these divides it.
+
+    Connections share no snapshot, so a row whose dividing value changes meanwhile can be missed or read
+    twice; ``partitions=1`` avoids that. ``after`` asks only for rows whose integer ``split_by`` is greater.
     """
+    if after is not None and split_by is None:
+        raise ValueError("after needs a split_by column")
+    where = "1 = 1" if after is None else f"{database.quote(spark, split_by)} > {int(after)}"
+    partitions = partitions or min(spark.sparkContext.defaultParallelism, MAX_CONNECTIONS)
+    conditions = [where] if partitions == 1 else _conditions(spark, database, table, where, split_by, partitions)
     properties = {"fetchsize": str(FETCH_ROWS), **database.properties}
-    if split_by is None:
-        if after is not None:
-            raise ValueError("after needs a split_by column")
-        return spark.read.jdbc(database.url, table, properties=properties)
-
-    key = database.quote(spark, split_by)
-    where = "1 = 1" if after is None else f"{key} > {int(after)}"
-    with database.transaction(spark) as statement:
-        points = _split_points(statement, table, key, where, partitions or spark.sparkContext.defaultParallelism)
-    predicates = [where]
-    if points:
-        ranges = [
-            f"({key} < {points[0]} OR {key} IS NULL)",
-            *[f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(points)],
-            f"{key} >= {points[-1]}",
-        ]
-        predicates = [f"{where} AND {bounds}" for bounds in ranges]
-    return spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
+    return spark.read.jdbc(database.url, table, predicates=conditions, properties=properties)

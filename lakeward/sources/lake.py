@@ -1,39 +1,202 @@
-"""Reading the current content of a lake dataset by its path, whichever writer made it."""
+"""Reading the current rows of a lake path, whichever writer made it.
+
+:func:`resolve` is the one place that tells the kinds of folder apart. Readers and writers both ask it.
+"""
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from enum import Enum
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeward import files
-from lakeward.frames import as_struct, column, local_frame
-
-# A dataset with this file is kept in states: folders ``v<number>``, each of which counts once it has a marker.
-HAS_STATES = "_STATES"
-STATE_PREFIX = "v"
+from lakeward.definitions import Definition
+from lakeward.frames import as_struct, column, local_frame, quoted, sql_text
 
+# A table's rows lie in <path>/lake_state=<number>/lake_writer=<name>/lake_batch=<number>/<its own partitions>.
+STATE, WRITER, BATCH = "lake_state", "lake_writer", "lake_batch"
+# The writer of all rows that no stream appended. Its batch 0 holds those that a state began with.
+BATCH_WRITER = "batch"
+DEFINITION_FILE = "_definition.json"
+# A file <name>=<number> in this folder says that the batch of that number was written to its end.
+COMPLETE_FOLDER = "_complete"
+# A dataset of numbered batches names the stream that owns it in this file.
+OWNER_FILE = "_WRITER"
 
-def state_folder(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{STATE_PREFIX}{version:08d}"
+_RANK = "lake_rank"
 
 
-def state_marker(path: str, version: int) -> str:
-    return f"{state_folder(path, version)}/_snapshot.json"
+class Kind(Enum):
+    FILES = "plain files, perhaps in partition folders"
+    BATCHES = "numbered batches"
+    SINK_LOG = "the files that Spark's streaming file sink has logged"
+    STATES = "a table that is kept in states"
+    DELTA = "a Delta table"
 
 
-def describe_state(spark: SparkSession, path: str, version: int) -> dict[str, Any]:
-    return json.loads(files.read_text(spark, state_marker(path, version)))
+@dataclass(frozen=True)
+class Content:
+    """What a path held at one moment.
 
+    ``folder`` holds the current files, in the ``parts`` named or else everywhere. ``complete`` has the last
+    whole batch of each writer, and for a state also of the streams whose rows it began with.
+    A dataset that another program wrote has no ``definition``.
+    """
 
-def current_state(spark: SparkSession, path: str) -> int | None:
-    """The number of the newest complete state, or None for a plain or absent dataset."""
-    if files.is_file(spark, path) or not files.exists(spark, f"{path}/{HAS_STATES}"):
+    kind: Kind
+    folder: str
+    definition: Definition | None = None
+    complete: Mapping[str, int] = field(default_factory=dict)
+    note: Mapping[str, Any] = field(default_factory=dict)
+    parts: Sequence[str] = ()
+    has_appends: bool = False
+
+    def file_schema(self) -> StructType:
+        """The defined columns, followed by those of the folders that say who wrote a row."""
+        schema = StructType([*self.definition.schema])
+        return schema.add(WRITER, "string").add(BATCH, "long") if self.kind is Kind.STATES else schema
+
+    def _is_complete(self) -> str:
+        """A condition on folder names, so the files of a half-written batch are never opened."""
+        lasts = sorted(self.complete.items())
+        if self.kind is Kind.STATES:
+            return " OR ".join(f"({WRITER} = {sql_text(name)} AND {BATCH} <= {last})" for name, last in lasts)
+        if self.kind is Kind.BATCHES:
+            return " AND ".join(f"{quoted(name)} <= {last}" for name, last in lasts) or "false"
+        return "true"
+
+    def _version_rank(self) -> str | None:
+        if not (self.has_appends and self.definition.newest_per):
+            return None
+        key, version = ", ".join(map(quoted, self.definition.newest_per)), quoted(self.definition.version)
+        return f"row_number() OVER (PARTITION BY {key} ORDER BY {version} DESC) AS {_RANK}"
+
+    def current_rows(self, scan: DataFrame) -> DataFrame:
+        """The rows that count, out of a scan of all files in the folder."""
+        rows = scan.where(self._is_complete()) if self.kind in (Kind.STATES, Kind.BATCHES) else scan
+        if rank := self._version_rank():
+            rows = rows.selectExpr("*", rank).where(f"{_RANK} = 1")
+        return rows.selectExpr(*map(quoted, self.definition.schema.names))
+
+    def current_rows_sql(self, scan: str) -> str:
+        """The same as a query on the table of that name."""
+        rows = f"{scan} WHERE {self._is_complete()}"
+        if rank := self._version_rank():
+            rows = f"(SELECT *, {rank} FROM {rows}) WHERE {_RANK} = 1"
+        return f"SELECT {', '.join(map(quoted, self.definition.schema.names))} FROM {rows}"
+
+    def _scan(self, spark: SparkSession, table_format: str, schema: StructType | None = None) -> DataFrame:
+        if self.kind is Kind.DELTA or table_format == "delta":
+            return spark.read.format("delta").load(self.folder)
+        if self.parts:
+            return spark.read.load(list(self.parts), table_format, schema, basePath=self.folder)
+        return spark.read.load(self.folder, table_format, schema)
+
+    def read(self, spark: SparkSession, table_format: str = "parquet") -> DataFrame:
+        """The rows. The frame keeps showing them after later writes, for as long as their files are kept."""
+        if self.definition is None:
+            return self._scan(spark, table_format)
+        return self.current_rows(self._scan(spark, self.definition.table_format, self.file_schema()))
+
+    def defined(self, spark: SparkSession, table_format: str = "parquet", like: DataFrame | None = None) -> Content:
+        """With a definition, which is worked out from the files if none was stored.
+
+        Folder names have no type, and a guess would turn '007' into 7. So a partition column takes
+        its type from the frame ``like``, and is text if that lacks it.
+        """
+        if self.definition is not None:
+            return self
+        scan = self._scan(spark, table_format)
+        levels = unquote("".join(scan.inputFiles()[:1])).rpartition("/")[0]
+        above = files.qualified(spark, self.folder).count("=")
+        named = [unquote(name) for name in re.findall(r"([^/=]*)=", levels)[above:]]
+        offered = {column.name.lower(): column.dataType for column in (() if like is None else like.schema)}
+        types = {name: offered.get(name.lower(), StringType()) for name in named if name in scan.columns}
+        schema = StructType([StructField(held.name, types.get(held.name, held.dataType)) for held in scan.schema])
+        return replace(self, definition=Definition(schema, table_format, list(types)))
+
+
+def state_folder(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/{STATE}={number}"
+
+
+def state_numbers(names: Iterable[str]) -> list[int]:
+    """The numbers of the states among a folder's names, complete or not, ascending."""
+    return sorted(int(name.partition("=")[2]) for name in names if re.fullmatch(rf"{STATE}=\d+", name))
+
+
+def data_names(names: Iterable[str]) -> list[str]:
+    """The names that Spark's readers don't pass over."""
+    return [name for name in names if not name.startswith(".") and ("=" in name or not name.startswith("_"))]
+
+
+def last_batches(spark: SparkSession, folder: str) -> dict[str, int]:
+    """For each name under which batches were marked complete in a folder, the greatest number."""
+    lasts: dict[str, int] = {}
+    for marker in data_names(files.names_in(spark, f"{folder}/{COMPLETE_FOLDER}")):
+        name, _, number = marker.rpartition("=")
+        lasts[name] = max(int(number), lasts.get(name, 0))
+    return lasts
+
+
+def read_state(spark: SparkSession, folder: str) -> Content | None:
+    """A state of a table, or None if its writer didn't finish."""
+    if not files.exists(spark, f"{folder}/{DEFINITION_FILE}"):
+        return None
+    stored, appended = json.loads(files.read_text(spark, f"{folder}/{DEFINITION_FILE}")), last_batches(spark, folder)
+    complete, note = {BATCH_WRITER: 0, **stored.pop("streams"), **appended}, stored.pop("note")
+    return Content(Kind.STATES, folder, Definition.from_json(stored), complete, note, has_appends=bool(appended))
+
+
+def resolve(spark: SparkSession, path: str) -> Content | None:
+    """What a folder holds now, or None if no write to it has ever completed."""
+    path = path.rstrip("/")
+    names = files.names_in(spark, path)
+    states = state_numbers(names)
+    for number in reversed(states):
+        if state := read_state(spark, state_folder(path, number)):
+            return state
+
+    definition = None
+    if DEFINITION_FILE in names:
+        stored = json.loads(files.read_text(spark, f"{path}/{DEFINITION_FILE}"))
+        if "streams" in stored:
+            return read_state(spark, path)
+        definition = Definition.from_json(stored)
+    data = [f"{path}/{name}" for name in data_names(names) if not name.startswith(f"{STATE}=")]
+    if "_delta_log" in names:
+        return Content(Kind.DELTA, path)
+    if not data and definition is None:
         return None
-    newest_first = reversed(files.folder_numbers(spark, path, STATE_PREFIX))
-    return next((number for number in newest_first if files.exists(spark, state_marker(path, number))), None)
+    if "_spark_metadata" in names:
+        return Content(Kind.SINK_LOG, path, definition)
+    # A first state that isn't finished must not be taken for a partition.
+    parts = data if states else ()
+    if OWNER_FILE in names:
+        return Content(Kind.BATCHES, path, definition, last_batches(spark, path), parts=parts)
+    return Content(Kind.FILES, path, definition, parts=parts)
+
+
+def _read(spark: SparkSession, content: Content, schema: StructType | str | None, table_format: str) -> DataFrame:
+    if schema is None:
+        return content.read(spark, table_format)
+    asked = as_struct(schema)
+    if content.definition is None:
+        return replace(content, definition=Definition(asked, table_format)).read(spark)
+    rows = content.read(spark)
+    if rows.schema.simpleString() == asked.simpleString():
+        return rows
+    held = {name.lower() for name in rows.columns}
+    values = {name: column(name) if name.lower() in held else F.lit(None) for name in asked.names}
+    return rows.select(*[values[wanted.name].cast(wanted.dataType).alias(wanted.name) for wanted in asked.toNullable()])
 
 
 def read_dataset(
@@ -42,30 +205,17 @@ def read_dataset(
     schema: StructType | str | None = None,
     table_format: str = "parquet",
 ) -> DataFrame:
-    """A dataset, with the columns of ``schema`` in its order if one is given.
+    """The current rows at a path, with the columns of ``schema`` in its order if one is given.
 
-    A table that is kept in states knows its own format and schema. Give the schema for a plain
-    partitioned dataset: otherwise Spark guesses the types of the folder names, and the branch '007'
-    comes back as the number 7.
+    Whatever this library wrote knows its own format and schema, and never shows part of a batch. Give the
+    schema for a partitioned dataset of another program: Spark would guess the types of its folder names.
     """
-    version = current_state(spark, path)
-    if version is not None:
-        state = describe_state(spark, path, version)
-        path, table_format = state_folder(path, version), state["format"]
-        schema = StructType.fromJson(state["schema"]) if schema is None else schema
-    reader = spark.read.format(table_format)
-    if schema is None:
-        return reader.load(path)
-    struct = as_struct(schema)
-    if table_format != "delta":
-        reader = reader.schema(struct)
-    return reader.load(path).select(*map(column, struct.names))
+    return _read(spark, resolve(spark, path) or Content(Kind.FILES, path), schema, table_format)
 
 
 def read_if_present(
     spark: SparkSession, path: str, schema: StructType | str, table_format: str = "parquet"
 ) -> DataFrame:
-    """As :func:`read_dataset`, but without rows if nothing was ever written to the path."""
-    if files.exists(spark, path):
-        return read_dataset(spark, path, schema, table_format)
-    return local_frame(spark, [], schema)
+    """As :func:`read_dataset` for a folder, but without rows if nothing was ever written to it."""
+    content = resolve(spark, path)
+    return local_frame(spark, [], schema) if content is None else _read(spark, content, schema, table_format)

@@ -1,4 +1,4 @@
-"""The input tables of the jobs: ``<data_dir>/<name>.parquet``, each a file or a folder."""
+"""The input tables of the jobs: ``<data_dir>/<name>.parquet``, each a file, a folder or a lake table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeward import files
 from lakeward.frames import as_struct
 from lakeward.schemas import TABLES
+from lakeward.sources.lake import read_dataset
 
 # A cluster that scales on demand has few cores when a stream starts.
 MIN_BATCH_GIGABYTES = 64
@@ -20,11 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by its declared schema, or by that of its files if none is declared."""
-    path = table_path(data_dir, name)
-    if name not in TABLES:
-        return spark.read.parquet(path)
-    schema = as_struct(TABLES[name])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return read_dataset(spark, table_path(data_dir, name), TABLES.get(name))
 
 
 def stream_files(

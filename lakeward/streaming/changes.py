@@ -1,4 +1,4 @@
-"""Streams whose rows depend on earlier ones: deduplication, current state and upserts.
+"""Streams whose rows depend on earlier ones: deduplication and upserts.
 
 Copies and changes may come arbitrarily late, so no watermark could bound a state store. The lake
 is the memory instead: it grows cheaply, and a micro-batch is pre-aggregated before any shuffle,
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeward.frames import cached, local_frame
+from lakeward.definitions import bucket_count
+from lakeward.frames import cached
 from lakeward.functions.text import parse_day
-from lakeward.functions.times import utc_day
 from lakeward.operators.merge import merge_into
 from lakeward.operators.skew import latest_per_key
 from lakeward.schemas import RECORD_TOPIC
@@ -24,16 +24,10 @@ from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.broker import records_of
 from lakeward.sources.configured import SourceConfig, open_topic
 from lakeward.sources.tables import read_table, stream_table
+from lakeward.streaming.progress import job_log
 from lakeward.streaming.sinks import KEPT_STATES, drain, each_batch, run
 from lakeward.workspace import lake_folder, materialized
 
-POSITION = ("partition_no", "msg_offset")
-MESSAGE_ORDER = ("msg_ts", *POSITION)
-ACCOUNT_FIELDS = ("value", "category", "is_active")
-ACCOUNT_STATE = (
-    "id string, value double, category string, is_active boolean, msg_ts timestamp, "
-    "partition_no int, msg_offset bigint, messages bigint"
-)
 PERSON_FIELDS = ("email", "branch", "salary", "is_active")
 PERSON_VERSION = ("updated_at", "update_id")
 # Rows without a valid day are spread over this many parts, so that no part holds them all.
@@ -66,31 +60,6 @@ def to_distinct_records(records: DataFrame, dataset: PartedBatches, progress_dir
     return each_batch(records, progress_dir, append)
 
 
-def to_account_states(messages: DataFrame, table: SnapshotTable, progress_dir: str) -> DataStreamWriter:
-    """Keep each account's latest record and its number of messages, redeliveries counting once.
-
-    Without saved progress, the table is rebuilt from the stream alone. A journal beside the progress
-    remembers the position of each message, and nothing of its content.
-    """
-    records = records_of(messages, *MESSAGE_ORDER).where(F.isnotnull("id")).drop("ts")
-    journal = PartedBatches(messages.sparkSession, f"{progress_dir}/journal")
-
-    def fold(batch: DataFrame, number: int) -> None:
-        if number and table.last_note().get("batch_id") == number:
-            return
-        with cached(_with_part(batch, utc_day(F.col("msg_ts")), POSITION)) as rows:
-            new = unseen(rows, journal, number, POSITION)
-            journal.write(new.select(*POSITION, "part"), number)
-            states = new.drop("part").withColumn("messages", F.lit(1))
-            if number:
-                states = states.unionByName(table.read())
-            latest = F.max_by(F.struct(*ACCOUNT_FIELDS, *MESSAGE_ORDER), F.struct(*MESSAGE_ORDER))
-            folded = states.groupBy("id").agg(latest.alias("latest"), F.sum("messages").alias("messages"))
-            table.replace(folded.select("id", "latest.*", "messages"), lambda: {"batch_id": number})
-
-    return each_batch(records, progress_dir, fold)
-
-
 def to_newest_versions(
     changes: DataFrame,
     table: SnapshotTable,
@@ -124,33 +93,18 @@ def stream_deduplicate(
     lake = lake_folder(spark, lake_dir)
     records = records_of(open_topic(spark, data_dir, RECORD_TOPIC, source))
     dataset = PartedBatches(spark, f"{lake}/distinct_records")
-    run(to_distinct_records(records, dataset, f"{lake}/progress/distinct_records"), keep_running)
+    log = job_log(spark, data_dir, lake, "stream_deduplicate", keep_running)
+    run(to_distinct_records(records, dataset, f"{lake}/progress/distinct_records"), keep_running, log)
     return dataset.read(records.schema).drop("batch_id")
 
 
-def kappa_replay(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    progress_dir: str | None = None,
-    source: SourceConfig | str | None = None,
-    keep_running: bool = False,
-) -> DataFrame:
-    """Build each account's current state from the topic alone; a new ``progress_dir`` replays it."""
-    lake = lake_folder(spark, lake_dir)
-    table = SnapshotTable(spark, f"{lake}/account_states", KEPT_STATES)
-    messages = open_topic(spark, data_dir, RECORD_TOPIC, source)
-    run(to_account_states(messages, table, f"{progress_dir or f'{lake}/progress'}/account_states"), keep_running)
-    states = table.read() if table.exists() else local_frame(spark, [], ACCOUNT_STATE)
-    return states.select("id", *ACCOUNT_FIELDS, "msg_ts", "messages")
-
-
 def stream_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep people current from the stream of updates; a late change never overwrites a newer one."""
     lake = lake_folder(spark, lake_dir)
     originals = read_table(spark, data_dir, "people").withColumn("update_id", F.lit(None).cast("bigint"))
     table = SnapshotTable(spark, f"{lake}/people_newest", KEPT_STATES)
-    table.create_if_absent(originals.select("person_id", *PERSON_FIELDS, *PERSON_VERSION))
+    first = originals.select("person_id", *PERSON_FIELDS, *PERSON_VERSION)
+    table.create_if_absent(first, bucket_by=["person_id"], buckets=bucket_count(first))
     quarantine = BatchedDataset(spark, f"{lake}/updates_without_key")
     updates = stream_table(spark, data_dir, "people_updates")
     drain(to_newest_versions(updates, table, "person_id", PERSON_VERSION, quarantine, f"{lake}/progress/people_newest"))

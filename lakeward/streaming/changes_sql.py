@@ -4,13 +4,6 @@ from lakeward.plans.shared_sql import RECORDS
 
 DISTINCT_RECORDS = f"WITH {RECORDS} SELECT DISTINCT id, ts, value, category, is_active FROM records"
 
-ACCOUNT_STATES = f"""
-WITH {RECORDS}
-SELECT id, value, category, is_active, msg_ts, count(*) OVER (PARTITION BY id) AS messages
-FROM (SELECT DISTINCT * FROM records WHERE id IS NOT NULL)
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_ts DESC, partition_no DESC, msg_offset DESC) = 1
-"""
-
 NEWEST_PEOPLE = """
 SELECT person_id, email, branch, salary, is_active, updated_at, update_id
 FROM (SELECT * FROM people_updates UNION ALL BY NAME SELECT * FROM people) WHERE person_id IS NOT NULL

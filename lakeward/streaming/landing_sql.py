@@ -11,14 +11,14 @@ _SEQUENCE = (
 )
 
 
-def _repaired(data: str) -> str:
+def repaired_text(data: str) -> str:
     sequences = f"regexp_extract_all(hex({data}), '{_SEQUENCE}')"
     characters = f"list_transform({sequences}, lambda piece: coalesce(try(decode(unhex(piece))), chr(65533)))"
     return f"coalesce(try(decode({data})), array_to_string({characters}, ''))"
 
 
 DECODED_MESSAGES = f"""
-SELECT * REPLACE ({_repaired("msg_key")} AS msg_key, {_repaired("msg_value")} AS msg_value)
+SELECT * REPLACE ({repaired_text("msg_key")} AS msg_key, {repaired_text("msg_value")} AS msg_value)
 FROM broker_messages WHERE topic = '{RECORD_TOPIC}'
 """
 
@@ -57,3 +57,19 @@ SELECT partition_no, msg_offset, msg_ts, {token("msg_key")} AS account_token,
        person_id IS NOT NULL AS known_person, branch, is_active
 FROM broker_messages LEFT JOIN accounts ON account = msg_key WHERE topic = '{RECORD_TOPIC}'
 """
+
+
+def counts_and_alerts(batch_id: str) -> str:
+    """A measured landing's report without its durations, given SQL for the batch in which a message arrives."""
+    return f"""
+SELECT *, list_filter([CASE WHEN null_values > 5 THEN 'null_values above' END,
+                       CASE WHEN row_count < 3000 THEN 'row_count below' END], lambda a: a IS NOT NULL) AS alerts
+FROM (
+    SELECT {batch_id} AS batch_id, count(*) AS row_count, count(*) - count(msg_key) AS null_keys,
+           count(*) - count(msg_value) AS null_values
+    FROM broker_messages WHERE topic = '{RECORD_TOPIC}' GROUP BY ALL
+)
+"""
+
+
+COUNTS_AND_ALERTS_OF_ONE_BATCH = counts_and_alerts("CAST(0 AS BIGINT)")

@@ -1,83 +1,113 @@
 """Destinations for streams.
 
 Each function returns a writer that is ready to start. :func:`drain` runs it over what has arrived;
-``writer.start()`` keeps it running. A progress folder belongs to one query and its output: start
-with both new, or resume with both.
+``writer.start()`` keeps it running. A progress folder belongs to one query: with a new one, the
+query reads its source from the start again.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lakeward import files
 from lakeward.frames import local_frame, union_all
+from lakeward.sinks.batches import pass_over, running_stream
 from lakeward.sinks.database import append_once
+from lakeward.sinks.lake import table_exists
 from lakeward.sinks.snapshots import SnapshotTable
-from lakeward.sources.database import Database
-from lakeward.sources.lake import read_if_present
+from lakeward.sources.jdbc import Database
+from lakeward.sources.lake import read_dataset
+from lakeward.streaming.progress import BatchHandler, running
 
 PREVIEW_ROWS = 20
-POLL_SECONDS = 1
 # A table that a stream keeps current holds this many states, so that readers can finish on theirs.
 KEPT_STATES = 10
 
 
-def drain(writer: DataStreamWriter) -> Counter[str]:
-    """Process everything that has arrived, then stop. Errors of the query are raised.
+def run(
+    writer: DataStreamWriter,
+    keep_running: bool = False,
+    log: BatchHandler | None = None,
+    settings: Mapping[str, str] = MappingProxyType({}),
+) -> Counter[str]:
+    """Process what has arrived, or with ``keep_running`` go on until the query fails or is stopped.
 
-    Returns the counts that the stream observes, totalled over this run's micro-batches.
+    Each finished micro-batch is reported to ``log``. Errors of the query are raised. Returns the counts
+    that the stream observes, totalled over this run. ``settings`` are as for :func:`running`.
     """
-    query = writer.trigger(availableNow=True).start()
-    observed = {}
-    try:
-        finished = False
-        while not finished:
-            finished = query.awaitTermination(POLL_SECONDS)
-            # A query remembers only its latest micro-batches, so they are read as it runs.
-            observed.update({batch.batchId: batch.observedMetrics for batch in query.recentProgress})
-    finally:
-        query.stop()
     totals = Counter()
-    for batch in observed.values():
-        for counts in batch.values():
-            totals.update(counts.asDict())
+
+    def on_batch(progress: StreamingQueryProgress) -> None:
+        for observed in progress.observedMetrics.values():
+            totals.update({name: count for name, count in observed.asDict().items() if isinstance(count, int)})
+        if log is not None:
+            log(progress)
+
+    with running(writer if keep_running else writer.trigger(availableNow=True), on_batch, settings) as stream:
+        stream.query.awaitTermination()
     return totals
 
 
-def run(writer: DataStreamWriter, keep_running: bool = False) -> None:
-    """Process what has arrived, or with ``keep_running`` go on until the query fails or is stopped."""
-    if not keep_running:
-        drain(writer)
-        return
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def drain(writer: DataStreamWriter) -> Counter[str]:
+    """Process everything that has arrived, then stop, as :func:`run` does by default."""
+    return run(writer)
+
+
+def append_batch(table: SnapshotTable, batch: DataFrame, number: int, **layout) -> None:
+    """Add the running stream's micro-batch to a table, unless an earlier attempt did."""
+    if not table.append(batch, running_stream(table.spark), number, **layout):
+        pass_over(batch)
 
 
 def to_lake(
-    stream: DataFrame, path: str, progress_dir: str, output_mode: str = "append", table_format: str = "parquet"
+    stream: DataFrame,
+    path: str,
+    progress_dir: str,
+    output_mode: str = "append",
+    table_format: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> DataStreamWriter:
-    """Write to a lake dataset, exactly once across restarts.
+    """Append to the lake table at a path, exactly once across restarts, or in 'complete' mode replace it.
 
-    Parquet can only append; :func:`to_table` keeps the complete result of an aggregation.
+    The table is an ordinary one. It may exist already, take other streams, batch writes and merges, and be
+    read meanwhile. A stream that doesn't fit it is refused here, before any message is marked as read.
     """
-    writer = stream.writeStream.format(table_format).outputMode(output_mode)
-    return writer.options(path=path, checkpointLocation=progress_dir)
+    if table_format == "delta":
+        writer = stream.writeStream.format("delta").outputMode(output_mode).partitionBy(*partition_by)
+        return writer.options(path=path, checkpointLocation=progress_dir)
+    if output_mode not in ("append", "complete"):
+        raise ValueError(f"A lake table takes the output modes 'append' and 'complete', not {output_mode!r}")
+    table = SnapshotTable(stream.sparkSession, path, KEPT_STATES, table_format)
+    table.check(stream, partition_by=partition_by)
+
+    def write(batch: DataFrame, number: int) -> None:
+        if output_mode == "append":
+            append_batch(table, batch, number, partition_by=partition_by)
+        else:
+            table.replace(batch, partition_by=partition_by)
+
+    return each_batch(stream, progress_dir, write, output_mode)
 
 
 def land(
-    stream: DataFrame, path: str, progress_dir: str, table_format: str = "parquet", keep_running: bool = False
+    stream: DataFrame,
+    path: str,
+    progress_dir: str,
+    table_format: str = "parquet",
+    keep_running: bool = False,
+    log: BatchHandler | None = None,
 ) -> DataFrame:
-    """Append what arrives to a lake dataset, and return the whole dataset."""
-    run(to_lake(stream, path, progress_dir, table_format=table_format), keep_running)
-    return read_if_present(stream.sparkSession, path, stream.schema, table_format)
+    """Append what arrives to a lake table, and return the whole table."""
+    spark = stream.sparkSession
+    run(to_lake(stream, path, progress_dir, table_format=table_format), keep_running, log)
+    return read_dataset(spark, path) if table_exists(spark, path) else local_frame(spark, [], stream.schema)
 
 
 def each_batch(
@@ -106,17 +136,23 @@ def maintain(
     progress_dir: str,
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
     keep_running: bool = False,
+    log: BatchHandler | None = None,
 ) -> DataFrame:
     """Bring the table at ``path`` up to date with what arrives, and return it."""
     spark = totals.sparkSession
     table = SnapshotTable(spark, path, KEPT_STATES)
-    run(to_table(totals, table, progress_dir, finish), keep_running)
+    run(to_table(totals, table, progress_dir, finish), keep_running, log)
     return table.read() if table.exists() else finish(local_frame(spark, [], totals.schema))
 
 
 def to_database(stream: DataFrame, database: Database, table: str, progress_dir: str) -> DataStreamWriter:
     """Append to a relational table, exactly once across restarts."""
-    return each_batch(stream, progress_dir, lambda batch, number: append_once(batch, database, table, number))
+
+    def append(batch: DataFrame, number: int) -> None:
+        if not append_once(batch, database, table, number):
+            pass_over(batch)
+
+    return each_batch(stream, progress_dir, append)
 
 
 def to_console(stream: DataFrame, rows: int = PREVIEW_ROWS) -> DataStreamWriter:

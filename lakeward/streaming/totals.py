@@ -17,6 +17,7 @@ from lakeward.sinks.batches import PartedBatches
 from lakeward.sources.broker import with_payload
 from lakeward.sources.configured import SourceConfig, open_topic
 from lakeward.sources.tables import read_table, stream_table
+from lakeward.streaming.progress import job_log
 from lakeward.streaming.sinks import each_batch, maintain, run
 from lakeward.workspace import lake_folder
 
@@ -26,10 +27,11 @@ SILENCE_SECONDS = 1800
 
 
 def _maintain(
-    totals: DataFrame, lake_dir: str | None, name: str, keep_running: bool, finish=lambda df: df
+    totals: DataFrame, data_dir: str, lake_dir: str | None, name: str, keep_running: bool, finish=lambda df: df
 ) -> DataFrame:
     lake = lake_folder(totals.sparkSession, lake_dir)
-    return maintain(totals, f"{lake}/{name}", f"{lake}/progress/{name}", finish, keep_running)
+    log = job_log(totals.sparkSession, data_dir, lake, name, keep_running)
+    return maintain(totals, f"{lake}/{name}", f"{lake}/progress/{name}", finish, keep_running, log)
 
 
 def stream_hourly_totals(
@@ -52,7 +54,7 @@ def stream_hourly_totals(
             F.max("payload.value").alias("max_value"),
         )
     )
-    return _maintain(totals, lake_dir, "hourly_totals", keep_running)
+    return _maintain(totals, data_dir, lake_dir, "hourly_totals", keep_running)
 
 
 def stream_quality_monitor(
@@ -88,7 +90,7 @@ def stream_quality_monitor(
             .withColumn("alert", bad * 100 > F.col("messages") * TOLERATED_BAD_PERCENT)
         )
 
-    return _maintain(hours, lake_dir, "stream_quality", keep_running, periods)
+    return _maintain(hours, data_dir, lake_dir, "stream_quality", keep_running, periods)
 
 
 def stream_threshold_alerts(
@@ -110,7 +112,8 @@ def stream_threshold_alerts(
     def store_changed(batch: DataFrame, number: int) -> None:
         versions.write(batch.withColumn("part", F.col("day").cast("string")), number)
 
-    run(each_batch(alerts, f"{lake}/progress/daily_alerts", store_changed, "update"), keep_running)
+    log = job_log(spark, data_dir, lake, "stream_threshold_alerts", keep_running)
+    run(each_batch(alerts, f"{lake}/progress/daily_alerts", store_changed, "update"), keep_running, log)
     newest = latest_per_key(versions.read(alerts.schema), ["job_name", "metric", "direction", "day"], ["batch_id"])
     return newest.drop("batch_id")
 
@@ -143,4 +146,4 @@ def stream_silence_alerts(
             .withColumn("silent_seconds", whole_seconds_between(start, end))
         )
 
-    return _maintain(half_hours, lake_dir, "silences", keep_running, silences)
+    return _maintain(half_hours, data_dir, lake_dir, "silences", keep_running, silences)

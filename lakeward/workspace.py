@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakeward import files
 from lakeward.frames import observe
+from lakeward.session import default_settings
+
+Store = Callable[[DataFrame], DataFrame]
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,19 +68,17 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`materialize`, all of whose tables are removed when the block ends.
 
     Within the block, an action's shuffle files are also freed as it ends instead of at some later
     garbage collection, so that a job of many steps needs the disk of its largest one only.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(spark.conf.set, _FREE_SHUFFLES, spark.conf.get(_FREE_SHUFFLES))
-        spark.conf.set(_FREE_SHUFFLES, "true")
+    with default_settings(spark, {_FREE_SHUFFLES: "true"}), ExitStack() as cleanup:
         yield lambda df: cleanup.enter_context(materialized(df))
 
 
-def materialize_counting(df: DataFrame, count: Column) -> tuple[DataFrame, int]:
+def materialize_counting(df: DataFrame, count: Column, store: Store = materialize) -> tuple[DataFrame, int]:
     """Materialize a frame and evaluate a counting aggregate during the same write."""
     observed, observation = observe(df, count=count)
-    return materialize(observed), observation.get["count"]
+    return store(observed), observation.get["count"]

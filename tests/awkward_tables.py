@@ -180,6 +180,13 @@ class _Draws:
         rows = [(no, self.one([-1, 3, 4, 9]), *self.person(self.one(keys))) for no in range(150)]
         return [*self.with_copies(rows), (150, 5, *self.person(3)), (151, 5, *self.person(999))]
 
+    def erasure_requests(self) -> list:
+        """Nearly all holders of a few accounts ask, so that some of those close and others don't."""
+        holders = [row[:2] for row in awkward_rows("people")] + [row[2:4] for row in awkward_rows("people_updates")]
+        asking = [person for person, account in holders if account in ("", "João 😀", "ACCOUNT001", "true")]
+        asking += [person for person, account in holders if account == "ACCOUNT002"][1:]
+        return self.with_copies([(no, person, self.time()) for no, person in enumerate([*asking, 1, None, 10**6])])
+
     def run_metrics(self) -> list:
         metrics = [
             *("success", "success", "Success", "store_delta_duration", "store_delta_duration", "row_count"),

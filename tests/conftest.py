@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakeward.session import build_session
-from lakeward.sources.database import Database
+from lakeward.sources.jdbc import Database
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 # Makes small tables take the paths of large ones: no automatic broadcast, several slices per group.

@@ -1,5 +1,8 @@
 """Reading and writing relational tables, on a database inside the session's own process."""
 
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -8,7 +11,8 @@ from lakeward.frames import local_frame
 from lakeward.plans.ingestion import extract_new_rows, extract_table
 from lakeward.sinks import database as database_sink
 from lakeward.sinks.database import append_once, write_database
-from lakeward.sources.database import Database, read_database
+from lakeward.sources.database import read_database
+from lakeward.sources.jdbc import Database, Statement
 from lakeward.sources.tables import read_table
 from tests.comparing import rows_of
 
@@ -17,6 +21,22 @@ def ids(spark, values):
     return local_frame(spark, [(value,) for value in values], "id bigint")
 
 
+def tables_in(spark, database) -> list[str]:
+    tables = read_database(spark, database, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
+    return [name for (name,) in rows_of(tables)]
+
+
+def task_sizes(table) -> list[int]:
+    return [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def breaking_off(spark):
+    """Rows of which the last task fails, after the others have committed theirs."""
+    return spark.range(100, 500, numPartitions=4).select(
+        F.when(F.col("id") < 499, F.col("id")).otherwise(F.raise_error("broke off")).alias("id")
+    )
+
+
 def test_people_pass_through_the_database_unchanged(spark, database, awkward_dir, tmp_path):
     people = read_table(spark, awkward_dir, "people")
     write_database(people, database, "people")
@@ -44,7 +64,7 @@ def test_clustered_ids_are_still_read_in_even_parts(spark, database):
     values = [-(2**63), *range(1000), *range(10**12, 10**12 + 1000), 2**63 - 1]
     write_database(ids(spark, values), database, "t")
     table = read_database(spark, database, "t", "id", partitions=8)
-    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(table)
     assert sum(sizes) == len(values)
     assert max(sizes) <= 2 * len(values) / 8
 
@@ -86,9 +106,10 @@ def repeat_tasks(patched, times: int) -> None:
     """Make the next writes of any rows store them twice, as tasks repeated after committing would."""
     send, repeats = database_sink._send, iter(range(times))
 
-    def send_twice(df, *arguments):
-        is_repeated = not df.isEmpty() and next(repeats, None) is not None
-        send(df.union(df) if is_repeated else df, *arguments)
+    def send_twice(df, database, table, mode, options):
+        send(df, database, table, mode, options)
+        if mode == "overwrite" and next(repeats, None) is not None:
+            database.execute(df.sparkSession, f"INSERT INTO {table} SELECT * FROM {table}")
 
     patched.setattr(database_sink, "_send", send_twice)
 
@@ -109,10 +130,127 @@ def test_a_batch_whose_tasks_keep_running_twice_is_undone_and_can_be_retried(spa
     assert read_database(spark, database, "t").isEmpty()
     assert append_once(ids(spark, [1]), database, "t", 0)
     assert rows_of(read_database(spark, database, "t")) == [(1,)]
-    tables = read_database(spark, database, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
-    assert rows_of(tables) == [("T",), ("T_BATCHES",)]
+    assert tables_in(spark, database) == ["T", "T_BATCHES"]
 
 
 def test_credentials_stay_out_of_the_description():
     # These credentials are made up for the test.
     assert "secret" not in repr(Database("jdbc:x://host?password=secret", {"password": "secret"}))
+
+
+KEYS = {
+    "BIGINT": ("bigint", lambda n: n**3 - 500),
+    "DECIMAL(20, 3)": ("decimal(20,3)", lambda n: Decimal(n * n) / 1000),
+    "DATE": ("date", lambda n: date(1970, 1, 1) + timedelta(days=n + n * n // 50)),
+    "TIMESTAMP": ("timestamp", lambda n: datetime(2025, 3, 1, tzinfo=UTC) + timedelta(microseconds=n**3 * 1001)),
+    "VARCHAR(40)": ("string", lambda n: ("ACCOUNT-", "it's ", "é😀", "Zz")[n % 4] + str(n * 7)),
+}
+
+
+@pytest.mark.parametrize("sql_type", KEYS)
+def test_a_table_is_read_in_even_parts_of_its_primary_key_without_being_told(spark, database, sql_type):
+    spark_type, key_of = KEYS[sql_type]
+    rows = local_frame(spark, [(n // 4 % 2, key_of(n)) for n in range(400)], f"other int, k {spark_type}")
+    write_database(rows, database, "delivered")
+    database.execute(
+        spark,
+        f'CREATE TABLE sales."Order lines" ("other" INT, "k" {sql_type} NOT NULL PRIMARY KEY)',
+        f'INSERT INTO sales."Order lines" SELECT "other", CAST("k" AS {sql_type}) FROM delivered',
+    )
+    table = read_database(spark, database, 'sales."Order lines"', partitions=4)
+    assert rows_of(table) == rows_of(rows)
+    assert len(task_sizes(table)) >= 3 and max(task_sizes(table)) <= 200
+    assert table.groupBy(F.spark_partition_id()).agg(F.count_distinct("other").alias("n")).where("n < 2").isEmpty()
+    assert len(task_sizes(read_database(spark, database, 'sales."Order lines"'))) > 1
+
+
+def test_a_key_comes_before_an_index_and_a_subquery_has_neither(spark, database):
+    database.execute(spark, "CREATE TABLE t (a INT, b INT, c INT, PRIMARY KEY (c, b))", "CREATE INDEX i ON t (a)")
+    with database.transaction(spark) as statement:
+        assert list(dict.fromkeys(statement.indexed_columns("t"))) == ["C", "B", "A"]
+        assert statement.indexed_columns("(SELECT * FROM t) s") == []
+
+
+@pytest.mark.parametrize("frequent", [None, 7])
+def test_the_rows_of_a_frequent_key_are_divided_by_another_column(spark, database, frequent):
+    rows = local_frame(spark, [(frequent if n % 4 else n, n % 90 or None) for n in range(800)], "id bigint, more int")
+    write_database(rows, database, "t")
+    table = read_database(spark, database, "t", "id", partitions=8)
+    assert rows_of(table) == rows_of(rows)
+    assert len(task_sizes(table)) <= 8 and max(task_sizes(table)) <= 200
+
+
+def test_text_ranges_cover_each_row_once_under_another_collation_and_after_inserts(spark, tmp_path):
+    database = Database(f"jdbc:derby:memory:{tmp_path.name};create=true;territory=de;collation=TERRITORY_BASED:PRIMARY")
+    names = [f"{start}{n}" for start in ("a", "B", "Ä", "z", "Z", "_", " ", "a\\", "ß") for n in range(20)]
+    values = ", ".join(f"('{name}')" for name in names)
+    database.execute(spark, "CREATE TABLE t (name VARCHAR(9))", f"INSERT INTO t VALUES {values}")
+    table = read_database(spark, database, "t", partitions=6)
+    database.execute(spark, "INSERT INTO t VALUES (NULL), (''), ('zzz'), ('M')")
+    assert sorted((row.NAME for row in table.collect()), key=repr) == sorted([*names, None, "", "zzz", "M"], key=repr)
+    assert len(task_sizes(table)) > 1
+
+
+def test_a_column_that_has_no_ranges_is_refused(spark, database):
+    write_database(spark.range(3).select(F.lit(True).alias("flag")), database, "t")
+    assert read_database(spark, database, "t").count() == 3
+    with pytest.raises(ValueError, match="flag"):
+        read_database(spark, database, "t", "flag")
+
+
+@pytest.mark.parametrize(
+    "how", [{}, {"truncate": True}, {"mode": "append"}, {"mode": "append", "write_id": "monday"}], ids=str
+)
+def test_a_failed_write_keeps_the_old_rows_and_can_simply_be_repeated(spark, database, how):
+    write_database(ids(spark, [1, 2]), database, "t")
+    with pytest.raises(Exception, match="broke off"):
+        write_database(breaking_off(spark), database, "t", **how)
+    assert rows_of(read_database(spark, database, "t")) == [(1,), (2,)]
+    write_database(ids(spark, [3]), database, "t", **how)
+    assert rows_of(read_database(spark, database, "t")) == ([(1,), (2,), (3,)] if "mode" in how else [(3,)])
+    assert set(tables_in(spark, database)) <= {"T", "T_BATCHES"}
+
+
+def test_an_overwrite_that_the_table_refuses_keeps_its_rows_and_key(spark, database):
+    database.execute(spark, 'CREATE TABLE t ("id" BIGINT PRIMARY KEY)', "INSERT INTO t VALUES (1)")
+    with pytest.raises(Exception, match="duplicate key"):
+        write_database(ids(spark, [2, 2]), database, "t", truncate=True)
+    assert rows_of(read_database(spark, database, "t")) == [(1,)]
+
+
+def test_a_table_with_a_schema_and_a_quoted_name_is_swapped(spark, database):
+    for number in (1, 2):
+        write_database(ids(spark, [number]), database, 'sales."Order lines"')
+    assert rows_of(read_database(spark, database, 'sales."Order lines"')) == [(2,)]
+    assert tables_in(spark, database) == ["Order lines"]
+
+
+def test_an_append_that_stopped_between_its_parts_is_finished_without_sending_again(spark, database, monkeypatch):
+    execute = Statement.execute
+
+    def lose_a_connection(statement, sql):
+        if sql.endswith(f'"{database_sink.PART}" = 2'):
+            raise ConnectionError
+        return execute(statement, sql)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Statement, "execute", lose_a_connection)
+        write_database(spark.range(400, numPartitions=4), database, "t", "append", write_id="monday")
+    assert read_database(spark, database, "t").count() == 300
+    for _ in range(2):
+        write_database(breaking_off(spark), database, "t", "append", write_id="monday")
+        assert rows_of(read_database(spark, database, "t")) == rows_of(spark.range(400))
+    assert tables_in(spark, database) == ["T", "T_BATCHES"]
+
+
+@pytest.mark.parametrize("how", [{}, {"mode": "append"}, {"mode": "append", "write_id": "monday"}], ids=str)
+def test_a_write_computes_each_row_once(spark, database, how):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    write_database(spark.range(50, numPartitions=2).mapInArrow(counting, "id long"), database, "t", **how)
+    assert computed.value == read_database(spark, database, "t").count() == 50

@@ -3,12 +3,16 @@
 import pytest
 
 from lakeward.plans import (
+    backfill,
+    backfill_sql,
     curation,
     curation_sql,
     deliveries,
     deliveries_sql,
     drills,
     drills_sql,
+    erasure,
+    erasure_sql,
     ingestion,
     ingestion_sql,
     layers,
@@ -32,7 +36,7 @@ from lakeward.plans import (
     upserts,
     upserts_sql,
 )
-from lakeward.streaming import changes, changes_sql, landing, landing_sql, totals, totals_sql
+from lakeward.streaming import changes, changes_sql, keyed, keyed_sql, landing, landing_sql, totals, totals_sql
 from tests.comparing import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -44,6 +48,9 @@ SQL_OF_JOB = {
     drills.failed_run_recovery: drills_sql.ROWS_AFTER_EACH_ATTEMPT,
     drills.lake_save_modes: drills_sql.ROWS_AFTER_EACH_SAVE_MODE,
     drills.partitioned_write: drills_sql.PEOPLE_FROM_PARTITIONS,
+    drills.open_lake_table: drills_sql.RECORDS_SEEN_AT_EACH_STAGE,
+    backfill.bad_day_backfill: backfill_sql.REPAIRED_RECORDS,
+    erasure.requested_erasure: erasure_sql.REMAINING_ROWS,
     ingestion.api_to_lake: ingestion_sql.API_RECORDS,
     ingestion.api_request_audit: ingestion_sql.FAILED_REQUESTS,
     deliveries.csv_to_lake: deliveries_sql.VALID_RECORDS,
@@ -103,7 +110,9 @@ SQL_OF_JOB = {
     landing.stream_record_parse: landing_sql.RECORDS_AND_DEAD_LETTERS,
     landing.stream_enrichment: landing_sql.ENRICHED_MESSAGES,
     changes.stream_deduplicate: changes_sql.DISTINCT_RECORDS,
-    changes.kappa_replay: changes_sql.ACCOUNT_STATES,
+    keyed.kappa_replay: keyed_sql.ACCOUNT_STATES,
+    keyed.keyed_change_feed: keyed_sql.CHANGES_OF_ONE_BATCH,
+    landing.monitored_landing: landing_sql.COUNTS_AND_ALERTS_OF_ONE_BATCH,
     changes.stream_upsert: changes_sql.NEWEST_PEOPLE,
     totals.stream_hourly_totals: totals_sql.HOURLY_TOTALS,
     totals.stream_quality_monitor: totals_sql.BAD_MESSAGES_BY_PERIOD,
@@ -113,6 +122,7 @@ SQL_OF_JOB = {
 
 # Columns that SQL can't state, each with a condition that every row must meet.
 OPEN_COLUMNS = {
+    landing.monitored_landing: {"duration_seconds": "duration_seconds > 0"},
     load.stage_metrics: {"duration_seconds": "duration_seconds > 0"},
     drills.failed_run_recovery: {"error": "if(attempt = 1, contains(error, 'queue'), error IS NULL)"},
     messages.landed_stream_compaction: {"data_files": "data_files >= 1"},

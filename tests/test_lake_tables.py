@@ -102,7 +102,7 @@ def test_a_slow_source_shows_in_the_ingestion_time(spark, tmp_path):
 def test_jobs_on_personal_data_leave_no_scratch_table_and_few_states(spark, awkward_dir, tmp_path, shared, job):
     job(spark, awkward_dir, str(tmp_path / "lake"))
     assert not list(shared.iterdir())
-    assert len(list(tmp_path.glob("lake/*/v0*"))) <= upserts.KEPT_STATES
+    assert len(list(tmp_path.glob("lake/*/lake_state=*"))) <= upserts.KEPT_STATES
 
 
 def test_the_conflict_check_keeps_nothing_that_it_tried(spark, awkward_dir, shared):

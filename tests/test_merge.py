@@ -1,16 +1,24 @@
 """Upserts, and the table that they change."""
 
+import random
+import re
+from collections import Counter
 from functools import partial
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
+from lakeward import definitions
 from lakeward.frames import local_frame
 from lakeward.operators.merge import AmbiguousMerge, last_changes, merge_into, upsert, upsert_delta
 from lakeward.plans.upserts import apply_batches
+from lakeward.sinks import snapshots
 from lakeward.sinks.snapshots import SnapshotTable
 from tests.comparing import rows_of
+from tests.test_query_plans import operators, plan_of
 
 SCHEMA = "k int, v string"
 
@@ -121,3 +129,53 @@ def test_the_delta_merge_statement_parses_whatever_the_names(spark):
     with pytest.raises(AnalysisException) as absent:
         upsert_delta("/lake/{odd} `table`", source, "odd {key}`")
     assert not isinstance(absent.value, ParseException)
+
+
+@pytest.fixture
+def merge_plans(monkeypatch) -> list[str]:
+    """The plan of each frame that a table writes."""
+    plans, write = [], snapshots.write_files
+
+    def recording(df, *arguments, in_buckets=False):
+        plans.append(plan_of(df) if in_buckets else "dealt into buckets again")
+        write(df, *arguments, in_buckets=in_buckets)
+
+    monkeypatch.setattr(snapshots, "write_files", recording)
+    return plans
+
+
+@pytest.mark.parametrize("partition_by", [[], ["v"]], ids=len)
+def test_a_bucketed_table_is_merged_without_being_shuffled(spark, tmp_path, as_if_large, merge_plans, partition_by):
+    dice, table = random.Random(1), SnapshotTable(spark, str(tmp_path))
+    expected, keyless = {(k, k % 3): "007" for k in range(60)}, []
+    schema = "k int, j int, v string"
+    first = local_frame(spark, [(*key, v) for key, v in expected.items()], schema)
+    table.replace(first, partition_by=partition_by, bucket_by=["k", "j"], buckets=4)
+    for turn in range(3):
+        table.append(local_frame(spark, [(100 + turn, 0, "x")], schema))
+        changes = {(k, k % 3): dice.choice(["7", "x", None]) for k in dice.sample(range(90), 30)} | {(100, 0): "y"}
+        keyless.append((None, turn, "x"))
+        source = local_frame(spark, [*[(*key, v) for key, v in changes.items()], keyless[-1]], schema)
+        upsert(table, source, ["j", "k"])
+        expected |= {(100 + turn, 0): "x"} | changes
+        assert Counter(rows_of(table.read())) == Counter([(*key, v) for key, v in expected.items()] + keyless)
+
+        plan = merge_plans[-1]
+        assert "Bucketed: true" in plan and operators(plan, "Scan parquet") == 1
+        (shuffled,) = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan)
+        assert "_offer" in shuffled and "_held" not in shuffled
+    assert not [found for found in spark.catalog.listTables() if found.name.startswith("lakeward")]
+
+
+def test_a_merge_leaves_one_sorted_file_per_bucket_and_a_grown_table_gets_more(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.replace(spark.range(0, 3000, 2), bucket_by=["id"], buckets=2)
+    upsert(table, spark.range(3000), "id")
+    stored = [pq.ParquetFile(urlparse(file).path).read()["id"].to_pylist() for file in table.read().inputFiles()]
+    assert len(stored) == 2 and all(ids == sorted(ids) for ids in stored)
+
+    monkeypatch.setattr(definitions, "BUCKET_BYTES", 500)
+    for end in (3100, 3200):
+        upsert(table, spark.range(2900, end), "id")
+        assert table.content().definition.buckets == len(table.read().inputFiles()) > 4
+        assert rows_of(table.read()) == rows_of(spark.range(end))

@@ -64,7 +64,6 @@ def test_the_topic_filter_reaches_the_scan_and_neither_parser_is_copied_into_a_f
 @pytest.mark.parametrize(
     "job",
     [
-        quality.table_level_checks,
         quality.column_profile,
         quality.approx_column_profile,
         quality.value_drift_alerts,
@@ -78,9 +77,24 @@ def test_reports_scan_their_table_once(spark, sample_dir, job):
     assert operators(plan_of(job(spark, sample_dir)), "Scan parquet") == 1
 
 
-def test_a_suite_with_several_keys_scans_once(spark, sample_dir):
-    suite = [checks.unique("email"), checks.unique("ssn", "phone"), checks.not_null("ssn"), checks.row_count(1)]
-    assert operators(plan_of(checks.validate(read_table(spark, sample_dir, "people"), suite)), "Scan parquet") == 1
+def test_a_suite_without_keys_scans_once_and_shuffles_no_rows(spark, sample_dir):
+    suite = [checks.not_null("ssn"), checks.matches("email", "@"), checks.row_count(1)]
+    plan = plan_of(checks.validate(read_table(spark, sample_dir, "people"), suite))
+    assert (operators(plan, "Scan parquet"), plan.count("hashpartitioning")) == (1, 0)
+
+
+def test_all_keys_of_a_suite_share_one_more_scan_and_are_shuffled_alone(spark, sample_dir):
+    suite = [checks.unique("email"), checks.unique("ssn", "phone"), checks.not_null("notes"), checks.row_count(1)]
+    plan = plan_of(checks.validate(read_table(spark, sample_dir, "people"), suite))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["notes:string", "email:string,ssn:string,phone:string"]
+    (shuffled,) = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["email", "phone", "ssn", "spark_grouping_id", "count"]
+    assert operators(plan_of(quality.table_level_checks(spark, sample_dir)), "Scan parquet") == 2
+
+
+def test_compaction_shuffles_payloads_once(spark, sample_dir):
+    compacted = messages.without_redeliveries(read_table(spark, sample_dir, "broker_messages"))
+    assert operators(plan_of(compacted), "Exchange") == 1
 
 
 def test_a_small_merge_shuffles_only_the_keys_of_the_target(spark, sample_dir):

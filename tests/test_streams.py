@@ -20,7 +20,7 @@ from lakeward.sources.configured import topic_source
 from lakeward.sources.database import read_database
 from lakeward.sources.lake import read_dataset
 from lakeward.sources.tables import read_table, stream_table, table_path
-from lakeward.streaming import changes, changes_sql, landing, landing_sql, totals, totals_sql
+from lakeward.streaming import changes, changes_sql, keyed, keyed_sql, landing, landing_sql, totals, totals_sql
 from lakeward.streaming.sinks import drain, each_batch, preview, subscribe_at_latest, to_console, to_lake
 from tests.awkward_tables import FILES_PER_TABLE, awkward_rows, write_table
 from tests.comparing import assert_matches_sql, rows_of, run_sql
@@ -34,7 +34,7 @@ SQL_OF_JOB = {
     landing.stream_record_parse: landing_sql.RECORDS_AND_DEAD_LETTERS,
     landing.stream_enrichment: landing_sql.ENRICHED_MESSAGES,
     changes.stream_deduplicate: changes_sql.DISTINCT_RECORDS,
-    changes.kappa_replay: changes_sql.ACCOUNT_STATES,
+    keyed.kappa_replay: keyed_sql.ACCOUNT_STATES,
     changes.stream_upsert: changes_sql.NEWEST_PEOPLE,
     totals.stream_hourly_totals: totals_sql.HOURLY_TOTALS,
     totals.stream_quality_monitor: totals_sql.BAD_MESSAGES_BY_PERIOD,
@@ -95,10 +95,10 @@ def test_a_job_can_start_before_anything_has_arrived(spark, inbox, job):
 
 def test_a_replay_replaces_the_table_built_from_other_messages(spark, inbox, awkward_dir, tmp_path):
     lake = str(tmp_path / "lake")
-    changes.kappa_replay(spark, awkward_dir, lake)
+    keyed.kappa_replay(spark, awkward_dir, lake)
     inbox.deliver(0)
-    replayed = changes.kappa_replay(spark, inbox.data_dir, lake, progress_dir=str(tmp_path / "fresh"))
-    assert_matches_sql(replayed, changes_sql.ACCOUNT_STATES, inbox.data_dir)
+    replayed = keyed.kappa_replay(spark, inbox.data_dir, lake, progress_dir=str(tmp_path / "fresh"))
+    assert_matches_sql(replayed, keyed_sql.ACCOUNT_STATES, inbox.data_dir)
 
 
 def test_dead_letters_keep_their_raw_bytes(spark, awkward_dir, tmp_path):
