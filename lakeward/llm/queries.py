@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.llm.bpe import load_codec, with_decoded_text, with_token_ids
+from lakeward.llm.lexical_search import build_lexical_index, search_index
 from lakeward.llm.line_dedup import build_line_index, dedup_lines
 from lakeward.llm.mixing import mix_sources
 from lakeward.llm.near_duplicates import near_duplicate_groups
 from lakeward.llm.packing import pack_documents
+from lakeward.llm.periodic_runs import strongest_run, with_periodic_runs
 from lakeward.llm.quality_classifier import train_quality_model, with_quality_score
 from lakeward.llm.quality_rules import with_quality_rules
 from lakeward.llm.repeats import remove_repeats
@@ -109,3 +112,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs and its strongest, with digests of all runs and of the words that stay."""
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    spaced_once = F.trim(F.regexp_replace("collapsed_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    found = with_periodic_runs(docs).withColumn("strongest", strongest_run(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(spaced_once, 256).alias("collapsed_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that those decode to."""
+    codec = load_codec()
+    decoded = with_decoded_text(with_token_ids(_documents(spark, data_dir), codec, packed=True), codec)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the fifty documents that match its terms best."""
+    index = build_lexical_index(_documents(spark, data_dir))
+    return search_index(index, read_table(spark, data_dir, "benchmark"), k=50)

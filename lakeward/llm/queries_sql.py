@@ -1,5 +1,7 @@
 """The reports, or their exact columns, in DuckDB's SQL. The tests compare the two."""
 
+import string
+
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LINES = """
 split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
@@ -48,3 +50,29 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+
+def _terms(table: str, key: str) -> str:
+    lowered = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    pattern = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    return f"(SELECT {key}, unnest(regexp_extract_all({lowered}, '{pattern}')) AS term FROM {table})"
+
+
+BEST_DOCUMENTS_PER_ITEM = f"""
+WITH postings AS (SELECT doc_id, term, count(*) AS tf FROM {_terms("documents", "doc_id")} GROUP BY ALL),
+sizes AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+norms AS (SELECT doc_id, 50 + 50 * n * count(*) OVER () // sum(n) OVER () AS m FROM sizes),
+weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * (SELECT count(*) FROM sizes) + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM postings GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(w * (1000000000 * tf // (1000 * tf + 20 * m))) AS BIGINT) AS score
+    FROM (SELECT DISTINCT * FROM {_terms("benchmark", "item_id")})
+    JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

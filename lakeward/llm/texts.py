@@ -56,6 +56,21 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def to_strings(self) -> pa.Array:
+        """As a column of strings. Like Spark's, they may hold invalid UTF-8."""
+        return self.to_arrow().cast(pa.binary()).view(pa.string())
+
+    def take(self, rows: np.ndarray) -> Texts:
+        return Texts.of(self.to_arrow().take(rows))
+
+    def repaired(self) -> Texts:
+        """With U+FFFD for each sequence that isn't UTF-8."""
+        try:
+            self.to_arrow().view(pa.large_string()).validate(full=True)
+        except pa.ArrowInvalid:
+            return Texts.of([text.decode(errors="replace").encode() for text in self])
+        return self
+
     def hashes(self) -> np.ndarray:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self), np.uint64, len(self))
 
@@ -68,24 +83,35 @@ class Texts:
         encoded = pc.dictionary_encode(self.to_arrow())
         return Texts.of(encoded.dictionary), encoded.indices.to_numpy()
 
-    def words(self, is_word_byte: np.ndarray = IS_WORD_BYTE) -> Words:
-        """The maximal runs of word bytes in each text."""
-        inside = is_word_byte.take(self.data)
+    def _marked(self, is_word_byte: np.ndarray) -> np.ndarray:
+        return np.frombuffer(self.data.tobytes().translate(is_word_byte.tobytes()), bool)
+
+    def word_spans(self, is_word_byte: np.ndarray = IS_WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the bytes each maximal run of word bytes within a text starts, and where it ends."""
+        inside = self._marked(is_word_byte)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
-        starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-        vocabulary, ids = Texts(self.data[inside], offsets_of(ends - starts)).distinct()
-        return Words(vocabulary, ids, np.searchsorted(starts, self.offsets))
+        return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+    def words(self, is_word_byte: np.ndarray = IS_WORD_BYTE) -> Words:
+        """The maximal runs of word bytes in each text."""
+        starts, ends = self.word_spans(is_word_byte)
+        vocabulary, ids = Texts(self.data[self._marked(is_word_byte)], offsets_of(ends - starts)).distinct()
+        return Words(vocabulary, ids, np.searchsorted(starts, self.offsets), ends)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of text ``i`` are the entries ``ids[offsets[i]:offsets[i + 1]]`` of the vocabulary."""
+    """The words of text ``i`` are the entries ``ids[offsets[i]:offsets[i + 1]]`` of the vocabulary.
+
+    ``ends`` has the place in the texts' bytes after each word.
+    """
 
     vocabulary: Texts
     ids: np.ndarray
     offsets: np.ndarray
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -125,7 +151,11 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def with_text_results(
-    docs: DataFrame, compute: Callable[..., Mapping[str, Iterable]], schema: str, *more: Column
+    docs: DataFrame,
+    compute: Callable[..., Mapping[str, Iterable]],
+    schema: str,
+    *more: Column,
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns by name for a slice of texts.
 
@@ -136,7 +166,7 @@ def with_text_results(
 
     @F.arrow_udf(struct)
     def text_results(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        results = (compute(part, *(other[rows] for other in others)) for rows, part in text_slices(texts))
+        results = (compute(part, *(other[rows] for other in others)) for rows, part in text_slices(texts, limit))
         structs = pa.concat_arrays([pa.record_batch(dict(result), fields).to_struct_array() for result in results])
         release_memory()
         return structs
