@@ -6,7 +6,7 @@ and the tables of the passes are removed once the result is stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
 
@@ -148,18 +148,22 @@ def _first_within_two_edges(edges: DataFrame, seed: int) -> DataFrame:
     return labelled.agg(F.min("first")["node"].alias("label"))
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
+def connected_groups(
+    edges: DataFrame, merge: Callable[[DataFrame, int], DataFrame] = _first_within_two_edges
+) -> DataFrame:
     """For each ``node`` on an edge, ignoring direction: its group's least node as ``label``, and ``size``.
 
     Every node merges into a randomly chosen one nearby, until no edge is left. The graph shrinks by
     a constant factor per pass, and never gains edges (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). Looking two edges far folds a hub and all its neighbours
     in one pass, where looking one edge far would only halve them.
+
+    Another ``merge`` must, given the edges and a seed, ``label`` each ``node`` with one that it is connected to.
     """
     merges = []
     with scratch_tables(edges.sparkSession) as store:
         for seed in count():
-            merges.append(store(_first_within_two_edges(edges, seed)))
+            merges.append(store(merge(edges, seed)))
             edges, remaining = materialize_counting(contracted(edges, merges[-1]), F.count("*"), store)
             if not remaining:
                 break
