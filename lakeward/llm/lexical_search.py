@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame, union_all
 from lakeward.llm.arrays import bounded_slices, offsets_of, owners, releasing_memory, run_offsets
+from lakeward.llm.blocks import in_blocks
 from lakeward.llm.k2_treap import Queries, Treap, best_per_query, raise_floors, top_columns
 from lakeward.llm.texts import SLICE_BYTES, Texts, identified, map_texts, text_bytes
-from lakeward.operators.ordering import with_running_total
 from lakeward.workspace import materialize
 
 # A term is a maximal stretch of ASCII letters, digits and characters beyond ASCII.
@@ -139,18 +139,9 @@ class _Block:
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[_Block]:
-    """The items, cut so that a block without its last one has less than ``block_bytes`` of text."""
     texts = items.where(F.isnotnull("item_id")).select(F.col("item_id").cast("long"), text_bytes()).distinct()
     # An item's results take room as well, however short it is.
-    size = F.sum(F.zeroifnull(F.length("text")) + 256)
-    if (texts.agg(size).first()[0] or 0) <= block_bytes:
-        yield _Block.of(texts.toArrow())
-        return
-    sizes = with_running_total(texts.groupBy("item_id").agg(size.alias("size")), [], ["item_id"], "size")
-    block = F.call_function("div", F.col("total_before"), F.lit(block_bytes)).alias("block")
-    numbered = materialize(texts.join(sizes.select("item_id", block), "item_id").repartitionByRange("block"))
-    for number in range(numbered.agg(F.max("block")).first()[0] + 1):
-        yield _Block.of(numbered.where(F.col("block") == number).toArrow())
+    return map(_Block.of, in_blocks(texts, "item_id", F.zeroifnull(F.length("text")) + 256, block_bytes))
 
 
 def _holders(shards: DataFrame, block: _Block) -> np.ndarray:

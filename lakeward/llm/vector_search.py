@@ -1,41 +1,49 @@
 """Approximate nearest neighbours by inner product, with one small-world graph per shard.
 
-Vectors are dealt to shards of bounded size by a hash of their id, so neither a dense cluster nor a
-vector with many copies makes a large one. Every block of queries searches every shard, and the shards'
-results are merged. The index is an ordinary table, which can be stored and searched many times.
+Vectors are dealt to shards of bounded size by a hash of their id, so neither a dense cluster nor a vector
+with many copies makes a large one. The index is an ordinary table with a row per shard. A search sends a
+bounded block of queries past the shards where they lie, and merges their results; no shard is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.frames import union_all
 from lakeward.llm.arrays import offsets_of, owners, ranges, run_offsets, scrambled
+from lakeward.llm.blocks import in_blocks
 from lakeward.llm.hnsw import NO_NODE, Graph
-from lakeward.workspace import materialize
+from lakeward.operators.skew import lookup
+from lakeward.workspace import materialize, materialize_counting, materialized
 
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 16_384
+SHARD_NUMBERS = 2**23
+BLOCK_BYTES = 32 * 2**20
+# The queries of a block with which each shard measures its recall.
+TRIAL_QUERIES = 32
 
-_NODES = "shard long, node int, vec_ids array<long>, vector array<double>, neighbours array<int>"
-_RESCORED_AT_ONCE = 128
+_SHARDS = "dimensions int, vec_ids array<long>, copies array<long>, vectors binary, neighbours binary"
+_RESCORED_NUMBERS = 2**22
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``nodes`` has a row per different vector in a shard.
+    """Each of the ``shards`` holds different ``vectors`` of one length, the nodes of its graph.
 
-    It holds the ascending ``vec_ids`` with that vector and, in one flat array, its ``neighbours`` in
-    each of its layers from the bottom up.
+    ``vec_ids`` lists for each node the ascending ids of its ``copies``, and ``neighbours`` is the flat array
+    of all layers from the bottom up.
     """
 
-    nodes: DataFrame
+    shards: DataFrame
     n_shards: int
-    dimensions: int
     links: int
 
 
@@ -46,34 +54,22 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-
-
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return _flat(rows["vector"])[0].reshape(rows.num_rows, -1)
-
-
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _shard_nodes(rows: pa.Table, links: int, beam: int) -> pa.Table:
+def _shard_row(rows: pa.Table, links: int, beam: int) -> pa.Table:
     vectors, which = np.unique(_matrix(rows), axis=0, return_inverse=True)
     shuffled = np.argsort(scrambled(np.arange(len(vectors))))
     members = np.unique(np.stack([np.argsort(shuffled)[which], rows["vec_id"].to_numpy()], axis=1), axis=0)
     graph = Graph.build(vectors[shuffled], links, beam)
-
-    node = np.concatenate([np.repeat(np.arange(len(layer)), layer.shape[1]) for layer in graph.layers])
-    neighbours = np.concatenate([layer.ravel() for layer in graph.layers])[np.argsort(node, kind="stable")]
     return pa.table(
         {
-            "shard": np.full(len(vectors), rows["shard"][0].as_py()),
-            "node": np.arange(len(vectors), dtype=np.int32),
-            "vec_ids": _lists(members[:, 1].copy(), np.bincount(members[:, 0])),
-            "vector": _lists(vectors[shuffled].ravel(), np.full(len(vectors), vectors.shape[1])),
-            "neighbours": _lists(neighbours, np.bincount(node)),
+            "dimensions": pa.array([vectors.shape[1]], pa.int32()),
+            "vec_ids": [members[:, 1].copy()],
+            "copies": [np.bincount(members[:, 0])],
+            "vectors": [vectors[shuffled].astype("<f8").tobytes()],
+            "neighbours": [b"".join(layer.astype("<i4").tobytes() for layer in graph.layers)],
         }
     )
 
@@ -81,78 +77,98 @@ def _shard_nodes(rows: pa.Table, links: int, beam: int) -> pa.Table:
 def build_index(
     vectors: DataFrame, links: int = 16, beam: int = 64, shard_vectors: int = SHARD_VECTORS
 ) -> VectorIndex:
-    """Index every usable row of ``vectors`` (``vec_id``, ``embedding``).
+    """Index every usable row of ``vectors`` (``vec_id``, ``embedding``); each length gets shards of its own.
 
-    Rows take no part if they have no id, or a vector that is null, empty or zero, holds a null or
-    non-finite number, or differs in length from the most common. Repeated rows count once.
-    ``links`` is each node's number of neighbours, and ``beam`` how widely it looks for them.
+    Rows take no part if they have no id, or a vector that is null, empty or zero, or holds a null or
+    non-finite number. Repeated rows count once. ``links`` is each node's number of neighbours, and ``beam``
+    how widely it looks for them. Shards of very long vectors hold fewer than ``shard_vectors``.
     """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    n_shards = max(1, -(-count // shard_vectors))
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
-    shards = usable.where(F.size("vector") == dimensions).withColumn("shard", shard).groupBy("shard")
-    nodes = shards.applyInArrow(lambda rows: _shard_nodes(rows, links, max(beam, links)), _NODES)
-    return VectorIndex(materialize(nodes), n_shards, dimensions, links)
-
-
-def _stored_graph(nodes: pa.Table, links: int) -> Graph:
-    graph, (neighbours, offsets), before = Graph.unlinked(_matrix(nodes), links), _flat(nodes["neighbours"]), 0
-    for layer in graph.layers:
-        layer[:] = neighbours[offsets[: len(layer), None] + before + np.arange(layer.shape[1])]
-        before += layer.shape[1]
-    return graph
-
-
-def _search_shard(queries: pa.Table, nodes: pa.Table, links: int, k: int, beam: int) -> pa.Table:
-    """Each query's best ``k`` in the shard, scored again on the original vectors."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if queries.num_rows and nodes.num_rows:
-        nodes = nodes.sort_by("node")
-        vectors, (vec_ids, offsets) = _matrix(nodes), _flat(nodes["vec_ids"])
-        asked, query_ids = _matrix(queries), queries["vec_id"].to_numpy()
-        reached = _stored_graph(nodes, links).search(asked, beam)
-        for first in range(0, len(asked), _RESCORED_AT_ONCE):
-            query, place = np.nonzero(reached[first : first + _RESCORED_AT_ONCE] != NO_NODE)
-            query, node = query + first, reached[query + first, place]
-            scores = (asked[query] * vectors[node]).sum(axis=1)
-            # Ties go to smaller ids, so only a node's first few can count; one of them may be the query.
-            copies = np.minimum(np.diff(offsets)[node], k + 1)
-            query, scores = np.repeat(query, copies), np.repeat(scores, copies)
-            ids = vec_ids[ranges(offsets[node], copies)]
-            order = np.lexsort((ids, -scores, query))
-            order = order[ids[order] != query_ids[query[order]]]
-            starts = run_offsets(query[order])
-            order = order[np.arange(len(order)) - starts[owners(starts)] < k]
-            found.append((query_ids[query[order]], ids[order], scores[order]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    usable = _usable(vectors).withColumn("dimensions", F.size("vector"))
+    room = F.least(F.lit(shard_vectors), F.ceil(SHARD_NUMBERS / F.col("dimensions")))
+    with materialized(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / room).alias("shards"))) as counts:
+        dealt = lookup(usable, counts, ["dimensions"]).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
+        groups = dealt.groupBy("dimensions", "shard")
+        shards = groups.applyInArrow(lambda rows: _shard_row(rows, links, max(beam, links)), _SHARDS)
+        return VectorIndex(*materialize_counting(shards, F.count("*")), links)
+
+
+class _Shard:
+    def __init__(self, row: pa.StructScalar, links: int):
+        self.vectors = np.frombuffer(row["vectors"].as_py(), "<f8").reshape(-1, row["dimensions"].as_py())
+        self.vec_ids, self.offsets = row["vec_ids"].values.to_numpy(), offsets_of(row["copies"].values.to_numpy())
+        self.graph, neighbours = Graph.unlinked(self.vectors, links), np.frombuffer(row["neighbours"].as_py(), "<i4")
+        for layer, start in zip(self.graph.layers, offsets_of([layer.size for layer in self.graph.layers])):
+            layer[:] = neighbours[start : start + layer.size].reshape(layer.shape)
+
+    def scanned(self, asked: np.ndarray, count: int) -> np.ndarray:
+        """Exactly each query's best ``count`` nodes; of equal ones, those with the smaller ids."""
+        by_id = np.argsort(self.vec_ids[self.offsets[:-1]])
+        return by_id[np.argsort(-(asked @ self.vectors.T)[:, by_id], axis=1, kind="stable")[:, :count]]
+
+    def sufficient_beam(self, trials: np.ndarray, count: int, beam: int, min_recall: float) -> int | None:
+        """``beam``, doubled until the graph finds that share of the trials' best nodes; None if only a scan does."""
+        wanted = self.scanned(trials, count)
+        while np.mean(list(map(np.isin, wanted, self.graph.search(trials, beam)))) < min_recall:
+            if beam >= len(self.vectors):
+                return None
+            beam *= 2
+        return beam
+
+    def best(self, asked: np.ndarray, query_ids: np.ndarray, reached: np.ndarray, k: int) -> pa.RecordBatch:
+        """Each query's best ``k`` rows among the nodes that it reached, scored again on the original vectors."""
+        query, place = np.nonzero(reached != NO_NODE)
+        node = reached[query, place]
+        scores = (asked[query] * self.vectors[node]).sum(axis=1)
+        # Ties go to smaller ids, so only a node's first few can count; one of them may be the query.
+        copies = np.minimum(np.diff(self.offsets)[node], k + 1)
+        query, scores = np.repeat(query, copies), np.repeat(scores, copies)
+        ids = self.vec_ids[ranges(self.offsets[node], copies)]
+        order = np.lexsort((ids, -scores, query))
+        order = order[ids[order] != query_ids[query[order]]]
+        starts = run_offsets(query[order])
+        order = order[np.arange(len(order)) - starts[owners(starts)] < k]
+        return pa.record_batch({"query_id": query_ids[query[order]], "vec_id": ids[order], "score": scores[order]})
+
+
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], block: pa.Table, links: int, k: int, beam: int, min_recall: float
+) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        queries = block.filter(pc.equal(pc.list_value_length(block["vector"]), row["dimensions"]))
+        if not queries.num_rows:
+            continue
+        shard, asked, query_ids = _Shard(row, links), _matrix(queries), queries["vec_id"].to_numpy()
+        trials = asked[np.argsort(scrambled(query_ids))[:TRIAL_QUERIES]]
+        width = shard.sufficient_beam(trials, k + 1, beam, min_recall) if min_recall < 1 else None
+        at_once = max(1, _RESCORED_NUMBERS // max((width or k + 1) * asked.shape[1], len(shard.vectors)))
+        for first in range(0, len(asked), at_once):
+            some = asked[first : first + at_once]
+            reached = shard.graph.search(some, width) if width else shard.scanned(some, k + 1)
+            yield shard.best(some, query_ids[first : first + at_once], reached, k)
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 20, beam: int = 160, block_queries: int = BLOCK_QUERIES
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 160,
+    min_recall: float = 0.95,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best found for each query.
 
-    ``queries`` has ``vec_id`` and ``embedding``; those that could not be indexed get no rows, and of
-    several with one id the greatest vector counts. A query never finds its own id. The score is the
-    inner product in double precision, and ties go to the smaller id. A wider ``beam`` raises recall.
+    ``queries`` has ``vec_id`` and ``embedding``; those that could not be indexed get no rows, and of several
+    with one id the greatest vector counts. A query meets the vectors of its own length, and never finds its
+    own id. The score is the inner product in double precision, and ties go to the smaller id.
+
+    Each shard compares its graph with an exact scan on ``TRIAL_QUERIES`` of a block, and doubles the ``beam``
+    until its recall reaches ``min_recall``. With a ``min_recall`` of 1, every query gets the exact scan.
     """
-    links = index.links
-    asked = _usable(queries).where(F.size("vector") == index.dimensions)
-    asked = materialize(asked.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    n_blocks = max(1, -(-asked.count() // block_queries))
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
-
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
-    blocks = asked.withColumn("block", block).withColumn("shard", each(index.n_shards))
-    shards = index.nodes.withColumn("block", each(n_blocks))
-    found = blocks.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-    found = found.applyInArrow(
-        lambda block, nodes: _search_shard(block, nodes, links, k, max(beam, k + 1)),
-        "query_id long, vec_id long, score double",
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    settings, rankings = {"links": index.links, "k": k, "beam": max(beam, k + 1), "min_recall": min_recall}, []
+    asked = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    for block in in_blocks(asked, "vec_id", 8 * F.size("vector") + 16, block_bytes):
+        search = partial(_search_shards, block=block, **settings)
+        found = index.shards.mapInArrow(search, "query_id long, vec_id long, score double")
+        rankings.append(materialize(found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)))
+    return union_all(rankings)

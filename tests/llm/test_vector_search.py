@@ -1,6 +1,7 @@
 """Nearest neighbours, against a product of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeward.frames import local_frame
@@ -50,14 +51,14 @@ def test_shards_and_blocks_are_merged_and_a_hot_vector_ties_by_id(spark, as_if_l
     vectors = {n: np.full(16, 0.5) if n % 3 == 0 else dice.normal(size=16) for n in range(1500)}
     table = local_frame(spark, [(n, vector.tolist()) for n, vector in vectors.items()], VECTORS)
     index = build_index(table, shard_vectors=400)
-    assert (index.n_shards, index.nodes.selectExpr("sum(size(vec_ids))").first()[0]) == (4, 1500)
-    result = nearest_neighbours(index, table.where("vec_id % 50 = 0"), k=20, block_queries=10)
+    assert (index.n_shards, index.shards.selectExpr("sum(size(vec_ids))").first()[0]) == (4, 1500)
+    result = nearest_neighbours(index, table.where("vec_id % 50 = 0"), k=20, block_bytes=1500)
     assert recall(result, vectors, range(0, 1500, 50), 20) > 0.99
 
 
 def test_unusable_vectors_take_no_part(spark):
     good = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [-1e150, 2.0], 4: [0.0, 1e-150]}
-    bad = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
+    bad = [None, [], [0.0, -0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*good.items(), (1, good[1]), (None, [1.0, 1.0]), *enumerate(bad, 10)]
     table = with_clashing_columns(local_frame(spark, rows, VECTORS), "vector", "shard", "rank")
     assert recall(nearest_neighbours(build_index(table), table), good, good, 20) == 1
@@ -74,3 +75,25 @@ def test_recall_on_the_sample(spark, large_sample_dir):
     vectors = {row.vec_id: np.array(row.embedding) for row in rows}
     query_ids = [vec_id for vec_id in vectors if vec_id % 20 == 0]
     assert recall(nearest_embeddings(spark, large_sample_dir), vectors, query_ids, 20) > 0.98
+
+
+def test_each_length_is_searched_by_itself(spark):
+    dice = np.random.default_rng(2)
+    vectors = {n: dice.normal(size=(2, 5, 5, 5)[n % 4]) for n in range(120)}
+    table = local_frame(spark, [*((n, vector.tolist()) for n, vector in vectors.items()), (999, [1.0])], VECTORS)
+    result = nearest_neighbours(build_index(table, shard_vectors=40), table)
+    assert result.count() == 120 * 20
+    for length in (2, 5):
+        own = {n: vector for n, vector in vectors.items() if len(vector) == length}
+        assert recall(result.where(result.query_id.isin(*own)), own, own, 20) == 1
+
+
+@pytest.mark.parametrize("dimensions", [64, 256])
+def test_the_beam_widens_until_a_full_shard_of_random_vectors_has_its_recall(spark, dimensions):
+    matrix = np.random.default_rng(3).normal(size=(16_000, dimensions))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}))
+    index, queries, query_ids = build_index(table), table.where("vec_id % 160 = 0"), range(0, len(matrix), 160)
+    assert index.n_shards == 1
+    assert recall(nearest_neighbours(index, queries), dict(enumerate(matrix)), query_ids, 20) >= 0.9
+    assert recall(nearest_neighbours(index, queries, min_recall=1), dict(enumerate(matrix)), query_ids, 20) == 1
