@@ -1,24 +1,27 @@
 """Connected components of links between documents, which mostly form pairs and stars.
 
-One distributed pass moves each document to its least neighbour, and that finishes nearly every group.
-What is left are bridges between groups. A bounded number of them is resolved in one task, and any more
-by the library's general algorithm, with the same result.
+One pass moves each document to its least neighbour, and that finishes nearly every group. What is left are
+bridges between groups. Each task joins those that it holds by union-find, the graph is contracted by what
+they all found, and so on until no bridge is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.arrays import scrambled
 from lakeward.operators.graph import connected_groups
+from lakeward.workspace import Store
 
-Store = Callable[[DataFrame], DataFrame]
-
-MAX_BRIDGES_PER_TASK = 1_000_000
+# Spark hands over 10,000 rows a batch by default, so a task joins a million bridges at a time.
+_BATCHES_AT_ONCE = 100
 
 
 def with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -27,28 +30,30 @@ def with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> Data
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _least_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on all edges at once: hang each root under the least root it touches, then flatten."""
-    edges = pa.Table.from_batches(list(batches))
-    nodes, ends = np.unique([edges[end].to_numpy() for end in ("source", "target")], return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "label": nodes[roots]})
+def _union_find(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """On many edges at once: hang each root under the first in a random order that it touches, then flatten."""
+    for edges in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        named = np.concatenate([edges[end].to_numpy() for end in ("source", "target")])
+        ranks, first, ends = np.unique(scrambled(scrambled(named) + seed), return_index=True, return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(ranks))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": named[first], "label": named[first[roots]], "rank": ranks[roots].view(np.int64)})
+
+
+def _joined_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    roots = edges.hint("rebalance").mapInArrow(partial(_union_find, seed=seed), "node long, label long, rank long")
+    return roots.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
 
 
 def bridged(rows: DataFrame, name: str, bridges: DataFrame, store: Store) -> DataFrame:
     """Replace each group in column ``name`` by the least that the bridges (``one``, ``another``) lead to."""
     edges = store(bridges.select(F.col("one").alias("source"), F.col("another").alias("target")))
-    count = edges.count()
-    if not count:
+    if edges.isEmpty():
         return rows
-    if count <= MAX_BRIDGES_PER_TASK:
-        merged = edges.coalesce(1).mapInArrow(_least_connected, "node long, label long")
-    else:
-        merged = connected_groups(edges.distinct()).select("node", "label")
+    merged = connected_groups(edges, _joined_within_tasks).select("node", "label")
     return with_group(rows, store(merged), name, "merged").withColumn(name, F.col("merged")).select(*rows.columns)
 
 

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeward.llm.components import Store, bridged, components, with_group
+from lakeward.llm.components import bridged, components, with_group
 from lakeward.llm.minhash import NEIGHBOURS, PARITY_WORDS, REGION_DEPTH, Forest, parities
 from lakeward.llm.texts import Texts, identified, map_texts
 from lakeward.operators.skew import salted_join
-from lakeward.workspace import materialize, scratch_tables
+from lakeward.workspace import Store, materialize, scratch_tables
 
 _SKETCHES = "doc_id long, n_shingles long, set_hash long, set_check long, signature binary"
 _DIGEST = ["set_hash", "set_check"]

@@ -15,6 +15,7 @@ from lakeward.llm.queries import near_duplicate_components
 from lakeward.llm.texts import Texts
 from lakeward.sources.tables import read_table
 from lakeward.workspace import materialize
+from tests.conftest import AS_IF_LARGE, session_settings
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns, words
 
 
@@ -82,12 +83,15 @@ def test_links_in_a_crowd_that_the_forest_cannot_see_are_found_exactly(spark, as
     assert sorted(map(tuple, near_duplicate_groups(documents(spark, rows)).collect())) == expected
 
 
-@pytest.mark.parametrize("max_bridges", [10**6, 0])
-def test_a_shuffled_chain_is_one_component_however_its_bridges_are_resolved(spark, monkeypatch, max_bridges):
-    monkeypatch.setattr(components, "MAX_BRIDGES_PER_TASK", max_bridges)
-    chain = random.Random(2).sample(range(30), 30)
-    links = local_frame(spark, [*pairwise(chain), (41, 40)], "source long, target long")
-    assert dict(components.components(links, materialize).collect()) == {**dict.fromkeys(chain, 0), 40: 40, 41: 40}
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["one task", "many tasks"])
+def test_long_chains_and_a_hub_are_one_component_each_however_their_bridges_are_dealt(spark, settings):
+    shuffled, ascending = random.Random(2).sample(range(3000), 3000), range(5000, 6000)
+    edges = [*pairwise(shuffled), *pairwise(ascending), *((9999, spoke) for spoke in range(7000, 9000)), (-1, -2)]
+    expected = {-1: -2, -2: -2} | dict.fromkeys(shuffled, 0)
+    expected |= dict.fromkeys(ascending, 5000) | dict.fromkeys([*range(7000, 9000), 9999], 7000)
+    with session_settings(spark, settings):
+        found = components.components(local_frame(spark, edges, "source long, target long"), materialize)
+    assert dict(found.collect()) == expected
 
 
 def test_one_row_of_each_group_stays(spark):
