@@ -7,13 +7,14 @@ gives the score (Joulin et al., "Bag of Tricks for Efficient Text Classification
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lakeward.llm.arrays import GOLDEN, offsets_of, owners, ranges, row_sums, scrambled
-from lakeward.llm.texts import Texts, with_text_results
+from lakeward.llm.arrays import GOLDEN, offsets_of, owners, row_sums, scrambled
+from lakeward.llm.texts import SLICE_BYTES, Texts, with_text_results
 from lakeward.llm.training import Examples, sample_examples, sigmoid
 
 BUCKET_BITS = 18
@@ -29,20 +30,23 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return ((hashes * GOLDEN) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
 
-def _ngram_rows(vocabulary: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The embedding rows of the n-grams of all words, framed by spaces, and the word that each is from."""
+def _part_rows(vocabulary: Texts, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The embedding rows of all words and of their n-grams, framed by spaces, and the word that each is from.
+
+    N-grams come for a bounded stretch of bytes at a time, however long a word is.
+    """
+    yield _bucket(hashes), np.arange(len(hashes))
     offsets = offsets_of(vocabulary.lengths + 2)
-    framed = np.full(offsets[-1], ord(" "), np.uint64)
-    framed[ranges(offsets[:-1] + 1, vocabulary.lengths)] = vocabulary.data
-    word, rows, words = owners(offsets), [], []
-    grams = framed
-    for length in range(2, max(NGRAM_BYTES) + 1):
-        grams = (grams[:-1] << np.uint64(8)) | framed[length - 1 :]
-        if length in NGRAM_BYTES:
-            within = word[: len(grams)] == word[length - 1 :]
-            rows.append(_bucket(grams[within]))
-            words.append(word[: len(grams)][within])
-    return np.concatenate(rows), np.concatenate(words)
+    framed = np.insert(vocabulary.data, np.repeat(vocabulary.offsets, 2)[1:-1], ord(" "))
+    for first in range(0, len(framed), SLICE_BYTES):
+        stretch = framed[first : first + SLICE_BYTES + max(NGRAM_BYTES) - 1]
+        grams, word = stretch.astype(np.uint64), owners(np.clip(offsets, first, first + len(stretch)))
+        for length in range(2, max(NGRAM_BYTES) + 1):
+            grams = (grams[:-1] << np.uint64(8)) | stretch[length - 1 :]
+            if length in NGRAM_BYTES:
+                within = word[: len(grams)] == word[length - 1 :]
+                within[SLICE_BYTES:] = False
+                yield _bucket(grams[within]), word[: len(grams)][within]
 
 
 class _Averaging:
@@ -50,11 +54,8 @@ class _Averaging:
 
     def __init__(self, texts: Texts):
         self.words = words = texts.words()
-        hashes = words.vocabulary.hashes()
-        rows, of_word = _ngram_rows(words.vocabulary)
-        self.part_rows = np.concatenate([_bucket(hashes), rows])
-        self.part_words = np.concatenate([np.arange(len(hashes)), of_word])
-        self.parts = np.bincount(self.part_words)
+        self.hashes = hashes = words.vocabulary.hashes()
+        self.parts = 1 + sum(np.maximum(words.vocabulary.lengths + 3 - length, 0) for length in NGRAM_BYTES)
 
         following = np.roll(words.ids, -1)
         self.pair_rows = _bucket(scrambled(hashes)[words.ids] + hashes[following])
@@ -64,7 +65,8 @@ class _Averaging:
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Each document's mean of a value per embedding row; the end mark's for one without words."""
-        of_words = np.bincount(self.part_words, values[self.part_rows]) / self.parts
+        parts = _part_rows(self.words.vocabulary, self.hashes)
+        of_words = sum(np.bincount(word, values[rows], len(self.parts)) for rows, word in parts) / self.parts
         sums = row_sums(of_words[self.words.ids] + values[self.pair_rows], self.words.offsets)
         return np.where(self.words.counts > 0, sums, values[_END_MARK]) / self.terms
 
@@ -73,8 +75,9 @@ class _Averaging:
         of_terms = np.repeat(errors / self.terms, self.words.counts)
         of_words = np.bincount(self.words.ids, of_terms) / self.parts
         shares = np.zeros(_ROWS)
-        shares += np.bincount(self.part_rows, of_words[self.part_words], _ROWS)
-        shares += np.bincount(self.pair_rows, of_terms, _ROWS)
+        for rows, word in _part_rows(self.words.vocabulary, self.hashes):
+            np.add.at(shares, rows, of_words[word])
+        np.add.at(shares, self.pair_rows, of_terms)
         shares[_END_MARK] += errors[self.words.counts == 0].sum()
         return shares
 
@@ -97,10 +100,10 @@ class QualityModel:
 
 
 def fit_quality_model(
-    examples: Examples, steps: int = 300, batch_size: int = 16, rate: float = 150.0, seed: int = 0
+    examples: Examples, min_steps: int = 300, batch_size: int = 16, rate: float = 150.0, seed: int = 0
 ) -> QualityModel:
-    """Minimise cross-entropy by stochastic gradient descent, at a rate that falls linearly to zero."""
-    random = np.random.default_rng(seed)
+    """Minimise cross-entropy by stochastic gradient descent over all examples, at a rate that falls to zero."""
+    random, steps = np.random.default_rng(seed), examples.steps(min_steps, batch_size)
     direction = random.normal(size=DIMENSIONS)
     direction /= np.linalg.norm(direction)
     prior = np.log(np.bincount(examples.labels, minlength=2) + 1.0)

@@ -28,6 +28,7 @@ STEM_BYTES = (4, 5)
 DEFAULT_THRESHOLD = 0.5
 
 _SPAN = max(WIDTHS)
+_POSITIONS_AT_ONCE = 2**18
 _IS_LETTER_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _WITHIN_WIDTH = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
 
@@ -68,24 +69,37 @@ class ToxicityModel:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def convolve(self, sequences: _Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """The input at each position, and each filter's response to it."""
+    def word_vectors(self, sequences: _Sequences) -> np.ndarray:
         vectors = np.zeros((sequences.blank + 1, DIMENSIONS), np.float32)
         for rows in sequences.rows.T:
             vectors[:-1] += self.embeddings.take(rows, axis=0)
-        inputs = vectors.take(sequences.windows(), axis=0).reshape(-1, _SPAN * DIMENSIONS)
+        return vectors
+
+    def convolve(
+        self, sequences: _Sequences, vectors: np.ndarray, first: int, end: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The input at each of these positions, and each filter's response to it."""
+        inputs = vectors.take(sequences.windows()[first:end], axis=0).reshape(-1, _SPAN * DIMENSIONS)
         responses = self.filters @ inputs.T
-        for before_end in range(1, _SPAN):
-            responses[:, sequences.offsets[1:] - before_end] = -np.inf
+        between_texts = (sequences.offsets[1:, None] - np.arange(1, _SPAN)).ravel()
+        responses[:, between_texts[(between_texts >= first) & (between_texts < end)] - first] = -np.inf
         return inputs, responses
 
-    def pooled(self, responses: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return np.maximum(np.maximum.reduceat(responses, offsets[:-1], axis=1).T + self.filter_bias, 0)
+    def activations(self, peaks: np.ndarray) -> np.ndarray:
+        return np.maximum(peaks.T + self.filter_bias, 0)
 
     def scores(self, texts: Texts) -> np.ndarray:
+        """The peaks are taken over a bounded number of positions at a time, however long a text is."""
         sequences = _Sequences(texts)
-        _, responses = self.convolve(sequences)
-        return sigmoid(self.pooled(responses, sequences.offsets) @ self.output + self.output_bias)
+        vectors, offsets = self.word_vectors(sequences), sequences.offsets
+        peaks = np.full((len(self.filters), len(texts)), -np.inf, np.float32)
+        for first in range(0, offsets[-1], _POSITIONS_AT_ONCE):
+            end = min(first + _POSITIONS_AT_ONCE, offsets[-1])
+            reached = slice(np.searchsorted(offsets, first, "right") - 1, np.searchsorted(offsets, end))
+            _, responses = self.convolve(sequences, vectors, first, end)
+            strongest = np.maximum.reduceat(responses, np.maximum(offsets[reached] - first, 0), axis=1)
+            peaks[:, reached] = np.maximum(peaks[:, reached], strongest)
+        return sigmoid(self.activations(peaks) @ self.output + self.output_bias)
 
 
 def _label_affinity(examples: Examples) -> np.ndarray:
@@ -122,8 +136,8 @@ def _initial_model(examples: Examples, random: np.random.Generator) -> ToxicityM
 def _descend(model: ToxicityModel, texts: Texts, labels: np.ndarray, rate: float) -> None:
     """One step of gradient descent on the batch's cross-entropy."""
     sequences = _Sequences(texts)
-    inputs, responses = model.convolve(sequences)
-    pooled = model.pooled(responses, sequences.offsets)
+    inputs, responses = model.convolve(sequences, model.word_vectors(sequences), 0, sequences.offsets[-1])
+    pooled = model.activations(np.maximum.reduceat(responses, sequences.offsets[:-1], axis=1))
     errors = (sigmoid(pooled @ model.output + model.output_bias) - labels) / len(labels)
     to_filters = np.outer(errors, model.output) * (pooled > 0)
 
@@ -140,10 +154,10 @@ def _descend(model: ToxicityModel, texts: Texts, labels: np.ndarray, rate: float
 
 
 def fit_toxicity_model(
-    examples: Examples, steps: int = 500, batch_size: int = 16, rate: float = 0.5, seed: int = 0
+    examples: Examples, min_steps: int = 500, batch_size: int = 16, rate: float = 0.5, seed: int = 0
 ) -> ToxicityModel:
-    """Train all layers by stochastic gradient descent, at a rate that falls linearly to zero."""
-    random = np.random.default_rng(seed)
+    """Train all layers by stochastic gradient descent over all examples, at a rate that falls to zero."""
+    random, steps = np.random.default_rng(seed), examples.steps(min_steps, batch_size)
     model = _initial_model(examples, random)
     for step, (texts, labels) in enumerate(examples.batches(steps, batch_size, random)):
         _descend(model, texts, labels, rate * (1 - step / steps))

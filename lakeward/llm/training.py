@@ -31,6 +31,10 @@ class Examples:
         rows = np.arange(len(self.texts))
         return (self.take(rows[part]) for part in bounded_slices(list(map(len, self.texts)), SLICE_BYTES))
 
+    def steps(self, min_steps: int, size: int) -> int:
+        """How many mini-batches it takes to see every example, or ``min_steps`` if that is more."""
+        return max(min_steps, -(-len(self.texts) // size))
+
     def batches(self, steps: int, size: int, random: np.random.Generator) -> Iterator[tuple[Texts, np.ndarray]]:
         """``steps`` mini-batches, from as many shuffled passes over the examples as that takes."""
         waiting = np.empty(0, np.int64)

@@ -1,13 +1,18 @@
 """Both classifiers on held-out documents. The insults are nonsense words, made up for the tests."""
 
+import copy
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame
+from lakeward.llm import quality_classifier, toxicity
+from lakeward.llm.arrays import GOLDEN, scrambled
 from lakeward.llm.quality_classifier import fit_quality_model, train_quality_model, with_quality_score
 from lakeward.llm.queries import quality_scores, toxicity_scores
 from lakeward.llm.texts import Texts
@@ -44,7 +49,7 @@ def stuttering(seed: int, good: bool) -> str:
 
 @pytest.mark.parametrize(("fit", "make"), [(fit_quality_model, stuttering), (fit_toxicity_model, with_insults)])
 def test_a_model_is_right_on_unseen_texts_whatever_they_are_batched_with(fit, make):
-    model, unseen = fit(examples_of(make, 400), steps=100), examples_of(make, 200, first=1000)
+    model, unseen = fit(examples_of(make, 400), min_steps=100), examples_of(make, 200, first=1000)
     scores = model.scores(Texts.of(unseen.texts))
     assert ((scores >= 0.5) == unseen.labels).mean() >= 0.98
     alone = [model.scores(Texts.of([text]))[0] for text in unseen.texts[:20]]
@@ -52,7 +57,7 @@ def test_a_model_is_right_on_unseen_texts_whatever_they_are_batched_with(fit, ma
 
 
 def test_insults_at_the_end_of_a_long_text_are_found():
-    model, long = fit_toxicity_model(examples_of(with_insults, 400), steps=100), prose(1, 5000)
+    model, long = fit_toxicity_model(examples_of(with_insults, 400), min_steps=100), prose(1, 5000)
     clean, toxic = model.scores(Texts.of([long.encode(), f"{long} zzyx and qwop".encode()]))
     assert clean < 0.5 < toxic
 
@@ -94,9 +99,95 @@ def test_held_out_accuracy_on_the_sample(spark, large_sample_dir, query, label,
     labels = read_table(spark, large_sample_dir, "labels")
     judged = query(spark, large_sample_dir).join(labels, "doc_id").where("held_out")
     assert judged.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0] >= least
+    assert judged.where(F.col(label) == 1).agg(F.avg("predicted")).first()[0] >= 0.85
 
 
 @pytest.mark.parametrize("query", [quality_scores, toxicity_scores])
 def test_odd_documents_and_labels_all_get_a_score(spark, odd_corpus_dir, query):
     scored = query(spark, odd_corpus_dir).where(F.col("score").between(0, 1))
     assert rows_of(scored.select("doc_id")) == rows_of(read_table(spark, odd_corpus_dir, "documents").select("doc_id"))
+
+
+TRIAL_TEXTS = [(text or "").encode() for text in [*ODD_TEXTS, with_insults(1, True), stuttering(2, False)]]
+
+
+def hashed_row(value: int, bits: int) -> int:
+    return value * int(GOLDEN) % 2**64 >> 64 - bits
+
+
+def mixed(value: int) -> int:
+    return int(scrambled(np.array([value], np.uint64))[0])
+
+
+def plain_quality(model, text: bytes) -> float:
+    found, vectors, bits = text.split(), [], quality_classifier.BUCKET_BITS
+    for word, following in zip(found, [*found[1:], None]):
+        framed, own = b" " + word + b" ", xxhash.xxh3_64_intdigest(word)
+        grams = [framed[at : at + n] for n in quality_classifier.NGRAM_BYTES for at in range(len(framed) - n + 1)]
+        vectors.append(model.embeddings[[hashed_row(key, bits) for key in (own, *map(int.from_bytes, grams))]].mean(0))
+        pair = hashed_row(mixed(own) + xxhash.xxh3_64_intdigest(following or b""), bits)
+        vectors.append(model.embeddings[{None: 2**bits, word: 2**bits + 1}.get(following, pair)])
+    odds = np.exp(model.output @ np.mean(vectors or [model.embeddings[2**bits]], axis=0) + model.bias)
+    return odds[1] / odds.sum()
+
+
+def plain_toxicity(model, text: bytes) -> float:
+    vectors, span = [], max(toxicity.WIDTHS)
+    for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.lower()):
+        stems = [int.from_bytes(word[:size].ljust(size, b"\0")) for size in toxicity.STEM_BYTES]
+        keys = [xxhash.xxh3_64_intdigest(word), *map(mixed, [xxhash.xxh3_64_intdigest(word), *stems])]
+        vectors.append(model.embeddings[[hashed_row(key, toxicity.BUCKET_BITS) for key in keys]].sum(0))
+    padded = [*vectors, *[np.zeros(toxicity.DIMENSIONS)] * span]
+    peaks = np.max([model.filters @ np.concatenate(padded[at : at + span]) for at in range(len(vectors) + 1)], axis=0)
+    return 1 / (1 + np.exp(-np.maximum(peaks + model.filter_bias, 0) @ model.output - model.output_bias[0]))
+
+
+@pytest.mark.parametrize(
+    ("fit", "make", "plain"),
+    [(fit_quality_model, stuttering, plain_quality), (fit_toxicity_model, with_insults, plain_toxicity)],
+)
+def test_scores_are_those_of_a_plain_loop_in_pieces_of_any_size(monkeypatch, fit, make, plain):
+    model = fit(examples_of(make, 32), min_steps=2)
+    expected = pytest.approx([plain(model, text) for text in TRIAL_TEXTS], abs=1e-5)
+    assert model.scores(Texts.of(TRIAL_TEXTS)) == expected
+    monkeypatch.setattr(quality_classifier, "SLICE_BYTES", 7)
+    monkeypatch.setattr(toxicity, "_POSITIONS_AT_ONCE", 7)
+    assert model.scores(Texts.of(TRIAL_TEXTS)) == expected
+
+
+def test_the_quality_gradient_is_the_transpose_of_averaging():
+    dice, averaging = np.random.default_rng(0), quality_classifier._Averaging(Texts.of(TRIAL_TEXTS))
+    values, errors = dice.normal(size=quality_classifier._ROWS), dice.normal(size=len(TRIAL_TEXTS))
+    assert averaging.means(values) @ errors == pytest.approx(values @ averaging.shares(errors))
+
+
+def test_a_toxicity_step_follows_the_numerical_gradient():
+    examples = examples_of(with_insults, 16)
+    before = fit_toxicity_model(examples, min_steps=1)
+    after = copy.deepcopy(before)
+    toxicity._descend(after, Texts.of(examples.texts), examples.labels, rate=1.0)
+
+    def loss(name: str, place: int, nudge: float) -> float:
+        model = copy.deepcopy(before)
+        getattr(model, name).flat[place] += nudge
+        scores = np.array([plain_toxicity(model, text) for text in examples.texts])
+        return -np.log(np.where(examples.labels, scores, 1 - scores)).mean()
+
+    for name, values in vars(before).items():
+        gradient = (values - getattr(after, name)).ravel()
+        place = np.abs(gradient).argmax()
+        assert (loss(name, place, 1e-4) - loss(name, place, -1e-4)) / 2e-4 == pytest.approx(gradient[place], rel=0.02)
+
+
+@pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
+def test_the_descent_sees_every_example(monkeypatch, fit):
+    examples, seen, batches = examples_of(with_insults, 100), set(), Examples.batches
+
+    def recording(*arguments):
+        for texts, labels in batches(*arguments):
+            seen.update(texts)
+            yield texts, labels
+
+    monkeypatch.setattr(Examples, "batches", recording)
+    fit(examples, min_steps=1)
+    assert seen == set(examples.texts)
