@@ -27,6 +27,7 @@ FRAGMENTS = (
 )
 
 _CHUNK_WINDOWS = 2**15
+_STRETCH_WINDOWS = 2**20
 _POSITION_BITS = np.uint64(24)
 
 
@@ -63,27 +64,43 @@ def _table(rows: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.T
     return pa.table({"doc_id": rows["doc_id"].take(row), "variant": rows["variant"].take(row), **columns, **unknown})
 
 
-def cut_texts(rows: pa.RecordBatch, texts: Texts, length: int) -> pa.Table:
-    """The fragments of whole texts; no window crosses from one text into the next."""
-    changes, anchors, hashes = _anchor_runs(texts.data, length)
-    text_ends = np.maximum(texts.offsets[1:] - length + 1, 0)
-    cuts = np.sort(np.concatenate([changes, texts.offsets, text_ends]))
+def _cut_stretch(rows: pa.RecordBatch, whole: Texts, length: int, first: int) -> pa.Table:
+    data = whole.data[first : first + _STRETCH_WINDOWS + length - 1]
+    offsets = np.clip(whole.offsets - first, 0, len(data))
+    changes, anchors, hashes = _anchor_runs(data, length)
+    text_ends = np.maximum(offsets[1:] - length + 1, 0)
+    cuts = np.sort(np.concatenate([changes, offsets, text_ends]))
     cuts = cuts[run_starts(cuts)]
-    text = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
+    text = np.searchsorted(offsets, cuts[:-1], "right") - 1
     inside = cuts[:-1] < text_ends[text]
     starts, windows, text = cuts[:-1][inside], np.diff(cuts)[inside], text[inside]
+    digests = _digests(data, starts, windows + length - 1)
+
+    is_new = run_starts(text, digests)
+    kept = np.flatnonzero(is_new | np.roll(is_new, 1))
+    starts, text = starts[kept], text[kept]
     run = np.searchsorted(changes, starts, "right") - 1
     return _table(
         rows,
         text,
         bucket=hashes[run],
-        digest=_digests(texts.data, starts, windows + length - 1),
-        start=starts - texts.offsets[text],
-        windows=windows,
+        digest=digests[kept],
+        start=first + starts - whole.offsets[text],
+        windows=np.add.reduceat(windows, kept),
         lead=anchors[run] - starts,
     )
 
 
+def cut_texts(rows: pa.RecordBatch, texts: Texts, length: int) -> pa.Table:
+    """The fragments of whole texts, cut a bounded stretch at a time; no window crosses from one text into the next.
+
+    Text with a short period gives the same fragment over and over. All but the first of those are later copies,
+    whose bytes are never looked at, so one row with all their windows stands for them.
+    """
+    firsts = range(0, max(len(texts.data), 1), _STRETCH_WINDOWS)
+    return pa.concat_tables([_cut_stretch(rows, texts, length, first) for first in firsts])
+
+
 def excerpts(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The given stretches of the texts' buffer."""
     view = memoryview(texts.data)

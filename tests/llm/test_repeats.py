@@ -5,13 +5,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lakeward.llm.fragments import cut_texts
 from lakeward.llm.queries import repeated_passage_removal
 from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.suffix_arrays import longest_previous_factors, suffix_order
+from lakeward.llm.texts import Texts
 from lakeward.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -96,3 +99,12 @@ def test_the_report_on_the_sample(spark, sample_dir):
         row = report[doc_id]
         assert (row.n_spans, row.n_bytes - row.n_removed) == (len(spans), len(kept))
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_a_long_periodic_text_gives_few_fragments_and_goes_in_one_span(spark):
+    texts = ["<" + " " * 2_500_000 + ">", "(" + "abc" * 400_000 + ")"]
+    ids = pa.record_batch({"doc_id": [0, 1], "variant": [0, 0]})
+    fragments = cut_texts(ids, Texts.of([text.encode() for text in texts]), 200)
+    assert fragments.num_rows < 40 and sum(fragments["windows"].to_pylist()) == sum(len(text) - 199 for text in texts)
+    cut = by_id(remove_repeats(documents(spark, enumerate(texts))).drop("text"))
+    assert [(bytes(cut[n].kept_bytes), len(cut[n].removed)) for n in (0, 1)] == [(b"< >", 1), (b"(abc)", 1)]
