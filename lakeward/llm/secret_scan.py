@@ -2,7 +2,7 @@
 
 An identifier is made of words that the surrounding code and common vocabulary already hold, so
 Zstandard, primed with both, stores it in few bytes. A random key gains nothing from them. Such
-incompressible strings are reported where a sensitive word leads up to them.
+incompressible strings are reported where a sensitive word introduces them or leads up to them.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ IDENTIFIER_WORDS = tuple(
 _FINDINGS = "secrets array<struct<kind: string, start: long, end: long, novelty: double>>"
 _KINDS = [*SHAPES, NOVEL]
 _MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
+_LONGEST_WORD = 30
 _NAME_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])|[_-]")
 
 
@@ -56,7 +57,7 @@ class Finding(NamedTuple):
     kind: str
     start: int
     end: int
-    novelty: float
+    novelty: float | None = None
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,8 @@ class _Scanner:
         self.shapes = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in SHAPES.items()}
         self.sensitive = re.compile(sensitive, re.ASCII | re.IGNORECASE)
         self.candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{rule.min_length},}}={{0,2}}")
+        introduction = rf"(?:(?:{sensitive})\w{{0,{rule.reach}}}[\"']?[ \t]*[:=]|bearer[ \t])[ \t]*[\"']?"
+        self.given = re.compile(rf"(?ai){introduction}([!#-&(-~]{{{rule.min_length},}})(?<![,;])")
         self.hint = "|".join(f"(?:{pattern})" for pattern in [f"(?i){sensitive}", *(p for p, _ in SHAPES.values())])
         self.vocabulary = " ".join([*rule.sensitive_words, *rule.identifiers])
 
@@ -109,19 +112,24 @@ class _Scanner:
             for match in pattern.finditer(text):
                 start, end = match.span(pattern.groups)
                 if end - start >= least:
-                    yield Finding(kind, start, end, self.novelty(text, start, end))
+                    yield Finding(kind, start, end)
+
+    def candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        """Strings near a sensitive word that no prose would hold, then whatever is given as such a word's value."""
+        for match in self.candidate.finditer(text):
+            lead = text[max(0, match.start() - self.rule.reach) : match.start()]
+            if (_MIXED.search(match[0]) or len(match[0]) > _LONGEST_WORD) and self.sensitive.search(lead):
+                yield match.span()
+        yield from (match.span(1) for match in self.given.finditer(text))
 
     def novel_strings(self, text: str, known: list[Finding]) -> Iterator[Finding]:
         reported = np.zeros(len(text), bool)
         for finding in known:
             reported[finding.start : finding.end] = True
-        for match in self.candidate.finditer(text):
-            start, end = match.span()
-            lead = text[max(0, start - self.rule.reach) : start]
-            if _MIXED.search(match[0]) and self.sensitive.search(lead) and not reported[start:end].all():
-                novelty = self.novelty(text, start, end)
-                if novelty >= self.rule.min_novelty:
-                    yield Finding(NOVEL, start, end, novelty)
+        for start, end in self.candidates(text):
+            if not reported[start:end].all() and (novelty := self.novelty(text, start, end)) >= self.rule.min_novelty:
+                reported[start:end] = True
+                yield Finding(NOVEL, start, end, novelty)
 
     def findings(self, text: str) -> list[Finding]:
         known = list(self.known_shapes(text))
@@ -138,8 +146,9 @@ def with_secrets(docs: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFram
     """Add ``secrets``: each find's ``kind``, ``start``, ``end`` and ``novelty``, but never its value.
 
     Positions count code points from 0, the end excluded. Finds are ordered by start, and at one start
-    as 'assign', 'access', 'hex', 'novel'. Known shapes are always reported and may overlap; a novel
-    string is added unless they cover it. A null or empty text has none. Each row is scanned by itself.
+    as 'assign', 'access', 'hex', 'novel'. Known shapes may overlap, and are reported without being measured,
+    so their novelty is null. A novel string is added unless earlier finds cover it. A null or empty text has
+    none. Each row is scanned by itself.
     """
     return with_text_results(docs, _Scanner(rule).scan, _FINDINGS)
 
