@@ -40,11 +40,16 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each document with its ``source_size`` and ``target``, the words ``taken`` and its ``uses``."""
-        used = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"), (F.max("epoch") + 1).alias("uses"))
+        """Each document with its ``source_size`` and ``target``, the words ``taken`` and its ``uses``.
+
+        ``slots`` says where in the schedule each of those uses begins.
+        """
+        begins = F.sort_array(F.collect_list(F.when(F.col("start") == 0, F.col("slot"))))
+        used = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"), begins.alias("slots"))
         described = lookup(self.documents.join(used, "row", "left"), self.sources.drop("source"), ["source_key"])
-        counts = [F.zeroifnull(name).alias(name) for name in ("taken", "uses")]
-        return described.select("doc_id", "size", "source_size", "target", *counts, "source")
+        slots = F.coalesce("slots", F.array())
+        counts = F.zeroifnull("taken").alias("taken"), F.size(slots).alias("uses")
+        return described.select("doc_id", "size", "source_size", "target", *counts, "source", slots.alias("slots"))
 
 
 def _source_key() -> Column:
@@ -167,11 +172,12 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix uses it.
+    """The rows of ``docs``, each as often as the mix uses it, sorted by where in the schedule that use begins.
 
     The one document per source in which its target ends is used whole. Rows that share an id are each
-    repeated as often as the most used of them.
+    repeated as often as the most used of them, at the earliest place that any of them has for that use.
     """
-    uses = mix.pieces.groupBy("doc_id").agg(F.sequence(F.lit(0), F.max("epoch")).alias("epochs"))
-    joined = docs.join(uses, docs["doc_id"].cast("long") == uses["doc_id"])
-    return joined.select(F.explode(uses["epochs"]), F.struct(docs["*"]).alias("document")).select("document.*")
+    begins = mix.pieces.where(F.col("start") == 0).groupBy("doc_id", "epoch")
+    uses = begins.agg(F.min(F.struct("slot", "offset")).alias("place"))
+    whole = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+    return whole.join(uses, "doc_id").orderBy("place").select("document.*")

@@ -122,13 +122,16 @@ def pack_documents(
     calling process reads the tokenizer file, which by default is in the folder ``$TOKENIZER_DIR``.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Ties on
-    the curve go by id. Repeated rows are each packed, side by side; rows without an id are left out.
+    the curve go by id. Rows that share an id are each packed, the n-th of them in the n-th pass along the curve,
+    so that a document which a mix uses twice doesn't follow itself. Rows without an id are left out.
     """
     path = Path(tokenizer_path) if tokenizer_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     tokenized = _tokenized(docs, path.read_text(encoding="utf-8"), end_id)
     tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()))
-    order = ["curve_key", "doc_id", "ids_hash", "row"]
-    positions = with_running_total(tokenized.select(*order, "doc_tokens"), [], order, "doc_tokens")
+    keys = tokenized.drop("packed_ids").withColumn("one", F.lit(1))
+    keys = with_running_total(keys, ["doc_id"], ["ids_hash", "row"], "one").withColumnRenamed("total_before", "turn")
+    order = ["turn", "curve_key", "doc_id"]
+    positions = with_running_total(keys.select(*order, "row", "doc_tokens"), [], order, "doc_tokens")
     placed = tokenized.drop("curve_key", "ids_hash").join(positions.select("row", "total_before"), "row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,3 +72,23 @@ def test_documents_are_repeated_as_the_mix_uses_them(spark):
 
 def test_no_documents(spark):
     assert mix_sources(local_frame(spark, [], DOCUMENTS), [1]).usage().collect() == []
+
+
+def plain_schedule(blocks: dict[str, int]) -> dict[str, list[int]]:
+    """Each source's slots: those whose van der Corput point falls into its part of the cumulative weights."""
+    owner = [source for source, count in sorted(blocks.items()) for _ in range(count)]
+    bits, slots = len(owner).bit_length(), {source: [] for source in blocks}
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owner):
+            slots[owner[point]].append(slot)
+    return slots
+
+
+def test_documents_get_the_slots_of_the_plain_schedule_and_come_in_its_order(spark):
+    """Each document fills one block, so the mix takes 30, 10 and 20 of the three sources."""
+    docs = local_frame(spark, [(n, "w w w w", "abc"[n % 3]) for n in range(60)], DOCUMENTS)
+    mix = mix_sources(docs, [3, 1, 2], share=1, max_uses=2, block_words=4)
+    placed = sorted((slot, row.source, row.doc_id) for row in mix.usage().collect() for slot in row.slots)
+    found = {source: [slot for slot, owner, _ in placed if owner == source] for source in "abc"}
+    assert found == plain_schedule({"a": 30, "b": 10, "c": 20})
+    assert [row.doc_id for row in mixed_documents(docs, mix).collect()] == [doc_id for _, _, doc_id in placed]

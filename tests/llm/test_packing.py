@@ -114,3 +114,9 @@ def test_the_report_on_the_sample(spark, sample_dir, ids_of):
             assert (piece.start, piece.doc_tokens, piece.ids_crc32) == expected
             start += piece.length
         assert start == len(ids)
+
+
+def test_the_uses_of_one_document_lie_in_different_sequences(spark):
+    pieces = pack_documents(documents(spark, [(n, prose(n, 10)) for n in range(60)] * 2), sequence_tokens=256)
+    assert pieces.where("start = 0").count() == 120
+    assert pieces.groupBy("sequence_id", "doc_id").count().where("count > 1").isEmpty()
