@@ -1,5 +1,7 @@
 """Line deduplication against SQL, by both ways of probing the index."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from lakeward.llm.queries import shared_line_removal
 from lakeward.llm.queries_sql import TEXTS_WITHOUT_SHARED_LINES
 from lakeward.sources.tables import read_table
 from tests.comparing import assert_matches_sql, rows_of
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import ascii_lower, documents, with_clashing_columns
 
 LINE = "a line that is long enough to count"
 
@@ -49,3 +51,19 @@ def test_repeated_rows_count_and_all_rows_of_the_greatest_id_keep_the_line(spark
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert dedup_lines(docs, build_line_index(docs)).select("n_dropped").collect() == []
+
+
+def test_the_kept_texts_are_those_of_a_plain_loop(spark, corpus_dir):
+    def key(line: str) -> str:
+        return ascii_lower(line.strip(" \t\n\v\f\r"))
+
+    docs, holders = read_table(spark, corpus_dir, "documents"), defaultdict(set)
+    rows = dedup_lines(docs, build_line_index(docs)).collect()
+    for row in rows:
+        for line in (row.text or "").split("\n"):
+            holders[key(line)].add(row.doc_id)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    assert keepers and len(rows) == docs.count()
+    for row in rows:
+        kept = [line for line in (row.text or "").split("\n") if keepers.get(key(line), row.doc_id) == row.doc_id]
+        assert (row.kept_text, row.n_lines - row.n_dropped) == ("\n".join(kept), len(kept))

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from lakeward.sources.tables import read_table
 from lakeward.workspace import materialize
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, with_clashing_columns, words
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, odd_corpus_dir):
@@ -37,3 +39,22 @@ def test_no_documents(spark, odd_corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, odd_corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_texts_repeated_rows_and_clashing_columns(spark, odd_corpus_dir, name):
+    table = read_table(spark, odd_corpus_dir, "documents")
+    docs = with_clashing_columns(table.union(table.where("doc_id % 4 = 0")), "place", "document", "turn", "one")
+    given, result = docs.collect(), dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus_dir)
+    rows, with_words = Counter(row.doc_id for row in given), {row.doc_id for row in given if words(row.text)}
+    if name == "packing":
+        assert Counter(row.doc_id for row in result.where("start = 0").collect()) == rows
+        return
+    kept = Counter(row.doc_id for row in result.collect())
+    assert result.columns == corpus_pipeline.DOCUMENT_COLUMNS and kept
+    assert {
+        "quality_classifier": kept.items() <= rows.items(),
+        "line_dedup": kept == rows,
+        "near_dedup": set(kept.values()) == {1} and rows.keys() - with_words <= kept.keys(),
+        "source_mix": kept.keys() <= with_words and kept <= rows + rows,
+    }[name]

@@ -2,6 +2,7 @@
 
 import base64
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from lakeward.llm.queries import quality_verdicts
 from lakeward.llm.queries_sql import WORD_AND_REPETITION_COUNTS
 from lakeward.sources.tables import read_table
 from tests.comparing import assert_matches_sql, rows_of
-from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, words
 
 
 def encoded(size: int) -> str:
@@ -47,3 +48,15 @@ def test_the_bands_keep_the_documents_labelled_good(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     good = quality_verdicts(spark, sample_dir).join(labels, "doc_id").where("quality = 1")
     assert good.where(~F.col("base_failed") & ~F.col("kept")).isEmpty()
+
+
+def test_the_counts_are_those_of_a_plain_loop(spark, corpus_dir):
+    for row in with_quality_rules(read_table(spark, corpus_dir, "documents")).collect():
+        found, lines = words(row.text), [line for line in (row.text or "").split("\n") if words(line)]
+        windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
+        uses = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+        assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(found), sum(map(len, found)), len(repeated))
+        assert row.n_symbols == sum(letter in "#*$%&|<>" for letter in row.text or "")
+        assert row.n_dup_lines == len(lines) - len(set(lines))
+        assert row.base_failed == (len(found) < 10 or 100 * len(repeated) > 20 * len(found))
