@@ -2,11 +2,15 @@
 
 Each stage takes the session, all documents that the stage before kept, and the folder of the input
 tables. All but the last return the columns of ``documents`` and no others. Null and empty texts, very
-long ones, repeated rows and empty tables are treated as each stage's operator says.
+long ones and empty tables are treated as each stage's operator says. Repeated rows count separately until
+near deduplication leaves one of them. Ties go by id: the greatest keeps a shared line, and the least
+stands for its near duplicates and comes first on the packing curve.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from lakeward.llm.quality_classifier import train_quality_model, with_quality_sc
 from lakeward.llm.queries import MIN_QUALITY_SCORE, MIX
 from lakeward.llm.training import training_labels
 from lakeward.sources.tables import read_table
-from lakeward.workspace import materialize
+from lakeward.workspace import materialize, materialized
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -45,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix uses it: none, one or two."""
+    """Give each document as many rows as the mix uses it: none, one or two, in the order of its schedule."""
     return mixed_documents(docs.select(*DOCUMENT_COLUMNS), mix_sources(docs, **MIX))
 
 
@@ -64,8 +68,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is stored in the shared folder and read again, and is removed once the next one is stored.
+    """
+    docs, (*leading, last) = read_table(spark, sf_dir, "documents"), (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in leading:
+            stored = ExitStack()
+            docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+            held.close()
+            held.push(stored)
+        return materialize(last(spark, docs, sf_dir))
