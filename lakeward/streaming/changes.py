@@ -93,7 +93,7 @@ def stream_deduplicate(
     lake = lake_folder(spark, lake_dir)
     records = records_of(open_topic(spark, data_dir, RECORD_TOPIC, source))
     dataset = PartedBatches(spark, f"{lake}/distinct_records")
-    log = job_log(spark, data_dir, lake, "stream_deduplicate", keep_running)
+    log = job_log(spark, lake, data_dir, "stream_deduplicate", keep_running)
     run(to_distinct_records(records, dataset, f"{lake}/progress/distinct_records"), keep_running, log)
     return dataset.read(records.schema).drop("batch_id")
 

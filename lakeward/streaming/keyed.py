@@ -118,7 +118,7 @@ def kappa_replay(
     table = SnapshotTable(spark, f"{lake}/account_states", KEPT_STATES)
     messages = open_topic(spark, data_dir, RECORD_TOPIC, source)
     writer = to_account_states(messages, table, f"{progress_dir or f'{lake}/progress'}/account_states")
-    run(writer, keep_running, job_log(spark, data_dir, lake, "kappa_replay", keep_running), KEYED_STATE)
+    run(writer, keep_running, job_log(spark, lake, data_dir, "kappa_replay", keep_running), KEYED_STATE)
     return read_if_present(spark, table.path, ACCOUNT_STATE)
 
 
@@ -139,5 +139,5 @@ def keyed_change_feed(
     messages = decoded(open_topic(spark, data_dir, None, source)).drop("ts_type")
     progress = f"{progress_dir or f'{lake}/progress'}/change_feed"
     writer = to_change_feed(messages, ["topic", "msg_key"], "msg_value", MESSAGE_ORDER, feed, progress)
-    run(writer, keep_running, job_log(spark, data_dir, lake, "keyed_change_feed", keep_running), KEYED_STATE)
+    run(writer, keep_running, job_log(spark, lake, data_dir, "keyed_change_feed", keep_running), KEYED_STATE)
     return read_if_present(spark, feed.path, FEED)

@@ -203,7 +203,7 @@ def lake_stream_log(spark: SparkSession, lake: str, job_name: str, thresholds: D
     return StreamLog(spark, f"{lake}/logs/streams/{job_name}", job_name, thresholds)
 
 
-def job_log(spark: SparkSession, data_dir: str, lake: str, job_name: str, keep_running: bool) -> StreamLog | None:
+def job_log(spark: SparkSession, lake: str, data_dir: str, job_name: str, keep_running: bool) -> StreamLog | None:
     """The log of a job that keeps running, which alerts by the folder's ``metric_thresholds`` if it has them."""
     if not keep_running:
         return None

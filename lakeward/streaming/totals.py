@@ -30,7 +30,7 @@ def _maintain(
     totals: DataFrame, data_dir: str, lake_dir: str | None, name: str, keep_running: bool, finish=lambda df: df
 ) -> DataFrame:
     lake = lake_folder(totals.sparkSession, lake_dir)
-    log = job_log(totals.sparkSession, data_dir, lake, name, keep_running)
+    log = job_log(totals.sparkSession, lake, data_dir, name, keep_running)
     return maintain(totals, f"{lake}/{name}", f"{lake}/progress/{name}", finish, keep_running, log)
 
 
@@ -112,7 +112,7 @@ def stream_threshold_alerts(
     def store_changed(batch: DataFrame, number: int) -> None:
         versions.write(batch.withColumn("part", F.col("day").cast("string")), number)
 
-    log = job_log(spark, data_dir, lake, "stream_threshold_alerts", keep_running)
+    log = job_log(spark, lake, data_dir, "stream_threshold_alerts", keep_running)
     run(each_batch(alerts, f"{lake}/progress/daily_alerts", store_changed, "update"), keep_running, log)
     newest = latest_per_key(versions.read(alerts.schema), ["job_name", "metric", "direction", "day"], ["batch_id"])
     return newest.drop("batch_id")
