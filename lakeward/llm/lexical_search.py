@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.frames import local_frame, union_all
-from lakeward.llm.arrays import bounded_slices, offsets_of, owners, releasing_memory, run_offsets
+from lakeward.llm.arrays import bounded_slices, owners, releasing_memory, run_offsets
 from lakeward.llm.blocks import in_blocks
 from lakeward.llm.k2_treap import Queries, Treap, best_per_query, raise_floors, top_columns
 from lakeward.llm.texts import SLICE_BYTES, Texts, identified, map_texts, text_bytes

@@ -54,7 +54,8 @@ def queries_of(factors: np.ndarray) -> Queries:
 def test_the_descent_finds_the_best_columns_of_a_dense_product(seed):
     dice = np.random.default_rng(seed)
     height, width = dice.choice([1, 2, 3, 17, 64, 300], 2)
-    grid = dice.integers(1, dice.choice([2, 4, 10**6]), (height, width)) * (dice.random((height, width)) < dice.random())
+    grid = dice.integers(1, dice.choice([2, 4, 10**6]), (height, width))
+    grid *= dice.random(grid.shape) < dice.random()
     grid[-1, -1] = 1
     factors, k = dice.integers(0, 4, (7, height)) * (dice.random((7, height)) < 0.3), dice.choice([1, 5, 500])
     floors = np.maximum(1, dice.choice([0, 1], 7) * np.median(factors @ grid, axis=1).astype(int))
