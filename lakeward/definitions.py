@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from lakeward.sizing import estimated_bytes
 
 BUCKET_BYTES = 256 * 2**20
+MIN_BUCKET_BYTES = 4 * 2**20
 MAX_BUCKETS = 2**16
 
 # The decimal digits that each integer type needs, and the whole digits that each float type holds exactly.
@@ -60,8 +61,9 @@ class Definition:
 
 
 def bucket_count(stored: DataFrame) -> int:
-    """A power of two that gives a stored table buckets of about ``BUCKET_BYTES`` at most."""
-    needed = max(1, -(-estimated_bytes(stored) // BUCKET_BYTES))
+    """A power of two that keeps a stored table's buckets within ``BUCKET_BYTES``, and the cores busy if it pays."""
+    size, cores = estimated_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+    needed = max(1, -(-size // BUCKET_BYTES), min(cores, size // MIN_BUCKET_BYTES))
     return min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
 
 

@@ -74,6 +74,6 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller created in this run."""
+    """Remove a folder or file that the caller created in this run."""
     system, location = _locate(spark, path)
     system.delete(location, True)

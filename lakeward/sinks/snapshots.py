@@ -22,6 +22,8 @@ Note = Callable[[], Mapping[str, Any]]
 
 # With this file in an old state, a plain Parquet reader of the whole path fails instead of showing rows twice.
 SUPERSEDED_FILE = "SUPERSEDED"
+# Only a stream's last marker counts. It keeps a few more, so that a listing which overlaps its commits finds one.
+KEPT_MARKERS = 32
 
 # The states that this process wrote, which are the only ones that it will remove.
 _written: set[str] = set()
@@ -58,6 +60,7 @@ class SnapshotTable:
         self.keep = keep
         self.table_format = table_format
         self._own_folders: list[str] = []
+        self._own_markers: dict[str, list[str]] = {}
         self._lock = _lock_for(self.path, "commit")
 
     def content(self, like: DataFrame | None = None) -> Content | None:
@@ -207,10 +210,17 @@ class SnapshotTable:
                 with self._lock:
                     # If a new state came meanwhile, it lacks these rows, and they are written again.
                     if self._required().folder == state.folder:
-                        files.mark(self.spark, f"{state.folder}/{lake.COMPLETE_FOLDER}/{stream}={batch}")
-                        self._update_names()
+                        self._finish_batch(f"{state.folder}/{lake.COMPLETE_FOLDER}/{stream}={batch}", stream)
                         return True
 
+    def _finish_batch(self, marker: str, stream: str) -> None:
+        files.mark(self.spark, marker)
+        self._update_names()
+        own = self._own_markers.setdefault(stream, [])
+        own.append(marker)
+        if len(own) > KEPT_MARKERS:
+            files.remove_folder(self.spark, own.pop(0))
+
     def create_if_absent(self, df: DataFrame, **layout) -> SnapshotTable:
         """Make the frame the first state unless the table has one."""
         if not self.exists():

@@ -157,7 +157,7 @@ def read_state(spark: SparkSession, folder: str) -> Content | None:
 
 
 def resolve(spark: SparkSession, path: str) -> Content | None:
-    """What a folder holds now, or None if no write to it has ever completed."""
+    """What a path holds now, or None if no write to it has ever completed."""
     path = path.rstrip("/")
     names = files.names_in(spark, path)
     states = state_numbers(names)
@@ -175,7 +175,7 @@ def resolve(spark: SparkSession, path: str) -> Content | None:
     if "_delta_log" in names:
         return Content(Kind.DELTA, path)
     if not data and definition is None:
-        return None
+        return Content(Kind.FILES, path) if files.is_file(spark, path) else None
     if "_spark_metadata" in names:
         return Content(Kind.SINK_LOG, path, definition)
     # A first state that isn't finished must not be taken for a partition.
@@ -216,6 +216,6 @@ def read_dataset(
 def read_if_present(
     spark: SparkSession, path: str, schema: StructType | str, table_format: str = "parquet"
 ) -> DataFrame:
-    """As :func:`read_dataset` for a folder, but without rows if nothing was ever written to it."""
+    """As :func:`read_dataset`, but without rows if nothing was ever written to the path."""
     content = resolve(spark, path)
     return local_frame(spark, [], schema) if content is None else _read(spark, content, schema, table_format)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from numbers import Number
 from threading import Condition
 from types import MappingProxyType
 
@@ -137,7 +138,7 @@ def running(
         spark.streams.removeListener(inbox)
 
 
-def batch_metrics(progress: StreamingQueryProgress) -> dict[str, float | None]:
+def batch_metrics(progress: StreamingQueryProgress) -> dict[str, float]:
     """A batch's seconds from listing its input to its commit, rows read, rows of state and observed numbers."""
     metrics = {DURATION: progress.durationMs["triggerExecution"] / 1000, "input_rows": progress.numInputRows}
     if progress.stateOperators:
@@ -145,7 +146,7 @@ def batch_metrics(progress: StreamingQueryProgress) -> dict[str, float | None]:
         metrics["state_rows_updated"] = sum(operator.numRowsUpdated for operator in progress.stateOperators)
     for observed in progress.observedMetrics.values():
         metrics.update(observed.asDict())
-    return {name: None if value is None else float(value) for name, value in metrics.items()}
+    return {name: float(value) for name, value in metrics.items() if isinstance(value, Number)}
 
 
 class StreamLog:

@@ -80,7 +80,8 @@ def to_lake(
     read meanwhile. A stream that doesn't fit it is refused here, before any message is marked as read.
     """
     if table_format == "delta":
-        writer = stream.writeStream.format("delta").outputMode(output_mode).partitionBy(*partition_by)
+        writer = stream.writeStream.format("delta").outputMode(output_mode)
+        writer = writer.partitionBy(*partition_by) if partition_by else writer
         return writer.options(path=path, checkpointLocation=progress_dir)
     if output_mode not in ("append", "complete"):
         raise ValueError(f"A lake table takes the output modes 'append' and 'complete', not {output_mode!r}")

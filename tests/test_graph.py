@@ -93,3 +93,21 @@ def test_a_hub_is_folded_in_one_pass_however_many_neighbours_it_has(spark, monke
     groups = graph.connected_groups(as_frame(spark, {(no, 5000) for no in range(5000)}))
     assert rows_of(groups.groupBy("label", "size").count()) == [(0, 5001, 5001)]
     assert contract.call_count == 1
+
+
+def test_a_search_that_cannot_take_longer_strides_stores_only_its_frontier(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(graph, "MAX_STRIDE_GROWTH", 0)
+    monkeypatch.setattr(graph, "MAX_FRONTIERS", 2)
+    stored, store = [], graph.materialize_counting
+
+    def recording(*arguments):
+        table, count = store(*arguments)
+        stored.append(table.count())
+        return table, count
+
+    monkeypatch.setattr(graph, "materialize_counting", recording)
+    links = [(0, 1), (1, 2), (2, 3), (3, 1), *((0, leaf) for leaf in range(100, 200))]
+    edges = local_frame(spark, links, "source int, target int")
+    reached = graph.fewest_hops(local_frame(spark, [(0,)], "node int"), edges)
+    assert dict(reached.collect()) == {1: 1, 2: 2, 3: 3} | dict.fromkeys(range(100, 200), 1)
+    assert stored == [102, 1, 1, 0]

@@ -129,6 +129,16 @@ def test_a_repeated_batch_leaves_the_files_that_readers_hold(landing):
     assert rows_of(reading) == landing.rows() == [(1, "a")]
 
 
+def test_a_long_running_stream_keeps_few_markers_and_all_its_batches(landing, monkeypatch):
+    monkeypatch.setattr(snapshots, "KEPT_MARKERS", 2)
+    table = SnapshotTable(landing.spark, landing.path)
+    table.append(landing.frame((9, "quiet")), "quiet", 0)
+    assert [table.append(landing.frame((k, "busy")), "busy", k) for k in (0, 1, 2, 3, 0)] == [*[True] * 4, False]
+    assert [k for k, _ in landing.rows()] == [0, 1, 2, 3, 9]
+    markers = Path(landing.path).glob(f"*/{COMPLETE_FOLDER}/[!.]*")
+    assert sorted(path.name for path in markers) == ["busy=2", "busy=3", "quiet=0"]
+
+
 def test_numbered_batches_are_read_by_path_only_when_complete(landing):
     dataset = BatchedDataset(landing.spark, landing.path)
     dataset.write(landing.frame((1, "a")), 0)
