@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from dataclasses import field as dataclass_field
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ class Definition:
     ``partition_by`` names its folder levels. With ``bucket_by``, rows are hashed by those columns into
     ``buckets`` sorted files, so a join on them moves only the other side. With ``newest_per``, every write
     holds each such key once, and readers see only the key's row with the greatest ``version``.
+    ``constraints`` names conditions in Spark's SQL, none of which may be false for a stored row.
     """
 
     schema: T.StructType
@@ -40,6 +42,7 @@ class Definition:
     buckets: int = 0
     newest_per: Sequence[str] = ()
     version: str | None = None
+    constraints: Mapping[str, str] = dataclass_field(default_factory=dict)
 
     @classmethod
     def of(cls, df: DataFrame, table_format: str = "parquet", **layout) -> Definition:
@@ -115,6 +118,35 @@ class _Comparison:
             yield from (f"column {prefix}{field.name} is missing" for field in unmatched.values())
 
 
+def _is_case_sensitive(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+
+
+def widened_for(df: DataFrame, schema: T.StructType) -> T.StructType:
+    """The least change of a schema after which the frame fits it, or :class:`SchemaMismatch` if there is none.
+
+    New columns and nested fields go last. A type changes only to one that holds all its values exactly.
+    """
+    spelled = str if _is_case_sensitive(df) else str.lower
+
+    def widened(held: T.DataType, given: T.DataType) -> T.DataType:
+        match held, given:
+            case T.StructType(), T.StructType():
+                new = {spelled(field.name): field for field in given}
+                pairs = [(field, new.pop(spelled(field.name), field)) for field in held]
+                pairs += [(field, field) for field in new.values()]
+                return T.StructType([T.StructField(old.name, widened(old.dataType, to.dataType)) for old, to in pairs])
+            case T.ArrayType(), T.ArrayType():
+                return T.ArrayType(widened(held.elementType, given.elementType))
+            case T.MapType(), T.MapType():
+                return T.MapType(widened(held.keyType, given.keyType), widened(held.valueType, given.valueType))
+        return given if _widens(held, given) else held
+
+    result = widened(schema, df.schema)
+    conformed(df, result)
+    return result
+
+
 def conformed(df: DataFrame, schema: T.StructType, merging: bool = False) -> DataFrame:
     """The rows with exactly the columns of ``schema``, or :class:`SchemaMismatch` naming each that doesn't fit.
 
@@ -124,7 +156,6 @@ def conformed(df: DataFrame, schema: T.StructType, merging: bool = False) -> Dat
     When ``merging``, a missing column is refused instead, as it would erase stored values. Further columns,
     such as the order of the changes, are left out, and integers may be narrowed: an overflow fails the write.
     """
-    case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    if faults := list(_Comparison(case_sensitive, merging).of_fields(df.schema, schema)):
+    if faults := list(_Comparison(_is_case_sensitive(df), merging).of_fields(df.schema, schema)):
         raise SchemaMismatch("The rows don't fit the table: " + "; ".join(faults))
     return df.to(schema.toNullable())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward import files
+from lakeward.constraints import guarded, naming_breaches
 from lakeward.definitions import Definition
 from lakeward.frames import column, quoted
 from lakeward.sinks.catalog import declare_files, passing_name
@@ -15,16 +16,17 @@ def write_files(
     df: DataFrame, folder: str, definition: Definition, mode: str = "overwrite", in_buckets: bool = False
 ) -> None:
     """Write rows as defined. ``in_buckets`` says that each task holds one bucket already, which saves the shuffle."""
-    spark, keys = df.sparkSession, definition.bucket_by
+    spark, keys, df = df.sparkSession, definition.bucket_by, guarded(df, definition)
     if keys and not in_buckets:
         df = df.repartition(definition.buckets, *map(column, keys))
     writer = df.write.format(definition.table_format).mode(mode).option("partitionOverwriteMode", "static")
     if definition.partition_by:
         writer = writer.partitionBy(*definition.partition_by)
     if not keys:
-        writer.save(folder)
+        with naming_breaches(definition):
+            writer.save(folder)
         return
-    with passing_name(spark) as name:
+    with naming_breaches(definition), passing_name(spark) as name:
         writer.bucketBy(definition.buckets, *keys).sortBy(*keys).saveAsTable(name, path=files.qualified(spark, folder))
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward import files
-from lakeward.definitions import Definition, conformed
+from lakeward.definitions import Definition, conformed, widened_for
 from lakeward.frames import column, quoted
 from lakeward.operators.skew import lookup
 from lakeward.sinks.buckets import write_files
@@ -70,21 +71,43 @@ def store_table(
     redefine: bool = False,
     bucket_by: Sequence[str] = (),
     buckets: int = 0,
+    constraints: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """As :func:`store`, but all or nothing: readers keep the previous rows until the new ones are complete.
 
     An existing table keeps its columns and partitioning, and refuses rows that don't fit, unless it is told
     to ``redefine`` itself. Merges on the columns ``bucket_by`` won't shuffle the table; no value of theirs
     should be much commoner than a bucket is large. Delta has no buckets, and needs none.
+
+    ``constraints`` names conditions in SQL. The table keeps them, and refuses as a whole any write, this or a
+    later one, with a row for which one is false.
     """
     if table_format == "delta":
+        if constraints:
+            raise ValueError("Give a Delta table its constraints with ALTER TABLE")
         df.write.save(path, "delta", "overwrite", list(partition_by) or None, overwriteSchema=redefine)
         return read_dataset(df.sparkSession, path)
     table = SnapshotTable(df.sparkSession, path, table_format=table_format)
-    table.replace(df, redefine=redefine, partition_by=partition_by, bucket_by=bucket_by, buckets=buckets)
+    layout = {"partition_by": partition_by, "bucket_by": bucket_by, "buckets": buckets}
+    table.replace(df, redefine=redefine, constraints=dict(constraints or {}), **layout)
     return table.read()
 
 
+def evolve_table(df: DataFrame, path: str) -> bool:
+    """Add columns to a table and widen its types, so that the frame fits; return whether that changed anything.
+
+    The frame's rows aren't stored, and it may be a stream. A change rewrites the table once, with nulls in the
+    new columns. Writers that still send the old columns go on as before.
+    """
+    table = SnapshotTable(df.sparkSession, path)
+    return table.alter(lambda held: replace(held, schema=widened_for(df, held.schema)), like=df)
+
+
+def set_constraints(spark: SparkSession, path: str, constraints: Mapping[str, str]) -> bool:
+    """Replace a table's constraints; return whether they differed. It is rewritten, which tests the stored rows."""
+    return SnapshotTable(spark, path).alter(lambda held: replace(held, constraints=dict(constraints)))
+
+
 def store(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
 ) -> DataFrame:
@@ -125,9 +148,13 @@ def replace_partitions(df: DataFrame, path: str, table_format: str = "parquet")
 
 
 def compact_table(spark: SparkSession, path: str) -> None:
-    """Rewrite a table that many small batches were appended to as a few full-sized files. Its streams may run on."""
+    """Rewrite a table that many small batches were appended to as a few full-sized files.
+
+    The streams of this process keep committing meanwhile. A bucketed table gets one file for each bucket.
+    """
     table = SnapshotTable(spark, path)
-    table.rewrite(lambda rows: clustered(rows, *table.partition_columns()))
+    names, is_bucketed = table.partition_columns(), bool(table.content().definition.bucket_by)
+    table.compact(lambda rows: rows if is_bucketed else clustered(rows, *names))
 
 
 def share_table(

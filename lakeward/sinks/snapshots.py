@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import threading
+import uuid
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import replace
 from typing import Any
 from weakref import WeakValueDictionary
@@ -12,11 +14,12 @@ from weakref import WeakValueDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward import files
+from lakeward.constraints import guarded
 from lakeward.definitions import Definition, SchemaMismatch, bucket_count, conformed
 from lakeward.sinks import catalog
 from lakeward.sinks.buckets import read_buckets, write_files
 from lakeward.sources import lake
-from lakeward.sources.lake import BATCH, BATCH_WRITER, STATE, WRITER, Content, Kind
+from lakeward.sources.lake import BATCH, BATCH_WRITER, STATE, WRITER, Content, Kind, Position, batch_folder
 
 Note = Callable[[], Mapping[str, Any]]
 
@@ -32,7 +35,7 @@ _making_locks = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
-    """Another process changed a table while this one was rewriting it. The rewrite was given up."""
+    """Another writer changed a table while this one was rewriting it. The rewrite was given up."""
 
 
 def _lock_for(path: str, purpose: str) -> threading.RLock:
@@ -92,23 +95,35 @@ class SnapshotTable:
         states = [lake.read_state(self.spark, lake.state_folder(self.path, number)) for number in numbers]
         return [dict(state.note) for state in states if state]
 
-    def _new_state(self, definition: Definition, write: Callable[[str], None], note: Note = dict) -> None:
-        """Have ``write`` fill the first batch of a new state, and make that state the current one."""
+    def exclusively(self) -> AbstractContextManager:
+        """Hold off the commits of this process's other threads, for a block that reads the table and then writes."""
+        return self._lock
+
+    def _new_state(
+        self,
+        definition: Definition,
+        write: Callable[[str], None],
+        note: Note = dict,
+        compacted_from: Position | None = None,
+    ) -> None:
+        """Have ``write`` fill the folder of a new state, and make that state the current one."""
         if reserved := {STATE, WRITER, BATCH} & {name.lower() for name in definition.schema.names}:
             raise SchemaMismatch(f"A lake table can't have a column named {min(reserved)}")
-        number = max(lake.state_numbers(files.names_in(self.spark, self.path)), default=0) + 1
-        folder = lake.state_folder(self.path, number)
-        # Of two processes that chose this number, only one gets the folder.
-        files.create_text(self.spark, f"{folder}/_STARTED", "")
+        with self._lock:
+            number = max(lake.state_numbers(files.names_in(self.spark, self.path)), default=0) + 1
+            folder = lake.state_folder(self.path, number)
+            # Of two processes that chose this number, only one gets the folder.
+            files.create_text(self.spark, f"{folder}/_STARTED", "")
         try:
-            write(f"{folder}/{WRITER}={BATCH_WRITER}/{BATCH}=0")
+            write(folder)
         except BaseException:
             files.remove_folder(self.spark, folder)
             raise
         before = lake.resolve(self.spark, self.path)
         had_state = before is not None and before.kind is Kind.STATES
         streams = {name: last for name, last in before.complete.items() if name != BATCH_WRITER} if had_state else {}
-        marker = json.dumps({**definition.to_json(), "streams": streams, "note": note()}, default=str)
+        origin = {"state_id": uuid.uuid4().hex, "compacted_from": compacted_from}
+        marker = json.dumps({**definition.to_json(), **origin, "streams": streams, "note": note()}, default=str)
         files.create_text(self.spark, f"{folder}/{lake.DEFINITION_FILE}", marker)
         _written.add(folder)
         self._own_folders.append(folder)
@@ -132,6 +147,9 @@ class SnapshotTable:
         if held is not None:
             held.definition.require_partitioning(given.get("partition_by", ()))
         chosen = replace(held.definition if held else Definition.of(df, self.table_format), **given)
+        if "constraints" in given:
+            # Spark refuses a condition that it can't resolve, so none is stored that would fail every write.
+            guarded(conformed(df, chosen.schema), chosen)
         if chosen.bucket_by and not chosen.buckets:
             return replace(chosen, buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         return chosen
@@ -149,7 +167,7 @@ class SnapshotTable:
         with self._lock:
             definition = self._definition_for(df, None if redefine else self.content(df), layout)
             rows = conformed(df, definition.schema)
-            self._new_state(definition, lambda folder: write_files(rows, folder, definition), note)
+            self._new_state(definition, lambda state: write_files(rows, batch_folder(state), definition), note)
 
     def rewrite(
         self,
@@ -169,22 +187,63 @@ class SnapshotTable:
             definition = before.definition
             if definition.bucket_by and (needed := bucket_count(held)) > 2 * definition.buckets:
                 definition = replace(definition, buckets=needed)
-            rows = conformed(change(held), definition.schema)
+            self._succeed(before, change(held), definition, note, by_bucket and definition == before.definition)
+
+    def _succeed(
+        self, before: Content, df: DataFrame, definition: Definition, note: Note, in_buckets: bool = False
+    ) -> None:
+        """Make rows that were derived from ``before`` the current state, unless the table has moved on since."""
+        rows = conformed(df, definition.schema)
 
-            def write(folder: str) -> None:
-                write_files(rows, folder, definition, in_buckets=by_bucket and definition == before.definition)
-                now = lake.resolve(self.spark, self.path)
-                if (now.folder, now.complete) != (before.folder, before.complete):
-                    raise ConcurrentChange(f"{self.path} changed while it was being rewritten; try again")
+        def write(state: str) -> None:
+            write_files(rows, batch_folder(state), definition, in_buckets=in_buckets)
+            now = lake.resolve(self.spark, self.path)
+            if (now.folder, now.complete) != (before.folder, before.complete):
+                raise ConcurrentChange(f"{self.path} changed while it was being rewritten; try again")
 
-            self._new_state(definition, write, note)
+        self._new_state(definition, write, note)
+
+    def alter(self, altered: Callable[[Definition], Definition], like: DataFrame | None = None) -> bool:
+        """Rewrite the rows under the definition that ``altered`` makes of theirs; return whether that differs."""
+        with self._lock:
+            before = self._required(like)
+            if (definition := altered(before.definition)) == before.definition:
+                return False
+            self._succeed(before, before.read(self.spark), definition, lambda: before.note)
+            return True
+
+    def compact(self, arranged: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the same rows anew, dealt to files by ``arranged``, while this process's writers keep appending.
+
+        They wait only at the end, while the batches that they added meanwhile are carried over. A merge or a
+        replacement isn't held up either: it wins, and this raises :class:`ConcurrentChange`.
+        """
+        before = self._required()
+        if before.kind is not Kind.STATES:
+            self.rewrite(arranged)
+            return
+
+        def write(state: str) -> None:
+            write_files(arranged(before.read(self.spark)), batch_folder(state), before.definition)
+            committing.enter_context(self._lock)
+            now = self._required()
+            if now.state_id != before.state_id:
+                raise ConcurrentChange(f"{self.path} was rewritten while it was being compacted")
+            if (meanwhile := now.appended_since(self.spark, before.complete)) is not None:
+                write_files(arranged(meanwhile), batch_folder(state, number=1), before.definition)
+                files.mark(self.spark, f"{state}/{lake.COMPLETE_FOLDER}/{BATCH_WRITER}=1")
+            if self._required().position != now.position:
+                raise ConcurrentChange(f"Another process wrote to {self.path} while it was being compacted")
+
+        with ExitStack() as committing:
+            self._new_state(before.definition, write, lambda: before.note, before.position)
 
     def _state(self, like: DataFrame | None = None, **layout) -> Content:
         """The current state. An absent table gets an empty one, and any other dataset is copied into its first."""
         with self._lock:
             found = self._required() if like is None else self.content(like)
             if found is None:
-                self._new_state(self._definition_for(like, None, layout), lambda folder: None)
+                self._new_state(self._definition_for(like, None, layout), lambda state: None)
             elif found.kind is not Kind.STATES:
                 self.rewrite(lambda rows: rows, like=like)
             else:
@@ -206,7 +265,7 @@ class SnapshotTable:
                 if batch <= last:
                     self._update_names()
                     return False
-                write_files(rows, f"{state.folder}/{WRITER}={stream}/{BATCH}={batch}", state.definition)
+                write_files(rows, batch_folder(state.folder, stream, batch), state.definition)
                 with self._lock:
                     # If a new state came meanwhile, it lacks these rows, and they are written again.
                     if self._required().folder == state.folder:

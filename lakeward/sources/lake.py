@@ -33,6 +33,9 @@ OWNER_FILE = "_WRITER"
 
 _RANK = "lake_rank"
 
+# A state's id and the last batch of each of its writers, in a form that JSON can hold.
+Position = Mapping[str, Any]
+
 
 class Kind(Enum):
     FILES = "plain files, perhaps in partition folders"
@@ -48,7 +51,8 @@ class Content:
 
     ``folder`` holds the current files, in the ``parts`` named or else everywhere. ``complete`` has the last
     whole batch of each writer, and for a state also of the streams whose rows it began with.
-    A dataset that another program wrote has no ``definition``.
+    A dataset that another program wrote has no ``definition``. A state has a ``state_id`` that no other shares,
+    and if it came from a compaction, the :attr:`position` whose rows it began with as ``compacted_from``.
     """
 
     kind: Kind
@@ -58,6 +62,13 @@ class Content:
     note: Mapping[str, Any] = field(default_factory=dict)
     parts: Sequence[str] = ()
     has_appends: bool = False
+    state_id: str | None = None
+    compacted_from: Position | None = None
+
+    @property
+    def position(self) -> Position:
+        """How far a reader has come who has seen these rows."""
+        return {"state": self.state_id, "batches": dict(self.complete)}
 
     def file_schema(self) -> StructType:
         """The defined columns, followed by those of the folders that say who wrote a row."""
@@ -106,6 +117,18 @@ class Content:
             return self._scan(spark, table_format)
         return self.current_rows(self._scan(spark, self.definition.table_format, self.file_schema()))
 
+    def appended_since(self, spark: SparkSession, seen: Mapping[str, int]) -> DataFrame | None:
+        """The rows of a state's batches beyond each writer's last ``seen``, or None if there is no such batch.
+
+        Only the folders of those batches are listed and read.
+        """
+        folders = []
+        for writer, last in self.complete.items():
+            if last > (known := seen.get(writer, -1)):
+                numbers = _numbers_of(BATCH, files.names_in(spark, f"{self.folder}/{WRITER}={writer}"))
+                folders += [batch_folder(self.folder, writer, number) for number in numbers if known < number <= last]
+        return replace(self, parts=folders).read(spark) if folders else None
+
     def defined(self, spark: SparkSession, table_format: str = "parquet", like: DataFrame | None = None) -> Content:
         """With a definition, which is worked out from the files if none was stored.
 
@@ -128,9 +151,18 @@ def state_folder(path: str, number: int) -> str:
     return f"{path.rstrip('/')}/{STATE}={number}"
 
 
+def batch_folder(state: str, writer: str = BATCH_WRITER, number: int = 0) -> str:
+    """The folder of one of a state's batches; by default, of the rows that it began with."""
+    return f"{state}/{WRITER}={writer}/{BATCH}={number}"
+
+
+def _numbers_of(level: str, names: Iterable[str]) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in names if re.fullmatch(rf"{level}=\d+", name))
+
+
 def state_numbers(names: Iterable[str]) -> list[int]:
     """The numbers of the states among a folder's names, complete or not, ascending."""
-    return sorted(int(name.partition("=")[2]) for name in names if re.fullmatch(rf"{STATE}=\d+", name))
+    return _numbers_of(STATE, names)
 
 
 def data_names(names: Iterable[str]) -> list[str]:
@@ -153,7 +185,9 @@ def read_state(spark: SparkSession, folder: str) -> Content | None:
         return None
     stored, appended = json.loads(files.read_text(spark, f"{folder}/{DEFINITION_FILE}")), last_batches(spark, folder)
     complete, note = {BATCH_WRITER: 0, **stored.pop("streams"), **appended}, stored.pop("note")
-    return Content(Kind.STATES, folder, Definition.from_json(stored), complete, note, has_appends=bool(appended))
+    origin = {"state_id": stored.pop("state_id", folder), "compacted_from": stored.pop("compacted_from", None)}
+    definition = Definition.from_json(stored)
+    return Content(Kind.STATES, folder, definition, complete, note, has_appends=bool(appended), **origin)
 
 
 def resolve(spark: SparkSession, path: str) -> Content | None:
@@ -219,3 +253,35 @@ def read_if_present(
     """As :func:`read_dataset`, but without rows if nothing was ever written to the path."""
     content = resolve(spark, path)
     return local_frame(spark, [], schema) if content is None else _read(spark, content, schema, table_format)
+
+
+@dataclass(frozen=True)
+class Increment:
+    """Rows that a reader hasn't seen, and its ``position`` after them. If ``is_whole``, they replace all it saw."""
+
+    rows: DataFrame
+    position: Position
+    is_whole: bool
+
+
+def read_increment(spark: SparkSession, path: str, since: Position | None = None) -> Increment | None:
+    """What a lake table has gained since a position, or None if nothing.
+
+    Appended batches come by themselves, whichever job or stream wrote them, and a compaction changes nothing
+    for a reader who had seen all that it began with. Otherwise the whole table comes: without a position, after
+    a merge or a replacement, and always for a dataset of plain files, which can't tell what is new.
+    """
+    if (held := resolve(spark, path)) is None:
+        raise FileNotFoundError(f"No table at {path}")
+    if since is None or held.kind is not Kind.STATES:
+        return Increment(held.read(spark), held.position, is_whole=True)
+    if since["state"] == held.state_id:
+        rows = held.appended_since(spark, since["batches"])
+    elif since == held.compacted_from:
+        rows = held.appended_since(spark, {BATCH_WRITER: 0})
+    else:
+        return read_increment(spark, path)
+    if rows is None:
+        return None
+    # Where a key's newest row hides the others, an append takes rows away as well.
+    return read_increment(spark, path) if held.definition.newest_per else Increment(rows, held.position, is_whole=False)
