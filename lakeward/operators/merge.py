@@ -1,7 +1,7 @@
 """Keyed upserts: matched rows take all values of the source, other source rows are inserted.
 
 Null keys never match, so such source rows are always inserted. Target rows that share a key are
-all updated. Nothing is deleted.
+all updated. Nothing is deleted, unless the caller says which source rows are deletions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeward.definitions import conformed
 from lakeward.frames import column, quoted
@@ -21,6 +22,7 @@ from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sizing import is_broadcast_by_planner
 
 ACTION = "_action"
+_DELETES = "_deletes"
 
 # One column, or several that must all be equal.
 Key = str | Sequence[str]
@@ -59,13 +61,21 @@ def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def merge_rows(
-    target: DataFrame, source: DataFrame, key: Key, only_if_later: Sequence[str] = (), buckets: int = 0
+    target: DataFrame,
+    source: DataFrame,
+    key: Key,
+    only_if_later: Sequence[str] = (),
+    buckets: int = 0,
+    delete_where: Column | None = None,
 ) -> DataFrame:
-    """The target after the merge, with ``_action`` set to 'kept', 'updated' or 'inserted'.
+    """The target after the merge, with ``_action`` set to 'kept', 'updated', 'inserted' or 'deleted'.
 
     The source must fit the target and hold each key at most once. With ``only_if_later``, a row is
     updated only by one that is greater in those columns, null being least.
 
+    A source row for which ``delete_where`` is true marks as 'deleted' the rows that it would have updated, and
+    is never inserted. The condition may use columns that the target lacks.
+
     A large source meets the target in one full outer join. That join can neither broadcast nor split
     a key, so a small source, or a target with a hot key, is looked up instead, and the new keys are
     found by comparing keys alone.
@@ -74,9 +84,10 @@ def merge_rows(
     is dealt to its buckets, and each task of the result again holds one of them.
     """
     names, keys = target.columns, _names(key)
-    source = conformed(source, target.schema, merging=True)
+    source = source.withColumn(_DELETES, F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
+    source = conformed(source, StructType([*target.schema]).add(_DELETES, "boolean"), merging=True)
     held, offers = (
-        rows.select(*map(column, keys), F.struct(*map(column, names)).alias(side))
+        rows.select(*map(column, keys), F.struct(*map(column, rows.columns)).alias(side))
         for rows, side in ((target, "_held"), (source.where(_has_key(key)), "_offer"))
     )
     if buckets:
@@ -91,11 +102,15 @@ def merge_rows(
     if only_if_later:
         offered, current = (F.struct(*[F.col(side)[name] for name in only_if_later]) for side in ("_offer", "_held"))
         wins &= offered > current
+    deletes = F.col("_offer")[_DELETES]
+    if delete_where is not None:
+        paired = paired.where(~(is_new & deletes))
     merged = paired.select(
         *[F.when(is_new | wins, F.col("_offer")[name]).otherwise(F.col("_held")[name]).alias(name) for name in names],
-        F.when(is_new, "inserted").when(wins, "updated").otherwise("kept").alias(ACTION),
+        F.when(is_new, "inserted").when(~wins, "kept").when(deletes, "deleted").otherwise("updated").alias(ACTION),
     )
-    return merged.unionByName(source.where(~_has_key(key)).withColumn(ACTION, F.lit("inserted")))
+    keyless = source.where(~_has_key(key) & ~F.col(_DELETES)).drop(_DELETES)
+    return merged.unionByName(keyless.withColumn(ACTION, F.lit("inserted")))
 
 
 def merge_into(
@@ -105,12 +120,16 @@ def merge_into(
     only_if_later: Sequence[str] = (),
     note: Mapping[str, Any] | None = None,
     measures: Mapping[str, Column] | None = None,
+    delete_where: Column | None = None,
 ) -> dict[str, Any]:
     """Merge a source with unique keys into a table, which stays as it was if the merge fails.
 
     Returns the new state's note: ``note``, the counts ``updated``, ``inserted`` and ``table_rows``,
     and the ``measures``, aggregates over the new state. All come from the one write.
 
+    Source rows for which ``delete_where`` is true remove the rows of their key. The table doesn't remember a
+    removed key, so ``only_if_later`` can't keep an older change in a later merge from bringing it back.
+
     A partition's folder stores an empty text as null, so in such a key column the two match each other.
     """
     counts = {
@@ -126,7 +145,9 @@ def merge_into(
     def merge(target: DataFrame) -> DataFrame:
         in_folders = set(_names(key)) & set(held.definition.partition_by)
         blank = {name: F.ifnull(column(name), F.lit("")) for name in in_folders if (name, "string") in target.dtypes}
-        merged = merge_rows(target.withColumns(blank), source, key, only_if_later, buckets)
+        merged = merge_rows(target.withColumns(blank), source, key, only_if_later, buckets, delete_where)
+        if delete_where is not None:
+            merged = merged.where(F.col(ACTION) != "deleted")
         return merged.observe(observation, *[count.alias(name) for name, count in counts.items()]).drop(ACTION)
 
     def report() -> dict[str, Any]:
@@ -136,10 +157,10 @@ def merge_into(
     return report()
 
 
-def upsert(table: SnapshotTable, source: DataFrame, key: Key) -> dict[str, Any]:
+def upsert(table: SnapshotTable, source: DataFrame, key: Key, delete_where: Column | None = None) -> dict[str, Any]:
     """As :func:`merge_into`, but first refuses a source that holds a key more than once."""
     require_unique_keys(source, key)
-    return merge_into(table, source, key)
+    return merge_into(table, source, key, delete_where=delete_where)
 
 
 def upsert_delta(path: str, source: DataFrame, key: Key) -> None:
