@@ -13,6 +13,8 @@ from lakeward.plans import (
     drills_sql,
     erasure,
     erasure_sql,
+    governed,
+    governed_sql,
     ingestion,
     ingestion_sql,
     layers,
@@ -36,7 +38,18 @@ from lakeward.plans import (
     upserts,
     upserts_sql,
 )
-from lakeward.streaming import changes, changes_sql, keyed, keyed_sql, landing, landing_sql, totals, totals_sql
+from lakeward.streaming import (
+    changes,
+    changes_sql,
+    downstream,
+    downstream_sql,
+    keyed,
+    keyed_sql,
+    landing,
+    landing_sql,
+    totals,
+    totals_sql,
+)
 from tests.comparing import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -112,6 +125,10 @@ SQL_OF_JOB = {
     changes.stream_deduplicate: changes_sql.DISTINCT_RECORDS,
     keyed.kappa_replay: keyed_sql.ACCOUNT_STATES,
     keyed.keyed_change_feed: keyed_sql.CHANGES_OF_ONE_BATCH,
+    downstream.keyed_topic_mirror: downstream_sql.LIVE_KEYS,
+    downstream.landed_daily_volumes: downstream_sql.DAILY_VOLUMES,
+    governed.constrained_people_merge: governed_sql.VALID_AND_REFUSED_PEOPLE,
+    governed.evolving_people_merge: governed_sql.PEOPLE_WITH_THEIR_LAST_DELIVERY,
     landing.monitored_landing: landing_sql.COUNTS_AND_ALERTS_OF_ONE_BATCH,
     changes.stream_upsert: changes_sql.NEWEST_PEOPLE,
     totals.stream_hourly_totals: totals_sql.HOURLY_TOTALS,
