@@ -12,6 +12,8 @@ windows mostly share one, and form a fragment whose bucket is that gram. Fragmen
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -60,7 +62,7 @@ def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) ->
 
 
 def _table(rows: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    unknown = dict.fromkeys(FLAGS, np.zeros(len(row), bool))
+    unknown = {**dict.fromkeys(FLAGS, np.zeros(len(row), bool)), "lane": np.zeros(len(row), np.int32)}
     return pa.table({"doc_id": rows["doc_id"].take(row), "variant": rows["variant"].take(row), **columns, **unknown})
 
 
@@ -152,14 +154,22 @@ def compared(fragments: pa.Table) -> pa.Table:
     return _replaced(fragments, **{name: flag | fragments[name].to_numpy() for name, flag in shown.items()})
 
 
-def with_lanes(fragments: pa.Table) -> pa.Table:
-    """Compare the fragments of one task's slice, and spread those that need not meet the rest of their bucket.
+def with_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Compare a task's fragments, which come sorted by bucket, and spread those that need not meet the rest of theirs.
 
-    A bucket's first and last fragment stay in ``lane`` 0, where they show other slices that it is
-    varied or copied. The others already know as much about themselves and get random lanes, so even a
-    bucket with a fragment from every document sends only two per slice to the same task.
+    A bucket's first and last fragment stay in ``lane`` 0, where they show other tasks that it is varied
+    or copied. The others already know as much about themselves and get random lanes, so even a bucket
+    with a fragment from every document sends only two from each task to the same place. For the same
+    reason those two are all that is remembered of a bucket that goes on in the next batch.
     """
-    fragments = compared(fragments)
-    first = run_starts(fragments["bucket"].to_numpy())
-    places = scrambled(scrambled(fragments["doc_id"].to_numpy()) + fragments["start"].to_numpy().astype(np.uint64))
-    return _replaced(fragments, lane=np.where(first | np.roll(first, -1), 0, places.astype(np.int32) | 1))
+    ends = []
+    for batch in filter(len, batches):
+        fragments = compared(pa.concat_tables([*ends, pa.table(batch)]).combine_chunks())
+        bucket, start = fragments["bucket"].to_numpy(), fragments["start"].to_numpy().astype(np.uint64)
+        first, places = run_starts(bucket), scrambled(scrambled(fragments["doc_id"].to_numpy()) + start)
+        is_end = first | np.roll(first, -1)
+        fragments = _replaced(fragments, lane=np.where(is_end, 0, places.astype(np.int32) | 1))
+        goes_on = is_end & (bucket == bucket[-1])
+        ends = [fragments.filter(goes_on)]
+        yield fragments.filter(~goes_on)
+    yield from ends

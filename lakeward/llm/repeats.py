@@ -29,12 +29,13 @@ from lakeward.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    releasing_memory,
     row_sums,
     run_offsets,
     run_starts,
     whole_groups,
 )
-from lakeward.llm.fragments import FRAGMENTS, PLACE, compared, cut_texts, excerpts, split_fragments, with_lanes
+from lakeward.llm.fragments import FRAGMENTS, PLACE, cut_texts, excerpts, split_fragments, with_lanes
 from lakeward.llm.suffix_arrays import longest_previous_factors, suffix_order
 from lakeward.llm.texts import SLICE_BYTES, Texts, identified, map_texts, with_text_results
 from lakeward.operators.skew import lookup
@@ -58,17 +59,25 @@ def _by_bucket(fragments: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def _sifted(rows: DataFrame, cut: Callable[[pa.RecordBatch, Texts], pa.Table], schema: str) -> DataFrame:
-    """Cut the rows into fragments, and return those that are copied or in a varied bucket."""
+    """Cut the rows into fragments, and return those that are copied or in a varied bucket.
 
-    def cut_and_spread(part: pa.RecordBatch, texts: Texts) -> dict[str, np.ndarray]:
-        fragments = with_lanes(cut(part, texts))
+    They are compared twice: within the task that cut them, and again after the shuffle. Spark sorts them for both.
+    """
+
+    def columns(part: pa.RecordBatch, texts: Texts) -> dict[str, np.ndarray]:
+        fragments = cut(part, texts)
         return {name: fragments[name].to_numpy() for name in fragments.column_names}
 
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fragments in with_lanes(batches):
+            yield from fragments.to_batches()
+
     def of_interest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fragments in map(compared, whole_groups(batches, "bucket")):
+        for fragments in with_lanes(batches):
             yield from fragments.filter(pc.field("copied") | pc.field("varied")).to_batches()
 
-    return _by_bucket(map_texts(rows, cut_and_spread, schema, 2 * SLICE_BYTES), "lane").mapInArrow(of_interest, schema)
+    of_task = map_texts(rows, columns, schema).sortWithinPartitions("bucket")
+    return _by_bucket(of_task.mapInArrow(releasing_memory(spread), schema), "lane").mapInArrow(of_interest, schema)
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:

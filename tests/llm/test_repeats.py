@@ -10,12 +10,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakeward.llm.fragments import cut_texts
+from lakeward.llm.fragments import cut_texts, with_lanes
 from lakeward.llm.queries import repeated_passage_removal
 from lakeward.llm.repeats import remove_repeats
 from lakeward.llm.suffix_arrays import longest_previous_factors, suffix_order
 from lakeward.llm.texts import Texts
 from lakeward.sources.tables import read_table
+from tests.conftest import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -108,3 +109,24 @@ def test_a_long_periodic_text_gives_few_fragments_and_goes_in_one_span(spark):
     assert fragments.num_rows < 40 and sum(fragments["windows"].to_pylist()) == sum(len(text) - 199 for text in texts)
     cut = by_id(remove_repeats(documents(spark, enumerate(texts))).drop("text"))
     assert [(bytes(cut[n].kept_bytes), len(cut[n].removed)) for n in (0, 1)] == [(b"< >", 1), (b"(abc)", 1)]
+
+
+@pytest.mark.parametrize("copies", [500, 8000])
+def test_a_task_holds_one_batch_of_a_common_footer_and_sends_two_fragments_to_its_lane(copies):
+    footer = prose(1, 60).encode()[:200]
+    rows = pa.record_batch({"doc_id": np.random.default_rng(0).permutation(copies), "variant": np.zeros(copies, int)})
+    batches = cut_texts(rows, Texts.of([footer] * copies), 200).to_batches(100)
+    parts = list(with_lanes(batches))
+    fragments = pa.concat_tables(parts).to_pydict()
+    assert max(map(len, parts)) <= 100 and sorted(fragments["doc_id"]) == list(range(copies))
+    assert Counter(fragments["lane"])[0] == 2 and all(fragments["copied"]) and not any(fragments["varied"])
+    assert [doc_id for doc_id, later in zip(fragments["doc_id"], fragments["later"]) if not later] == [0]
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_buckets_that_span_many_batches_lose_no_repeat(spark, keep_first):
+    dice = random.Random(4)
+    rows = [(n, "".join(dice.choices("ab", k=dice.randrange(40)))) for n in dice.sample(range(500), 80)]
+    rows += [*rows[:9], *((500 + n, f"{'xyz'[: n % 4]} the same footer") for n in range(40))]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_like_brute_force(remove_repeats(documents(spark, rows), 12, keep_first), rows, 12, keep_first)
