@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from lakeward.frames import column, with_computed
 from lakeward.llm.arrays import bounded_slices, offsets_of, release_memory
 from lakeward.llm.bpe_model import BpeModel, Tokens
-from lakeward.llm.pretokens import split_words
+from lakeward.llm.pretokens import safe_cuts, split_words
 from lakeward.llm.texts import SLICE_BYTES, Texts, with_text_results
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The more text is encoded at a time, the more of its words are repeats.
 ENCODED_AT_ONCE = 4 * SLICE_BYTES
+DECODED_AT_ONCE = 2**21
 
 # In the file, these bytes stand for themselves, and the others in their order for the code points from 256 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -88,24 +89,37 @@ class Codec:
                 found.append((*match.span(), self.added[bytes(match[0])]))
         return np.array(found, np.int64).reshape(-1, 3).T
 
-    def encode(self, texts: Texts) -> Tokens:
-        """The ids of texts in valid UTF-8."""
-        starts, ends, added_ids = self._added_tokens(texts)
-        edges = np.unique(np.concatenate([texts.offsets, starts, ends]))
-        is_plain = ~np.isin(edges[:-1], starts)
-        words = split_words(Texts(texts.data, edges).take(np.flatnonzero(is_plain)))
+    def _encode_plain(self, pieces: Texts) -> Tokens:
+        words = split_words(pieces)
         distinct, which = words.distinct()
         tokens = self.model.encode(distinct).take(which)
+        return Tokens(tokens.ids, tokens.offsets[np.searchsorted(words.offsets, pieces.offsets)])
+
+    def encode(self, texts: Texts, at_once: int = ENCODED_AT_ONCE) -> Tokens:
+        """The ids of texts in valid UTF-8, worked out for about ``at_once`` bytes at a time however long one is."""
+        starts, ends, added_ids = self._added_tokens(texts)
+        cuts = safe_cuts(texts.data, at_once)
+        outside_added = np.searchsorted(starts, cuts, "right") == np.searchsorted(ends, cuts, "right")
+        edges = np.unique(np.concatenate([texts.offsets, starts, ends, cuts[outside_added]]))
+        pieces, is_plain = Texts(texts.data, edges), ~np.isin(edges[:-1], starts)
+        plain = np.flatnonzero(is_plain)
+        parts = bounded_slices(pieces.lengths[plain], at_once)
+        tokens = Tokens.joined([self._encode_plain(pieces.take(plain[part])) for part in parts])
         # How many ordinary tokens precede each edge.
-        before = tokens.offsets[np.searchsorted(words.offsets, offsets_of(np.diff(edges) * is_plain))]
+        before = tokens.offsets[offsets_of(is_plain)]
         ids = np.insert(tokens.ids, before[np.searchsorted(edges, starts)], added_ids)
         return Tokens(ids, before[np.searchsorted(edges, texts.offsets)] + np.searchsorted(starts, texts.offsets))
 
-    def decode(self, tokens: Tokens) -> Texts:
+    def decode(self, tokens: Tokens, at_once: int = DECODED_AT_ONCE) -> Texts:
         """The texts that ids spell. An unknown id spells nothing, and bytes that are no UTF-8 become U+FFFD."""
         unknown = len(self.spellings) - 1
-        spelled = self.spellings.take(np.where(tokens.ids < 0, unknown, np.minimum(tokens.ids, unknown)))
-        return Texts(spelled.data, spelled.offsets[tokens.offsets]).repaired()
+        parts, offsets = [np.empty(0, np.uint8)], np.zeros(len(tokens.offsets), np.int64)
+        for first in range(0, len(tokens.ids), at_once):
+            ids = tokens.ids[first : first + at_once]
+            spelled = self.spellings.take(np.where(ids < 0, unknown, np.minimum(ids, unknown)))
+            parts.append(spelled.data)
+            offsets += spelled.offsets[np.clip(tokens.offsets - first, 0, len(ids))]
+        return Texts(np.concatenate(parts), offsets).repaired()
 
 
 def load_codec(tokenizer_path: str | None = None) -> Codec:

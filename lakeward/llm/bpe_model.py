@@ -44,6 +44,12 @@ class Tokens:
         in_order = np.concatenate([np.empty(0, np.int32), *ids])[np.argsort(row, kind="stable")]
         return Tokens(in_order, offsets_of(np.bincount(row, minlength=count)))
 
+    @staticmethod
+    def joined(parts: Sequence[Tokens]) -> Tokens:
+        """The rows of all parts, one part after another."""
+        counts = np.concatenate([np.empty(0, np.int64), *(np.diff(part.offsets) for part in parts)])
+        return Tokens(np.concatenate([np.empty(0, np.int32), *(part.ids for part in parts)]), offsets_of(counts))
+
     def take(self, rows: np.ndarray) -> Tokens:
         taken = Texts(self.ids.view(np.uint8), 4 * self.offsets).take(rows)
         return Tokens(taken.data.view(np.int32), taken.offsets // 4)
@@ -167,9 +173,8 @@ class BpeModel:
     def encode(self, words: Texts) -> Tokens:
         """Each word's tokens, worked out for a bounded number of bytes at a time."""
         rows = np.arange(len(words))
-        parts = [self._encode(words.take(rows[part])) for part in bounded_slices(words.lengths, SLICE_BYTES)]
-        counts = np.concatenate([np.empty(0, np.int64), *(np.diff(part.offsets) for part in parts)])
-        return Tokens(np.concatenate([np.empty(0, np.int32), *(part.ids for part in parts)]), offsets_of(counts))
+        parts = bounded_slices(words.lengths, SLICE_BYTES)
+        return Tokens.joined([self._encode(words.take(rows[part])) for part in parts])
 
     def _encode(self, words: Texts) -> Tokens:
         """A guess for a very long word would almost surely fail, so such a word is merged at once."""

@@ -15,6 +15,8 @@ from lakeward.llm.texts import Texts
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+_CUT_SEARCH_BYTES = 2**16
+
 
 def _classes_of(characters: Texts) -> np.ndarray:
     strings = characters.to_strings()
@@ -64,3 +66,19 @@ def split_words(texts: Texts) -> Texts:
     cuts[after_space[data[last] == ord(" ")]] = False
     _split_contractions(data, cuts, is_edge)
     return Texts(data, np.flatnonzero(cuts))
+
+
+def safe_cuts(data: np.ndarray, spacing: int) -> np.ndarray:
+    """Places, about ``spacing`` bytes apart, at which valid UTF-8 can be cut without changing its words.
+
+    Those are where letters or digits end: the word ends too, and neither side looks at the other. A stretch
+    without such a place stays uncut.
+    """
+    cuts = []
+    for first in range(spacing, len(data), spacing):
+        starts = first + np.flatnonzero(data[first : first + min(spacing, _CUT_SEARCH_BYTES)] & 0xC0 != 0x80)
+        if len(starts) > 1:
+            classes = _byte_classes(data[starts[0] : starts[-1]])
+            ends = np.flatnonzero(np.isin(classes[:-1], (LETTER, NUMBER)) & (classes[1:] != classes[:-1]))
+            cuts.extend(starts[0] + ends[:1] + 1)
+    return np.array(cuts, np.int64)

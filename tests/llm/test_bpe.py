@@ -17,7 +17,7 @@ from lakeward.frames import local_frame
 from lakeward.llm import bpe_model
 from lakeward.llm.bpe import DEFAULT_TOKENIZER, Codec, load_codec, with_decoded_text, with_token_ids
 from lakeward.llm.bpe_model import Tokens
-from lakeward.llm.pretokens import split_words
+from lakeward.llm.pretokens import safe_cuts, split_words
 from lakeward.llm.queries import token_round_trip
 from lakeward.llm.texts import Texts
 from lakeward.sources.tables import read_table
@@ -50,6 +50,20 @@ def test_any_texts_get_the_librarys_ids_and_come_back(texts):
     assert [text.decode() for text in CODEC.decode(CODEC.encode(as_texts(texts)))] == texts
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 20))
+def test_texts_that_are_cut_into_pieces_get_the_same_ids_and_come_back(texts, at_once):
+    tokens = CODEC.encode(as_texts(texts), at_once)
+    assert [ids.tolist() for ids in np.split(tokens.ids, tokens.offsets[1:-1])] == expected(texts)
+    assert [text.decode() for text in CODEC.decode(tokens, at_once)] == texts
+
+
+@pytest.mark.parametrize("unit", ["a ", "Zm9v+", "東京。"])
+def test_long_texts_of_short_words_are_cut_evenly_with_or_without_blanks(unit):
+    data = as_texts([unit * 5000]).data
+    assert np.diff([0, *safe_cuts(data, 1000), len(data)]).max() < 1020
+
+
 def test_every_character_is_of_the_class_that_the_library_gives_it():
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), 0x10FFFF]
     text = "".join(f"a{chr(point)}1{chr(point)}!" for point in points)
