@@ -10,23 +10,25 @@ from shard to shard, so the later ones are pruned from the start, and only those
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeward import files
 from lakeward.frames import local_frame, union_all
 from lakeward.llm.arrays import bounded_slices, owners, releasing_memory, run_offsets
 from lakeward.llm.blocks import in_blocks
 from lakeward.llm.k2_treap import Queries, Treap, best_per_query, raise_floors, top_columns
 from lakeward.llm.texts import SLICE_BYTES, Texts, identified, map_texts, text_bytes
-from lakeward.workspace import materialize
+from lakeward.workspace import materialize, new_folder
 
 # A term is a maximal stretch of ASCII letters, digits and characters beyond ASCII.
 IS_TERM_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -37,6 +39,8 @@ RANKING = "item_id long, rank int, doc_id long, score long"
 
 # The terms of a shard are joined by blanks, commonest first. Its ``counts`` say in how many documents each is.
 _SHARDS = "doc_ids binary, terms binary, counts binary, treap binary"
+# This file is written last, so an index whose build broke off can't be opened.
+_TOTALS_FILE = "_totals.json"
 _PATHS_AT_ONCE = 2048
 _MERGE_LANES = 256
 
@@ -100,9 +104,21 @@ def _shard(rows: pa.RecordBatch, texts: Texts, totals: Totals, scoring: Bm25) ->
     }
 
 
-def build_lexical_index(docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: int = SHARD_BYTES) -> LexicalIndex:
+def open_lexical_index(spark: SparkSession, path: str) -> LexicalIndex:
+    """The index that was built at a path, in this run or an earlier one. Searching it needs no document."""
+    if not files.exists(spark, f"{path}/{_TOTALS_FILE}"):
+        raise FileNotFoundError(f"No finished index at {path}")
+    totals = Totals(**json.loads(files.read_text(spark, f"{path}/{_TOTALS_FILE}")))
+    return LexicalIndex(spark.read.schema(_SHARDS).parquet(path), totals)
+
+
+def build_lexical_index(
+    docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: int = SHARD_BYTES, path: str | None = None
+) -> LexicalIndex:
     """Index every term of every document, with A to Z in lower case. The texts are read twice.
 
+    The index is stored at ``path``, which must not exist yet, or else in the session's shared folder.
+
     A null or empty text has no terms and is never found; a text of any length is indexed whole. Repeated
     rows are separate documents, so their id can be ranked more than once. Rows without an id are left out.
     """
@@ -110,7 +126,10 @@ def build_lexical_index(docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: in
     counted = map_texts(texts, _count_terms, "documents long, terms long")
     totals = Totals(*counted.agg(*[F.zeroifnull(F.sum(name)) for name in counted.columns]).first())
     shards = map_texts(texts, partial(_shard, totals=totals, scoring=scoring), _SHARDS, shard_bytes)
-    return LexicalIndex(materialize(shards), totals)
+    path = path or new_folder(docs.sparkSession, "lexical-index")
+    shards.write.parquet(path)
+    files.create_text(docs.sparkSession, f"{path}/{_TOTALS_FILE}", json.dumps(asdict(totals)))
+    return open_lexical_index(docs.sparkSession, path)
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from lakeward.frames import local_frame
 from lakeward.llm import k2_treap
 from lakeward.llm.k2_treap import Queries, Treap, top_columns
-from lakeward.llm.lexical_search import Bm25, build_lexical_index, search_index
+from lakeward.llm.lexical_search import Bm25, build_lexical_index, open_lexical_index, search_index
 from lakeward.llm.queries import benchmark_matches
 from lakeward.llm.queries_sql import BEST_DOCUMENTS_PER_ITEM
 from tests.comparing import assert_matches_sql
@@ -101,6 +102,17 @@ def test_the_ranking_is_that_of_scoring_every_document(spark, k, scoring, shard_
     assert sorted(map(tuple, search_index(index, items, k, block_bytes).collect())) == expected
 
 
+def test_a_stored_index_serves_another_session_and_is_never_overwritten(spark, tmp_path):
+    path, later = str(tmp_path / "index"), spark.newSession()
+    with pytest.raises(FileNotFoundError):
+        open_lexical_index(spark, path)
+    build_lexical_index(documents(spark, corpus()), path=path)
+    with pytest.raises(AnalysisException):
+        build_lexical_index(documents(spark, []), path=path)
+    ranking = search_index(open_lexical_index(later, path), local_frame(later, QUESTIONS, ITEMS), k=5)
+    assert sorted(map(tuple, ranking.collect())) == plain_ranking(corpus(), QUESTIONS, 5)
+
+
 def test_a_term_that_nearly_all_documents_hold_scores_nothing(spark):
     index = build_lexical_index(documents(spark, [(n, "all" if n else "all one") for n in range(1200)]))
     assert [row.doc_id for row in search_index(index, local_frame(spark, [(1, "all one")], ITEMS)).collect()] == [0]
