@@ -40,6 +40,9 @@ def guarded(rows: DataFrame, definition: Definition) -> DataFrame:
     """
     if not definition.constraints:
         return rows
+    # A partition's folder stores an empty text as null, and it is the stored value that must pass.
+    in_folders = [name for name in definition.partition_by if (name, "string") in rows.dtypes]
+    rows = rows.withColumns({name: F.nullif(column(name), F.lit("")) for name in in_folders})
     carrier = min(rows.columns, key=lambda name: name in (*definition.partition_by, *definition.bucket_by))
     value = column(carrier)
     for name, condition in reversed(list(definition.constraints.items())):

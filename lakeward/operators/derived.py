@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.definitions import bucket_count, conformed
+from lakeward.definitions import bucket_count, conformed, widened_for
 from lakeward.frames import column
 from lakeward.operators.merge import merge_into
 from lakeward.operators.skew import latest_per_key
@@ -52,15 +52,19 @@ def _refresh(
     """
     with table.exclusively():
         held = table.content()
-        increment = read_increment(table.spark, source_path, held.note.get(_POSITION) if held else None)
-        if increment is None:
+        position = held.note.get(_POSITION) if held else None
+        if (increment := read_increment(table.spark, source_path, position)) is None:
             return Refresh.UNCHANGED
         note = {_POSITION: increment.position}
         # The number of buckets follows the size of the reduced rows, which only their files tell.
         with materialized(reduced(increment.rows)) as rows:
             buckets = bucket_count(rows)
             if increment.is_whole:
-                table.replace(first_rows(rows), lambda: note, bucket_by=list(key), buckets=buckets)
+                first = first_rows(rows)
+                if position is not None:
+                    # The source may have gained columns or wider types.
+                    table.alter(lambda definition: replace(definition, schema=widened_for(first, definition.schema)))
+                table.replace(first, lambda: note, bucket_by=list(key), buckets=buckets)
                 return Refresh.REBUILT
             if buckets > 2 * held.definition.buckets:
                 table.alter(lambda definition: replace(definition, buckets=buckets))

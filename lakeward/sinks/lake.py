@@ -150,7 +150,8 @@ def replace_partitions(df: DataFrame, path: str, table_format: str = "parquet")
 def compact_table(spark: SparkSession, path: str) -> None:
     """Rewrite a table that many small batches were appended to as a few full-sized files.
 
-    The streams of this process keep committing meanwhile. A bucketed table gets one file for each bucket.
+    The streams of this process keep committing meanwhile. A merge or a replacement in that time makes the work
+    needless, and it ends with :class:`ConcurrentChange`. A bucketed table gets one file for each bucket.
     """
     table = SnapshotTable(spark, path)
     names, is_bucketed = table.partition_columns(), bool(table.content().definition.bucket_by)

@@ -218,7 +218,9 @@ class SnapshotTable:
         They wait only at the end, while the batches that they added meanwhile are carried over. A merge or a
         replacement isn't held up either: it wins, and this raises :class:`ConcurrentChange`.
         """
-        before = self._required()
+        # A rewrite that is under way ends first.
+        with self._lock:
+            before = self._required()
         if before.kind is not Kind.STATES:
             self.rewrite(arranged)
             return

@@ -57,6 +57,11 @@ def test_a_refused_micro_batch_is_landed_once_the_constraint_is_lifted(landing):
     assert sorted(landing.rows()) == [(-3, "c"), (1, "a"), (2, "b")]
 
 
+def test_an_empty_partition_value_is_judged_as_the_null_that_it_is_stored_as(landing):
+    with pytest.raises(BrokenConstraint, match="'given'"):
+        store_table(landing.frame((1, "")), landing.path, partition_by=["v"], constraints={"given": "v IS NOT NULL"})
+
+
 def test_rows_that_a_join_leaves_out_break_nothing(landing, as_if_large):
     offered = materialize(landing.frame((1, "a"), (-1, "b"), (2, "far too long")))
     stored = store_table(offered.join(landing.spark.range(1, 2).toDF("k"), "k"), landing.path, constraints=CONSTRAINTS)

@@ -14,7 +14,7 @@ from lakeward.operators import derived
 from lakeward.operators.derived import Refresh
 from lakeward.operators.merge import merge_into, upsert_path
 from lakeward.sinks import snapshots
-from lakeward.sinks.lake import compact_table, share_table, store_table, write_dataset
+from lakeward.sinks.lake import compact_table, evolve_table, share_table, store_table, write_dataset
 from lakeward.sinks.snapshots import ConcurrentChange, SnapshotTable
 from lakeward.sources.lake import batch_folder, read_dataset, read_increment
 from tests.comparing import rows_of
@@ -134,6 +134,17 @@ def test_a_table_that_follows_a_feed_equals_a_plain_dictionary(spark, tmp_path,
     assert outcomes == ["rebuilt", "unchanged", "advanced", "unchanged", "advanced", "unchanged"]
 
 
+def test_a_derived_table_takes_on_the_columns_that_its_source_gains(spark, tmp_path):
+    feed, mirror = (SnapshotTable(spark, str(tmp_path / name)) for name in ("feed", "mirror"))
+    feed.append(local_frame(spark, [(1, 1, "insert", 0)], FEED))
+    derived.apply_change_feed(feed.path, mirror, ["k"])
+    wider = local_frame(spark, [(2, 2, "insert", 1, "new")], f"{FEED}, remark string")
+    evolve_table(wider, feed.path)
+    feed.append(wider)
+    derived.apply_change_feed(feed.path, mirror, ["k"])
+    assert rows_of(mirror.read()) == [(1, 1, None), (2, 2, "new")]
+
+
 class Sales:
     """A table of random sales, and its totals by shop and day."""
 
