@@ -12,15 +12,14 @@ Joins are between stored tables, which lets Spark broadcast a small one and spli
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.components import bridged, components, with_group
-from lakeward.llm.minhash import NEIGHBOURS, PARITY_WORDS, REGION_DEPTH, Forest, parities
+from lakeward.llm.minhash import NEIGHBOURS, REGION_DEPTH, Forest
+from lakeward.llm.prefix_filter import prefix_candidates
 from lakeward.llm.texts import Texts, identified, map_texts
-from lakeward.operators.skew import salted_join
 from lakeward.workspace import Store, materialize, scratch_tables
 
 _SKETCHES = "doc_id long, n_shingles long, set_hash long, set_check long, signature binary"
@@ -79,52 +78,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     return map_texts(both, linked, ", ".join(f"{name} long" for name in names))
 
 
-def _prefix_candidates(texts: DataFrame, forest: Forest, store: Store) -> DataFrame:
-    """All pairs of ``texts`` (``doc_id``, ``text``, ``group``) in different groups that could be linked.
-
-    They come as ``source`` in group ``one`` and ``target`` in group ``another``.
-
-    Put every set in one order, rare shingles first. Two linked sets have so much in common that their
-    first common shingle comes early in both (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). A shingle that only one group holds is in no such pair, so the copies
-    within a group, however many, propose nothing. Variants that narrowly miss each other pass that
-    test; their parities rule most of them out before any text is moved.
-    """
-    percent = forest.min_percent
-
-    def shingles(rows: pa.RecordBatch, part: Texts) -> dict[str, pa.Array]:
-        hashes, offsets = forest.shingle_sets(part)
-        sets = pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
-        parity = list(parities(hashes, offsets))
-        return {"doc_id": rows["doc_id"], "group": rows["group"], "shingles": sets, "parity": parity}
-
-    sets = map_texts(texts, shingles, "doc_id long, group long, shingles array<long>, parity array<long>")
-    sets = store(sets.withColumns({"row": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}))
-    held = sets.select("row", "doc_id", "group", "size", "parity", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("far"))
-    shared = held.join(store(spread.where("far").drop("far")), "shingle")
-    # "left" counts a set's shared shingles from this one on: no overlap that starts here is greater.
-    left = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("holders"), F.desc("shingle"))).cast("long")
-    early = shared.withColumn("left", left).where(100 * F.col("left") >= percent * F.col("size"))
-    probes = store(early.select("shingle", F.col("doc_id").alias("source"), "group", "size", "left", "parity"))
-
-    # The smaller set of a pair has the common shingle earlier still.
-    smaller = probes.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
-    smaller = smaller.toDF("shingle", "target", "other_group", "other_size", "other_left", "other_parity")
-    smaller = smaller.withColumn("posting", F.struct("shingle", "other_group"))
-    postings = smaller.groupBy("shingle", "other_group", "posting").agg(
-        F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
-    )
-    overlap, sizes = F.least("left", "other_left"), F.col("size") + F.col("other_size")
-    possible = ((100 + percent) * overlap >= percent * sizes) & (F.col("other_size") <= F.col("size"))
-    across = salted_join(probes, store(postings), "shingle").where(possible & (F.col("group") != F.col("other_group")))
-    across = store(across.select("posting", "source", "group", "size", "left", "parity"))
-    differing = sum(F.bit_count(F.col("parity")[n].bitwiseXOR(F.col("other_parity")[n])) for n in range(PARITY_WORDS))
-    close = (100 + percent) * differing <= (100 - percent) * sizes
-    pairs = salted_join(across, smaller, "posting").where(possible & close)
-    return pairs.select("source", "target", F.col("group").alias("one"), F.col("other_group").alias("another"))
-
-
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -163,7 +116,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         groups = components(store(_confirmed(tried, texts, forest).select("source", "target").union(copies)), store)
 
         candidates = with_group(candidates, groups, "doc_id", "group")
-        unseen = _prefix_candidates(candidates.where("crowded"), forest, store)
+        unseen = prefix_candidates(candidates.where("crowded"), forest, store)
         places = store(candidates.select("doc_id", "group", "crowded"))
         # The prefix filter has the last word on two crowded documents, which all pairs below a region's depth are.
         rest = (
