@@ -17,13 +17,17 @@ from pyspark.sql.types import StructType
 
 from lakeward.definitions import conformed
 from lakeward.frames import column, quoted
-from lakeward.operators.skew import hot_key_test, latest_per_key, lookup
+from lakeward.operators.skew import hot_key_test, latest_per_key, lookup, sifted
 from lakeward.sinks.snapshots import SnapshotTable
-from lakeward.sizing import is_broadcast_by_planner
+from lakeward.sizing import estimated_bytes, is_broadcast_by_planner
 
 ACTION = "_action"
 _DELETES = "_deletes"
 
+# Sifting costs a second scan. It pays for a target this many times the size of a source whose keys fit the sieve.
+SIFTING_RATIO = 4
+MAX_SIFTED_SOURCE_BYTES = 2**30
+
 # One column, or several that must all be equal.
 Key = str | Sequence[str]
 
@@ -60,6 +64,19 @@ def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str])
     return latest_per_key(separate, [*keys, "_own_group"], order).drop("_own_group")
 
 
+def _looked_up(held: DataFrame, offers: DataFrame, keys: list[str], candidates: DataFrame) -> DataFrame:
+    """The full outer join as a lookup, and the offers whose key no row of ``candidates`` has."""
+    new = offers.join(candidates.select(*map(column, keys)).distinct(), keys, "left_anti")
+    return lookup(held, offers, keys).unionByName(new, allowMissingColumns=True)
+
+
+def _shuffled(held: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
+    """A full outer join can't split a key, so one that is hot is looked up instead."""
+    if hot_key_test(held, keys) is None:
+        return held.join(offers, keys, "full_outer")
+    return _looked_up(held, offers, keys, held)
+
+
 def merge_rows(
     target: DataFrame,
     source: DataFrame,
@@ -76,9 +93,9 @@ def merge_rows(
     A source row for which ``delete_where`` is true marks as 'deleted' the rows that it would have updated, and
     is never inserted. The condition may use columns that the target lacks.
 
-    A large source meets the target in one full outer join. That join can neither broadcast nor split
-    a key, so a small source, or a target with a hot key, is looked up instead, and the new keys are
-    found by comparing keys alone.
+    As little of the target is shuffled as the source's size allows. A small source is broadcast, and only the
+    keys that it matches move. One that is still much smaller than the target sifts it, so that the rows which it
+    can't match go straight to the result. Any other meets the whole target in one join.
 
     A target that is read in that many ``buckets`` of the key is scanned once and never shuffled: the source
     is dealt to its buckets, and each task of the result again holds one of them.
@@ -92,11 +109,14 @@ def merge_rows(
     )
     if buckets:
         paired = held.join(offers.repartition(buckets, *map(column, keys)), keys, "full_outer")
-    elif is_broadcast_by_planner(source) or hot_key_test(target, keys) is not None:
-        new = offers.join(target.select(*map(column, keys)).distinct(), keys, "left_anti")
-        paired = lookup(held, offers, keys).unionByName(new, allowMissingColumns=True)
+    elif is_broadcast_by_planner(source):
+        matched = held.join(F.broadcast(offers.select(*map(column, keys))), keys, "left_semi")
+        paired = _looked_up(held, offers, keys, matched)
+    elif estimated_bytes(source) <= min(MAX_SIFTED_SOURCE_BYTES, estimated_bytes(target) // SIFTING_RATIO):
+        candidates, untouched = sifted(held, offers, keys)
+        paired = _shuffled(candidates, offers, keys).unionByName(untouched, allowMissingColumns=True)
     else:
-        paired = held.join(offers, keys, "full_outer")
+        paired = _shuffled(held, offers, keys)
 
     is_new, wins = F.col("_held").isNull(), F.col("_offer").isNotNull()
     if only_if_later:

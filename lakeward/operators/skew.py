@@ -22,6 +22,8 @@ MIN_HOT_ROWS = 100
 TRACKED_KEYS = 10_000
 SALTS = 64
 MAX_SETTINGS_ROWS = 10_000
+# A sieve of this many 64-bit words lets one key in twenty through by mistake once it holds five million.
+SIEVE_WORDS = 2**19
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -61,6 +63,21 @@ def lookup_settings(rows: DataFrame, settings: DataFrame, keys: Sequence[str], h
     return rows.join(F.broadcast(settings), list(keys), how)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of ``wanted``, and the others, with no shuffle of either.
+
+    The sieve is a Bloom filter of fixed size, so it can be broadcast; more keys only put more rows into the
+    first part. A key with a null is always in the second. Both frames must have keys of the same types.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58)))
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_whole = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    passes = is_whole & (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join of two frames of distinct rows, where the key may be hot on either side.
 
