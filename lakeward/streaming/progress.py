@@ -1,13 +1,17 @@
-"""Following a stream as it runs: each finished micro-batch is reported, measured and held against thresholds."""
+"""Following a stream as it runs: each finished micro-batch is reported, measured and held against thresholds.
+
+A stream that is silent, stuck or dead finishes no batch, so its status is reported in the same way.
+"""
 
 from __future__ import annotations
 
 import logging
 import queue
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from numbers import Number
 from threading import Condition
 from types import MappingProxyType
@@ -29,6 +33,8 @@ from lakeward.sources.tables import read_table, table_path
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[StreamingQueryProgress], object]
+# Takes the id of a stream and metrics that belong to none of its batches.
+StatusHandler = Callable[[str, Mapping[str, float]], object]
 
 BATCH_METRICS = "job_name string, stream_id string, batch_id bigint, metric string, value double, logged_at timestamp"
 STREAM_LOGS = {
@@ -41,6 +47,10 @@ COMPACT_EVERY = 1000
 KEPT_STATES = 2
 # Spark drops events if its listeners fall far behind, so none is awaited for longer than this.
 EVENT_SECONDS = 120
+# A stream's status is reported each time that this long has passed without a finished batch.
+STATUS_SECONDS = 300
+# How far the slowest partition of a topic is behind, as Spark's Kafka source reports it.
+_KAFKA_LAG = "maxOffsetsBehindLatest"
 
 
 def _ran(progress: StreamingQueryProgress) -> bool:
@@ -67,9 +77,11 @@ class _Inbox(StreamingQueryListener):
 class RunningStream:
     """A started ``query`` whose finished batches go to a handler: each once, in order, and on a thread of their own."""
 
-    def __init__(self, query: StreamingQuery, on_batch: BatchHandler):
+    def __init__(self, query: StreamingQuery, on_batch: BatchHandler, on_status: StatusHandler | None = None):
         self.query = query
         self._on_batch = on_batch
+        self._on_status = on_status or (lambda stream_id, metrics: None)
+        self._started = self._last_batch = self._last_report = time.monotonic()
         self._handled = -1
         self._has_ended = False
         self._changed = Condition()
@@ -79,13 +91,39 @@ class RunningStream:
             if _ran(progress) and progress.batchId > self._handled:
                 self._on_batch(progress)
                 self._handled = progress.batchId
+                self._last_batch = self._last_report = time.monotonic()
                 self._changed.notify_all()
 
+    def _next_event(self, inbox: _Inbox) -> tuple[str, StreamingQueryProgress | None]:
+        """Report the status whenever it falls due during the wait; the events of other streams don't put it off."""
+        while True:
+            try:
+                return inbox.events.get(timeout=max(0, self._last_report + STATUS_SECONDS - time.monotonic()))
+            except queue.Empty:
+                metric = "busy_seconds" if self.query.status["isDataAvailable"] else "idle_seconds"
+                self._on_status(self.query.id, {metric: time.monotonic() - self._last_batch})
+                self._last_report = time.monotonic()
+
+    @contextmanager
+    def _reporting_outcome(self) -> Iterator[None]:
+        def report(success: bool) -> None:
+            self._on_status(self.query.id, {"success": float(success), "run_seconds": time.monotonic() - self._started})
+
+        try:
+            yield
+        except Exception:
+            try:
+                report(success=False)
+            except Exception:
+                logger.exception("Could not record the failure of stream %s", self.query.id)
+            raise
+        report(success=self.query.exception() is None)
+
     def _follow(self, inbox: _Inbox) -> None:
         """Handle events until the query ends. A handler that fails stops it, so that it never runs unwatched."""
         own_run = self.query.runId
         try:
-            while (event := inbox.events.get()) != (own_run, None):
+            while (event := self._next_event(inbox)) != (own_run, None):
                 if event[0] == own_run:
                     self._handle(event[1])
         finally:
@@ -111,19 +149,26 @@ class RunningStream:
 
 @contextmanager
 def running(
-    writer: DataStreamWriter, on_batch: BatchHandler, settings: Mapping[str, str] = MappingProxyType({})
+    writer: DataStreamWriter,
+    on_batch: BatchHandler,
+    settings: Mapping[str, str] = MappingProxyType({}),
+    on_status: StatusHandler | None = None,
 ) -> Iterator[RunningStream]:
     """Keep a stream running for as long as the block does, and stop it also after an error.
 
     ``on_batch`` gets the progress of every batch once it is committed, and never that of one that failed.
     The query takes the ``settings`` that its session leaves unset; the session stays as it was.
+
+    ``on_status`` hears how long no batch has finished: as ``idle_seconds`` while there is nothing to read, and as
+    ``busy_seconds`` while there is. At the end it gets ``run_seconds`` and ``success``, which is 0 after an error
+    of the query, a handler or the block.
     """
     spark, inbox = writer._spark, _Inbox()
     spark.streams.addListener(inbox)
     try:
         with default_settings(spark, settings):
-            stream = RunningStream(writer.start(), on_batch)
-        with ThreadPoolExecutor(1) as thread:
+            stream = RunningStream(writer.start(), on_batch, on_status)
+        with stream._reporting_outcome(), ThreadPoolExecutor(1) as thread:
             following = thread.submit(stream._follow, inbox)
             try:
                 yield stream
@@ -139,8 +184,13 @@ def running(
 
 
 def batch_metrics(progress: StreamingQueryProgress) -> dict[str, float]:
-    """A batch's seconds from listing its input to its commit, rows read, rows of state and observed numbers."""
+    """A batch's seconds from listing its input to its commit, rows read, rows of state and observed numbers.
+
+    A broker also tells the ``consumer_lag``, the most messages that any of its partitions still holds unread.
+    """
     metrics = {DURATION: progress.durationMs["triggerExecution"] / 1000, "input_rows": progress.numInputRows}
+    if lags := [float(source.metrics[_KAFKA_LAG]) for source in progress.sources if _KAFKA_LAG in source.metrics]:
+        metrics["consumer_lag"] = max(lags)
     if progress.stateOperators:
         metrics["state_rows"] = sum(operator.numRowsTotal for operator in progress.stateOperators)
         metrics["state_rows_updated"] = sum(operator.numRowsUpdated for operator in progress.stateOperators)
@@ -161,24 +211,39 @@ class StreamLog:
         self.job_name = job_name
         self.thresholds = thresholds
         self._tables = {name: SnapshotTable(spark, table_path(folder, name), KEPT_STATES) for name in STREAM_LOGS}
+        self._statuses = 0
 
-    def _append(self, name: str, rows: list[tuple], progress: StreamingQueryProgress) -> None:
-        batch = local_frame(self.spark, rows, STREAM_LOGS[name]).coalesce(1)
-        self._tables[name].append(batch, str(progress.id), progress.batchId)
+    def _record(self, stream_id: str, batch_id: int | None, metrics: Mapping[str, float], at: datetime) -> None:
+        def append(name: str, rows: list[tuple]) -> None:
+            writer = () if batch_id is None else (stream_id, batch_id)
+            self._tables[name].append(local_frame(self.spark, rows, STREAM_LOGS[name]).coalesce(1), *writer)
 
-    def __call__(self, progress: StreamingQueryProgress) -> None:
-        metrics = batch_metrics(progress)
-        ended = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=metrics[DURATION])
-        rows = [(self.job_name, str(progress.id), progress.batchId, *metric, ended) for metric in metrics.items()]
+        rows = [(self.job_name, stream_id, batch_id, *metric, at) for metric in metrics.items()]
         if self.thresholds is not None:
             alerts = breaches(local_frame(self.spark, rows, BATCH_METRICS), self.thresholds).toArrow().to_pylist()
+            subject = "Status" if batch_id is None else f"Batch {batch_id}"
             for alert in alerts:
-                logger.warning("Batch %s of %s: %s", progress.batchId, self.job_name, alert["message"])
+                logger.warning("%s of %s: %s", subject, self.job_name, alert["message"])
             if alerts:
-                self._append("stream_alerts", [tuple(alert.values()) for alert in alerts], progress)
-        self._append("stream_metrics", rows, progress)
-        if (progress.batchId + 1) % COMPACT_EVERY == 0:
-            self._tables["stream_metrics"].rewrite(clustered)
+                append("stream_alerts", [tuple(alert.values()) for alert in alerts])
+        append("stream_metrics", rows)
+
+    def _compact_after(self, appends: int) -> None:
+        if appends % COMPACT_EVERY == 0:
+            for table in filter(SnapshotTable.exists, self._tables.values()):
+                table.rewrite(clustered)
+
+    def __call__(self, progress: StreamingQueryProgress) -> None:
+        metrics = batch_metrics(progress)
+        ended = datetime.fromisoformat(progress.timestamp) + timedelta(seconds=metrics[DURATION])
+        self._record(str(progress.id), progress.batchId, metrics, ended)
+        self._compact_after(progress.batchId + 1)
+
+    def status(self, stream_id: str, metrics: Mapping[str, float]) -> None:
+        """The status handler: store and judge these metrics like a batch's, under no ``batch_id``."""
+        self._record(stream_id, None, metrics, datetime.now(UTC))
+        self._statuses += 1
+        self._compact_after(self._statuses)
 
     def stored(self, name: str) -> DataFrame:
         """This job's rows of one of the ``STREAM_LOGS``, from all its runs."""
@@ -192,7 +257,7 @@ class StreamLog:
             return F.max(F.when(F.col("metric") == metric, F.col("value")))
 
         entries = self.stored("stream_metrics").unionByName(self.stored("stream_alerts"), allowMissingColumns=True)
-        return entries.groupBy("stream_id", "batch_id").agg(
+        return entries.where(F.isnotnull("batch_id")).groupBy("stream_id", "batch_id").agg(
             *[value_of(name).cast("bigint").alias(name) for name in counts],
             value_of(DURATION).alias(DURATION),
             F.sort_array(F.collect_list(F.concat("metric", F.lit(" "), "direction"))).alias("alerts"),

@@ -24,7 +24,7 @@ from lakeward.sinks.lake import table_exists
 from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.jdbc import Database
 from lakeward.sources.lake import read_dataset
-from lakeward.streaming.progress import BatchHandler, running
+from lakeward.streaming.progress import BatchHandler, StreamLog, running
 
 PREVIEW_ROWS = 20
 # A table that a stream keeps current holds this many states, so that readers can finish on theirs.
@@ -39,10 +39,11 @@ def run(
 ) -> Counter[str]:
     """Process what has arrived, or with ``keep_running`` go on until the query fails or is stopped.
 
-    Each finished micro-batch is reported to ``log``. Errors of the query are raised. Returns the counts
-    that the stream observes, totalled over this run. ``settings`` are as for :func:`running`.
+    Each finished micro-batch is reported to ``log``, and a :class:`StreamLog` also gets the stream's status and
+    outcome. Errors of the query are raised. Returns the counts that the stream observes, totalled over this run.
+    ``settings`` are as for :func:`running`.
     """
-    totals = Counter()
+    totals, on_status = Counter(), log.status if isinstance(log, StreamLog) else None
 
     def on_batch(progress: StreamingQueryProgress) -> None:
         for observed in progress.observedMetrics.values():
@@ -50,7 +51,8 @@ def run(
         if log is not None:
             log(progress)
 
-    with running(writer if keep_running else writer.trigger(availableNow=True), on_batch, settings) as stream:
+    triggered = writer if keep_running else writer.trigger(availableNow=True)
+    with running(triggered, on_batch, settings, on_status) as stream:
         stream.query.awaitTermination()
     return totals
 
