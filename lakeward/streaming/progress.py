@@ -24,6 +24,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from lakeward import files
 from lakeward.frames import local_frame
 from lakeward.operators.alerts import breaches
+from lakeward.operators.ordering import with_running_total
 from lakeward.session import default_settings
 from lakeward.sinks.lake import clustered
 from lakeward.sinks.snapshots import SnapshotTable
@@ -199,6 +200,10 @@ def batch_metrics(progress: StreamingQueryProgress) -> dict[str, float]:
     return {name: float(value) for name, value in metrics.items() if isinstance(value, Number)}
 
 
+def _total_of(metric: str) -> Column:
+    return F.sum(F.when(F.col("metric") == metric, F.col("value")))
+
+
 class StreamLog:
     """A batch handler that appends to the lake tables ``STREAM_LOGS`` in ``folder``, each batch once.
 
@@ -250,17 +255,36 @@ class StreamLog:
         rows = read_if_present(self.spark, self._tables[name].path, STREAM_LOGS[name])
         return rows.where(F.col("job_name") == self.job_name)
 
+    def _entries(self) -> DataFrame:
+        """The metrics, and the alerts as rows with an ``alert`` in place of a ``metric`` and its ``value``."""
+        alert = F.concat("metric", F.lit(" "), "direction").alias("alert")
+        alerts = self.stored("stream_alerts").select("stream_id", "batch_id", "logged_at", alert)
+        return self.stored("stream_metrics").unionByName(alerts, allowMissingColumns=True)
+
     def report(self, *counts: str) -> DataFrame:
         """A row per stored batch: the named counts, its duration, and its ``alerts`` such as 'row_count below'."""
+        batches = self._entries().where(F.isnotnull("batch_id")).groupBy("stream_id", "batch_id")
+        return batches.agg(
+            *[_total_of(name).cast("bigint").alias(name) for name in counts],
+            _total_of(DURATION).alias(DURATION),
+            F.sort_array(F.collect_list("alert")).alias("alerts"),
+        )
 
-        def value_of(metric: str) -> Column:
-            return F.max(F.when(F.col("metric") == metric, F.col("value")))
-
-        entries = self.stored("stream_metrics").unionByName(self.stored("stream_alerts"), allowMissingColumns=True)
-        return entries.where(F.isnotnull("batch_id")).groupBy("stream_id", "batch_id").agg(
-            *[value_of(name).cast("bigint").alias(name) for name in counts],
-            value_of(DURATION).alias(DURATION),
-            F.sort_array(F.collect_list(F.concat("metric", F.lit(" "), "direction"))).alias("alerts"),
+    def runs(self, *counts: str) -> DataFrame:
+        """A row per run from ``run_no`` 1: its ``success``, finished ``batches``, their counts and all its ``alerts``.
+
+        A run that is still going has no ``success`` yet. One whose process was killed counts as part of the next.
+        """
+        entries = self._entries()
+        moments = entries.groupBy("logged_at").agg(F.count_if(F.col("metric") == "success").alias("ends"))
+        numbers = with_running_total(moments, [], ["logged_at"], "ends")
+        numbers = numbers.select("logged_at", (F.col("total_before") + 1).cast("int").alias("run_no"))
+        runs = entries.join(numbers, "logged_at").groupBy("run_no")
+        return runs.agg(
+            _total_of("success").cast("boolean").alias("success"),
+            F.count_if(F.col("metric") == DURATION).alias("batches"),
+            *[F.zeroifnull(_total_of(name)).cast("bigint").alias(name) for name in counts],
+            F.sort_array(F.collect_set("alert")).alias("alerts"),
         )
 
 
