@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import scrambled
 from lakeward.operators.graph import connected_groups
+from lakeward.sizing import estimated_bytes
 from lakeward.workspace import Store
 
 # Spark hands over 10,000 rows a batch by default, so a task joins a million bridges at a time.
 _BATCHES_AT_ONCE = 100
+# About as many, as stored. A task that holds fewer finds few that touch, and the graph then needs more passes.
+TASK_BYTES = 8 * 2**20
 
 
 def with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -44,7 +47,9 @@ def _union_find(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Rec
 
 
 def _joined_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    roots = edges.hint("rebalance").mapInArrow(partial(_union_find, seed=seed), "node long, label long, rank long")
+    """``edges`` is a stored table, so its size is known."""
+    dealt = edges.repartition(1 + estimated_bytes(edges) // TASK_BYTES)
+    roots = dealt.mapInArrow(partial(_union_find, seed=seed), "node long, label long, rank long")
     return roots.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
 
 

@@ -84,7 +84,9 @@ def test_links_in_a_crowd_that_the_forest_cannot_see_are_found_exactly(spark, as
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["one task", "many tasks"])
-def test_long_chains_and_a_hub_are_one_component_each_however_their_bridges_are_dealt(spark, settings):
+def test_long_chains_and_a_hub_are_one_component_each_however_their_bridges_are_dealt(spark, monkeypatch, settings):
+    if settings:
+        monkeypatch.setattr(components, "TASK_BYTES", 2**11)
     shuffled, ascending = random.Random(2).sample(range(3000), 3000), range(5000, 6000)
     edges = [*pairwise(shuffled), *pairwise(ascending), *((9999, spoke) for spoke in range(7000, 9000)), (-1, -2)]
     expected = {-1: -2, -2: -2} | dict.fromkeys(shuffled, 0)
