@@ -30,6 +30,8 @@ from lakeward.workspace import Store, materialize_counting
 # and are kept if at most this share of its pairs is left.
 PAIRS_PER_ROW = 4
 SHARE_LEFT = 0.75
+# Fewer crowded pairs than this are compared in less time than the four jobs of a pass take.
+MIN_PAIRS = 2**20
 
 
 def shingle_sets(texts: DataFrame, forest: Forest, store: Store) -> DataFrame:
@@ -117,8 +119,8 @@ def postings(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     posted = posted.where(100 * F.col("reach") >= percent * F.col("size"))
     is_crowded = (F.col("choices") > 0) & (F.col("pairs") > PAIRS_PER_ROW * F.col("choices"))
     while True:
-        crowded, count = materialize_counting(_costs(posted, percent, "key").where(is_crowded), F.count("*"), store)
-        if not count:
+        crowded, pairs = materialize_counting(_costs(posted, percent, "key").where(is_crowded), F.sum("pairs"), store)
+        if pairs is None or pairs < MIN_PAIRS:
             break
         tried = lookup(posted, crowded.select("key", "least_size"), ["key"], "inner")
         longer = store(_under_longer_keys(tried, pieces, percent))

@@ -38,6 +38,7 @@ def test_four_times_the_templated_pages_take_at_most_six_times_the_comparisons(s
 def test_no_link_across_groups_is_lost_when_keys_are_lengthened(spark, monkeypatch, pairs_per_row):
     """Pages are cut at many lengths, so that some are contained in others and many pairs lie near the threshold."""
     monkeypatch.setattr(prefix_filter, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(prefix_filter, "MIN_PAIRS", 0)
     dice, whole = random.Random(1), templated_pages(700, slots=8, values=5)
     pages = [" ".join(page.split()[: dice.choice([80, 80, dice.randint(55, 80)])]) for page in whole]
     rows = list(enumerate([*pages, *pages[:5], *ODD_TEXTS]))
