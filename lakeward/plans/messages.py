@@ -16,7 +16,7 @@ from lakeward.functions.times import MICROS, micros_between, utc_day
 from lakeward.operators.ordering import with_previous
 from lakeward.operators.skew import hot_key_test
 from lakeward.schemas import PAYLOADS, POSITION, PROFILE_TOPIC, RECORD_TOPIC
-from lakeward.sinks.lake import clustered, store
+from lakeward.sinks.lake import clustered, distinct_clustered, store
 from lakeward.sources.broker import of_topic, with_payload
 from lakeward.sources.tables import read_table
 from lakeward.workspace import lake_folder
@@ -68,15 +68,14 @@ def lake_partition_read(
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, with its ``day``, in tasks that each hold a sorted range of topics, days and positions.
+    """Each message once, with its ``day``, in tasks of bounded size that are sorted by topic, day and position.
 
     That one shuffle both brings copies together and lays out the files. A message with very many copies
-    would fill a range by itself, so those are reduced before it.
+    would fill a task by itself, so those are reduced before it.
     """
-    order = [*LAYOUT, *POSITION]
     if (hot := hot_key_test(messages, ["topic", *POSITION])) is not None:
         messages = messages.where(hot).distinct().unionByName(messages.where(~hot))
-    return _with_day(messages).repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    return distinct_clustered(_with_day(messages), LAYOUT, POSITION)
 
 
 def landed_stream_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

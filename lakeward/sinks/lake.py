@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward import files
 from lakeward.definitions import Definition, conformed, widened_for
-from lakeward.frames import column, quoted
+from lakeward.frames import column, local_frame, quoted
 from lakeward.operators.skew import lookup
 from lakeward.sinks.buckets import write_files
 from lakeward.sinks.catalog import in_database
 from lakeward.sinks.snapshots import SnapshotTable
 from lakeward.sources.lake import DEFINITION_FILE, Kind, read_dataset, read_if_present, resolve
 
+# A task sorts about this much of decoded rows. Beside its texts and bytes, a row takes about FIELD_BYTES a column.
+TASK_BYTES = 128 * 2**20
+FIELD_BYTES = 16
+
 
 def store_definition(spark: SparkSession, path: str, definition: Definition) -> None:
     """Keep a definition beside a dataset's files, unless it has one."""
@@ -199,3 +204,41 @@ def clustered(df: DataFrame, *names: str) -> DataFrame:
     Unlike ``repartition``, the hint lets Spark split a large partition over many tasks.
     """
     return df.hint("rebalance", *map(column, names))
+
+
+def _tasks_of_folders(sizes: Mapping[int, int], cores: int) -> list[tuple[int, int, int]]:
+    """Each folder with its first task and its number of tasks. Small folders share one, and are never split."""
+    room = min(TASK_BYTES, sum(sizes.values()) / cores)
+    dealt, tasks, free = [], 0, 0.0
+    for folder, size in sorted(sizes.items(), key=lambda entry: (-entry[1], entry[0])):
+        count = math.ceil(size / TASK_BYTES)
+        if size > free:
+            tasks, free = tasks + count, room
+        dealt.append((folder, tasks - count, count))
+        free -= size
+    return dealt
+
+
+def distinct_clustered(df: DataFrame, names: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The distinct rows, gathered by partition columns and sorted by ``key``, in tasks of about ``TASK_BYTES``.
+
+    A first pass measures each folder's decoded size, of which neither a count of rows nor a file's size tells.
+    A large folder is spread over tasks by a hash of the key, so no key should fill a task by itself.
+    One sort then both brings copies together and orders the files.
+    """
+    spark, order = df.sparkSession, [*names, *key]
+    folder = F.xxhash64(*map(column, names))
+    lengths = [F.zeroifnull(F.octet_length(column(name))) for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = sum(lengths, F.lit(FIELD_BYTES * len(df.columns)).cast("long"))
+    sizes = dict(df.groupBy(folder.alias("_folder")).agg(F.sum(size)).collect())
+    shares = _tasks_of_folders(sizes, spark.sparkContext.defaultParallelism)
+    tasks = F.broadcast(local_frame(spark, shares, "_folder long, _first int, _count int"))
+    task = (F.col("_first") + F.pmod(F.hash(*map(column, key)), "_count")).alias("_task")
+    dealt = (
+        df.join(tasks, folder == F.col("_folder"), "left")
+        .select(*map(column, df.columns), task)
+        .repartitionById(max((first + count for _, first, count in shares), default=1), "_task")
+    )
+    copies = Window.partitionBy(*map(column, dict.fromkeys([*order, *dealt.columns]))).orderBy("_task")
+    firsts = dealt.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    return firsts.drop("_task", "_copy").sortWithinPartitions(*map(column, order))
